@@ -71,10 +71,11 @@ def as_epoch(text: Column) -> Column:
 def as_time(text: Column) -> Column:
     """An ISO date or time, or epoch seconds. Without a zone it is UTC, whatever the session's zone."""
     bare = F.trim(text)
-    has_zone = bare.endswith("Z") | bare.endswith("UTC") | F.substring(bare, -6, 1).isin("+", "-")
-    missing_part = F.when(F.length(bare) == 10, "T00:00:00Z").when(has_zone, "").otherwise("Z")
-    instant = F.concat(bare, missing_part).try_cast("timestamp_ltz")
-    return F.when(_spelled(text, TIME_PATTERN), instant).otherwise(as_epoch(text))
+    has_zone = bare.rlike("(?:Z|UTC|[+-]..:..)$")
+    with_zone = F.concat(bare, F.when(F.length(bare) == 10, "T00:00:00Z").when(has_zone, "").otherwise("Z"))
+    # Spark settles this choice while planning, so a UTC session does not pay for spelling out the zone.
+    unambiguous = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(with_zone)
+    return F.when(_spelled(text, TIME_PATTERN), unambiguous.try_cast("timestamp_ltz")).otherwise(as_epoch(text))
 
 
 def as_day(text: Column) -> Column:

@@ -8,10 +8,15 @@ the second element only if the text was exactly one value.
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+# The keys that lead to a value.
+Path = tuple[str, ...]
 
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -29,14 +34,18 @@ def opens_with(text: Column, bracket: str) -> Column:
 
 
 def parse_sealed(text: Column) -> Column:
-    """The costly half of strict parsing. Keep it in a column of its own and pass that to ``unseal``."""
+    """The costly half of strict parsing: worth a column of its own, since the other half uses it twice."""
     return F.try_parse_json(_sealed(text))
 
 
-def unseal(parsed: Column, text: Column) -> Column:
-    """The value that ``parse_sealed`` found in ``text``; null unless it was exactly one valid value."""
-    intact = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+def is_intact(parsed: Column, text: Column) -> Column:
+    """True if the ``text`` behind ``parse_sealed`` was exactly one valid value with no key twice."""
+    return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+
+
+def unseal_document(parsed: Column, text: Column) -> Column:
+    """The document that ``parse_sealed`` found in ``text``, as a variant; null if it is none."""
+    return F.when(opens_with(text, "{") & is_intact(parsed, text), F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def parse_document(text: Column) -> Column:
@@ -44,7 +53,7 @@ def parse_document(text: Column) -> Column:
 
     This parses twice, so it suits rare values; whole columns go through ``decode_documents``.
     """
-    return F.when(opens_with(text, "{"), unseal(parse_sealed(text), text))
+    return unseal_document(parse_sealed(text), text)
 
 
 def reject_reason(text: Column) -> Column:
@@ -54,14 +63,41 @@ def reject_reason(text: Column) -> Column:
     return F.when(~valid, "invalid_json").when(opens_with(text, "{"), "duplicate_key").otherwise("not_object")
 
 
-def value_at(document: Column, path: Sequence[str]) -> Column:
-    """The variant under a chain of keys; null if a key is missing or a parent is no object."""
+def value_at(parsed: Column, path: Path) -> Column:
+    """The variant under a path; null if a key is missing or a parent is no object."""
     if not path:
-        return document
+        return parsed
     if all(_PLAIN_KEY.fullmatch(key) for key in path):
-        return F.try_variant_get(document, "$." + ".".join(path), "variant")
+        return F.try_variant_get(parsed, "$." + ".".join(path), "variant")
     # Spark's path syntax cannot spell every key.
-    return F.try_element_at(members(value_at(document, path[:-1])), F.lit(path[-1]))
+    return F.try_element_at(members(value_at(parsed, path[:-1])), F.lit(path[-1]))
+
+
+def pick(parsed: Column, types: Mapping[Path, DataType]) -> tuple[Column, dict[Path, str]]:
+    """Cast many values out of a variant at once, none of them inside another.
+
+    Returns a nested column and, per path, the SQL accessor that follows its name. Asking path by path
+    is several times slower on sparse documents, because Spark throws internally on each missing key.
+    """
+    accessors = {}
+
+    def layout(prefix: Path, paths: list[Path], accessor: str) -> tuple[DataType, DataType]:
+        if paths == [prefix]:
+            accessors[prefix] = accessor
+            return types[prefix], types[prefix]
+        below = defaultdict(list)
+        for path in paths:
+            below[path[len(prefix)]].append(path)
+        by_key, by_position = StructType(), StructType()
+        for position, (key, inner) in enumerate(below.items()):
+            keyed, positional = layout((*prefix, key), inner, f"{accessor}._{position}")
+            by_key.add(key, keyed)
+            by_position.add(f"_{position}", positional)
+        return by_key, by_position
+
+    # Keys match exactly but field names ignore case, so the fields are renamed by position before use.
+    by_key, by_position = layout((), list(types), "")
+    return parsed.try_cast(by_key).cast(by_position), accessors
 
 
 def members(value: Column) -> Column:
@@ -85,26 +121,18 @@ def value_type(value: Column) -> Column:
     return lookup[F.substring(F.schema_of_variant(value), 1, 2)]
 
 
-def value_text(value: Column) -> Column:
-    """A string as it is, null for a JSON null, and any other value as compact JSON text."""
-    text = value.try_cast("string")
-    # Spark prints 100.0 as 100, which would then pass for a whole number.
-    lost_fraction = F.schema_of_variant(value).isin(*(f"DECIMAL({digits},0)" for digits in range(1, 19)))
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
-
-
-def leaf_text(value: Column) -> Column:
-    """Like ``value_text``, but null for an object, whose members have columns of their own."""
-    return F.when(members(value).isNull(), value_text(value))
+def with_zero_fraction(text: Column, value: Column) -> Column:
+    """The ``text`` of a variant ``value``, with the ``.0`` restored that Spark drops from 100.0.
 
-
-def array_items(value: Column) -> Column:
-    """An array's elements as text, nested values as JSON; null for any other value."""
-    return F.try_variant_get(value, "$", "array<string>")
+    Without it the number would pass for a whole one. ``value`` is only evaluated for numeric text.
+    """
+    could_be_short_number = text.isNotNull() & (text < ":") & (F.octet_length(text) < 19)
+    lost_fraction = could_be_short_number & F.schema_of_variant(value).endswith(",0)")
+    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def _sealed(text: Column) -> Column:
     # An escape for half a surrogate pair has no UTF-8 form, and as a key it corrupts the variant.
-    has_surrogates = text.contains("\\ud") | text.contains("\\uD")
+    has_surrogates = text.contains("\\") & (text.contains("\\ud") | text.contains("\\uD"))
     encodable = F.when(has_surrogates, F.regexp_replace(text, _HALF_CHARACTER, "$1\ufffd")).otherwise(text)
     return F.concat(F.lit("["), encodable, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))

@@ -5,75 +5,98 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, VariantType
+from pyspark.sql.types import ArrayType, StringType, VariantType
 
-from ledgerlake.functions.cells import as_text, cell_text
-from ledgerlake.functions.json_values import opens_with, parse_sealed, unseal, value_at, value_text
+from ledgerlake.functions import cells, json_values
+from ledgerlake.functions.json_values import Path
 from ledgerlake.functions.names import column
 
 Reader = Callable[[Column], Column]
 
+# Readers to which 100 and 100.0 are the same.
+_BY_VALUE = (cells.as_number, cells.as_float, cells.as_money, cells.as_boolean)
+
 
 @dataclass(frozen=True)
 class Cell:
-    """A field that is a whole cell. ``read`` types its text; a column that is already typed is kept."""
+    """A whole cell, whose text ``read`` types. A column that is already typed is kept as it is."""
+
+    source: str
+    read: Reader = cells.as_text
+
+
+@dataclass(frozen=True)
+class HasDocument:
+    """Whether the cell in column ``source`` is a document."""
 
     source: str
-    read: Reader = as_text
 
 
 @dataclass(frozen=True)
 class Member:
-    """A field inside the document in column ``source``: ``read(extract(value under path))``."""
+    """The value under ``path`` in the document in column ``source``.
+
+    ``read`` types its text: a string as it is, and any other value as compact JSON.
+    """
 
     source: str
     path: tuple[str, ...]
-    read: Reader = as_text
-    extract: Reader = value_text
+    read: Reader = cells.as_text
 
 
-Field = Cell | Member
+@dataclass(frozen=True)
+class LeafText(Member):
+    """A member's text, but null for an object, whose own members have columns."""
+
+
+@dataclass(frozen=True)
+class Items(Member):
+    """The elements of an array member, each as text."""
+
+
+Field = Cell | HasDocument | Member
 
 
 def decode_documents(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
     """Add or replace a variant column for each of ``texts``: the document, or null if it is none."""
-    parsed = {name: f"_parsed_{index}" for index, name in enumerate(texts)}
-    candidates = {parsed[name]: F.when(opens_with(text, "{"), parse_sealed(text)) for name, text in texts.items()}
-    documents = {name: unseal(F.col(parsed[name]), text) for name, text in texts.items()}
-    return rows.withColumns(candidates).withColumns(documents).drop(*parsed.values())
+    for name, text in texts.items():
+        rows = rows.withColumn("_parsed", json_values.parse_sealed(text))
+        rows = rows.withColumn(name, json_values.unseal_document(F.col("_parsed"), text)).drop("_parsed")
+    return rows
 
 
 def read_fields(rows: DataFrame, fields: Mapping[str, Field], keep: Sequence[str] = ()) -> DataFrame:
     """One column per field, then the ``keep`` columns unchanged. Every row stays.
 
     A field is null where its text is unreadable, its cell is no document or its column is absent.
-    Each document is parsed once however many fields it feeds, and not at all if it feeds none.
+    Documents may be text or decoded already; each is parsed once, however many fields it feeds.
     """
     types = {field.name.lower(): field.dataType for field in rows.schema}
-    absent = {field.source.lower() for field in fields.values()} - types.keys()
-    rows = rows.withColumns({name: F.lit(None).cast("string") for name in sorted(absent)})
-    types.update(dict.fromkeys(absent, StringType()))
-
-    sources = sorted({field.source for field in fields.values() if isinstance(field, Member)})
-    encoded = [source for source in sources if not isinstance(types[source.lower()], VariantType)]
-    decoded = {source: f"_document_{index}" for index, source in enumerate(encoded)}
-    rows = decode_documents(rows, {name: column(source) for source, name in decoded.items()})
-
-    # Each step uses its input more than once, so each gets a projection of its own.
-    located, texts, typed = [], [], []
+    for absent in sorted({field.source.lower() for field in fields.values()} - types.keys()):
+        rows = rows.withColumn(absent, F.lit(None).cast("string"))
+        types[absent] = StringType()
+
+    untyped = {}
+    for index, source in enumerate(sorted({field.source for field in fields.values() if not isinstance(field, Cell)})):
+        document = source
+        if not isinstance(types[source.lower()], VariantType):
+            document = f"_document_{index}"
+            rows = decode_documents(rows, {document: column(source)})
+        inside = {name: field for name, field in fields.items() if field.source == source and not isinstance(field, Cell)}
+        rows, texts = _pick_members(rows, column(document), inside, f"_members_{index}")
+        untyped.update(texts)
+
+    readers = {name: field.read for name, field in fields.items() if isinstance(field, Member)}
     for name, field in fields.items():
-        value = column(name)
-        if isinstance(field, Member):
-            document = column(decoded.get(field.source, field.source))
-            steps = value_at(document, field.path), field.extract(value), field.read(value)
-        elif isinstance(types[field.source.lower()], StringType):
-            steps = column(field.source), cell_text(value), field.read(value)
-        else:
-            steps = column(field.source), value, value
-        for projection, step in zip((located, texts, typed), steps):
-            projection.append(step.alias(name))
+        if isinstance(field, Cell) and isinstance(types[field.source.lower()], StringType):
+            untyped[name], readers[name] = cells.cell_text(column(field.source)), field.read
+        elif isinstance(field, Cell):
+            untyped[name] = column(field.source)
+
+    # A reader uses its text several times, so the texts get a projection of their own.
     kept = [column(name) for name in keep]
-    return rows.select(*located, *kept).select(*texts, *kept).select(*typed, *kept)
+    typed = [readers[name](column(name)).alias(name) if name in readers else column(name) for name in fields]
+    return rows.select(*(value.alias(name) for name, value in untyped.items()), *kept).select(*typed, *kept)
 
 
 def evaluate_once(rows: DataFrame, costly: Sequence[str]) -> DataFrame:
@@ -96,3 +119,35 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
     missing = [name for name in names if name.lower() not in present]
     if missing:
         raise ValueError(f"{table} lacks required columns: {', '.join(missing)}")
+
+
+def _pick_members(
+    rows: DataFrame, document: Column, fields: Mapping[str, HasDocument | Member], prefix: str
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Add the helper columns that the fields of one document need, and give each field's untyped value."""
+    values = {name: document.isNotNull() for name, field in fields.items() if isinstance(field, HasDocument)}
+    waiting = {name: field for name, field in fields.items() if isinstance(field, Member)}
+    while waiting:
+        # One cast can take a value once, and not together with a value inside it; the rest wait for the next.
+        parents = {field.path[:length] for field in waiting.values() for length in range(len(field.path))}
+        batch = {field.path: name for name, field in waiting.items() if field.path not in parents}
+        types = {
+            path: ArrayType(StringType()) if isinstance(waiting[name], Items) else StringType()
+            for path, name in batch.items()
+        }
+        picked, accessors = json_values.pick(document, types)
+        helper = f"{prefix}_{len(waiting)}"
+        rows = rows.withColumn(helper, picked)
+        for path, name in batch.items():
+            values[name] = _refined(waiting.pop(name), F.expr(helper + accessors[path]), document, path)
+    return rows, values
+
+
+def _refined(field: Member, picked: Column, document: Column, path: Path) -> Column:
+    if isinstance(field, Items) or field.read in _BY_VALUE:
+        return picked
+    value = json_values.value_at(document, path)
+    text = json_values.with_zero_fraction(picked, value)
+    if isinstance(field, LeafText):
+        return F.when(picked.isNotNull() & (~picked.startswith("{") | json_values.members(value).isNull()), text)
+    return text

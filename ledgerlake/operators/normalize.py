@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
 from ledgerlake.functions import cells
-from ledgerlake.functions.json_values import array_items, leaf_text, reject_reason
+from ledgerlake.functions.json_values import reject_reason
 from ledgerlake.functions.names import column, columns_of_type, flat_name, json_pointer
-from ledgerlake.operators.fields import Cell, Member, decode_documents, read_fields
+from ledgerlake.operators.fields import Cell, Items, LeafText, Member, decode_documents, read_fields
 from ledgerlake.operators.inference import column_census, shape_leaves, widened_type
 from ledgerlake.operators.leaves import leaf_array
 
@@ -229,9 +229,9 @@ def _is_wanted(document: str, path: Column, left_out: str | None) -> Column:
 
 def _leaf_field(document: str, path: tuple[str, ...], leaf_type: str | None) -> Member:
     if leaf_type == "array":
-        return Member(document, path, extract=array_items)
+        return Items(document, path)
     if leaf_type in ("string", None):
-        return Member(document, path, extract=leaf_text)
+        return LeafText(document, path)
     return Member(document, path, READERS[leaf_type])
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.fields import evaluate_once
 from ledgerlake.operators.joins import shuffle_partitions
 from ledgerlake.sources.scratch import store
 
@@ -90,11 +91,11 @@ class OrderedGroups:
         total = rows.count()
         slices = max(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), total // MAX_SLICE_ROWS)
         slices = min(slices, MAX_SLICES)
-        positioned = rows.withColumns({"_group": F.xxhash64(*keys), "_position": F.struct(*order)})
+        place = [F.xxhash64(*keys).alias("_group"), F.struct(*order).alias("_position")]
         in_order = Window.partitionBy("_group").orderBy("_position")
         cuts = store(
-            positioned.select("_group", "_position")
-            .sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)
+            rows.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)
+            .select(*place)
             .withColumn("_rank", F.row_number().over(in_order))
             .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
             .groupBy("_group")
@@ -104,8 +105,8 @@ class OrderedGroups:
         most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
         if most_cuts is None:
             return cls(rows.withColumn("_slice", F.lit(None).cast("int")), keys, order, has_cuts=False)
-        sliced = _count_cuts_passed(positioned.join(F.broadcast(cuts), "_group", "left"), most_cuts)
-        return cls(sliced.select(*rows.columns, "_slice"), keys, order, has_cuts=True)
+        sliced = _count_cuts_passed(rows.select("*", *place).join(F.broadcast(cuts), "_group", "left"), most_cuts)
+        return cls(evaluate_once(sliced.select(*rows.columns, "_slice"), ["_slice"]), keys, order, has_cuts=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -129,7 +130,7 @@ class OrderedGroups:
         from_other_slices = F.struct(*(scan.over(F.col(name), in_group).alias(name) for name, scan in scans.items()))
         carries = (
             self.sliced.where(F.col("_slice").isNotNull())
-            .groupBy(*self.keys, "_slice")
+            .groupBy("_slice", *self.keys)
             .agg(*(scan.condense(scan.value, F.struct(*self.order)).alias(name) for name, scan in scans.items()))
             .select(slice_id, from_other_slices.alias("_carry"))
         )

@@ -11,12 +11,21 @@ from dataclasses import dataclass, field
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.functions import cells
-from ledgerlake.operators.fields import Cell, Field, Member, Reader, evaluate_once, read_fields, require_columns
+from ledgerlake.operators.fields import (
+    Cell,
+    Field,
+    HasDocument,
+    Member,
+    Reader,
+    evaluate_once,
+    read_fields,
+    require_columns,
+)
 from ledgerlake.sources import files
 from ledgerlake.sources.csv_files import read_csv
+from ledgerlake.sources.parquet import read_for_parsing
 
 T = TypeVar("T")
 
@@ -52,7 +61,8 @@ class Export:
         parquet, csv = (f"{data_dir}/{self.name}.{suffix}" for suffix in ("parquet", "csv"))
         if not files.exists(spark, parquet) and files.exists(spark, csv):
             return read_csv(spark, csv)
-        return spark.read.parquet(parquet)
+        holds_json = any(isinstance(declared, Member) for declared in self.staged.values())
+        return read_for_parsing(spark, parquet) if holds_json else spark.read.parquet(parquet)
 
     def decode(self, raw: DataFrame, *names: str, keep: Sequence[str] = ()) -> DataFrame:
         """The named fields of raw rows (by default the declared staged ones), then the ``keep`` columns."""
@@ -80,7 +90,7 @@ _CHANGE_CELLS = {
 }
 _DOCUMENT = {
     "data": Cell("data"),
-    "has_document": Member("data", (), extract=F.isnotnull),
+    "has_document": HasDocument("data"),
 }
 
 TRANSACTIONS = Export(

@@ -1,10 +1,26 @@
-"""Parquet sinks that can be run again."""
+"""Parquet tables: a reader for costly rows, and sinks that can be run again."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.names import column
+from ledgerlake.sources import files
+
+# Spark gives a task no less of a file than this, though it can be several seconds of compressed JSON.
+_LEAST_SCAN_BYTES = 4 << 20
+_LEAST_PARSE_BYTES = 128 << 10
+
+
+def read_for_parsing(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table whose rows are costly to parse. Only one too small to occupy the cores is shuffled across them."""
+    rows = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    size = files.total_bytes(spark, path)
+    scan_tasks, useful_tasks = size // _LEAST_SCAN_BYTES + 1, min(cores, size // _LEAST_PARSE_BYTES)
+    return rows.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else rows
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
