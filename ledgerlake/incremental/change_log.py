@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.fields import Cell, evaluate_once, read_fields
 from ledgerlake.operators.ordered import OrderedGroups, last_before, next_value, sum_before
-from ledgerlake.sources.exports import TRANSACTIONS, USERS, Export
+from ledgerlake.sources.exports import USERS, Export
 from ledgerlake.sources.upsert_table import UpsertTable
 
 ENTRY_FIELDS = ("user_id", "customer_id", "transaction_type", "amount", "entered_at")
@@ -92,7 +92,11 @@ def account_history(raw_users: DataFrame, tracked: Sequence[str] = ("business_ty
         .scan(valid_to=next_value(F.col("valid_from")), earlier=sum_before((~F.col("state.deleted")).cast("int")))
     )
     return periods.rows.where("not state.deleted").select(
-        "user_id", (F.col("earlier") + 1).alias("version"), *(f"state.{name}" for name in tracked), "valid_from", "valid_to"
+        "user_id",
+        (F.col("earlier") + 1).alias("version"),
+        *(f"state.{name}" for name in tracked),
+        "valid_from",
+        "valid_to",
     )
 
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from ledgerlake.incremental.deliveries import exported_before
 from ledgerlake.operators.joins import join_features, stack
 from ledgerlake.operators.summaries import Part, merge
-from ledgerlake.plans.profile import partial_summaries, profile_from_summaries, profile_inputs, profile_parts
+from ledgerlake.plans.profile import PROFILE_PARTS, partial_summaries, profile_from_summaries, profile_inputs
 from ledgerlake.sources.exports import PerExport
 from ledgerlake.sources.scratch import store
 from ledgerlake.sources.upsert_table import UpsertTable
 
 RATING_TOLERANCE = 1e-9
 
+_STORED_PARTS = (*PROFILE_PARTS, Part("last_delivery", "max", "last_delivery"))
+
 
 class ProfileStore:
     """The stored profile, and the summary per user from which a delivery updates it.
@@ -34,12 +36,11 @@ class ProfileStore:
         """
         delivery = str(number)
         if delivery not in self.summaries.deliveries():
-            last_delivery = Part("last_delivery", F.max, F.lit(number))
-            pieces = partial_summaries(profile_inputs(raw)).withColumn(last_delivery.name, last_delivery.value)
+            pieces = partial_summaries(profile_inputs(raw)).withColumn("last_delivery", F.lit(number))
             if self.summaries.deliveries():
                 pieces = store(pieces, "delivery")
                 pieces = stack([pieces, self.summaries.read(matching=pieces.select("user_id"))])
-            self.summaries.upsert(delivery, merge(pieces, ["user_id"], [*profile_parts(), last_delivery]))
+            self.summaries.upsert(delivery, merge(pieces, ["user_id"], _STORED_PARTS))
 
         touched = self.summaries.written_by(delivery)
         if self.summaries.deliveries()[-1] != delivery:
@@ -66,7 +67,7 @@ def changed_profiles(staged: PerExport[DataFrame], last_run: date, run_time: dat
     pieces = store(partial_summaries(marked, by=["is_old"]), "summaries")
 
     def side(prefix: str, summaries: DataFrame) -> DataFrame:
-        profile = profile_from_summaries(merge(summaries, ["user_id"], profile_parts()), run_time)
+        profile = profile_from_summaries(merge(summaries, ["user_id"], PROFILE_PARTS), run_time)
         return profile.select("user_id", *(F.col(name).alias(f"{prefix}_{name}") for name in compared))
 
     def same(name: str) -> Column:

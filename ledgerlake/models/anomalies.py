@@ -44,7 +44,8 @@ def unusual_accounts(tables: PerExport[DataFrame]) -> DataFrame:
         excess[name] = F.greatest((F.log1p(name) - median) / max(high - median, MIN_SPREAD), F.lit(0.0))
 
     score = F.round(F.sqrt(sum(value * value for value in excess.values())), 6)
-    strongest = F.greatest(*(F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()))
+    reasons = [F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()]
+    strongest = F.greatest(*reasons)
     scored = accounts.withColumns({"score": score, "main_reason": F.when(score > 0, strongest["name"])})
     ranked = with_position(scored, [-F.col("score"), F.col("user_id")], "position")
     return ranked.select("position", "user_id", "score", "main_reason", *SIGNALS)

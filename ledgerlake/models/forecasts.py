@@ -30,7 +30,9 @@ def churn_scores(tables: PerExport[DataFrame], cutoff: date, silent_months: int
         .agg(F.min(age).alias("app_recency_days"), F.count_if(age <= 30).alias("recent_events"))
     )
     account_edits = (
-        seen_from(tables.users, "timestamp", dates).groupBy("user_id", "as_of").agg(F.min(age).alias("edit_recency_days"))
+        seen_from(tables.users, "timestamp", dates)
+        .groupBy("user_id", "as_of")
+        .agg(F.min(age).alias("edit_recency_days"))
     )
     history = store(
         ledger_activity(tables.transactions, dates, silent_months)

@@ -30,7 +30,8 @@ def gmv_forecast(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TI
 
 def user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five behaviour segments of users, learned from their transaction measures."""
-    return clusters.user_clusters(transaction_features(TRANSACTIONS.read(spark, data_dir, *PROFILE_INPUTS.transactions)))
+    transactions = TRANSACTIONS.read(spark, data_dir, *PROFILE_INPUTS.transactions)
+    return clusters.user_clusters(transaction_features(transactions))
 
 
 def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,12 +77,13 @@ def read_fields(rows: DataFrame, fields: Mapping[str, Field], keep: Sequence[str
         types[absent] = StringType()
 
     untyped = {}
-    for index, source in enumerate(sorted({field.source for field in fields.values() if not isinstance(field, Cell)})):
+    in_documents = {name: field for name, field in fields.items() if not isinstance(field, Cell)}
+    for index, source in enumerate(sorted({field.source for field in in_documents.values()})):
         document = source
         if not isinstance(types[source.lower()], VariantType):
             document = f"_document_{index}"
             rows = decode_documents(rows, {document: column(source)})
-        inside = {name: field for name, field in fields.items() if field.source == source and not isinstance(field, Cell)}
+        inside = {name: field for name, field in in_documents.items() if field.source == source}
         rows, texts = _pick_members(rows, column(document), inside, f"_members_{index}")
         untyped.update(texts)
 

@@ -12,6 +12,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
@@ -55,11 +56,21 @@ class Sample:
     seed: int = 0
 
     def draw(self, rows: DataFrame) -> DataFrame:
-        """Each row independently with probability ``fraction``."""
-        return rows.sample(fraction=self.fraction, seed=self.seed)
+        """Each row independently with probability ``fraction``.
 
+        Rows of Parquet files are drawn by their place in the file, so every cluster draws the same.
+        Other rows are drawn alike for as long as they are partitioned alike.
+        """
+        try:
+            lot = F.xxhash64(F.lit(self.seed), "_metadata.file_name", "_metadata.row_index")
+            return rows.where(F.shiftrightunsigned(lot, 32) < self.fraction * 2**32)
+        except AnalysisException:
+            return rows.sample(fraction=self.fraction, seed=self.seed)
 
-def infer_columns(rows: DataFrame, columns: Sequence[str] | None = None, declared_text: Collection[str] = ()) -> DataFrame:
+
+def infer_columns(
+    rows: DataFrame, columns: Sequence[str] | None = None, declared_text: Collection[str] = ()
+) -> DataFrame:
     """Step: in one scan, find the text columns that hold documents or a narrower type, and convert them.
 
     A column gets one type for all its cells, so ``007`` anywhere in it keeps it text.
@@ -146,9 +157,9 @@ def flatten_json(
             holders[_folded(name)] = name
             fields[name] = _leaf_field(document, path, leaf.type)
 
-    flat = read_fields(rows, fields, keep)
-    return flat.select(
-        *(column(name).alias(name, metadata=clashes[name]) if name in clashes else column(name) for name in [*keep, *fields])
+    ordered = [*keep, *fields]
+    return read_fields(rows, fields, keep).select(
+        *(column(name).alias(name, metadata=clashes[name]) if name in clashes else column(name) for name in ordered)
     )
 
 

@@ -152,5 +152,6 @@ def _count_cuts_passed(rows: DataFrame, most_cuts: int) -> DataFrame:
     rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
     for power in reversed(range(most_cuts.bit_length())):
         ahead = passed + 2**power
-        rows = rows.withColumn("_slice", F.when(F.get("_cuts", ahead - 1) <= F.col("_position"), ahead).otherwise(passed))
+        has_passed = F.get("_cuts", ahead - 1) <= F.col("_position")
+        rows = rows.withColumn("_slice", F.when(has_passed, ahead).otherwise(passed))
     return rows

@@ -4,32 +4,36 @@ A summary is a list of parts, each a sum, minimum or maximum. Those folds give t
 however rows are split up, so one definition serves a full run, a daily delivery and a stream.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-@dataclass(frozen=True, eq=False)
-class Part:
-    """One number of a summary: ``fold`` over each row's ``value``, skipping nulls."""
+class Part(NamedTuple):
+    """One value of a summary: ``fold`` over the SQL expression ``value`` of each row, skipping nulls."""
 
     name: str
-    fold: Callable[[Column], Column]
-    value: Column
+    fold: Literal["sum", "min", "max"]
+    value: str
 
+    @property
+    def merged(self) -> Column:
+        """The aggregate that combines this part of several summaries."""
+        return F.expr(f"{self.fold}({self.name})")
 
-def contributions(rows: DataFrame, keys: Sequence[Column | str], parts: Sequence[Part]) -> DataFrame:
+
+def contributions(rows: DataFrame, keys: Sequence[str], parts: Sequence[Part]) -> DataFrame:
     """Each row as a summary of just itself."""
-    return rows.select(*keys, *(part.value.alias(part.name) for part in parts))
+    return rows.selectExpr(*keys, *(f"{part.value} as {part.name}" for part in parts))
 
 
-def summarize(rows: DataFrame, keys: Sequence[Column | str], parts: Sequence[Part]) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str], parts: Sequence[Part]) -> DataFrame:
     """One summary per key. Tasks fold their own rows before the shuffle, so a hot key costs nothing extra."""
-    return rows.groupBy(*keys).agg(*(part.fold(part.value).alias(part.name) for part in parts))
+    return rows.groupBy(*keys).agg(*(F.expr(f"{part.fold}({part.value}) as {part.name}") for part in parts))
 
 
 def merge(summaries: DataFrame, keys: Sequence[str], parts: Sequence[Part]) -> DataFrame:
     """Fold several summaries per key into one."""
-    return summaries.groupBy(*keys).agg(*(part.fold(F.col(part.name)).alias(part.name) for part in parts))
+    return summarize(summaries, keys, [part._replace(value=part.name) for part in parts])

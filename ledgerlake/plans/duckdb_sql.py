@@ -45,7 +45,8 @@ FROM ({events}) QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY seq) =
 
 def profile_where(condition: str) -> str:
     """The profile over just the rows of all three exports that meet ``condition``."""
-    transactions, users, events = (f"SELECT * FROM ({rows}) WHERE {condition}" for rows in (TRANSACTIONS, USERS, EVENTS))
+    exports = (TRANSACTIONS, USERS, EVENTS)
+    transactions, users, events = (f"SELECT * FROM ({rows}) WHERE {condition}" for rows in exports)
     return f"""
 SELECT * FROM ({_user_features(users)})
 JOIN ({_two_sided(_ledger_measures(transactions))}) USING (user_id)
@@ -57,6 +58,11 @@ USER_FEATURES = _user_features(USERS)
 DEVICE_PROFILE = _device_profile(EVENTS)
 USER_PROFILE = profile_where("true")
 
+ALL_MEASURES = f"""
+SELECT * FROM ({USER_FEATURES})
+FULL JOIN ({_ledger_measures(TRANSACTIONS)}) USING (user_id) FULL JOIN ({DEVICE_PROFILE}) USING (user_id)
+WHERE user_id IS NOT NULL"""
+
 _ANALYST_COLUMNS = """
 user_id, amount_of_credits, no_of_credits, amount_of_debits, no_of_debits, amount_of_total_transactions,
 no_of_transactions, rating, user_last_activity, created_at, days_since_signup, language, city, app_version,

@@ -20,6 +20,31 @@ from ledgerlake.operators.summaries import Part, summarize
 # Months of the year, with 0 for rows that have no time.
 _MONTHS = range(13)
 
+# The summary of a user's ``ledger_rows``. A count of no rows is null.
+LEDGER_PARTS = (
+    Part("amount_of_credits", "sum", "if(data_transaction_type = 'credit', data_amount, null)"),
+    Part("amount_of_debits", "sum", "if(data_transaction_type = 'debit', data_amount, null)"),
+    Part("no_of_credits", "sum", "if(data_transaction_type = 'credit', 1, null)"),
+    Part("no_of_debits", "sum", "if(data_transaction_type = 'debit', 1, null)"),
+    Part("amount_of_total_transactions", "sum", "data_amount"),
+    Part("no_of_transactions", "sum", "1"),
+    Part("dated_rows", "sum", "int(month > 0)"),
+    *(Part(f"gmv_{n}", "sum", f"if(month = {n}, data_amount, null)") for n in _MONTHS),
+    *(Part(f"amounts_{n}", "sum", f"if(month = {n}, int(data_amount is not null), null)") for n in _MONTHS),
+)
+
+# The summary of a user's account documents.
+ACCOUNT_PARTS = (
+    Part("documents", "sum", "1"),
+    Part("stars", "sum", "data_rating_stars"),
+    Part("ratings", "sum", "int(data_rating_stars is not null)"),
+    Part("last_activity_seconds", "max", "data_user_last_activity__seconds"),
+    Part("signup_seconds", "min", "data_user_signup_date__seconds"),
+)
+
+# The summary of a user's events: the one with the least seq or, in an export without seq, the least values.
+DEVICE_PARTS = (Part("first_event", "min", "struct(seq, device_language, city_geoip, app_version, device_model)"),)
+
 
 def transaction_features(transactions: DataFrame) -> DataFrame:
     """The nine ledger measures of each user who has both a credit and a debit."""
@@ -28,56 +53,39 @@ def transaction_features(transactions: DataFrame) -> DataFrame:
 
 def all_transaction_features(transactions: DataFrame) -> DataFrame:
     """The nine ledger measures of every user; a side without rows has a null amount and a null count."""
-    return summarize(ledger_rows(transactions), ["user_id"], ledger_parts()).select("user_id", *ledger_measures())
+    return summarize(ledger_rows(transactions), ["user_id"], LEDGER_PARTS).select("user_id", *ledger_measures())
 
 
 def user_features(users: DataFrame, run_time: datetime) -> DataFrame:
     """Rating, last activity, recency and tenure of each user, over all versions of the account."""
-    summaries = summarize(users.dropna(subset="user_id"), ["user_id"], account_parts())
+    summaries = summarize(users.dropna(subset="user_id"), ["user_id"], ACCOUNT_PARTS)
     return summaries.select("user_id", *account_measures(run_time))
 
 
 def device_profile(analytics: DataFrame) -> DataFrame:
     """Language, city, app version and phone of each user's first event. Signed-out events form one more row."""
-    return summarize(analytics, ["user_id"], device_parts()).select("user_id", *device_measures())
+    return summarize(analytics, ["user_id"], DEVICE_PARTS).select("user_id", *device_measures())
 
 
 def ledger_rows(transactions: DataFrame) -> DataFrame:
-    """The staged transactions that have a user, with the columns that ``ledger_parts`` reads."""
+    """The staged transactions that have a user, with the columns that ``LEDGER_PARTS`` reads."""
     month = F.coalesce(F.month(utc_day(F.col("timestamp"))), F.lit(0))
-    rows = transactions.withColumns({"user_id": F.col("data_user_id"), "month_of_year": month})
+    rows = transactions.withColumns({"user_id": F.col("data_user_id"), "month": month})
     return rows.dropna(subset="user_id")
 
 
-def ledger_parts() -> list[Part]:
-    """The summary of a user's transactions. A count of no rows is null."""
-    sums = {
-        "amount_of_credits": "if(data_transaction_type = 'credit', data_amount, null)",
-        "amount_of_debits": "if(data_transaction_type = 'debit', data_amount, null)",
-        "no_of_credits": "if(data_transaction_type = 'credit', 1, null)",
-        "no_of_debits": "if(data_transaction_type = 'debit', 1, null)",
-        "amount_of_total_transactions": "data_amount",
-        "no_of_transactions": "1",
-        "dated_rows": "if(month_of_year > 0, 1, 0)",
-    }
-    for month in _MONTHS:
-        sums[f"gmv_{month}"] = f"if(month_of_year = {month}, data_amount, null)"
-        sums[f"amounts_{month}"] = f"if(month_of_year = {month}, int(data_amount is not null), null)"
-    return [Part(name, F.sum, F.expr(value)) for name, value in sums.items()]
-
-
 def ledger_measures() -> list[Column]:
     """The nine measures of a ledger summary."""
     monthly_gmv = [f"gmv_{month}" for month in _MONTHS]
     monthly_amounts = [f"amounts_{month}" for month in _MONTHS]
     return [
-        F.col("amount_of_credits"),
-        F.col("amount_of_debits"),
+        F.col("amount_of_credits").cast("double"),
+        F.col("amount_of_debits").cast("double"),
         F.col("no_of_credits"),
         F.col("no_of_debits"),
-        F.col("amount_of_total_transactions"),
+        F.col("amount_of_total_transactions").cast("double"),
         F.col("no_of_transactions"),
-        lower_median(monthly_gmv).alias("calculated_fields.median_gmv_per_month"),
+        lower_median(monthly_gmv).cast("double").alias("calculated_fields.median_gmv_per_month"),
         lower_median(monthly_amounts).alias("calculated_fields.median_trans_per_month"),
         F.col("dated_rows").alias("calculated_fields.months_transacting"),
     ]
@@ -88,18 +96,6 @@ def is_two_sided() -> Column:
     return F.col("no_of_credits").isNotNull() & F.col("no_of_debits").isNotNull()
 
 
-def account_parts() -> list[Part]:
-    """The summary of a user's account documents."""
-    stars = F.col("data_rating_stars")
-    return [
-        Part("documents", F.sum, F.lit(1)),
-        Part("stars", F.sum, stars),
-        Part("ratings", F.sum, stars.isNotNull().cast("int")),
-        Part("last_activity_seconds", F.max, F.col("data_user_last_activity__seconds")),
-        Part("signup_seconds", F.min, F.col("data_user_signup_date__seconds")),
-    ]
-
-
 def account_measures(run_time: datetime) -> list[Column]:
     """The five measures of an account summary. ``created_at`` is when the profile was made."""
     last_activity = F.timestamp_seconds("last_activity_seconds")
@@ -112,18 +108,12 @@ def account_measures(run_time: datetime) -> list[Column]:
     ]
 
 
-def device_parts() -> list[Part]:
-    """The summary of a user's events: the one with the least ``seq``, or the least values if there is no ``seq``."""
-    event = F.struct(
-        "seq",
-        F.col("device_language").alias("language"),
-        F.col("city_geoip").alias("city"),
-        "app_version",
-        F.col("device_model").alias("phone_model"),
-    )
-    return [Part("first_event", F.min, event)]
-
-
 def device_measures() -> list[Column]:
     """The four measures of a device summary, all from the same event, nulls included."""
-    return [F.col(f"first_event.{name}") for name in ("language", "city", "app_version", "phone_model")]
+    sources = {
+        "language": "device_language",
+        "city": "city_geoip",
+        "app_version": "app_version",
+        "phone_model": "device_model",
+    }
+    return [F.col(f"first_event.{source}").alias(name) for name, source in sources.items()]

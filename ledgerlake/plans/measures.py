@@ -52,9 +52,8 @@ def feature_snapshots(transactions: DataFrame, last_month: date, months: int = 1
     """
     first, last = month_start(last_month, 1 - months), month_start(last_month)
     first_seen_by = F.greatest(F.add_months(utc_month(F.col("timestamp")), 1), F.lit(first))
-    parts = features.ledger_parts()
     dated = features.ledger_rows(transactions).where(F.col("timestamp") < instant(last))
-    growth = summarize(dated, ["user_id", first_seen_by.alias("since")], parts)
+    growth = summarize(dated.withColumn("since", first_seen_by), ["user_id", "since"], features.LEDGER_PARTS)
 
     history = Window.partitionBy("user_id").orderBy("since")
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -62,7 +61,7 @@ def feature_snapshots(transactions: DataFrame, last_month: date, months: int = 1
         "user_id",
         "since",
         F.coalesce(F.add_months(F.lead("since").over(history), -1), F.lit(last)).alias("until"),
-        *(part.fold(F.col(part.name)).over(so_far).alias(part.name) for part in parts),
+        *(part.merged.over(so_far).alias(part.name) for part in features.LEDGER_PARTS),
     )
     standing = totals.where(features.is_two_sided()).select("since", "until", "user_id", *features.ledger_measures())
     each_month = F.explode(F.sequence("since", "until", F.expr("interval 1 month")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import column
 from ledgerlake.operators.joins import join_features, stack
-from ledgerlake.operators.summaries import Part, contributions, summarize
+from ledgerlake.operators.summaries import contributions, summarize
 from ledgerlake.plans import features
 from ledgerlake.plans.lake import read_staged
 from ledgerlake.sources.exports import EXPORTS, PerExport
@@ -21,6 +21,9 @@ PROFILE_INPUTS = PerExport(
     analytics=("user_id", "seq", "device_language", "city_geoip", "app_version", "device_model"),
 )
 
+# The summary from which a user's whole profile follows, kept as state by incremental jobs.
+PROFILE_PARTS = (*features.LEDGER_PARTS, *features.ACCOUNT_PARTS, *features.DEVICE_PARTS)
+
 ANALYST_COLUMNS = (
     "user_id",
     "amount_of_credits",
@@ -74,6 +77,16 @@ def build_profile(staged: PerExport[DataFrame], run_time: datetime) -> DataFrame
     )
 
 
+def all_measures(staged: PerExport[DataFrame], run_time: datetime) -> DataFrame:
+    """The profile's columns for every user in any export: each measure wherever its own table gives it."""
+    tables = [
+        features.user_features(staged.users, run_time),
+        features.all_transaction_features(staged.transactions),
+        features.device_profile(staged.analytics.dropna(subset="user_id")),
+    ]
+    return join_features(tables, how="full")
+
+
 def compact_profile(staged: PerExport[DataFrame], run_time: datetime) -> DataFrame:
     """The profile in the analysts' column order, without ``days_since_last_activity``."""
     return build_profile(staged, run_time).select(*map(column, ANALYST_COLUMNS))
@@ -105,13 +118,8 @@ def profile_inputs(raw: PerExport[DataFrame]) -> PerExport[DataFrame]:
     return PerExport(*(export.decode(rows, *names) for export, rows, names in zip(EXPORTS, raw, PROFILE_INPUTS)))
 
 
-def profile_parts() -> list[Part]:
-    """The summary from which a user's whole profile follows, kept as state by incremental jobs."""
-    return [*features.ledger_parts(), *features.account_parts(), *features.device_parts()]
-
-
 def partial_summaries(staged: PerExport[DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """Summaries of ``profile_parts``, several per user and ``by`` group, to be merged by the caller.
+    """Summaries of ``PROFILE_PARTS``, several per user and ``by`` group, to be merged by the caller.
 
     Batch tables are reduced first. Streams pass row by row, since a stream allows one aggregation.
     """
@@ -119,9 +127,9 @@ def partial_summaries(staged: PerExport[DataFrame], by: Sequence[str] = ()) -> D
     keys = ["user_id", *by]
     return stack(
         [
-            fold(features.ledger_rows(staged.transactions), keys, features.ledger_parts()),
-            fold(staged.users.dropna(subset="user_id"), keys, features.account_parts()),
-            fold(staged.analytics.dropna(subset="user_id"), keys, features.device_parts()),
+            fold(features.ledger_rows(staged.transactions), keys, features.LEDGER_PARTS),
+            fold(staged.users.dropna(subset="user_id"), keys, features.ACCOUNT_PARTS),
+            fold(staged.analytics.dropna(subset="user_id"), keys, features.DEVICE_PARTS),
         ]
     )
 

@@ -77,6 +77,11 @@ def user_profile_left(spark: SparkSession, data_dir: str, run_time: datetime = R
     return without_dots(profile.lenient_profile(profile.profile_inputs(load_exports(spark, data_dir)), run_time))
 
 
+def user_measures(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """All eighteen measures for every user who has any, whether or not they qualify for a profile."""
+    return without_dots(profile.all_measures(profile.profile_inputs(load_exports(spark, data_dir)), run_time))
+
+
 def ledger_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each user's ledger totals with rating and last activity; needs no app events."""
     transactions = TRANSACTIONS.read(spark, data_dir, *PROFILE_INPUTS.transactions)

@@ -1,10 +1,10 @@
-"""Why users, and their money, are in the profile or missing from it."""
+"""Why users and their money are in the profile, missing from it, or counted too often."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.statistics import sum_or_zero
-from ledgerlake.operators.joins import stack
+from ledgerlake.operators.joins import join_features, stack
 from ledgerlake.sources.exports import PerExport
 
 _REQUIREMENTS = ("has_credit", "has_debit", "has_document", "has_analytics")
@@ -37,6 +37,28 @@ def transaction_fates(tables: PerExport[DataFrame]) -> DataFrame:
     )
 
 
+def overcounted_users(transactions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Users whose logged rows, which the profile adds up, outnumber their current ``entries``.
+
+    The surplus is re-sent rows, superseded edits and deleted entries.
+    """
+
+    def totals(rows: DataFrame, count: str, amount: str) -> DataFrame:
+        by_user = rows.dropna(subset="user_id").groupBy("user_id")
+        return by_user.agg(F.count("*").alias(count), sum_or_zero("amount").alias(amount))
+
+    logged = totals(transactions, "logged_rows", "logged_amount")
+    current = totals(entries, "current_entries", "current_amount")
+    amounts = ("logged_amount", "current_amount", "surplus_amount")
+    return (
+        join_features([logged, current], how="left")
+        .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("current_entries", "current_amount")})
+        .where(F.col("logged_rows") > F.col("current_entries"))
+        .withColumn("surplus_amount", F.col("logged_amount") - F.col("current_amount"))
+        .select("user_id", "logged_rows", "current_entries", *(F.col(name).cast("double") for name in amounts))
+    )
+
+
 def _evidence(tables: PerExport[DataFrame]) -> DataFrame:
     """One row per user id, null included, from a single aggregation over all three exports."""
     sightings = stack(

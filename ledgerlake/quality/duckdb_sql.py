@@ -1,5 +1,6 @@
 """The descriptions and checks, stated in DuckDB SQL for the tests to compare with."""
 
+from ledgerlake.incremental.duckdb_sql import EXACT_CURRENT_ENTRIES
 from ledgerlake.sources.duckdb_sql import (
     CHANGES,
     EVENTS,
@@ -62,7 +63,8 @@ SCALAR_TYPES = f"""
 WITH kinds AS (
     SELECT column_name,
            CASE WHEN text IS NULL THEN 'null' WHEN text IN ('true', 'false') THEN 'boolean'
-                WHEN regexp_full_match(text, '-?(0|[1-9][0-9]*)') AND try_cast(text AS BIGINT) IS NOT NULL THEN 'integer'
+                WHEN regexp_full_match(text, '-?(0|[1-9][0-9]*)') AND try_cast(text AS BIGINT) IS NOT NULL
+                    THEN 'integer'
                 WHEN regexp_full_match(text, '-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?') THEN 'float'
                 ELSE 'string' END AS kind
     FROM ({_cells('raw_analytics')}))
@@ -93,7 +95,8 @@ FROM ({_leaves(CHANGES)}) WHERE kind <> 'null' GROUP BY source, name"""
 NAME_COLLISIONS = f"""
 SELECT * FROM (
     SELECT source,
-           '/' || array_to_string(list_transform(l.path, lambda k: replace(replace(k, '~', '~0'), '/', '~1')), '/') AS path,
+           array_to_string(list_transform(l.path, lambda k: '/' || replace(replace(k, '~', '~0'), '/', '~1')), '')
+               AS path,
            translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS flat_name,
            count(*) AS documents
     FROM ({_leaves(CHANGES)}) l GROUP BY ALL)
@@ -157,7 +160,8 @@ WHERE bad_value IS NOT NULL GROUP BY ALL"""
 
 COLUMN_STATS = f"""
 SELECT column_name, coalesce(sum(n) FILTER (text IS NULL), 0)::BIGINT AS nulls, count(text) AS distinct_values,
-       max(length(text))::INTEGER AS max_length, first(text ORDER BY n DESC, text) FILTER (text IS NOT NULL) AS top_value,
+       max(length(text))::INTEGER AS max_length,
+       first(text ORDER BY n DESC, text) FILTER (text IS NOT NULL) AS top_value,
        max(n) FILTER (text IS NOT NULL) AS top_rows
 FROM (SELECT column_name, text, count(*) AS n FROM ({_cells('raw_analytics')}) GROUP BY ALL) GROUP BY column_name"""
 
@@ -181,6 +185,14 @@ FROM (SELECT user_id, if(transaction_type IN ('credit', 'debit'), transaction_ty
       UNION ALL SELECT user_id, 'document' FROM ({USERS}) UNION ALL SELECT user_id, 'event' FROM ({EVENTS}))
 WHERE user_id IS NOT NULL GROUP BY user_id"""
 
+OVERCOUNTED_USERS = f"""
+SELECT user_id, count(*) FILTER (logged) AS logged_rows, count(*) FILTER (NOT logged) AS current_entries,
+       sum(if(logged, value, 0))::DOUBLE AS logged_amount, sum(if(logged, 0, value))::DOUBLE AS current_amount,
+       sum(if(logged, value, -value))::DOUBLE AS surplus_amount
+FROM (SELECT user_id, coalesce(amount, 0) AS value, true AS logged FROM ({TRANSACTIONS})
+      UNION ALL SELECT user_id, coalesce(amount, 0), false FROM ({EXACT_CURRENT_ENTRIES}))
+WHERE user_id IS NOT NULL GROUP BY user_id HAVING logged_rows > current_entries"""
+
 TRANSACTION_FATES = f"""
 SELECT CASE WHEN user_id IS NULL THEN 'no_user' WHEN NOT (has_credit AND has_debit) THEN 'one_sided'
             WHEN NOT has_document THEN 'no_document' WHEN NOT has_analytics THEN 'no_analytics'

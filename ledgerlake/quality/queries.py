@@ -10,6 +10,7 @@ from ledgerlake.concurrency import side_by_side
 from ledgerlake.functions.cells import as_number, as_time, cell_text
 from ledgerlake.functions.dates import utc_month
 from ledgerlake.functions.names import flat_name
+from ledgerlake.incremental.change_log import current_records
 from ledgerlake.operators import leaves, normalize
 from ledgerlake.operators.fields import Cell, Field, Member, decode_documents, evaluate_once
 from ledgerlake.operators.inference import column_census
@@ -171,6 +172,12 @@ def reconcile_profile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.transaction_fates(_user_sightings(spark, data_dir))
 
 
+def profile_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far re-sent, edited and deleted entries inflate each user's totals in the profile."""
+    raw, fields = TRANSACTIONS.load(spark, data_dir), ("user_id", "amount")
+    return coverage.overcounted_users(TRANSACTIONS.decode(raw, *fields), current_records(TRANSACTIONS, raw, fields))
+
+
 def _per_source(spark: SparkSession, exports: Iterable[Export], job: Callable[[Export], DataFrame]) -> DataFrame:
     def labelled(export: Export) -> DataFrame:
         return job(export).select(F.lit(export.name).alias("source"), "*")

@@ -1,6 +1,6 @@
 """The exact reports, stated in DuckDB SQL for the tests to compare with."""
 
-from ledgerlake.incremental.duckdb_sql import CURRENT_ACCOUNTS, EXACT_CURRENT_ENTRIES
+from ledgerlake.incremental.duckdb_sql import ACCOUNT_HISTORY, CURRENT_ACCOUNTS, EXACT_CURRENT_ENTRIES
 from ledgerlake.plans.duckdb_sql import DEVICE_PROFILE, USER_PROFILE
 from ledgerlake.sources.duckdb_sql import EVENTS, RUN_TIME, TRANSACTIONS, USERS
 
@@ -46,6 +46,19 @@ SELECT user_id, customer_id, sum(unpaid)::DOUBLE AS open_amount, sum(if(age <= 3
        sum(if(age > 90, unpaid, 0))::DOUBLE AS days_over_90, min(entered_at) AS oldest_open_at
 FROM credits WHERE unpaid > 0 GROUP BY ALL"""
 
+REPAYMENT_TIMES = f"""
+WITH stretches AS (
+    SELECT *, sum(amount) OVER (PARTITION BY user_id, customer_id, transaction_type ORDER BY entered_at, document_id)
+                  AS upper
+    FROM ({_POSTINGS}) WHERE amount > 0 AND entered_at IS NOT NULL),
+matches AS (
+    SELECT user_id, customer_id, date_diff('second', c.entered_at, d.entered_at) AS waited,
+           least(c.upper, d.upper) - greatest(c.upper - c.amount, d.upper - d.amount) AS settled
+    FROM stretches c JOIN stretches d USING (user_id, customer_id) WHERE c.credit > 0 AND d.debit > 0)
+SELECT user_id, customer_id, sum(settled)::DOUBLE AS repaid,
+       sum(settled * waited)::DOUBLE / repaid / 86400 AS mean_days_to_pay
+FROM matches WHERE settled > 0 GROUP BY user_id, customer_id"""
+
 DOUBLE_ENTRIES = f"""
 SELECT document_id, lag(document_id) OVER alike AS previous_id, user_id, customer_id, e.amount::DOUBLE AS amount,
        date_diff('second', lag(entered_at) OVER alike, entered_at) AS gap_seconds
@@ -71,11 +84,19 @@ active AS (SELECT DISTINCT user_id, month, min(month) OVER (PARTITION BY user_id
 people AS (
     SELECT a.month, count(*) AS users, count(*) FILTER (a.month = a.first_month) AS new_users,
            count(b.user_id) AS retained_users, users - new_users - retained_users AS returning_users
-    FROM active a LEFT JOIN active b ON a.user_id = b.user_id AND a.month = b.month + INTERVAL 1 MONTH GROUP BY a.month),
+    FROM active a LEFT JOIN active b ON a.user_id = b.user_id AND a.month = b.month + INTERVAL 1 MONTH
+    GROUP BY a.month),
 money AS (SELECT month, count(*) AS transactions, coalesce(sum(amount), 0)::DOUBLE AS gmv FROM dated GROUP BY month)
 SELECT m.*, p.* EXCLUDE (month), m.gmv / nullif(earlier.gmv, 0) AS gmv_ratio
 FROM money m JOIN people p ON p.month = m.month LEFT JOIN money earlier ON m.month = earlier.month + INTERVAL 1 MONTH"""
 
+GMV_BY_BUSINESS_TYPE = f"""
+SELECT month, business_type, count(*) AS transactions, count(DISTINCT t.user_id) AS users,
+       coalesce(sum(amount), 0)::DOUBLE AS gmv
+FROM ({_DATED_TRANSACTIONS}) t LEFT JOIN ({ACCOUNT_HISTORY}) h
+    ON t.user_id = h.user_id AND timestamp >= valid_from AND timestamp < coalesce(valid_to, 'infinity')
+GROUP BY month, business_type"""
+
 RFM_SCORES = f"""
 SELECT user_id, recency_days, frequency, money::DOUBLE AS monetary,
        (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER AS recency_score,
@@ -94,7 +115,8 @@ FROM ({USER_PROFILE}) GROUP BY CUBE (city, language, app_version) HAVING count(*
 TOP_USERS_BY_CITY = f"""
 SELECT city, (row_number() OVER (PARTITION BY city ORDER BY money DESC, user_id))::INTEGER AS position, user_id,
        money::DOUBLE AS gmv, money::DOUBLE / nullif(sum(money) OVER (PARTITION BY city), 0)::DOUBLE AS city_share
-FROM (SELECT user_id, sum(amount) AS money FROM ({TRANSACTIONS}) GROUP BY user_id) JOIN ({DEVICE_PROFILE}) USING (user_id)
+FROM (SELECT user_id, sum(amount) AS money FROM ({TRANSACTIONS}) GROUP BY user_id)
+JOIN ({DEVICE_PROFILE}) USING (user_id)
 WHERE city IS NOT NULL AND money IS NOT NULL QUALIFY position <= 10"""
 
 COHORT_RETENTION = f"""
@@ -135,7 +157,8 @@ WITH paused AS (
 numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_time, seq) AS session FROM paused)
 SELECT user_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS events,
-       coalesce(sum(n.engagement_ms), 0)::BIGINT AS engagement_ms, first(event_name ORDER BY event_time, seq) AS first_event,
+       coalesce(sum(n.engagement_ms), 0)::BIGINT AS engagement_ms,
+       first(event_name ORDER BY event_time, seq) AS first_event,
        first(n.app_version ORDER BY event_time, seq) AS app_version
 FROM numbered n GROUP BY user_id, session"""
 

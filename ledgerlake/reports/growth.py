@@ -1,7 +1,7 @@
 """Reports on how many shops transact, for how much, and whether they stay.
 
-Like the profile, these count every exported row. Rows are reduced to one per user and period before
-any window or join, so a very busy user weighs no more there than a quiet one.
+Like the profile, these count every exported row. Before a window or a plain join, rows are reduced to
+one per user and period, so a very busy user weighs no more there than a quiet one.
 """
 
 from datetime import datetime, timedelta
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import days_since, instant, months_apart, shifted, utc_month
 from ledgerlake.functions.statistics import ratio, sum_or_zero
+from ledgerlake.operators.asof import asof_join
 from ledgerlake.operators.joins import join_features, lookup
 from ledgerlake.operators.ranking import with_quantile_scores
 from ledgerlake.sources.scratch import store
@@ -39,7 +40,24 @@ def monthly_gmv(transactions: DataFrame) -> DataFrame:
     )
     totals = store(totals, "months")
     month_before = totals.select(F.add_months(month, 1).alias("month"), F.col("gmv").alias("gmv_before"))
-    return totals.join(month_before, "month", "left").select(*totals.columns, ratio("gmv", "gmv_before").alias("gmv_ratio"))
+    growth = ratio("gmv", "gmv_before").alias("gmv_ratio")
+    return totals.join(month_before, "month", "left").select(*totals.columns, growth)
+
+
+def gmv_by_business_type(transactions: DataFrame, history: DataFrame) -> DataFrame:
+    """Gross value per month by the business type that each shop had when it transacted.
+
+    ``history`` holds the accounts' validity periods. The type is null outside of any.
+    """
+    dated = transactions.dropna(subset=["user_id", "timestamp"])
+    placed = asof_join(dated, history, "user_id", "timestamp", "valid_from", tie_break="version")
+    still_valid = F.col("valid_to").isNull() | (F.col("timestamp") < F.col("valid_to"))
+    business_type = F.when(still_valid, F.col("business_type")).alias("business_type")
+    return placed.groupBy(utc_month(F.col("timestamp")).alias("month"), business_type).agg(
+        F.count("*").alias("transactions"),
+        F.count_distinct("user_id").alias("users"),
+        sum_or_zero("amount").cast("double").alias("gmv"),
+    )
 
 
 def rfm_scores(transactions: DataFrame, run_time: datetime, levels: int = 5) -> DataFrame:
@@ -107,7 +125,8 @@ def cohort_retention(transactions: DataFrame, users: DataFrame) -> DataFrame:
         .withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort_month")))
     )
     retention = ratio("active_users", "cohort_size").alias("retention")
-    return counts.where(F.col("months_since") >= 0).select("cohort_month", "months_since", "cohort_size", "active_users", retention)
+    since_signup = counts.where(F.col("months_since") >= 0)
+    return since_signup.select("cohort_month", "months_since", "cohort_size", "active_users", retention)
 
 
 def activation_funnel(
@@ -121,7 +140,10 @@ def activation_funnel(
         lookup(entries, signups, "user_id")
         .where((time >= F.col("signup_at")) & (time < F.col("deadline")))
         .groupBy("user_id", "deadline")
-        .agg(F.min(F.when(kind == "credit", time)).alias("first_credit"), F.max(F.when(kind == "debit", time)).alias("last_debit"))
+        .agg(
+            F.min(F.when(kind == "credit", time)).alias("first_credit"),
+            F.max(F.when(kind == "debit", time)).alias("last_debit"),
+        )
         .dropna(subset="first_credit"),
         "credited",
     )

@@ -8,11 +8,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import days_since, instant, utc_month
-from ledgerlake.functions.statistics import sum_or_zero
+from ledgerlake.functions.dates import DAY, days_since, instant, utc_month
+from ledgerlake.functions.statistics import ratio, sum_or_zero
 from ledgerlake.operators.ordered import OrderedGroups, last_before, sum_before, whole_group
 from ledgerlake.operators.ranking import with_lower_median
 
+# Customer ids are only unique within a shop.
+CUSTOMER = ("user_id", "customer_id")
 # The first and last day of each age band.
 AGE_BANDS = {"days_0_30": (0, 30), "days_31_60": (31, 60), "days_61_90": (61, 90), "days_over_90": (91, float("inf"))}
 
@@ -23,7 +25,7 @@ def customer_balances(entries: DataFrame) -> DataFrame:
     return (
         _credits_and_debits(entries)
         .dropna(subset="customer_id")
-        .groupBy("user_id", "customer_id")
+        .groupBy(*CUSTOMER)
         .agg(
             F.count("*").alias("entries"),
             credited.cast("double").alias("credited"),
@@ -65,16 +67,8 @@ def monthly_statements(entries: DataFrame) -> DataFrame:
 
 def receivables_aging(entries: DataFrame, run_time: datetime) -> DataFrame:
     """Each customer's unpaid credit by age, with all their payments settling the oldest credit first."""
-    amount = F.col("amount")
-    due = _credits_and_debits(entries).where((amount > 0) & (F.col("entered_at") < instant(run_time)))
-    pair = ["user_id", "customer_id"]
-    # Entries made in the same second have the same age, so they can be settled as one.
-    moments = (
-        due.dropna(subset="customer_id")
-        .groupBy(*pair, "entered_at")
-        .agg(F.sum(_amount_of("credit")).alias("credit"), sum_or_zero(_amount_of("debit")).alias("debit"))
-    )
-    settled = OrderedGroups.of(moments, pair, ["entered_at"]).scan(
+    due = entries.where(F.col("entered_at") < instant(run_time))
+    settled = _customer_timelines(due).scan(
         older_credit=sum_before(F.col("credit")), paid=whole_group(F.sum, F.col("debit"))
     )
     shortfall = F.col("older_credit") + F.col("credit") - F.col("paid")
@@ -83,12 +77,36 @@ def receivables_aging(entries: DataFrame, run_time: datetime) -> DataFrame:
         sum_or_zero(F.when(age.between(*days), unpaid)).cast("double").alias(band) for band, days in AGE_BANDS.items()
     ]
     return (
-        settled.rows.where(shortfall > 0)
-        .groupBy(*pair)
+        settled.rows.where(unpaid > 0)
+        .groupBy(*CUSTOMER)
         .agg(F.sum(unpaid).cast("double").alias("open_amount"), *bands, F.min("entered_at").alias("oldest_open_at"))
     )
 
 
+def repayment_times(entries: DataFrame) -> DataFrame:
+    """How long each customer takes to pay: the mean days from credit to payment over all ``repaid`` money.
+
+    Payments settle the oldest credit first, and one made in advance counts as negative days. The mean
+    is the average time of the settling payments less that of the settled credit, so none need pairing.
+    """
+    sides = ("credit", "debit")
+    timelines = _customer_timelines(entries).scan(
+        **{f"older_{side}": sum_before(F.col(side)) for side in sides},
+        **{f"total_{side}": whole_group(F.sum, F.col(side)) for side in sides},
+    )
+    repaid = F.least("total_credit", "total_debit")
+    credit, debit = (
+        F.greatest(F.least(side, repaid - F.col(f"older_{side}")), F.lit(0)).cast("decimal(24,2)") for side in sides
+    )
+    money_seconds = F.sum((debit - credit) * F.unix_seconds("entered_at").cast("decimal(10,0)"))
+    mean_days = ratio(money_seconds, F.sum(credit)) / DAY.total_seconds()
+    return (
+        timelines.rows.where(repaid > 0)
+        .groupBy(*CUSTOMER)
+        .agg(F.sum(credit).cast("double").alias("repaid"), mean_days.alias("mean_days_to_pay"))
+    )
+
+
 def double_entries(entries: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Entries made shortly after another of the same shop, customer, type and amount: probably saved twice."""
     alike, order = ["user_id", "customer_id", "transaction_type", "amount"], ["entered_at", "document_id"]
@@ -113,8 +131,22 @@ def amount_outliers(entries: DataFrame, deviations: int = 20, min_entries: int =
     scaled = with_lower_median(distances, "user_id", "distance", "document_id", "median_deviation")
     usual = F.col("median_deviation")
     return scaled.where((usual > 0) & (F.col("distance") > usual * deviations)).select(
-        "document_id", "user_id", *(F.col(name).cast("double") for name in ("amount", "median_amount", "median_deviation"))
+        "document_id",
+        "user_id",
+        *(F.col(name).cast("double") for name in ("amount", "median_amount", "median_deviation")),
+    )
+
+
+def _customer_timelines(entries: DataFrame) -> OrderedGroups:
+    """Each customer's positive ``credit`` and ``debit`` in time order; entries of the same second act as one."""
+    moments = (
+        _credits_and_debits(entries)
+        .where(F.col("amount") > 0)
+        .dropna(subset=["customer_id", "entered_at"])
+        .groupBy(*CUSTOMER, "entered_at")
+        .agg(*(sum_or_zero(_amount_of(side)).alias(side) for side in ("credit", "debit")))
     )
+    return OrderedGroups.of(moments, CUSTOMER, ["entered_at"])
 
 
 def _credits_and_debits(entries: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.defaults import RUN_TIME
-from ledgerlake.incremental.change_log import ENTRY_FIELDS, current_records
+from ledgerlake.incremental.change_log import ENTRY_FIELDS, account_history, current_records
 from ledgerlake.plans.features import device_profile
 from ledgerlake.plans.profile import PROFILE_INPUTS, build_profile, profile_inputs
 from ledgerlake.reports import estimates, growth, ledger, networks, usage
@@ -29,6 +29,11 @@ def receivables_aging(spark: SparkSession, data_dir: str, run_time: datetime = R
     return ledger.receivables_aging(_entries(spark, data_dir), run_time)
 
 
+def repayment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each customer takes on average to pay off credit."""
+    return ledger.repayment_times(_entries(spark, data_dir))
+
+
 def double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries that were probably saved twice under different ids."""
     return ledger.double_entries(_entries(spark, data_dir))
@@ -44,6 +49,12 @@ def monthly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.monthly_gmv(TRANSACTIONS.read(spark, data_dir, "user_id", "timestamp", "amount"))
 
 
+def gmv_by_business_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly gross value by the kind of business that each shop was at the time."""
+    history = account_history(USERS.load(spark, data_dir), tracked=["business_type"])
+    return growth.gmv_by_business_type(TRANSACTIONS.read(spark, data_dir, "user_id", "timestamp", "amount"), history)
+
+
 def rfm_scores(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every transacting user's score from 1 to 5 for recency, frequency and value."""
     return growth.rfm_scores(TRANSACTIONS.read(spark, data_dir, "user_id", "timestamp", "amount"), run_time)

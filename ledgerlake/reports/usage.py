@@ -32,7 +32,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days_standing") - 1)))
     )
-    windows = [F.sum(F.when(F.col("age") < length, F.col("users"))).alias(name) for name, length in ACTIVE_WINDOWS.items()]
+    windows = [F.sum(F.when(F.col("age") < span, F.col("users"))).alias(name) for name, span in ACTIVE_WINDOWS.items()]
     return (
         standing.groupBy(F.date_add("active_day", F.col("age")).alias("day"))
         .agg(*windows)

@@ -13,7 +13,8 @@ _DIALECT = {
 
 def read_options(multiline: bool) -> dict[str, str | bool]:
     """Reader options for batch and streaming. Files whose headers disagree fail instead of shifting cells."""
-    return {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
+    # Left unset, the character that escapes the escape is NUL, which then vanishes from cells.
+    return {**_DIALECT, "multiLine": multiline, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = False, schema: str | None = None) -> DataFrame:

@@ -59,6 +59,18 @@ def scan_multiline_records(lines: DataFrame, columns: Sequence[str]) -> DataFram
     return _split_fields(records, columns, keep=["file_name", "line_no", "line_count"])
 
 
+def file_health(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file, its multi-line ``records`` by status, the lines lost to bad quotes, and where trouble starts."""
+    status = F.col("status")
+    counts = records.groupBy("file_name").agg(
+        *(F.count_if(status == name).alias(f"{name}_records") for name in ("ok", "short", "long", "bad_quotes")),
+        F.sum(F.when(status == "bad_quotes", F.col("line_count"))).alias("lost_lines"),
+        F.min(F.when(status != "ok", F.col("line_no"))).alias("first_bad_line"),
+    )
+    every_file = lines.select("file_name").distinct().join(counts, "file_name", "left")
+    return every_file.fillna(0, [name for name in counts.columns if name != "first_bad_line"])
+
+
 def _below_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each line but the first of its file, with the ``layout`` of its header: null if that is malformed."""
     first_lines = lines.groupBy("file_name").agg(
@@ -81,7 +93,8 @@ def _join_lines(parts: DataFrame) -> DataFrame:
     starts_open = F.col("continues")
     ends_open = starts_open != F.col("toggles")
     closed_off = F.concat(F.when(starts_open, '"').otherwise(""), "line", F.when(ends_open, '"').otherwise(""))
-    parts = parts.withColumn("record", F.struct("file_name", F.coalesce(F.when(starts_open, F.col("opened_on")), "line_no").alias("line_no")))
+    first_line = F.when(starts_open, F.col("opened_on")).otherwise(F.col("line_no"))
+    parts = parts.withColumn("record", F.struct("file_name", first_line.alias("line_no")))
     records = parts.groupBy("record", "layout").agg(
         F.count("*").alias("line_count"),
         (F.bool_and(_well_quoted(closed_off)) & F.bool_or(~ends_open)).alias("well_formed"),

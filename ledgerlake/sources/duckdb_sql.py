@@ -134,7 +134,8 @@ CSV_RECORDS = _parsed(f"SELECT * FROM ({_BODY_LINES}) WHERE line <> ''", "file_n
 MULTILINE_CSV_RECORDS = _parsed(
     f"""
 WITH counted AS (SELECT *, length(line) - length(replace(line, '"', '')) AS quotes FROM ({_BODY_LINES})),
-marked AS (SELECT *, (sum(quotes) OVER (PARTITION BY file_name ORDER BY line_no) - quotes) % 2 = 0 AS opens FROM counted),
+marked AS (
+    SELECT *, (sum(quotes) OVER (PARTITION BY file_name ORDER BY line_no) - quotes) % 2 = 0 AS opens FROM counted),
 numbered AS (SELECT *, count_if(opens) OVER (PARTITION BY file_name ORDER BY line_no) AS record FROM marked),
 joined AS (
     SELECT file_name, header, min(n.line_no) AS line_no, count(*) AS line_count,
@@ -143,3 +144,21 @@ joined AS (
 SELECT * FROM joined WHERE line <> ''""",
     "file_name, line_no, line_count",
 )
+
+FILE_HEALTH = f"""
+SELECT file_name, count(*) FILTER (status = 'ok') AS ok_records, count(*) FILTER (status = 'short') AS short_records,
+       count(*) FILTER (status = 'long') AS long_records, count(*) FILTER (status = 'bad_quotes') AS bad_quotes_records,
+       sum(if(status = 'bad_quotes', line_count, 0))::BIGINT AS lost_lines,
+       min(line_no) FILTER (status <> 'ok') AS first_bad_line
+FROM (SELECT DISTINCT file_name FROM raw_csv_lines) LEFT JOIN ({MULTILINE_CSV_RECORDS}) USING (file_name)
+GROUP BY file_name"""
+
+SALVAGED_TRANSACTIONS = f"""
+SELECT {cell('r.document_id')} AS document_id, {time('r.timestamp')} AS timestamp, {cell('r.operation')} AS operation,
+       {member('user_id')} AS data_user_id, {member('customer_id')} AS data_customer_id,
+       {number(member('amount'), 'FLOAT')} AS data_amount, {member('transaction_type')} AS data_transaction_type,
+       {whole(member('entered_at._seconds'))} AS data_entered_at__seconds, {member('note')} AS data_note,
+       {member('payment.method')} AS data_payment_method,
+       {number(member('payment.fee.amount'))} AS data_payment_fee_amount, file_name, line_no, status
+FROM (SELECT *, {document('data')} AS doc FROM ({MULTILINE_CSV_RECORDS})) r WHERE status <> 'bad_quotes'
+"""

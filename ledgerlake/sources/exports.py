@@ -7,7 +7,7 @@ and a *debit* when the customer pays.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from ledgerlake.operators.fields import (
 )
 from ledgerlake.sources import files
 from ledgerlake.sources.csv_files import read_csv
-from ledgerlake.sources.parquet import read_for_parsing
+from ledgerlake.sources.parquet import spread_if_small
 
 T = TypeVar("T")
 
@@ -62,7 +62,8 @@ class Export:
         if not files.exists(spark, parquet) and files.exists(spark, csv):
             return read_csv(spark, csv)
         holds_json = any(isinstance(declared, Member) for declared in self.staged.values())
-        return read_for_parsing(spark, parquet) if holds_json else spark.read.parquet(parquet)
+        rows = spark.read.parquet(parquet)
+        return spread_if_small(rows) if holds_json else rows
 
     def decode(self, raw: DataFrame, *names: str, keep: Sequence[str] = ()) -> DataFrame:
         """The named fields of raw rows (by default the declared staged ones), then the ``keep`` columns."""
@@ -185,6 +186,11 @@ ANALYTICS = Export(
 EXPORTS = PerExport(TRANSACTIONS, USERS, ANALYTICS)
 CHANGE_LOGS = (TRANSACTIONS, USERS)
 
+# The same exports with amounts staged as exact decimals; as a 32-bit float, 16777217 becomes 16777216.
+EXACT_MONEY_EXPORTS = EXPORTS._replace(
+    transactions=replace(TRANSACTIONS, staged={**TRANSACTIONS.staged, "data_amount": TRANSACTIONS.derived["amount"]})
+)
+
 
 def load_exports(spark: SparkSession, data_dir: str) -> PerExport[DataFrame]:
     """The raw rows of all three exports in ``data_dir``."""

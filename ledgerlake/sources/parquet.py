@@ -1,8 +1,9 @@
-"""Parquet tables: a reader for costly rows, and sinks that can be run again."""
+"""Parquet tables: sinks that can be run again, and parallelism for small ones."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ledgerlake.functions.names import column
 from ledgerlake.sources import files
@@ -12,13 +13,13 @@ _LEAST_SCAN_BYTES = 4 << 20
 _LEAST_PARSE_BYTES = 128 << 10
 
 
-def read_for_parsing(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table whose rows are costly to parse. Only one too small to occupy the cores is shuffled across them."""
-    rows = spark.read.parquet(path)
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Shuffle a table that is costly to parse across the cores, but only if it is too small to occupy them itself."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
+    if len(paths) >= cores:
         return rows
-    size = files.total_bytes(spark, path)
+    size = sum(files.total_bytes(spark, unquote(path)) for path in paths)
     scan_tasks, useful_tasks = size // _LEAST_SCAN_BYTES + 1, min(cores, size // _LEAST_PARSE_BYTES)
     return rows.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else rows
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.sources import csv_lines
+from ledgerlake.sources.exports import TRANSACTIONS
 
 CHANGE_COLUMNS = ("document_id", "timestamp", "operation", "data")
 
@@ -17,5 +18,17 @@ def csv_multiline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.scan_multiline_records(_lines(spark, data_dir), CHANGE_COLUMNS)
 
 
+def csv_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How damaged each file is, to decide which ones to have exported again."""
+    return csv_lines.file_health(_lines(spark, data_dir), csv_multiline_scan(spark, data_dir))
+
+
+def csv_salvaged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed transactions in all legible records of the damaged files, with the place each came from."""
+    legible = csv_multiline_scan(spark, data_dir).where("status != 'bad_quotes'")
+    fields = [name for name in TRANSACTIONS.staged if name != "export_date"]
+    return TRANSACTIONS.decode(legible, *fields, keep=["file_name", "line_no", "status"])
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/raw_csv_lines.parquet")

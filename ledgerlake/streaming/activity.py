@@ -44,7 +44,8 @@ class DormantSpellsJob(UpsertJob):
         end = instant(self.closing_time) if self.closing_time else F.current_timestamp()
         pause = micros_between(F.col("last_seen_at"), F.coalesce("returned_at", end))
         silent_days = F.call_function("div", pause, F.lit(micros(DAY))).cast("int").alias("silent_days")
-        return stretches.where(pause > micros(self.silence)).select("user_id", "last_seen_at", "returned_at", silent_days)
+        spells = stretches.where(pause > micros(self.silence))
+        return spells.select("user_id", "last_seen_at", "returned_at", silent_days)
 
 
 @dataclass

@@ -35,4 +35,4 @@ class ProfileJob(AggregateJob):
     def changes(self) -> DataFrame:
         raw = PerExport(*(self.landing.read(self.spark, export) for export in EXPORTS))
         pieces = profile.partial_summaries(profile.profile_inputs(raw))
-        return profile.profile_from_summaries(merge(pieces, self.keys, profile.profile_parts()), self.run_time)
+        return profile.profile_from_summaries(merge(pieces, self.keys, profile.PROFILE_PARTS), self.run_time)

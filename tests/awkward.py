@@ -18,7 +18,7 @@ from ledgerlake.sources.exports import EXPORTS
 SCHEMAS = {export.name: export.schema for export in EXPORTS}
 SCHEMAS["raw_csv_lines"] = "file_name string, line_no bigint, line string"
 
-USERS = ["hot"] * 14 + [f"u{n}" for n in range(14)] + ["U1", "u1 ", "", "null", "é", "é", "￥", "😀", None]
+USERS = ["hot"] * 14 + [f"u{n}" for n in range(14)] + ["U1", "u1 ", "", "null", "é", "e\u0301", "￥", "😀", None]
 ANCHORS = [datetime(2021, 1, 31, 23, 50), datetime(2021, 6, 1), datetime(2022, 1, 30), datetime(2022, 3, 1)]
 ANCHORS += [datetime(2022, 4, 1), datetime(2022, 5, 1)]
 STEPS = [timedelta(seconds=s) for s in (0, 0, 0, 1, -1, 60, 61, 600, -600, 601, 1800, 1801, 3600, 86400, -86400)]
@@ -86,7 +86,8 @@ def _time(chance: random.Random) -> str | None:
 
 
 def _export_date(chance: random.Random) -> str | None:
-    return chance.choice(["2021-02-01", "2022-02-28", "2022-03-01", "2022-04-01T01:00:00+02:00", "2022-04-01", "x", None])
+    readable = ["2021-02-01", "2022-02-28", "2022-03-01", "2022-04-01T01:00:00+02:00", "2022-04-01"]
+    return chance.choice([*readable, "x", None])
 
 
 def _json_time(chance: random.Random) -> str:
@@ -99,7 +100,8 @@ def _json_time(chance: random.Random) -> str:
 def _object(chance: random.Random, members: dict[str, str]) -> str:
     written = [f"{json.dumps(key)}:{value}" for key, value in members.items() if chance.random() < 0.95]
     chance.shuffle(written)
-    return chance.choice(["{", " {", "\n{\r\n\t"]) + chance.choice([",", " ,\n"]).join(written) + chance.choice(["}", "} "])
+    opening, comma, closing = map(chance.choice, (["{", " {", "\n{\r\n\t"], [",", " ,\n"], ["}", "} "]))
+    return opening + comma.join(written) + closing
 
 
 def _stringified(chance: random.Random) -> str:
@@ -157,7 +159,7 @@ def _event(chance: random.Random, seq: int) -> tuple:
         user,
         _time(chance),
         chance.choice(["send_reminder", "send_reminder", "app_open", "Send_Reminder", None, "[1]", '{"a":1} x']),
-        f"phone of {user}" if chance.random() < 0.96 else chance.choice([None, "u1", "d1", "d2", "d3", "d4", "d5", "d6"]),
+        f"phone of {user}" if chance.random() < 0.96 else chance.choice([None, "u1", *(f"d{n}" for n in range(6))]),
         chance.choice(["en", "ur", None, "null"]),
         chance.choice(["Rome", "Rome", "rome ", "é", "", None]),
         chance.choice(["2.1", "2.10", "3", None]),
@@ -171,7 +173,7 @@ def _event(chance: random.Random, seq: int) -> tuple:
 
 
 def _csv_file(chance: random.Random, number: int) -> list[tuple]:
-    headers = ["document_id,timestamp,operation,data", '﻿"data",timestamp', "data,data,Operation,", 'da"ta', ""]
+    headers = ["document_id,timestamp,operation,data", '\ufeff"data",timestamp', "data,data,Operation,", 'da"ta', ""]
     pieces = ["a", "b c", ",", ",", ",", '"', '""', '"x,y"', '"say ""hi"""', "\\", " ", "null", "😀", "\r"]
     records = [["1,2,3,4"], ['"",2,"3","{""a"":1}"'], [""], ['1,2,3,"{', "", '  ""a"": 1', '}"'], ['"a', 'b","c', 'd"']]
     lines = [headers[number % len(headers)]]

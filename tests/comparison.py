@@ -45,7 +45,9 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple] | DataFrame) -> None
 
 def _tuples(table: pa.Table) -> Iterable[tuple]:
     for row in zip(*(values.to_pylist() for values in table.columns)):
-        yield tuple(value.replace(tzinfo=None) - value.utcoffset() if isinstance(value, datetime) else value for value in row)
+        yield tuple(
+            value.replace(tzinfo=None) - value.utcoffset() if isinstance(value, datetime) else value for value in row
+        )
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:

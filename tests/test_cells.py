@@ -16,7 +16,9 @@ from ledgerlake.operators.fields import Cell, HasDocument, Member, decode_docume
 from ledgerlake.operators.leaves import explode_embedded_leaves, explode_leaves
 from tests.comparison import assert_rows
 
-NO_NUMBERS = dict.fromkeys(["NaN", "Infinity", "1,500", "007", "+1", ".5", "5.", "5d", "0x1", "true", "", "5\n", "۵", None])
+NO_NUMBERS = dict.fromkeys(
+    ["NaN", "Infinity", "1,500", "007", "+1", ".5", "5.", "5d", "0x1", "true", "", "5\n", "۵", None]
+)
 TIMES = {
     "2021-03-14": datetime(2021, 3, 14),
     " 2021-03-14 02:30:00 ": datetime(2021, 3, 14, 2, 30),
@@ -31,7 +33,7 @@ TIMES = {
     **dict.fromkeys(["2021-03-14Z", "2021-03-14 02:30:00 CET", "1615689000000", "1615689000.5", "0000-01-01", "now"]),
 }
 READINGS = {
-    cells.as_whole: {" -12 ": -12, "9999999999": 9999999999, "10000000000": None, "1.0": None, "1e3": None, **NO_NUMBERS},
+    cells.as_whole: {" -12 ": -12, "9" * 10: 10**10 - 1, "9" * 11: None, "1.0": None, "1e3": None, **NO_NUMBERS},
     cells.as_integer: {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, **NO_NUMBERS},
     cells.as_number: {" 1.5": 1.5, "-2E+3": -2000.0, "1e999": None, **NO_NUMBERS},
     cells.as_float: {"16777217": 16777216.0, "0.5": 0.5, "1e39": None, **NO_NUMBERS},
@@ -95,7 +97,8 @@ def test_lower_median_never_interpolates(spark):
 def test_only_one_valid_object_is_a_document(spark):
     reasons = {
         **dict.fromkeys(["{}", ' \n{"a":1,"A":2}\t', '{"a":[{"b":1},{"b":2}]}', '{"\\ud800":1,"a":2}']),
-        **dict.fromkeys(['{"a":1', '{"a":1} x', '{"a":1}]', '{"a":1},0]', '{"a":1},{}', " ", '{"a":"\t"}'], "invalid_json"),
+        **dict.fromkeys(['{"a":1} x', '{"a":1}]', '{"a":1},0]', '{"a":1},{}'], "invalid_json"),
+        **dict.fromkeys(['{"a":1', " ", '{"a":"\t"}'], "invalid_json"),
         **dict.fromkeys(['{"a":NaN}', "{'a':1}", '{"a":01}', '{"a":1,}', '{"a":1,"a":2', "12 rows"], "invalid_json"),
         **dict.fromkeys(["[]", "42", '"{}"', " null", '[{"a":1,"a":2}]'], "not_object"),
         **dict.fromkeys(['{"a":1,"a":1}', '{"a":1,"\\u0061":2}', '{"a":[{"b":1,"b":2}]}'], "duplicate_key"),
@@ -106,7 +109,8 @@ def test_only_one_valid_object_is_a_document(spark):
 
 def test_members_read_as_text(spark):
     written = {'"x"': "x", '""': "", '"null"': "null", "null": None, "7": "7", "7.0": "7.0", "true": "true"}
-    written.update({"[1, 2]": "[1,2]", '"\\ud83e\\uddfe"': "🧾", '"cut \\ud83e"': "cut �", '"\\\\ud83e"': "\\ud83e"})
+    written.update({"[1, 2]": "[1,2]", '"\\ud83e\\uddfe"': "🧾"})
+    written.update({'"cut \\ud83e"': "cut \ufffd", '"\\\\ud83e"': "\\ud83e"})
     rows = table(spark, written).withColumn("data", F.format_string('{"a":{"b":%s}}', "text"))
     found = read_fields(rows, {"value": Member("data", ("a", "b"))}, keep=["text"])
     assert_rows(found.select("text", "value"), written.items())

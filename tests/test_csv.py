@@ -9,11 +9,12 @@ from ledgerlake.sources.csv_files import read_csv, write_csv
 from ledgerlake.sources.csv_lines import read_lines, scan_multiline_records, scan_records
 from tests.comparison import assert_rows
 
-cell = st.none() | st.text(st.sampled_from('a ,"\\\n\r\t#\'é😀\x00﻿'), min_size=1, max_size=6)
+cell = st.none() | st.text(st.sampled_from('a ,"\\\n\r\t#\'é😀\x00\ufeff'), min_size=1, max_size=6)
 
 
 def lines_of(spark, *lines):
-    return spark.createDataFrame([("f", *line) for line in enumerate(lines)], "file_name string, line_no long, line string")
+    numbered = [("f", *line) for line in enumerate(lines)]
+    return spark.createDataFrame(numbered, "file_name string, line_no long, line string")
 
 
 @given(st.lists(st.tuples(cell, cell, cell), min_size=30, max_size=60))
@@ -40,7 +41,7 @@ def test_lines_of_a_split_file_are_numbered_in_order(spark, configure, tmp_path)
 
 
 def test_each_line_gets_a_status(spark):
-    lines = lines_of(spark, '﻿"b",x,a', '"1,""2""",, 3\\', "", '""', "1,2,3,4", '1,2"', '"1"2,,')
+    lines = lines_of(spark, '\ufeff"b",x,a', '"1,""2""",, 3\\', "", '""', "1,2,3,4", '1,2"', '"1"2,,')
     assert_rows(
         scan_records(lines, ["a", "b", "c"]).drop("file_name"),
         [

@@ -14,7 +14,10 @@ ROWS = 300_000
 def many_amounts(spark):
     """One user's amounts 1 to ``ROWS`` in scrambled order, so that an amount is its own position."""
     return spark.range(0, ROWS, numPartitions=7).selectExpr(
-        "'hot' as user_id", f"id * 7919 % {ROWS} + 1 as amount", "timestamp_seconds(0) as timestamp", "'debit' as transaction_type"
+        "'hot' as user_id",
+        f"id * 7919 % {ROWS} + 1 as amount",
+        "timestamp_seconds(0) as timestamp",
+        "'debit' as transaction_type",
     )
 
 
@@ -25,7 +28,7 @@ def test_small_groups_get_exact_medians(spark, awkward_dir):
 
 
 def test_medians_are_exact_up_to_a_thousand_rows(spark):
-    groups = spark.range(1, 1001).select(F.col("id").alias("user_id"), F.explode(F.sequence(F.lit(1), "id")).alias("amount"))
+    groups = spark.range(1, 1001).selectExpr("id as user_id", "explode(sequence(1, id)) as amount")
     expected = [(size, size, float((size + 1) // 2)) for size in range(1, 1001)]
     assert_rows(estimates.user_median_amounts(groups.repartition(5)), expected)
 
@@ -43,7 +46,7 @@ def test_quantiles_of_a_huge_group(many_amounts):
 
 def test_few_active_users_are_counted_exactly(spark, awkward_dir):
     exact = f"""SELECT month, city, count(*) AS events, count(DISTINCT user_id) AS approx_users
-                FROM (SELECT date_trunc('month', event_time)::DATE AS month, city_geoip AS city, user_id FROM ({EVENTS}))
+                FROM (SELECT date_trunc('month', event_time)::DATE AS month, city_geoip AS city, * FROM ({EVENTS}))
                 WHERE month IS NOT NULL AND city IS NOT NULL AND user_id IS NOT NULL GROUP BY CUBE (month, city)"""
     assert_matches_sql(queries.approx_active_users(spark, awkward_dir), exact, awkward_dir)
 
@@ -63,7 +66,7 @@ def test_many_active_users_are_close_and_ignore_repeats(spark):
 
 @pytest.mark.parametrize("order", ["id", "-id", "xxhash64(id)"])
 def test_heavy_users_in_any_row_order(spark, order):
-    user = "case when id < 30000 then 'hot' when id < 30500 then 'edge' when id < 30899 then 'light' else string(id) end"
+    user = "if(id < 30000, 'hot', if(id < 30500, 'edge', if(id < 30899, 'light', string(id))))"
     events = spark.range(100_500).selectExpr("id", f"if(id < 100000, {user}, null) as user_id")
     arranged = events.repartitionByRange(6, F.expr(order)).sortWithinPartitions(F.expr(order)).cache()
     assert_rows(estimates.heavy_users(arranged), [("hot", 30_000, 100_000), ("edge", 500, 100_000)])

@@ -3,19 +3,19 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake import cli
 from ledgerlake.functions.names import without_dots
 from ledgerlake.plans import duckdb_sql, queries
 from ledgerlake.plans.etl import published_profile, run_etl
 from ledgerlake.plans.extract import extract, ingest
+from ledgerlake.plans.features import transaction_features
 from ledgerlake.plans.lake import Lake, read_staged
 from ledgerlake.quality.duckdb_sql import REJECTS
 from ledgerlake.sources import database as jdbc
 from ledgerlake.sources.csv_files import write_csv
 from ledgerlake.sources.database import Database
-from ledgerlake.sources.exports import EXPORTS, TRANSACTIONS, USERS, PerExport
+from ledgerlake.sources.exports import EXACT_MONEY_EXPORTS, EXPORTS, TRANSACTIONS, USERS, PerExport
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -48,7 +48,8 @@ def test_staging_keeps_every_row_and_value(spark, awkward_dir, lake):
 def test_staged_users_have_sparse_leaves_but_no_location_logs(spark, lake):
     columns = set(spark.read.parquet(lake.staged(USERS)).columns)
     assert {"data_settings_a.b", "data_settings_a b_a_b_c_d_e"} <= columns
-    assert not columns & {"data", "data_id", "data_location_our_logs", "data_location_past_logs", "data_user_signup_date"}
+    assert not columns & {"data", "data_id", "data_user_signup_date"}
+    assert not columns & {"data_location_our_logs", "data_location_past_logs"}
 
 
 def test_staging_reports_rejects_and_clashes(spark, awkward_dir, lake):
@@ -61,7 +62,8 @@ def test_staging_reports_rejects_and_clashes(spark, awkward_dir, lake):
 
 def test_whole_job_over_an_earlier_run_and_stage_by_stage(spark, awkward_dir, csv_paths, lake, database):
     exports = [f"--{name}={path}" for name, path in csv_paths._asdict().items()]
-    in_lake, at_time, to_database = f"--lake={lake.root}", "--run-time=2022-05-01T05:00+05:00", f"--jdbc-url={database.url}"
+    in_lake, to_database = f"--lake={lake.root}", f"--jdbc-url={database.url}"
+    at_time = "--run-time=2022-05-01T05:00+05:00"
     cli.main(["etl", *exports, "--multiline", in_lake, at_time, to_database], spark)
     assert_matches_sql(without_dots(published_profile(spark, database)), duckdb_sql.USER_PROFILE, awkward_dir)
 
@@ -91,6 +93,15 @@ def test_exports_need_only_the_required_columns(spark, tmp_path, database):
     assert_rows(spark.read.parquet(lake.staged(TRANSACTIONS)).select("extra_n"), [(1,), (None,)])
 
 
+def test_money_can_be_staged_exactly(spark, tmp_path):
+    entry = '0,"{{""user_id"":""u1"",""amount"":{},""transaction_type"":""{}""}}"\n'
+    path = tmp_path / "transactions.csv"
+    path.write_text("timestamp,data\n" + entry.format(16777217, "credit") + entry.format(0.1, "debit"))
+    for exports, totals in [(EXPORTS, (16777216.0, 0.10000000149011612)), (EXACT_MONEY_EXPORTS, (16777217.0, 0.1))]:
+        staged = ingest(spark, exports.transactions, str(path), Lake(str(tmp_path / "lake")))
+        assert_rows(transaction_features(staged).select("amount_of_credits", "amount_of_debits"), [totals])
+
+
 def test_missing_columns_are_named(spark, tmp_path):
     (tmp_path / "users.csv").write_text("timestamp,payload\n0,{}\n")
     with pytest.raises(ValueError, match="raw_users lacks required columns: data"):
@@ -114,7 +125,7 @@ def test_plain_sink_modes(spark, database):
 
 def test_failed_load_leaves_the_old_rows(spark, database):
     jdbc.replace_rows(spark.range(3), database, "numbers")
-    failing = spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 90, id, raise_error('stop')) as id")
     with pytest.raises(Exception, match="stop"):
         jdbc.replace_rows(failing, database, "numbers")
     assert_rows(jdbc.read_table(spark, database, "numbers"), spark.range(3))
@@ -136,5 +147,6 @@ def test_rows_written_twice_by_a_retried_task_are_not_published(spark, database,
 
 
 def test_query_command_saves_its_result(spark, small_dir, tmp_path):
-    cli.main(["query", "user_features", f"--data={small_dir}", f"--save={tmp_path}/out", "--run-time=2022-05-01"], spark)
+    options = [f"--data={small_dir}", f"--save={tmp_path}/out", "--run-time=2022-05-01"]
+    cli.main(["query", "user_features", *options], spark)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), duckdb_sql.USER_FEATURES, small_dir)

@@ -48,7 +48,8 @@ def test_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
 def test_snapshots_shorten_reads_and_change_nothing(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
     for number in range(6):
-        table.upsert(str(number), pairs(spark, ("latest", number), (f"k{number}", 0)), pairs(spark, (f"k{number - 2}", 0)))
+        rows = pairs(spark, ("latest", number), (f"k{number}", 0))
+        table.upsert(str(number), rows, cleared=pairs(spark, (f"k{number - 2}", 0)))
     assert_rows(table.read(), [("latest", 5), ("k4", 0), ("k5", 0)])
     superseded = {Path(folder).name for folder in table.superseded_folders()}
     needed = {Path(file).parent.name for rows in (table.read(), table.read(before="5")) for file in rows.inputFiles()}
@@ -72,8 +73,10 @@ def test_delivery_names_cannot_leave_the_table(spark, tmp_path):
 
 def test_late_rows_never_undo_edits_or_deletions(spark, tmp_path):
     table = CurrentTable(spark, str(tmp_path), TRANSACTIONS, ["amount"])
-    table.merge("1", changes(spark, ("gone", "20", "DELETE", 0), ("edited", "20", "UPDATE", 2), ("back", "20", "DELETE", 0)))
-    table.merge("2", changes(spark, ("gone", "20", "UPDATE", 1), ("edited", "10", "CREATE", 1), ("back", "30", "UPDATE", 3)))
+    first = [("gone", "20", "DELETE", 0), ("edited", "20", "UPDATE", 2), ("back", "20", "DELETE", 0)]
+    second = [("gone", "20", "UPDATE", 1), ("edited", "10", "CREATE", 1), ("back", "30", "UPDATE", 3)]
+    table.merge("1", changes(spark, *first))
+    table.merge("2", changes(spark, *second))
     assert_rows(table.read().selectExpr("document_id", "int(amount)"), [("edited", 2), ("back", 3)])
     assert_rows(table.table.written_by("2").select("document_id"), [("back",)])
 
@@ -109,7 +112,8 @@ def test_backfill_leaves_existing_files_alone(spark, tmp_path):
     def stored_files():
         return {(file, file.stat().st_mtime_ns) for file in tmp_path.rglob("*.parquet")}
 
-    add_delivery(changes(spark, ("a", "2021-01-05", "CREATE", 1), ("b", "2021-02-05", "CREATE", 1)), str(tmp_path), "01")
+    history = changes(spark, ("a", "2021-01-05", "CREATE", 1), ("b", "2021-02-05", "CREATE", 1))
+    add_delivery(history, str(tmp_path), "01")
     before = stored_files()
     late = changes(spark, *[("c", "2021-02-06", "CREATE", 1)] * 2, ("d", "nope", "CREATE", 1))
     for _ in range(2):

@@ -64,7 +64,8 @@ def test_forecast_beats_last_month_and_a_constant(spark, data_dir):
 
 def test_forecast_does_not_see_the_future(spark, medium_dir):
     month = date(2022, 4, 1)
-    past = TRANSACTIONS.read(spark, medium_dir, "user_id", "timestamp", "amount").where(F.col("timestamp") < instant(month))
+    transactions = TRANSACTIONS.read(spark, medium_dir, "user_id", "timestamp", "amount")
+    past = transactions.where(F.col("timestamp") < instant(month))
     from_past = forecasts.gmv_forecast(past.repartition(3), month)
     assert_rows(from_past.drop("actual_gmv"), queries.gmv_forecast(spark, medium_dir).drop("actual_gmv"))
 
@@ -116,6 +117,8 @@ def test_planted_oddities_lead_the_review_list(spark):
     assert_rows(leaders, [("bot", "busiest_hour"), ("tester", "largest_amount"), ("farm", "devices")])
 
 
-@pytest.mark.parametrize("query", [queries.churn_scores, queries.gmv_forecast, queries.user_clusters, queries.unusual_accounts])
+@pytest.mark.parametrize(
+    "query", [queries.churn_scores, queries.gmv_forecast, queries.user_clusters, queries.unusual_accounts]
+)
 def test_models_cope_without_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

@@ -26,7 +26,7 @@ from tests.comparison import assert_rows
 
 
 def export(spark, *documents):
-    texts = [document if document is None or isinstance(document, str) else json.dumps(document) for document in documents]
+    texts = [json.dumps(document) if isinstance(document, dict) else document for document in documents]
     return spark.createDataFrame(list(enumerate(texts)), "id int, data string")
 
 
@@ -104,7 +104,8 @@ def test_a_custom_step_can_repair_cells(spark):
 
 def test_columns_are_typed_as_a_whole(spark):
     names = ["count", "scale", "flag", "code", "street", "app.version", "blank"]
-    rows = spark.createDataFrame([("1", "2", "true", "410", "12", "1.10", ""), ("null", "2.5", "", "007", "12 Main", "2", "")], names)
+    cells = [("1", "2", "true", "410", "12", "1.10", ""), ("null", "2.5", "", "007", "12 Main", "2", "")]
+    rows = spark.createDataFrame(cells, names)
     typed = infer_columns(rows, declared_text=["app.version"])
     assert typed.dtypes == list(zip(names, ["bigint", "double", "boolean"] + ["string"] * 4))
     assert_rows(typed, [(1, 2.0, True, "410", "12", "1.10", None), (None, 2.5, None, "007", "12 Main", "2", None)])

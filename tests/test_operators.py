@@ -3,6 +3,7 @@
 import random
 from bisect import bisect_left
 from collections import Counter
+from statistics import median_low
 
 import pytest
 from pyspark.sql import Window
@@ -74,7 +75,8 @@ def test_asof_join_equals_brute_force(spark):
     chance = random.Random(1)
 
     def draw(count):
-        return [(n, chance.choice(["hot", "hot", "a", "b", None]), chance.choice([None, *range(40)])) for n in range(count)]
+        keys, times = ["hot", "hot", "a", "b", None], [None, *range(40)]
+        return [(n, chance.choice(keys), chance.choice(times)) for n in range(count)]
 
     asking, seen = draw(400), [(*row, chance.choice([None, row[0]])) for row in draw(150)]
     expected = []
@@ -93,7 +95,7 @@ def test_exact_lower_medians(skewed):
     groups = {}
     for row in rows.collect():
         groups.setdefault(row.key, []).append(row.value)
-    expected = [(key, sorted(group)[(len(group) - 1) // 2], len(group)) for key, group in groups.items() if len(group) > 1]
+    expected = [(key, median_low(group), len(group)) for key, group in groups.items() if len(group) > 1]
     medians = with_lower_median(rows, "key", "value", "id", "median", min_rows=2)
     assert_rows(medians.groupBy("key", "median").count(), expected)
 

@@ -85,7 +85,8 @@ def test_profile_by_hand(staged):
 
 
 def test_lenient_profile_leaves_gaps_null(staged):
-    lenient = profile.lenient_profile(staged, RUN_TIME).select("user_id", "amount_of_debits", "no_of_debits", "language")
+    shown = ["user_id", "amount_of_debits", "no_of_debits", "language"]
+    lenient = profile.lenient_profile(staged, RUN_TIME).select(shown)
     assert_rows(lenient, [("u1", 50.0, 2, "en"), ("u2", None, None, "en"), ("u4", 2.0, 1, "ur"), ("u5", 3.0, 1, None)])
 
 

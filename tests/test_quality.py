@@ -9,7 +9,7 @@ from ledgerlake.operators.normalize import Sample
 from ledgerlake.quality import queries
 from ledgerlake.quality.validation import STANDARD_RULES, validate
 from ledgerlake.quality.values import column_catalog, staged_summary
-from ledgerlake.sources.exports import ANALYTICS, CHANGE_LOGS
+from ledgerlake.sources.exports import ANALYTICS, CHANGE_LOGS, USERS
 from tests.comparison import assert_rows
 
 
@@ -17,10 +17,11 @@ def test_quarantine_holds_each_failing_row_once(spark, tmp_path):
     good = ("0", "CREATE", '{"user_id":"u","amount":1,"transaction_type":"debit"}')
     # Made up for the test: a row that breaks four rules.
     bad = ("nope", "CREATE", '{"user_id":"","amount":-1}')
-    raw = spark.createDataFrame([good, bad, bad, ("0", "DELETE", None)], "timestamp string, operation string, data string")
+    raw = spark.createDataFrame([good, bad, bad, ("0", "DELETE", None)], ["timestamp", "operation", "data"])
     report = validate(raw, STANDARD_RULES.transactions, str(tmp_path))
     assert_rows(report.where("rule in ('no_time', 'no_document')"), [("no_time", 4, 2), ("no_document", 3, 0)])
-    assert_rows(spark.read.parquet(str(tmp_path)), [(*bad, ["no_time", "no_user", "negative_amount", "other_type"])] * 2)
+    broken_rules = ["no_time", "no_user", "negative_amount", "other_type"]
+    assert_rows(spark.read.parquet(str(tmp_path)), [(*bad, broken_rules)] * 2)
 
 
 def test_validation_needs_the_required_columns(spark, tmp_path):
@@ -32,7 +33,8 @@ def test_scalar_typing_delivers_the_typed_table(spark, small_dir, tmp_path):
     report = queries.scalar_typing(spark, small_dir, str(tmp_path))
     catalog = column_catalog(spark.read.parquet(str(tmp_path)).drop("seq"))
     nulls = F.col("table_rows") - F.col("filled_rows")
-    assert_rows(catalog.select("column_name", "column_type", nulls), report.select("column_name", "inferred_type", "nulls"))
+    delivered = catalog.select("column_name", "column_type", nulls)
+    assert_rows(delivered, report.select("column_name", "inferred_type", "nulls"))
 
 
 def test_normalised_output_has_every_row(spark, small_dir, tmp_path):
@@ -57,6 +59,11 @@ def test_sampled_schema_is_close_and_repeatable(spark, medium_dir):
     assert_rows(queries.infer_schema_sampled(spark, medium_dir, Sample(1.0)), [row[1:] for row in full.values()])
 
 
+def test_sample_of_a_parquet_table_ignores_partitioning(spark, medium_dir):
+    rows = USERS.load(spark, medium_dir).drop("data")
+    assert_rows(Sample().draw(rows.repartition(3)), Sample().draw(rows))
+
+
 def test_columns_of_an_empty_export_are_still_listed(spark, empty_dir):
     assert_rows(queries.analytics_column_stats(spark, empty_dir).drop("column_name"), [(0, 0, None, None, None)] * 13)
     assert_rows(queries.validate_exports(spark, empty_dir).select("checked_rows", "failed_rows"), [(0, 0)] * 13)

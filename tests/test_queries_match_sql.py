@@ -28,8 +28,11 @@ STATEMENTS = {
     plans.transaction_feature_snapshots: plans_sql.FEATURE_SNAPSHOTS,
     plans.expression_measures: plans_sql.STANDARD_MEASURES,
     plans.preview_rows: plans_sql.LEDGER_SUMMARY_PREVIEW,
+    plans.user_measures: plans_sql.ALL_MEASURES,
     sources.csv_scan: sources_sql.CSV_RECORDS,
     sources.csv_multiline_scan: sources_sql.MULTILINE_CSV_RECORDS,
+    sources.csv_file_health: sources_sql.FILE_HEALTH,
+    sources.csv_salvaged_transactions: sources_sql.SALVAGED_TRANSACTIONS,
     quality.amount_float_drift: quality_sql.FLOAT_DRIFT,
     quality.detect_json_columns: quality_sql.JSON_COLUMNS,
     quality.scalar_typing: quality_sql.SCALAR_TYPES,
@@ -45,6 +48,7 @@ STATEMENTS = {
     quality.late_arrivals: quality_sql.EXPORT_DELAYS,
     quality.profile_coverage: quality_sql.PROFILE_COVERAGE,
     quality.reconcile_profile_totals: quality_sql.TRANSACTION_FATES,
+    quality.profile_overcount: quality_sql.OVERCOUNTED_USERS,
     incremental.dedupe_transactions: incremental_sql.DISTINCT_TRANSACTIONS,
     incremental.current_transactions: incremental_sql.CURRENT_ENTRIES,
     incremental.current_users: incremental_sql.CURRENT_ACCOUNTS,
@@ -71,6 +75,8 @@ STATEMENTS = {
     reports.rating_by_app_version: reports_sql.RATINGS_BY_VERSION,
     reports.linked_accounts: reports_sql.LINKED_ACCOUNTS,
     reports.referral_roots: reports_sql.REFERRAL_ROOTS,
+    reports.repayment_times: reports_sql.REPAYMENT_TIMES,
+    reports.gmv_by_business_type: reports_sql.GMV_BY_BUSINESS_TYPE,
 }
 
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

@@ -106,7 +106,8 @@ def test_profile_takes_an_earlier_event_that_arrives_later(landing, new_job):
 
 def test_daily_volume_counts_resent_rows_once(landing, new_job):
     job = new_job(DailyVolumeJob)
-    land(landing, TRANSACTIONS, change("a"), change("a"), change(None, transaction_type=None), change(operation="UPDATE"))
+    land(landing, TRANSACTIONS, change("a"), change("a"), change(None, transaction_type=None))
+    land(landing, TRANSACTIONS, change(operation="UPDATE"))
     job.catch_up()
     land(landing, TRANSACTIONS, change("a"), change("null", transaction_type=None), change("b", amount=0.1))
     catch_up_through_a_stop(job)
@@ -123,12 +124,14 @@ def test_balances_follow_moves_and_deletions(landing, new_job):
         change("moves", customer_id="old"),
     )
     job.catch_up()
-    land(landing, TRANSACTIONS, change("deleted", day(1), "DELETE"), change("moves", day(1), "UPDATE", customer_id="new"))
+    moved = change("moves", day(1), "UPDATE", customer_id="new")
+    land(landing, TRANSACTIONS, change("deleted", day(1), "DELETE"), moved)
     with stop_before_marker("/balances/"):
         job.catch_up()
     land(landing, TRANSACTIONS, change("deleted", amount=8))
     job.catch_up()
-    assert_rows(job.result(), [("u", "c", 1, 5.0, 0.0, 5.0, datetime(1970, 1, 1)), ("u", "new", 1, 1.0, 0.0, 1.0, None)])
+    epoch = datetime(1970, 1, 1)
+    assert_rows(job.result(), [("u", "c", 1, 5.0, 0.0, 5.0, epoch), ("u", "new", 1, 1.0, 0.0, 1.0, None)])
 
 
 def test_late_rows_split_and_remove_spells(landing, new_job):
