@@ -66,6 +66,11 @@ def months_apart(earlier: Column, later: Column) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def months_through(first: Column, last: Column) -> Column:
+    """The array of month starts from ``first`` to ``last``, both included."""
+    return F.transform(F.sequence(F.lit(0), months_apart(first, last)), lambda later: F.add_months(first, later))
+
+
 def month_start(day: date, months_later: int = 0) -> date:
     """The first day of the month ``months_later`` after that of ``day``."""
     year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)

@@ -1,6 +1,7 @@
 """Strict JSON parsing and access to parsed values, on Spark's variant type.
 
-A *document* is text that is exactly one valid JSON object with no key twice in any object.
+A *document* is text that is exactly one valid JSON object with no key twice in any object, nested
+at most ``MAX_NESTING`` deep.
 
 Spark's parser stops after the first value, so it reads ``12 rows skipped`` as 12. To catch such
 text in a single parse, it is wrapped as ``[<text>,<checksum of text>]``: the checksum turns up as
@@ -18,6 +19,11 @@ from pyspark.sql.types import DataType, StructType
 # The keys that lead to a value.
 Path = tuple[str, ...]
 
+# Spark describes a variant recursively, and some 900 levels overflow the stack and end the executor.
+MAX_NESTING = 400
+# The depth beyond which Spark's JSON parser gives up.
+_PARSER_NESTING = 1000
+
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -35,7 +41,7 @@ def opens_with(text: Column, bracket: str) -> Column:
 
 def parse_sealed(text: Column) -> Column:
     """The costly half of strict parsing: worth a column of its own, since the other half uses it twice."""
-    return F.try_parse_json(_sealed(text))
+    return F.when(_is_shallow(text), F.try_parse_json(_sealed(text)))
 
 
 def is_intact(parsed: Column, text: Column) -> Column:
@@ -59,7 +65,7 @@ def parse_document(text: Column) -> Column:
 def reject_reason(text: Column) -> Column:
     """Why text that is known to be no document was turned down."""
     tolerating_duplicates = F.from_json(_sealed(text), "array<string>", _STANDARD_JSON)
-    valid = F.get(tolerating_duplicates, 1).eqNullSafe(F.xxhash64(text).cast("string"))
+    valid = _is_shallow(text) & F.get(tolerating_duplicates, 1).eqNullSafe(F.xxhash64(text).cast("string"))
     return F.when(~valid, "invalid_json").when(opens_with(text, "{"), "duplicate_key").otherwise("not_object")
 
 
@@ -131,6 +137,13 @@ def with_zero_fraction(text: Column, value: Column) -> Column:
     return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
+def _is_shallow(text: Column) -> Column:
+    """Short text cannot be too deep. Longer text is tried inside enough arrays to use up the parser's limit."""
+    spare = _PARSER_NESTING - MAX_NESTING
+    padded = F.concat(F.repeat(F.lit("["), spare), text, F.repeat(F.lit("]"), spare))
+    return (F.octet_length(text) <= 2 * MAX_NESTING) | F.json_array_length(padded).isNotNull()
+
+
 def _sealed(text: Column) -> Column:
     # An escape for half a surrogate pair has no UTF-8 form, and as a key it corrupts the variant.
     has_surrogates = text.contains("\\") & (text.contains("\\ud") | text.contains("\\uD"))

@@ -56,20 +56,27 @@ class CurrentTable:
 
     def merge(self, delivery: str, raw: DataFrame) -> None:
         """Insert, update and delete as the raw changes say. A delivery that was applied before is skipped."""
-        changes = _changes(self.export, raw)
-        winners = _deciding(changes)
-        delivered_ids = self.export.decode(raw, "document_id").distinct()
-        stored = self.table.read(matching=delivered_ids)
-        if stored is not None:
-            standing = stored.select("document_id", F.struct(*_PRECEDENCE).alias("standing"))
-            is_news = F.col("standing").isNull() | (F.struct(*_PRECEDENCE) > F.col("standing"))
-            winners = winners.join(standing, "document_id", "left").where(is_news).drop("standing")
-        self.table.upsert(delivery, _with_fields(self.export, winners, self.fields))
-
-    def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame | None:
+        if delivery in self.table.deliveries():
+            return
+        winners = _with_fields(self.export, _deciding(_changes(self.export, raw)), self.fields)
+        stored = self.table.read(matching=self.export.decode(raw, "document_id").distinct())
+        values, precedence = F.struct(*self.fields), F.struct(*_PRECEDENCE)
+        if stored is None:
+            news = winners.withColumn("replaced", F.when(F.lit(False), values))
+        else:
+            standing = stored.select("document_id", precedence.alias("to_beat"), values.alias("replaced"))
+            wins = F.col("to_beat").isNull() | (precedence > F.col("to_beat"))
+            news = winners.join(standing, "document_id", "left").where(wins).drop("to_beat")
+        self.table.upsert(delivery, news)
+
+    def changed_by(self, delivery: str) -> DataFrame:
+        """The records that a delivery changed, ``deleted`` or not, with the struct of fields that they ``replaced``."""
+        return self.table.written_by(delivery).drop("data")
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame | None:
         """The records that are not deleted; see ``UpsertTable.read``."""
-        stored = self.table.read(matching, before)
-        return None if stored is None else stored.where("not deleted").drop("deleted", "data")
+        stored = self.table.read(matching)
+        return None if stored is None else stored.where("not deleted").select("document_id", "updated_at", *self.fields)
 
 
 def account_history(raw_users: DataFrame, tracked: Sequence[str] = ("business_type", "stars")) -> DataFrame:

@@ -21,7 +21,7 @@ from ledgerlake.functions import cells
 from ledgerlake.functions.json_values import reject_reason
 from ledgerlake.functions.names import column, columns_of_type, flat_name, json_pointer
 from ledgerlake.operators.fields import Cell, Items, LeafText, Member, decode_documents, read_fields
-from ledgerlake.operators.inference import column_census, shape_leaves, widened_type
+from ledgerlake.operators.inference import column_census, document_shapes, shape_leaves, widened_type
 from ledgerlake.operators.leaves import leaf_array
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,7 @@ Step = Callable[[DataFrame], DataFrame]
 REJECTED_PREFIX = "_rejected_"
 OVERFLOW_PREFIX = "_overflow_"
 MAX_LEAF_COLUMNS = 1000
+MAX_COLUMN_DEPTH = 32
 
 READERS = {
     "string": cells.as_text,
@@ -124,8 +125,8 @@ def flatten_json(
     Arrays stay whole, and a parent that is sometimes null gives null leaves, not a column of its own.
 
     When names clash, ignoring case, the commonest leaf keeps the name and the others get a suffix
-    derived from their path; ``name_clashes`` lists them. Leaves beyond the ``max_columns`` commonest,
-    as when keys are ids, go into the map ``_overflow_<column>``, from JSON Pointer to JSON text.
+    derived from their path; ``name_clashes`` lists them. Leaves beyond the ``max_columns`` commonest
+    (as when keys are ids) or absurdly deep go into the map ``_overflow_<column>``, from JSON Pointer to JSON.
     """
     documents = columns_of_type(rows, VariantType)
     keep = [name for name in rows.columns if name not in documents]
@@ -134,9 +135,9 @@ def flatten_json(
     clashes = {}
     for document in documents:
         declared_paths = {field.path for field in fields.values() if field.source == document}
-        leaves = _commonest_leaves(sample.draw(rows) if sample else rows, document, left_out, max_columns + 1)
-        if len(leaves) > max_columns:
-            leaves = leaves[:max_columns]
+        found = _commonest_leaves(sample.draw(rows) if sample else rows, document, left_out, max_columns + 1)
+        leaves = [leaf for leaf in found[:max_columns] if len(leaf.path) <= MAX_COLUMN_DEPTH]
+        if len(leaves) < len(found):
             keep.append(OVERFLOW_PREFIX + document)
             rows = rows.withColumn(keep[-1], _overflow(document, [leaf.pointer for leaf in leaves], left_out))
 
@@ -213,7 +214,7 @@ def _holds_documents(entry: Row) -> bool:
 def _commonest_leaves(rows: DataFrame, document: str, left_out: str | None, limit: int) -> list[Row]:
     path = F.col("path")
     return (
-        shape_leaves(rows, document)
+        shape_leaves(document_shapes(rows, document))
         .where(_is_wanted(document, path, left_out))
         .groupBy(path)
         .agg(widened_type(F.col("type")).alias("type"), F.sum("documents").alias("documents"))

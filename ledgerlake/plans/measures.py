@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import instant, month_start, utc_month
+from ledgerlake.functions.dates import instant, month_start, months_through, utc_month
 from ledgerlake.functions.names import column
 from ledgerlake.functions.statistics import ratio
 from ledgerlake.operators.summaries import summarize
@@ -64,7 +64,7 @@ def feature_snapshots(transactions: DataFrame, last_month: date, months: int = 1
         *(part.merged.over(so_far).alias(part.name) for part in features.LEDGER_PARTS),
     )
     standing = totals.where(features.is_two_sided()).select("since", "until", "user_id", *features.ledger_measures())
-    each_month = F.explode(F.sequence("since", "until", F.expr("interval 1 month")))
+    each_month = F.explode(months_through(F.col("since"), F.col("until")))
     return standing.select(each_month.alias("snapshot_date"), "*").drop("since", "until")
 
 

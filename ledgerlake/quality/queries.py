@@ -49,8 +49,7 @@ def scalar_typing(
     census = store(column_census(raw, declared_text=declared_text), "census")
     types = {entry.column_name: entry.inferred_type for entry in census.collect()}
     replace_table(normalize.apply_types(raw, types), output_dir or scratch_path(spark, "typed"))
-    strings = F.expr("plain_text + objects + arrays + broken").alias("strings")
-    return census.select("column_name", "nulls", "booleans", "integers", "floats", strings, "inferred_type")
+    return census.select("column_name", "nulls", "booleans", "integers", "floats", "strings", "inferred_type")
 
 
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +96,8 @@ def flat_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the document fields that appear, vanish or change kind."""
-
-    def drift(export: Export) -> DataFrame:
-        rows = export.read(spark, data_dir, "timestamp", "data").withColumn("month", utc_month(F.col("timestamp")))
-        return schemas.schema_changes(_decoded(rows), "data", "month")
-
-    return _per_source(spark, CHANGE_LOGS, drift)
+    rows = _per_source(spark, CHANGE_LOGS, lambda export: export.read(spark, data_dir, "timestamp", "data"))
+    return schemas.schema_changes(_decoded(rows.withColumn("month", utc_month(F.col("timestamp")))), "data")
 
 
 def normalize_with_rejects(

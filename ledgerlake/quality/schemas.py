@@ -7,18 +7,16 @@ import string
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from ledgerlake.functions.json_values import value_type
 from ledgerlake.functions.names import flat_name, json_pointer
 from ledgerlake.operators.inference import document_shapes, shape_leaves, widened_type
-from ledgerlake.operators.leaves import explode_leaves, kind_of
+from ledgerlake.operators.leaves import kind_of
 from ledgerlake.sources.scratch import store
 
 
 def flat_schema(rows: DataFrame, document: str) -> DataFrame:
     """Per flat ``name`` with a non-null leaf, its ``inferred_type`` and the ``documents`` that have it."""
-    leaves = shape_leaves(rows, document).where(F.col("type") != "null")
+    leaves = shape_leaves(document_shapes(rows, document)).where(F.col("type") != "null")
     # Two paths of one document can share a name; the document still counts once.
     per_shape = leaves.groupBy("shape", flat_name(document, F.col("path")).alias("name")).agg(
         widened_type(F.col("type")).alias("type"), F.max("documents").alias("documents")
@@ -32,7 +30,7 @@ def name_collisions(rows: DataFrame, document: str) -> DataFrame:
     """Each ``path`` whose ``flat_name``, with A to Z lowered, is also that of another path."""
     lowered = F.translate(flat_name(document, F.col("path")), string.ascii_uppercase, string.ascii_lowercase)
     return (
-        shape_leaves(rows, document)
+        shape_leaves(document_shapes(rows, document))
         .groupBy("path")
         .agg(F.sum("documents").alias("documents"))
         .select(json_pointer(F.col("path")).alias("path"), lowered.alias("flat_name"), "documents")
@@ -42,34 +40,33 @@ def name_collisions(rows: DataFrame, document: str) -> DataFrame:
     )
 
 
-def schema_changes(rows: DataFrame, document: str, period: str) -> DataFrame:
-    """Each pair of ``name`` and ``kind`` that ``appeared`` or ``vanished`` since the last ``period`` with documents.
+def schema_changes(rows: DataFrame, document: str) -> DataFrame:
+    """Per ``source`` and ``month``, each pair of ``name`` and ``kind`` that ``appeared`` or ``vanished``.
 
-    ``documents`` counts those that have the pair, in whichever of the two periods has it.
+    A month is compared with the source's latest earlier month that has documents. ``documents`` counts
+    those with the pair, in whichever of the two months has it.
     """
-    shapes = store(document_shapes(rows.dropna(subset=period), document, by=[period]), "shapes")
-    leaves = explode_leaves(shapes, "example").withColumn("type", value_type(F.col("value")))
+    period = ["source", "month"]
+    shapes = store(document_shapes(rows.dropna(subset="month"), document, by=period), "shapes")
     pair = [flat_name(document, F.col("path")).alias("name"), kind_of(F.col("type")).alias("kind")]
     present = (
-        leaves.where(F.col("type") != "null")
-        .select(period, "shape", "documents", *pair)
+        shape_leaves(shapes)
+        .where(F.col("type") != "null")
+        .select(*period, "shape", "documents", *pair)
         .distinct()
-        .groupBy(period, "name", "kind")
+        .groupBy(*period, "name", "kind")
         .agg(F.sum("documents").alias("documents"))
     )
-    periods = sorted(row[period] for row in shapes.select(period).distinct().collect())
-    period_list = F.lit(periods).cast(ArrayType(shapes.schema[period].dataType))
-    following = F.get(period_list, F.array_position(period_list, F.col(period)).cast("int"))
+    next_month = F.lead("month").over(Window.partitionBy("source").orderBy("month"))
+    months = shapes.select(*period).distinct().withColumn("next_month", next_month)
 
-    # A pair counts as appearing in its period and as vanishing in the next; where both meet, nothing changed.
-    claims = F.array(
-        F.struct(F.col(period).alias(period), F.lit("appeared").alias("change")),
-        F.struct(following.alias(period), F.lit("vanished").alias("change")),
-    )
+    # A pair counts as appearing in its month and as vanishing in the next; where both meet, nothing changed.
+    claims = F.expr("stack(2, month, 'appeared', next_month, 'vanished') as (month, change)")
     return (
-        present.select(F.inline(claims), "name", "kind", "documents")
-        .dropna(subset=period)
-        .groupBy(period, "name", "kind")
+        present.join(months, period)
+        .select("source", claims, "name", "kind", "documents")
+        .dropna(subset="month")
+        .groupBy(*period, "name", "kind")
         .agg(F.count("*").alias("claims"), F.max("change").alias("change"), F.max("documents").alias("documents"))
         .where(F.col("claims") == 1)
         .drop("claims")

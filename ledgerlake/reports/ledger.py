@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import DAY, days_since, instant, utc_month
+from ledgerlake.functions.dates import DAY, days_since, instant, months_through, utc_month
 from ledgerlake.functions.statistics import ratio, sum_or_zero
 from ledgerlake.operators.ordered import OrderedGroups, last_before, sum_before, whole_group
 from ledgerlake.operators.ranking import with_lower_median
@@ -51,7 +51,7 @@ def monthly_statements(entries: DataFrame) -> DataFrame:
             "quiet_until": F.coalesce(F.add_months(F.lead("active_month").over(history), -1), "active_month"),
         }
     )
-    months = F.sequence("active_month", "quiet_until", F.expr("interval 1 month"))
+    months = months_through(F.col("active_month"), F.col("quiet_until"))
     credited, debited = (
         F.when(F.col("month") == F.col("active_month"), F.col(side)).otherwise(0) for side in ("credited", "debited")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.sources import csv_lines
 from ledgerlake.sources.exports import TRANSACTIONS
+from ledgerlake.sources.parquet import spread_if_small
 
 CHANGE_COLUMNS = ("document_id", "timestamp", "operation", "data")
 
@@ -31,4 +32,4 @@ def csv_salvaged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/raw_csv_lines.parquet")
+    return spread_if_small(spark.read.parquet(f"{data_dir}/raw_csv_lines.parquet"))

@@ -11,7 +11,6 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,13 +60,12 @@ class UpsertTable:
         if len(_since_snapshot(self._commits())) > self.snapshot_every:
             self._commit(_SNAPSHOT, self.read().withColumn("_cleared", F.lit(False)))
 
-    def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame | None:
-        """The current rows, or those just ``before`` a delivery; None if nothing had been stored yet.
+    def read(self, matching: DataFrame | None = None) -> DataFrame | None:
+        """The current rows; None before the first delivery.
 
         ``matching`` keeps the rows that agree with one of its rows in all of its columns.
         """
-        wanted = takewhile(lambda commit: before is None or commit.label != _DELIVERY_PREFIX + before, self._commits())
-        live = _since_snapshot(list(wanted))
+        live = _since_snapshot(self._commits())
         if not live:
             return None
         everything = self.spark.read.parquet(*map(self._folder, live))
@@ -89,8 +87,8 @@ class UpsertTable:
         """Folders that neither reads nor a replay of the last delivery need, for a retention job to remove."""
         commits = self._commits()
         last_delivery = max((commit.version for commit in commits if commit.label != _SNAPSHOT), default=0)
-        settled = commits[:last_delivery]
-        return [self._folder(commit) for commit in settled[: len(settled) - len(_since_snapshot(settled))]]
+        first_needed = min(last_delivery, len(commits) - len(_since_snapshot(commits)))
+        return [self._folder(commit) for commit in commits[:first_needed]]
 
     def _commit(self, label: str, rows: DataFrame) -> None:
         commit = _Commit(len(self._commits()), label)

@@ -1,12 +1,13 @@
 """Staging an export continuously."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake.operators.fields import Cell
-from ledgerlake.operators.normalize import rejected_cells
+from ledgerlake.operators.normalize import REJECTED_PREFIX, rejected_cells
 from ledgerlake.plans.extract import declared_rows
 from ledgerlake.sources import files
 from ledgerlake.sources.exports import TRANSACTIONS, Export
@@ -18,13 +19,16 @@ class IngestJob(StreamJob):
     """Appends each landed row exactly once, with the export's declared columns, to a Parquet table.
 
     The text of a broken document is written in the same row, so rows and rejects cannot drift apart.
+    Each batch's progress reports how many there were, and ``rejects`` lists them.
     """
 
-    export: Export = field(default_factory=lambda: TRANSACTIONS)
+    export: Export = TRANSACTIONS
 
     def writer(self) -> DataStreamWriter:
         rows = declared_rows(self.export, self.landing.read(self.spark, self.export))
-        return rows.writeStream.format("parquet").option("path", self._staged_path)
+        broken = [F.count(name).alias(name.strip("_")) for name in rows.columns if name.startswith(REJECTED_PREFIX)]
+        counted = rows.observe("staged", F.count("*").alias("rows"), *broken)
+        return counted.writeStream.format("parquet").option("path", self._staged_path)
 
     def result(self) -> DataFrame | None:
         if not files.list_names(self.spark, f"{self._staged_path}/_spark_metadata"):

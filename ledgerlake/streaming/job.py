@@ -7,7 +7,7 @@ watermark. State is kept small instead: summaries and digests, never the rows th
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,7 +16,7 @@ from ledgerlake.sources.csv_files import read_options
 from ledgerlake.sources.exports import Export
 from ledgerlake.sources.upsert_table import UpsertTable
 
-# Keeps state on the executors' disks instead of their heaps, and checkpoints only what changed.
+# Unless the session says otherwise: state lives on the executors' disks, and only its changes are checkpointed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,11 +53,13 @@ class StreamJob(ABC):
     """A job that follows ``landing`` and keeps its tables, and its checkpoint, under ``output_dir``.
 
     Started again with the same ``output_dir``, it carries on where it stopped and counts nothing twice.
+    ``state_partitions`` defaults to the session's shuffle partitions; Spark fixes it at the first start.
     """
 
     spark: SparkSession
     landing: Landing
     output_dir: str
+    state_partitions: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -71,7 +73,10 @@ class StreamJob(ABC):
         """Look for new files at an interval such as ``"1 minute"``; without one, stop when none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger)
-        with _unless_set(self.spark, STATE_SETTINGS):
+        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _configured(self.spark, settings):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -126,13 +131,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session can have its own back."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the session can then have its own back."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,12 +10,9 @@ from ledgerlake.functions.cells import cell_text
 from ledgerlake.functions.dates import utc_day
 from ledgerlake.functions.statistics import sum_or_zero
 from ledgerlake.incremental.change_log import ENTRY_FIELDS, CurrentTable
-from ledgerlake.operators.joins import stack
-from ledgerlake.reports.ledger import customer_balances
+from ledgerlake.reports.ledger import CUSTOMER, customer_balances
 from ledgerlake.sources.exports import TRANSACTIONS
-from ledgerlake.streaming.job import AggregateJob, UpsertJob, cached
-
-_PAIR = ("user_id", "customer_id")
+from ledgerlake.streaming.job import AggregateJob, UpsertJob
 
 
 class DailyVolumeJob(AggregateJob):
@@ -53,15 +50,13 @@ class CustomerBalancesJob(UpsertJob):
     def apply(self, delivery: str, batch: DataFrame) -> None:
         entries = CurrentTable(self.spark, f"{self.output_dir}/entries", TRANSACTIONS, ENTRY_FIELDS)
         entries.merge(delivery, batch)
-        changed = entries.table.written_by(delivery)
-        replaced = entries.read(matching=changed.select("document_id"), before=delivery)
-        versions = stack(rows.select(*_PAIR) for rows in (changed, replaced) if rows is not None)
-        with cached(versions.dropna().distinct()) as pairs:
-            balances = customer_balances(entries.read(matching=pairs))
-            self.table("balances", *_PAIR).upsert(delivery, balances, cleared=pairs)
+        changed = entries.changed_by(delivery)
+        pairs = changed.select(*CUSTOMER).union(changed.select("replaced.*").select(*CUSTOMER)).dropna().distinct()
+        balances = customer_balances(entries.read(matching=pairs))
+        self.table("balances", *CUSTOMER).upsert(delivery, balances, cleared=pairs)
 
     def result(self) -> DataFrame | None:
-        return self.table("balances", *_PAIR).read()
+        return self.table("balances", *CUSTOMER).read()
 
 
 def _thin_out_copies(rows: DataFrame) -> DataFrame:

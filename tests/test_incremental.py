@@ -42,7 +42,7 @@ def test_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
     table.upsert("one", pairs(spark, ("ignored", 0)))
     assert table.deliveries() == ["one", "two"]
     assert_rows(table.read(), [("a", 6), ("c", 4), (None, 7)])
-    assert_rows(table.read(matching=pairs(spark, ("b", 3)), before="two"), [("b", 3)])
+    assert_rows(table.read(matching=pairs(spark, ("b", 3), ("c", 4), (None, 7))), [("c", 4), (None, 7)])
 
 
 def test_snapshots_shorten_reads_and_change_nothing(spark, tmp_path):
@@ -52,7 +52,7 @@ def test_snapshots_shorten_reads_and_change_nothing(spark, tmp_path):
         table.upsert(str(number), rows, cleared=pairs(spark, (f"k{number - 2}", 0)))
     assert_rows(table.read(), [("latest", 5), ("k4", 0), ("k5", 0)])
     superseded = {Path(folder).name for folder in table.superseded_folders()}
-    needed = {Path(file).parent.name for rows in (table.read(), table.read(before="5")) for file in rows.inputFiles()}
+    needed = {Path(file).parent.name for rows in (table.read(), table.written_by("5")) for file in rows.inputFiles()}
     assert len(superseded) == 6 and not superseded & needed
 
 
@@ -78,7 +78,7 @@ def test_late_rows_never_undo_edits_or_deletions(spark, tmp_path):
     table.merge("1", changes(spark, *first))
     table.merge("2", changes(spark, *second))
     assert_rows(table.read().selectExpr("document_id", "int(amount)"), [("edited", 2), ("back", 3)])
-    assert_rows(table.table.written_by("2").select("document_id"), [("back",)])
+    assert_rows(table.changed_by("2").select("document_id"), [("back",)])
 
 
 def test_order_and_repetition_of_deliveries_do_not_matter(spark, awkward_dir, tmp_path):

@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.json_values import MAX_NESTING
 from ledgerlake.operators.normalize import (
     NameClashError,
     Sample,
@@ -75,6 +76,13 @@ def test_leaves_beyond_the_column_limit_overflow_into_a_map(spark):
     assert sorted(flat.collect()) == [(n, {f"/by_id/k~1{n}": f"[{n}]"}, n) for n in range(3)]
 
 
+def test_absurdly_deep_documents_stop_nothing(spark):
+    deepest, too_deep = ('{"k":' * depth + "1" + "}" * depth for depth in (MAX_NESTING, MAX_NESTING + 1))
+    flat = flatten_json(decode_json(export(spark, deepest, too_deep), ["data"]))
+    assert flat.where("id = 0").first()["_overflow_data"] == {"/k" * MAX_NESTING: "1"}
+    assert_rows(rejected_cells(flat, ["id"]).select("row.id", "reason"), [(1, "invalid_json")])
+
+
 def test_sampled_inference_still_flattens_every_row(spark):
     assert_rows(flattened(spark, *({"n": n} for n in range(50)), sample=Sample()), [(n, n) for n in range(50)])
 
