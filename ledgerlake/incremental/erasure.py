@@ -29,7 +29,7 @@ def erase_closed_accounts(spark: SparkSession, staged_paths: PerExport[str], wor
 
     Receipts and the remaining rows are first saved in ``work_dir``, and only then are the tables
     replaced. After a stop, a run with the same ``work_dir`` carries on from there; a new erasure
-    needs a new one.
+    needs a new one. The copy in ``<work_dir>/kept`` is the caller's to remove afterwards.
     """
     receipts_path = f"{work_dir}/receipts"
     kept_paths = PerExport(*(f"{work_dir}/kept/{export.name}" for export in EXPORTS))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
 from ledgerlake.functions import cells
-from ledgerlake.functions.json_values import reject_reason
+from ledgerlake.functions.json_values import Path, reject_reason
 from ledgerlake.functions.names import column, columns_of_type, flat_name, json_pointer
 from ledgerlake.operators.fields import Cell, Items, LeafText, Member, decode_documents, read_fields
 from ledgerlake.operators.inference import column_census, document_shapes, shape_leaves, widened_type
@@ -129,39 +129,29 @@ def flatten_json(
     (as when keys are ids) or absurdly deep go into the map ``_overflow_<column>``, from JSON Pointer to JSON.
     """
     documents = columns_of_type(rows, VariantType)
-    keep = [name for name in rows.columns if name not in documents]
-    fields = dict(declared or {})
-    holders = {_folded(name): name for name in [*keep, *fields]}
-    clashes = {}
+    fields, clashes = dict(declared or {}), {}
+    names = _ColumnNames([*(name for name in rows.columns if name not in documents), *fields])
     for document in documents:
-        declared_paths = {field.path for field in fields.values() if field.source == document}
         found = _commonest_leaves(sample.draw(rows) if sample else rows, document, left_out, max_columns + 1)
         leaves = [leaf for leaf in found[:max_columns] if len(leaf.path) <= MAX_COLUMN_DEPTH]
         if len(leaves) < len(found):
-            keep.append(OVERFLOW_PREFIX + document)
-            rows = rows.withColumn(keep[-1], _overflow(document, [leaf.pointer for leaf in leaves], left_out))
-
-        paths = declared_paths | {tuple(leaf.path) for leaf in leaves}
-        parents = {path[:length] for path in paths for length in range(len(path))}
-        for leaf in leaves:
-            path, name = tuple(leaf.path), leaf.name
-            if path in declared_paths or (leaf.type is None and path in parents):
+            rest = _overflow(document, [leaf.pointer for leaf in leaves], left_out)
+            rows = rows.withColumn(OVERFLOW_PREFIX + document, rest)
+
+        declared_paths = {field.path for field in fields.values() if field.source == document}
+        for leaf in _needing_columns(leaves, declared_paths):
+            name, holder = names.claim(leaf.name, leaf.pointer)
+            fields[name] = _leaf_field(document, tuple(leaf.path), leaf.type)
+            if holder is None:
                 continue
-            holder = holders.get(_folded(name))
-            if holder is not None:
-                if fail_on_clash:
-                    raise NameClashError(f"{leaf.pointer} in {document} would overwrite column {holder}")
-                while _folded(name) in holders:
-                    name += f"__{zlib.crc32(leaf.pointer.encode()):08x}"
-                clashes[name] = {"path": leaf.pointer, "clashes_with": holder}
-                log.warning("%s in %s clashes with column %s and is kept as %s.", leaf.pointer, document, holder, name)
-            holders[_folded(name)] = name
-            fields[name] = _leaf_field(document, path, leaf.type)
-
-    ordered = [*keep, *fields]
-    return read_fields(rows, fields, keep).select(
-        *(column(name).alias(name, metadata=clashes[name]) if name in clashes else column(name) for name in ordered)
-    )
+            if fail_on_clash:
+                raise NameClashError(f"{leaf.pointer} in {document} would overwrite column {holder}")
+            log.warning("%s in %s clashes with column %s and is kept as %s.", leaf.pointer, document, holder, name)
+            clashes[name] = {"path": leaf.pointer, "clashes_with": holder}
+
+    keep = [name for name in rows.columns if name not in documents]
+    ordered = (column(name).alias(name, metadata=clashes.get(name)) for name in [*keep, *fields])
+    return read_fields(rows, fields, keep).select(*ordered)
 
 
 def json_steps(depth: int = 1) -> tuple[Step, ...]:
@@ -198,6 +188,25 @@ def name_clashes(normalized: DataFrame) -> list[dict[str, str]]:
     ]
 
 
+class _ColumnNames:
+    """The names in use in a table, which Spark compares ignoring case."""
+
+    def __init__(self, taken: Sequence[str]):
+        self._holders = {self._folded(name): name for name in taken}
+
+    def claim(self, name: str, pointer: str) -> tuple[str, str | None]:
+        """A free name for the leaf at ``pointer``, and the column that already held ``name``, if any."""
+        holder = self._holders.get(self._folded(name))
+        while self._folded(name) in self._holders:
+            name += f"__{zlib.crc32(pointer.encode()):08x}"
+        self._holders[self._folded(name)] = name
+        return name, holder
+
+    @staticmethod
+    def _folded(name: str) -> str:
+        return name.upper().lower()
+
+
 def _census(rows: DataFrame, columns: Sequence[str] | None = None, declared_text: Collection[str] = ()) -> list[Row]:
     if columns is None:
         columns = [name for name in columns_of_type(rows, StringType) if not name.startswith(REJECTED_PREFIX)]
@@ -225,6 +234,14 @@ def _commonest_leaves(rows: DataFrame, document: str, left_out: str | None, limi
     )
 
 
+def _needing_columns(leaves: list[Row], declared_paths: set[Path]) -> list[Row]:
+    """The leaves that are neither declared nor just the null that stands in for an absent object."""
+    by_path = {tuple(leaf.path): leaf for leaf in leaves}
+    parents = {path[:length] for path in declared_paths | by_path.keys() for length in range(len(path))}
+    null_parents = {path for path, leaf in by_path.items() if leaf.type is None and path in parents}
+    return [leaf for path, leaf in by_path.items() if path not in declared_paths and path not in null_parents]
+
+
 def _overflow(document: str, pointers_with_columns: list[str], left_out: str | None) -> Column:
     def lacks_column(leaf: Column) -> Column:
         return _is_wanted(document, leaf["path"], left_out) & ~json_pointer(leaf["path"]).isin(pointers_with_columns)
@@ -239,13 +256,9 @@ def _is_wanted(document: str, path: Column, left_out: str | None) -> Column:
     return F.lit(True) if left_out is None else ~flat_name(document, path).rlike(rf"(?s)\A(?:{left_out})\z")
 
 
-def _leaf_field(document: str, path: tuple[str, ...], leaf_type: str | None) -> Member:
+def _leaf_field(document: str, path: Path, leaf_type: str | None) -> Member:
     if leaf_type == "array":
         return Items(document, path)
     if leaf_type in ("string", None):
         return LeafText(document, path)
     return Member(document, path, READERS[leaf_type])
-
-
-def _folded(name: str) -> str:
-    return name.upper().lower()

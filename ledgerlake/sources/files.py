@@ -17,9 +17,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of everything under a folder."""
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a path is absent, or is a folder in which every name matches the glob ``pattern``."""
     file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return True
+    matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return file_system.getFileStatus(location).isDirectory() and len(matching) == len(file_system.listStatus(location))
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything under a folder."""
+    file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from ledgerlake.functions.names import column
 from ledgerlake.sources import files
 
+# Data files, partition folders and Spark's bookkeeping.
+_TABLE_ENTRIES = "{part-*.parquet,*=*,_*,.*.crc,.spark-staging-*}"
 # Spark gives a task no less of a file than this, though it can be several seconds of compressed JSON.
 _LEAST_SCAN_BYTES = 4 << 20
 _LEAST_PARSE_BYTES = 128 << 10
@@ -25,7 +27,12 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole table at ``path`` and return it as read back."""
+    """Replace the whole table at ``path`` and return it as read back.
+
+    Spark would wipe whatever a mistyped path holds, so anything but a table raises ``FileExistsError``.
+    """
+    if not files.holds_only(rows.sparkSession, path, _TABLE_ENTRIES):
+        raise FileExistsError(f"{path} holds something other than a table, so it is not replaced.")
     _write(rows, path, partition_by, "static")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*map(column, rows.columns)) if partition_by else stored

@@ -16,6 +16,7 @@ from ledgerlake.sources import database as jdbc
 from ledgerlake.sources.csv_files import write_csv
 from ledgerlake.sources.database import Database
 from ledgerlake.sources.exports import EXACT_MONEY_EXPORTS, EXPORTS, TRANSACTIONS, USERS, PerExport
+from ledgerlake.sources.parquet import replace_table
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -108,6 +109,15 @@ def test_missing_columns_are_named(spark, tmp_path):
         ingest(spark, USERS, str(tmp_path / "users.csv"), Lake(str(tmp_path / "lake")))
 
 
+def test_only_tables_are_replaced(spark, tmp_path):
+    for count in (3, 2):
+        numbers = spark.range(count).selectExpr("id", "id as part")
+        assert_rows(replace_table(numbers, str(tmp_path / "table"), partition_by=["part"]), numbers)
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "table").exists()
+
+
 def test_load_replaces_rows_and_keeps_text(spark, database):
     rows = [(None, None), (1, " Café 😀 "), (2, "")]
     for content in ([(9, "old")], rows):

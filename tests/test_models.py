@@ -75,6 +75,10 @@ def test_observed_columns_beside_the_predictions(spark, awkward_dir):
     assert_matches_sql(churn, duckdb_sql.CHURN_OUTCOMES, awkward_dir)
     forecast = queries.gmv_forecast(spark, awkward_dir).dropna().drop("forecast_gmv")
     assert_matches_sql(forecast, duckdb_sql.MONTHLY_VALUES, awkward_dir)
+    behaviour = queries.user_clusters(spark, awkward_dir).where("cluster between 0 and 4").drop("cluster")
+    assert_matches_sql(behaviour, duckdb_sql.BEHAVIOUR_FEATURES, awkward_dir)
+    signals = queries.unusual_accounts(spark, awkward_dir).where("score >= 0").select("user_id", *anomalies.SIGNALS)
+    assert_matches_sql(signals, duckdb_sql.ACCOUNT_SIGNALS, awkward_dir)
 
 
 def test_clusters_are_near_the_best_grouping(spark, data_dir):

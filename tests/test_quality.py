@@ -48,15 +48,17 @@ def test_staged_summary(spark):
     assert_rows(staged_summary(ANALYTICS, staged), [("raw_analytics", 3, 2, 1, 2, 1, 3)])
 
 
-def test_sampled_schema_is_close_and_repeatable(spark, medium_dir):
-    full = {row.name: row for row in queries.infer_schema(spark, medium_dir).where("source = 'raw_users'").collect()}
-    sampled = queries.infer_schema_sampled(spark, medium_dir)
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_sampled_schema_is_close_and_repeatable(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    full = {row.name: row for row in queries.infer_schema(spark, data_dir).where("source = 'raw_users'").collect()}
+    sampled = queries.infer_schema_sampled(spark, data_dir)
     drawn = {row.name: row.sampled_documents for row in sampled.collect()}
     assert drawn.keys() <= full.keys()
     for name, row in full.items():
         assert abs(drawn.get(name, 0) - 0.4 * row.documents) <= 2.5 * math.sqrt(row.documents) + 1
-    assert_rows(sampled, queries.infer_schema_sampled(spark, medium_dir))
-    assert_rows(queries.infer_schema_sampled(spark, medium_dir, Sample(1.0)), [row[1:] for row in full.values()])
+    assert_rows(sampled, queries.infer_schema_sampled(spark, data_dir))
+    assert_rows(queries.infer_schema_sampled(spark, data_dir, Sample(1.0)), [row[1:] for row in full.values()])
 
 
 def test_sample_of_a_parquet_table_ignores_partitioning(spark, medium_dir):
