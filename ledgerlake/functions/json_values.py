@@ -24,6 +24,19 @@ MAX_NESTING = 400
 # The depth beyond which Spark's JSON parser gives up.
 _PARSER_NESTING = 1000
 
+# Value types by the first two letters of Spark's name for them.
+_VALUE_TYPES = {
+    "OB": "object",
+    "AR": "array",
+    "ST": "string",
+    "VA": "string",
+    "BO": "boolean",
+    "VO": "null",
+    "BI": "bigint",
+    "DE": "double",
+    "DO": "double",
+}
+
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -113,18 +126,12 @@ def members(value: Column) -> Column:
 
 def value_type(value: Column) -> Column:
     """One of object, array, string, boolean, null, bigint (an integer within 64 bits) or double."""
-    type_by_prefix = {
-        "OB": "object",
-        "AR": "array",
-        "ST": "string",
-        "BO": "boolean",
-        "VO": "null",
-        "BI": "bigint",
-        "DE": "double",
-        "DO": "double",
-    }
-    lookup = F.map_from_arrays(F.lit(list(type_by_prefix)), F.lit(list(type_by_prefix.values())))
-    return lookup[F.substring(F.schema_of_variant(value), 1, 2)]
+    return _type_named(F.substring(F.schema_of_variant(value), 1, 2))
+
+
+def item_type(array: Column) -> Column:
+    """The ``value_type`` that an array's elements share: string if they are mixed, null if there are none."""
+    return _type_named(F.substring(F.schema_of_variant(array), len("ARRAY<") + 1, 2))
 
 
 def with_zero_fraction(text: Column, value: Column) -> Column:
@@ -137,6 +144,10 @@ def with_zero_fraction(text: Column, value: Column) -> Column:
     return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
+def _type_named(prefix: Column) -> Column:
+    return F.map_from_arrays(F.lit(list(_VALUE_TYPES)), F.lit(list(_VALUE_TYPES.values())))[prefix]
+
+
 def _is_shallow(text: Column) -> Column:
     """Short text cannot be too deep. Longer text is tried inside enough arrays to use up the parser's limit."""
     spare = _PARSER_NESTING - MAX_NESTING

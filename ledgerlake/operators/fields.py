@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, VariantType
 
 from ledgerlake.functions import cells, json_values
 from ledgerlake.functions.json_values import Path
@@ -51,7 +51,9 @@ class LeafText(Member):
 
 @dataclass(frozen=True)
 class Items(Member):
-    """The elements of an array member, each as text."""
+    """The elements of an array member."""
+
+    item_type: DataType = StringType()
 
 
 Field = Cell | HasDocument | Member
@@ -133,7 +135,7 @@ def _pick_members(
         parents = {field.path[:length] for field in waiting.values() for length in range(len(field.path))}
         batch = {field.path: name for name, field in waiting.items() if field.path not in parents}
         types = {
-            path: ArrayType(StringType()) if isinstance(waiting[name], Items) else StringType()
+            path: ArrayType(waiting[name].item_type) if isinstance(waiting[name], Items) else StringType()
             for path, name in batch.items()
         }
         picked, accessors = json_values.pick(document, types)

@@ -15,14 +15,15 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, VariantType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, MapType, StringType, VariantType
 
 from ledgerlake.functions import cells
 from ledgerlake.functions.json_values import Path, reject_reason
 from ledgerlake.functions.names import column, columns_of_type, flat_name, json_pointer
+from ledgerlake.functions.statistics import sum_or_zero
 from ledgerlake.operators.fields import Cell, Items, LeafText, Member, decode_documents, read_fields
 from ledgerlake.operators.inference import column_census, document_shapes, shape_leaves, widened_type
-from ledgerlake.operators.leaves import leaf_array
+from ledgerlake.operators.leaves import kind_of, leaf_array
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,8 @@ REJECTED_PREFIX = "_rejected_"
 OVERFLOW_PREFIX = "_overflow_"
 MAX_LEAF_COLUMNS = 1000
 MAX_COLUMN_DEPTH = 32
+# Text in which at least this share of the values are times or numbers gets a typed twin column.
+TWIN_SHARE = 0.9
 
 READERS = {
     "string": cells.as_text,
@@ -43,6 +46,12 @@ READERS = {
     "date": cells.as_day,
     "timestamp": cells.as_time,
 }
+_ITEM_TYPES = {
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "object": MapType(StringType(), StringType()),
+}
 
 
 class NameClashError(ValueError):
@@ -74,12 +83,15 @@ def infer_columns(
 ) -> DataFrame:
     """Step: in one scan, find the text columns that hold documents or a narrower type, and convert them.
 
-    A column gets one type for all its cells, so ``007`` anywhere in it keeps it text.
+    A column gets one type for all its cells, so ``007`` anywhere in it keeps it text. A column of
+    times stays text too, junk and all, and gets the twin ``<column>__as_timestamp``.
     """
     census = _census(rows, columns, declared_text)
     documents = [entry.column_name for entry in census if _holds_documents(entry)]
     types = {entry.column_name: entry.inferred_type for entry in census if entry.column_name not in documents}
-    return decode_json(apply_types(rows, types), documents)
+    times = [entry.column_name for entry in census if entry.times >= TWIN_SHARE * entry.cells > 0]
+    twins = {f"{name}__as_timestamp": cells.as_time(column(name)) for name in times}
+    return decode_json(apply_types(rows, types).withColumns(twins), documents)
 
 
 def apply_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -123,6 +135,7 @@ def flatten_json(
     Leaves and their types are found in all rows, or in a ``sample``, which can miss rare leaves.
     ``declared`` fields keep their own name and type, and names matching ``left_out`` get no column.
     Arrays stay whole, and a parent that is sometimes null gives null leaves, not a column of its own.
+    A leaf of numbers that a few other values widen to text gets the twin ``<name>__as_double``.
 
     When names clash, ignoring case, the commonest leaf keeps the name and the others get a suffix
     derived from their path; ``name_clashes`` lists them. Leaves beyond the ``max_columns`` commonest
@@ -141,7 +154,10 @@ def flatten_json(
         declared_paths = {field.path for field in fields.values() if field.source == document}
         for leaf in _needing_columns(leaves, declared_paths):
             name, holder = names.claim(leaf.name, leaf.pointer)
-            fields[name] = _leaf_field(document, tuple(leaf.path), leaf.type)
+            fields[name] = _leaf_field(document, leaf)
+            if leaf.type == "string" and leaf.numbers >= TWIN_SHARE * leaf.filled:
+                twin, _ = names.claim(f"{name}__as_double", leaf.pointer)
+                fields[twin] = Member(document, tuple(leaf.path), cells.as_number)
             if holder is None:
                 continue
             if fail_on_clash:
@@ -221,12 +237,18 @@ def _holds_documents(entry: Row) -> bool:
 
 
 def _commonest_leaves(rows: DataFrame, document: str, left_out: str | None, limit: int) -> list[Row]:
-    path = F.col("path")
+    path, leaf_type, documents = F.col("path"), F.col("type"), F.col("documents")
     return (
         shape_leaves(document_shapes(rows, document))
         .where(_is_wanted(document, path, left_out))
         .groupBy(path)
-        .agg(widened_type(F.col("type")).alias("type"), F.sum("documents").alias("documents"))
+        .agg(
+            widened_type(leaf_type).alias("type"),
+            widened_type(F.col("item_type")).alias("item_type"),
+            F.sum(documents).alias("documents"),
+            sum_or_zero(F.when(leaf_type != "null", documents)).alias("filled"),
+            sum_or_zero(F.when(kind_of(leaf_type) == "number", documents)).alias("numbers"),
+        )
         .withColumns({"name": flat_name(document, path), "pointer": json_pointer(path)})
         .orderBy(F.desc("documents"), "pointer")
         .limit(limit)
@@ -256,9 +278,10 @@ def _is_wanted(document: str, path: Column, left_out: str | None) -> Column:
     return F.lit(True) if left_out is None else ~flat_name(document, path).rlike(rf"(?s)\A(?:{left_out})\z")
 
 
-def _leaf_field(document: str, path: Path, leaf_type: str | None) -> Member:
-    if leaf_type == "array":
-        return Items(document, path)
-    if leaf_type in ("string", None):
+def _leaf_field(document: str, leaf: Row) -> Member:
+    path = tuple(leaf.path)
+    if leaf.type == "array":
+        return Items(document, path, item_type=_ITEM_TYPES.get(leaf.item_type, StringType()))
+    if leaf.type in ("string", None):
         return LeafText(document, path)
-    return Member(document, path, READERS[leaf_type])
+    return Member(document, path, READERS[leaf.type])

@@ -46,10 +46,11 @@ def scalar_typing(
 ) -> DataFrame:
     """Write the analytics export to ``output_dir`` in inferred types, and return the evidence for each type."""
     raw = ANALYTICS.load(spark, data_dir)
-    census = store(column_census(raw, declared_text=declared_text), "census")
+    evidence = ("column_name", "nulls", "booleans", "integers", "floats", "strings", "inferred_type")
+    census = store(column_census(raw, declared_text=declared_text).select(*evidence), "census")
     types = {entry.column_name: entry.inferred_type for entry in census.collect()}
     replace_table(normalize.apply_types(raw, types), output_dir or scratch_path(spark, "typed"))
-    return census.select("column_name", "nulls", "booleans", "integers", "floats", "strings", "inferred_type")
+    return census
 
 
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,28 @@ def test_null_parent_gives_null_leaves_and_empty_object_nothing(spark):
 
 def test_types_widen_over_all_rows(spark):
     flat = flattened(spark, *[{"a": 1, "b": 1, "c": True}] * 150, {"a": 2.5, "b": "x", "c": False, "d": [1, {"k": 2}]})
-    assert [kind for _, kind in flat.dtypes[1:]] == ["double", "string", "boolean", "array<string>"]
-    assert_rows(flat.where("id >= 149"), [(149, 1.0, "1", True, None), (150, 2.5, "x", False, ["1", '{"k":2}'])])
+    assert dict(flat.dtypes[1:]) == {
+        "data_a": "double",
+        "data_b": "string",
+        "data_b__as_double": "double",
+        "data_c": "boolean",
+        "data_d": "array<string>",
+    }
+    last_two = [(149, 1.0, "1", 1.0, True, None), (150, 2.5, "x", None, False, ["1", '{"k":2}'])]
+    assert_rows(flat.where("id >= 149"), last_two)
+
+
+def test_arrays_stay_whole_in_the_type_of_their_elements(spark):
+    documents = [{"days": [1], "sizes": [1], "logs": []}, {"days": [], "sizes": [2.5], "logs": [{"lat": 1.5}]}]
+    flat = flattened(spark, *documents)
+    assert [kind for _, kind in flat.dtypes[1:]] == ["array<bigint>", "array<map<string,string>>", "array<double>"]
+    assert flat.orderBy("id").collect() == [(0, [1], [], [1.0]), (1, [], [{"lat": "1.5"}], [2.5])]
+
+
+def test_a_column_of_times_gets_a_typed_twin(spark):
+    rows = spark.createDataFrame([("2021-01-02T03:00:00Z", "1650000000")] * 9 + [("nope", "1")], ["at", "count"])
+    expected = [("2021-01-02T03:00:00Z", 1650000000, datetime(2021, 1, 2, 3)), ("nope", 1, None)]
+    assert_rows(infer_columns(rows).distinct(), expected)
 
 
 def test_a_key_can_be_leaf_and_parent(spark):
