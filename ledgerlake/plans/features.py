@@ -42,7 +42,7 @@ ACCOUNT_PARTS = (
     Part("signup_seconds", "min", "data_user_signup_date__seconds"),
 )
 
-# The summary of a user's events: the one with the least seq or, in an export without seq, the least values.
+# The summary of a user's events: the one with the least seq, and the least values should that tie.
 DEVICE_PARTS = (Part("first_event", "min", "struct(seq, device_language, city_geoip, app_version, device_model)"),)
 
 

@@ -26,6 +26,6 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False, schema: st
     return spark.read.options(**read_options(multiline)).csv(path, schema=schema)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> None:
     """Write one file per partition, in the form that ``read_csv`` reads."""
-    rows.write.options(**_DIALECT, quoteAll=True).csv(path, mode=mode)
+    rows.write.options(**_DIALECT, quoteAll=True).csv(path, mode=mode, compression=compression)

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field, replace
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.functions import cells
 from ledgerlake.operators.fields import (
@@ -45,6 +46,7 @@ class Export:
     ``schema`` lists the columns of a full export and ``required`` those no export may lack.
     ``staged`` holds the declared columns of its staged table and ``derived`` further fields under the
     names that reports use. Leaves whose flat name matches ``left_out`` are not staged.
+    ``position_column`` orders the rows; a CSV export without it is numbered as it is read.
     """
 
     name: str
@@ -55,12 +57,21 @@ class Export:
     staged: Mapping[str, Field]
     derived: Mapping[str, Field] = field(default_factory=dict)
     left_out: str | None = None
+    position_column: str | None = None
+
+    def read_csv(self, spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+        """The raw rows of a CSV file or folder."""
+        raw = read_csv(spark, path, multiline)
+        require_columns(raw, self.required, self.name)
+        if self.position_column and self.position_column not in map(str.lower, raw.columns):
+            return raw.withColumn(self.position_column, F.monotonically_increasing_id())
+        return raw
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The raw rows in ``data_dir``, from ``<name>.parquet`` or else ``<name>.csv``."""
         parquet, csv = (f"{data_dir}/{self.name}.{suffix}" for suffix in ("parquet", "csv"))
         if not files.exists(spark, parquet) and files.exists(spark, csv):
-            return read_csv(spark, csv)
+            return self.read_csv(spark, csv)
         holds_json = any(isinstance(declared, Member) for declared in self.staged.values())
         rows = spark.read.parquet(parquet)
         return spread_if_small(rows) if holds_json else rows
@@ -165,6 +176,7 @@ ANALYTICS = Export(
     required=("user_id", "device_language", "city_geoip", "app_version", "device_model"),
     user_column="user_id",
     time_column="event_time",
+    position_column="seq",
     staged={
         "seq": Cell("seq", cells.as_integer),
         "user_id": Cell("user_id"),

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from ledgerlake.session import build_session
 from tests.awkward import awkward_tables, write_tables
 
+# A zone with daylight saving, and no broadcast joins, as on tables too large for them.
+UNHELPFUL_SETTINGS = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 settings.register_profile("spark", max_examples=8, deadline=None, database=None, derandomize=True)
 settings.load_profile("spark")
 
@@ -46,9 +49,8 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def unhelpful_session(configure) -> None:
-    """A zone with daylight saving, and no broadcast joins, as on tables too large for them."""
-    configure("spark.sql.session.timeZone", "America/St_Johns")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in UNHELPFUL_SETTINGS.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

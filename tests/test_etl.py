@@ -89,8 +89,8 @@ def test_exports_need_only_the_required_columns(spark, tmp_path, database):
     assert run_etl(spark, PerExport(*map(str, paths)), lake, datetime(2022, 5, 1), database) == 1
 
     wanted = ["amount_of_total_transactions", "city", "app_version"]
-    assert_rows(published_profile(spark, database).select(wanted), [(9.5, "Multan", "1.10")])
-    assert_rows(queries.user_profile_compact(spark, str(tmp_path)).select(wanted), [(9.5, "Multan", "1.10")])
+    assert_rows(published_profile(spark, database).select(wanted), [(9.5, "Quetta", "1.10")])
+    assert_rows(queries.user_profile_compact(spark, str(tmp_path)).select(wanted), [(9.5, "Quetta", "1.10")])
     assert_rows(spark.read.parquet(lake.staged(TRANSACTIONS)).select("extra_n"), [(1,), (None,)])
 
 

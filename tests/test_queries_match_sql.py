@@ -1,5 +1,7 @@
 """Every exact query against its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerlake.incremental import duckdb_sql as incremental_sql
@@ -13,6 +15,7 @@ from ledgerlake.reports import queries as reports
 from ledgerlake.sources import duckdb_sql as sources_sql
 from ledgerlake.sources import queries as sources
 from tests.comparison import assert_matches_sql
+from tests.conftest import UNHELPFUL_SETTINGS
 
 STATEMENTS = {
     plans.transaction_features: plans_sql.TRANSACTION_FEATURES,
@@ -79,18 +82,28 @@ STATEMENTS = {
     reports.gmv_by_business_type: reports_sql.GMV_BY_BUSINESS_TYPE,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_dir, awkward_dir):
+    """The selected comparisons, run a few at a time because each is too small to occupy the cores."""
+    unhelpful = spark.newSession()
+    for name, value in UNHELPFUL_SETTINGS.items():
+        unhelpful.conf.set(name, value)
+    setups = {"realistic": (spark, medium_dir), "awkward": (unhelpful, awkward_dir)}
+
+    def compare(query, tables):
+        session, data_dir = setups[tables]
+        assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
 
-@each_query
-def test_on_realistic_tables(spark, medium_dir, query):
-    assert_matches_sql(query(spark, medium_dir), STATEMENTS[query], medium_dir)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
 
 
-@each_query
-@pytest.mark.usefixtures("unhelpful_session")
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+@pytest.mark.parametrize("tables", ["realistic", "awkward"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 def test_the_comparison_notices_other_rows(spark, small_dir, awkward_dir):
