@@ -20,7 +20,7 @@ from ledgerlake.plans.lake import Lake
 from ledgerlake.plans.profile import transform
 from ledgerlake.session import build_session
 from ledgerlake.sources.database import Database
-from ledgerlake.sources.exports import EXACT_MONEY_EXPORTS, EXPORTS, TRANSACTIONS, USERS, PerExport, load_exports
+from ledgerlake.sources.exports import TRANSACTIONS, USERS, PerExport, load_exports
 from ledgerlake.sources.parquet import replace_table
 from ledgerlake.streaming.activity import DormantSpellsJob, UnmatchedEntriesJob
 from ledgerlake.streaming.ingest import IngestJob
@@ -60,20 +60,19 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _etl(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run the nightly job: extract, transform and load."""
-    published = run_etl(
-        spark, run_time=given.run_time, database=_database(given), table=given.table, **_extract_settings(given)
-    )
+    options = {"table": given.table, "multiline": given.multiline, "exact_money": given.exact_money}
+    published = run_etl(spark, _csv_paths(given), given.lake, given.run_time, _database(given), **options)
     print(f"Published {published} profiles to {given.table}.")
 
 
 def _extract(spark: SparkSession, given: argparse.Namespace) -> None:
     """Stage the three CSV exports as Parquet."""
-    print(*extract(spark, **_extract_settings(given)), sep="\n")
+    print(*extract(spark, _csv_paths(given), given.lake, given.multiline), sep="\n")
 
 
 def _transform(spark: SparkSession, given: argparse.Namespace) -> None:
     """Build the profile from the staged tables."""
-    transform(spark, given.lake.staged_paths, given.lake.profile, given.run_time)
+    transform(spark, given.lake.staged_paths, given.lake.profile, given.run_time, given.exact_money)
     print(given.lake.profile)
 
 
@@ -129,9 +128,9 @@ def _parser() -> argparse.ArgumentParser:
         "--users": {"required": True, "help": "CSV file or folder"},
         "--analytics": {"required": True, "help": "CSV file or folder"},
         "--multiline": {"action": "store_true", "help": "cells may hold line breaks"},
-        "--exact-money": {"action": "store_true", "help": "stage amounts as decimals, not 32-bit floats"},
+        "--exact-money": {"action": "store_true", "help": "add up decimals, not 32-bit floats"},
         "--lake": {"required": True, "type": Lake, "help": "folder of the staged tables and the profile"},
-        "--data": {"required": True, "help": "folder with raw_transactions, raw_users and raw_analytics"},
+        "--data": {"required": True, "help": "folder of raw exports; most queries also take a lake"},
         "--landing": {"required": True, "help": "folder with a subfolder of arriving files per export"},
         "--output": {"required": True, "help": "folder for the job's tables"},
         "--save": {"help": "replace this Parquet table with the result instead of showing its first rows"},
@@ -144,12 +143,12 @@ def _parser() -> argparse.ArgumentParser:
         "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up and stop)"},
         "--files-per-batch": {"type": int},
     }
-    exports = "--transactions --users --analytics --multiline --exact-money"
+    exports = "--transactions --users --analytics --multiline"
     database = "--jdbc-url --jdbc-class --table"
     commands = {
-        "etl": (_etl, f"{exports} --lake --run-time {database}"),
+        "etl": (_etl, f"{exports} --lake --run-time --exact-money {database}"),
         "extract": (_extract, f"{exports} --lake"),
-        "transform": (_transform, "--lake --run-time"),
+        "transform": (_transform, "--lake --run-time --exact-money"),
         "load": (_load, f"--lake {database}"),
         "normalize": (_normalize, "csv --output --multiline --text --depth"),
         "deliver": (_deliver, "number --data --output --run-time"),
@@ -167,13 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _extract_settings(given: argparse.Namespace) -> dict:
-    return {
-        "csv_paths": PerExport(given.transactions, given.users, given.analytics),
-        "lake": given.lake,
-        "multiline": given.multiline,
-        "exports": EXACT_MONEY_EXPORTS if given.exact_money else EXPORTS,
-    }
+def _csv_paths(given: argparse.Namespace) -> PerExport[str]:
+    return PerExport(given.transactions, given.users, given.analytics)
 
 
 def _database(given: argparse.Namespace) -> Database:

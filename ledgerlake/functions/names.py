@@ -1,5 +1,8 @@
 """Column names, including the ones Spark would misread: with dots, spaces or backticks."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -10,6 +13,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter is pushed into a Parquet scan."""
+    return reduce(operator.and_, (column(name).isNotNull() for name in names))
+
+
 def columns_of_type(rows: DataFrame, data_type: type[DataType]) -> list[str]:
     """The names of the columns of one type, in table order."""
     return [field.name for field in rows.schema if isinstance(field.dataType, data_type)]

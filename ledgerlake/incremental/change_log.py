@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.names import present
 from ledgerlake.operators.fields import Cell, evaluate_once, read_fields
 from ledgerlake.operators.ordered import OrderedGroups, last_before, next_value, sum_before
 from ledgerlake.sources.exports import USERS, Export
@@ -29,7 +30,7 @@ def is_deletion() -> Column:
 def drop_resent(export: Export, raw: DataFrame) -> DataFrame:
     """Each change once, with the number of ``copies`` sent and the day of the first."""
     same_change = ["document_id", "timestamp", "operation", "data"]
-    fields = {**{name: Cell(name) for name in same_change}, "export_date": export.staged["export_date"]}
+    fields = {**{name: Cell(name) for name in same_change}, "export_date": export.declared["export_date"]}
     return (
         read_fields(raw, fields)
         .groupBy(*same_change)
@@ -85,7 +86,7 @@ def account_history(raw_users: DataFrame, tracked: Sequence[str] = ("business_ty
     A deletion ends a period and starts none; ``valid_to`` is null for one that still lasts. Changes
     without a readable time or with a broken document are ignored.
     """
-    changes = _changes(USERS, raw_users).dropna(subset="updated_at")
+    changes = _changes(USERS, raw_users).where(present("updated_at"))
     usable = _with_fields(USERS, changes, ["has_document", *tracked]).where("deleted or has_document")
     # A deletion's own values must not matter, and a struct compares nulls as equal.
     state = F.struct("deleted", *(F.when(~F.col("deleted"), F.col(name)).alias(name) for name in tracked))
@@ -108,7 +109,7 @@ def account_history(raw_users: DataFrame, tracked: Sequence[str] = ("business_ty
 
 
 def _changes(export: Export, raw: DataFrame) -> DataFrame:
-    rows = export.decode(raw, "document_id", "timestamp", "operation", "data").dropna(subset="document_id")
+    rows = export.decode(raw, "document_id", "timestamp", "operation", "data").where(present("document_id"))
     return rows.select("document_id", F.col("timestamp").alias("updated_at"), is_deletion().alias("deleted"), "data")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.concurrency import side_by_side
-from ledgerlake.functions.names import column
+from ledgerlake.functions.names import column, present
 from ledgerlake.incremental.change_log import is_deletion
 from ledgerlake.operators.joins import join_features, lookup, stack
 from ledgerlake.plans.lake import read_staged
@@ -20,7 +20,7 @@ RECEIPT_COLUMNS = PerExport("transaction_rows", "user_rows", "analytics_rows")
 def closed_accounts(staged_users: DataFrame) -> DataFrame:
     """The ``user_id`` of each account whose deciding change is a deletion; one that came back is open."""
     latest = F.max(F.struct("timestamp", is_deletion().alias("deleted")))
-    accounts = staged_users.dropna(subset="document_id").groupBy(F.col("document_id").alias("user_id"))
+    accounts = staged_users.where(present("document_id")).groupBy(F.col("document_id").alias("user_id"))
     return accounts.agg(latest["deleted"].alias("closed")).where("closed").drop("closed")
 
 

@@ -12,8 +12,8 @@ from ledgerlake.incremental import change_log, erasure, month_partitions, profil
 from ledgerlake.incremental.deliveries import split_deliveries
 from ledgerlake.plans.extract import stage_declared
 from ledgerlake.plans.lake import Lake
-from ledgerlake.plans.profile import PROFILE_INPUTS
-from ledgerlake.sources.exports import EXPORTS, TRANSACTIONS, USERS, Export, PerExport, load_exports
+from ledgerlake.plans.profile import read_profile_inputs
+from ledgerlake.sources.exports import TRANSACTIONS, USERS, Export, PerExport, load_exports
 from ledgerlake.sources.scratch import scratch_path
 
 
@@ -51,8 +51,8 @@ def profile_upsert(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
 
 def profile_changes(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The profiles that are new or changed since last month's run."""
-    staged = (export.read(spark, data_dir, *names, "export_date") for export, names in zip(EXPORTS, PROFILE_INPUTS))
-    return profiles.changed_profiles(PerExport(*staged), month_start(run_time, -1), run_time)
+    staged = read_profile_inputs(spark, data_dir, "export_date")
+    return profiles.changed_profiles(staged, month_start(run_time, -1), run_time)
 
 
 def backfill_month_partitions(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

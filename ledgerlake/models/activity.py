@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import utc_day
+from ledgerlake.functions.names import present
 from ledgerlake.functions.statistics import sum_or_zero
 
 RECENT_DAYS = (14, 30, 90)
@@ -21,7 +22,7 @@ def seen_from(rows: DataFrame, time: str, dates: Sequence[date]) -> DataFrame:
 
     ``age`` is null for a row that lies in that date's future.
     """
-    dated = rows.dropna(subset=["user_id", time]).withColumn("day", utc_day(F.col(time)))
+    dated = rows.where(present("user_id", time)).withColumn("day", utc_day(F.col(time)))
     age = F.datediff("as_of", "day")
     return dated.withColumn("as_of", F.explode(F.lit(list(dates)))).withColumn("age", F.when(age > 0, age))
 

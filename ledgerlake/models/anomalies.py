@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import time_bucket
+from ledgerlake.functions.names import present
 from ledgerlake.operators.joins import lookup, stack
 from ledgerlake.operators.ranking import with_position
 from ledgerlake.sources.exports import PerExport
@@ -52,7 +53,7 @@ def unusual_accounts(tables: PerExport[DataFrame]) -> DataFrame:
 
 
 def _signals(tables: PerExport[DataFrame]) -> DataFrame:
-    transactions, users, events = (rows.dropna(subset="user_id") for rows in tables)
+    transactions, users, events = (rows.where(present("user_id")) for rows in tables)
     is_ordinary = (F.col("amount") > 0) & F.col("transaction_type").isin("credit", "debit")
     ledger = (
         transactions.groupBy("user_id", time_bucket(F.col("timestamp"), timedelta(hours=1)))
@@ -71,7 +72,7 @@ def _signals(tables: PerExport[DataFrame]) -> DataFrame:
         )
     )
     usage = store(events.groupBy("user_id", "device_id", "city_geoip").count(), "usage")
-    phones = usage.dropna(subset="device_id").groupBy("device_id").agg(F.count_distinct("user_id").alias("accounts"))
+    phones = usage.where(present("device_id")).groupBy("device_id").agg(F.count_distinct("user_id").alias("accounts"))
     app = (
         lookup(usage, phones, "device_id", "left")
         .groupBy("user_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.names import column
+from ledgerlake.functions.names import column, present
 from ledgerlake.operators.joins import stack
 from ledgerlake.operators.ordered import OrderedGroups, last_before
 
@@ -18,7 +18,7 @@ def asof_join(
     carried forward along it, so no pairs are formed and a busy key is spread over many tasks.
     """
     attached = [name for name in observations.columns if name not in (key, tie_break)]
-    seen = observations.dropna(subset=[key, observation_time]).select(
+    seen = observations.where(present(key, observation_time)).select(
         column(key).alias("key"),
         column(observation_time).alias("time"),
         F.lit(False).alias("asks"),

@@ -40,7 +40,7 @@ class Member:
     """
 
     source: str
-    path: tuple[str, ...]
+    path: Path
     read: Reader = cells.as_text
 
 
@@ -131,25 +131,26 @@ def _pick_members(
     values = {name: document.isNotNull() for name, field in fields.items() if isinstance(field, HasDocument)}
     waiting = {name: field for name, field in fields.items() if isinstance(field, Member)}
     while waiting:
-        # One cast can take a value once, and not together with a value inside it; the rest wait for the next.
+        # One cast takes a value in one type, and not together with a value inside it; the rest wait for the next.
         parents = {field.path[:length] for field in waiting.values() for length in range(len(field.path))}
-        batch = {field.path: name for name, field in waiting.items() if field.path not in parents}
-        types = {
-            path: ArrayType(waiting[name].item_type) if isinstance(waiting[name], Items) else StringType()
-            for path, name in batch.items()
-        }
+        types = {field.path: _picked_type(field) for field in waiting.values() if field.path not in parents}
         picked, accessors = json_values.pick(document, types)
         helper = f"{prefix}_{len(waiting)}"
         rows = rows.withColumn(helper, picked)
-        for path, name in batch.items():
-            values[name] = _refined(waiting.pop(name), F.expr(helper + accessors[path]), document, path)
+        for name, field in list(waiting.items()):
+            if types.get(field.path) == _picked_type(field):
+                values[name] = _refined(waiting.pop(name), F.expr(helper + accessors[field.path]), document)
     return rows, values
 
 
-def _refined(field: Member, picked: Column, document: Column, path: Path) -> Column:
+def _picked_type(field: Member) -> DataType:
+    return ArrayType(field.item_type) if isinstance(field, Items) else StringType()
+
+
+def _refined(field: Member, picked: Column, document: Column) -> Column:
     if isinstance(field, Items) or field.read in _BY_VALUE:
         return picked
-    value = json_values.value_at(document, path)
+    value = json_values.value_at(document, field.path)
     text = json_values.with_zero_fraction(picked, value)
     if isinstance(field, LeafText):
         return F.when(picked.isNotNull() & (~picked.startswith("{") | json_values.members(value).isNull()), text)

@@ -11,8 +11,8 @@ from ledgerlake.sources import files
 from ledgerlake.sources.parquet import replace_table
 from ledgerlake.sources.scratch import scratch_path
 
-# A key with at least this share of the rows is spread over many tasks.
-HOT_KEY_SHARE = 0.001
+# The commonest keys are spread over many tasks; any other has less than a thousandth of the rows.
+HOT_KEYS = 1000
 MAX_SALTS = 4096
 
 
@@ -40,8 +40,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
         return rows.join(F.broadcast(table), key, how)
 
     salts = min(shuffle_partitions(spark) * 4, MAX_SALTS)
-    hot_keys = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
-    is_hot = F.xxhash64(key).isin(hot_keys)
+    counts = rows.groupBy(F.xxhash64(key).alias("hash")).count().where(F.col("count") > salts)
+    is_hot = F.xxhash64(key).isin([row.hash for row in counts.orderBy(F.desc("count"), "hash").take(HOT_KEYS)])
     # Salting by input partition also spreads identical rows, and a retried task gets the same salt.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

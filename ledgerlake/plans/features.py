@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import days_since, instant, utc_day
+from ledgerlake.functions.names import present
 from ledgerlake.functions.statistics import lower_median
 from ledgerlake.operators.summaries import Part, summarize
 
@@ -58,7 +59,7 @@ def all_transaction_features(transactions: DataFrame) -> DataFrame:
 
 def user_features(users: DataFrame, run_time: datetime) -> DataFrame:
     """Rating, last activity, recency and tenure of each user, over all versions of the account."""
-    summaries = summarize(users.dropna(subset="user_id"), ["user_id"], ACCOUNT_PARTS)
+    summaries = summarize(users.where(present("user_id")), ["user_id"], ACCOUNT_PARTS)
     return summaries.select("user_id", *account_measures(run_time))
 
 
@@ -71,7 +72,7 @@ def ledger_rows(transactions: DataFrame) -> DataFrame:
     """The staged transactions that have a user, with the columns that ``LEDGER_PARTS`` reads."""
     month = F.coalesce(F.month(utc_day(F.col("timestamp"))), F.lit(0))
     rows = transactions.withColumns({"user_id": F.col("data_user_id"), "month": month})
-    return rows.dropna(subset="user_id")
+    return rows.where(present("user_id"))
 
 
 def ledger_measures() -> list[Column]:

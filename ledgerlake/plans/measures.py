@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import instant, month_start, months_through, utc_month
-from ledgerlake.functions.names import column
+from ledgerlake.functions.names import column, present
 from ledgerlake.functions.statistics import ratio
 from ledgerlake.operators.summaries import summarize
 from ledgerlake.plans import features
@@ -32,7 +32,7 @@ def amounts_by_type(transactions: DataFrame) -> DataFrame:
 def calendar_features(transactions: DataFrame) -> DataFrame:
     """The monthly measures taken literally: calendar months, distinct months and exact money."""
     return (
-        transactions.dropna(subset=["user_id", "timestamp"])
+        transactions.where(present("user_id", "timestamp"))
         .groupBy("user_id", utc_month(F.col("timestamp")).alias("month"))
         .agg(F.sum("amount").cast("double").alias("gmv"), F.count("amount").alias("amounts"))
         .groupBy("user_id")

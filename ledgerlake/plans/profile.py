@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.names import column
+from ledgerlake.functions.names import column, present
 from ledgerlake.operators.joins import join_features, stack
 from ledgerlake.operators.summaries import contributions, summarize
 from ledgerlake.plans import features
@@ -58,9 +58,17 @@ LEDGER_SUMMARY_COLUMNS = (
 )
 
 
-def transform(spark: SparkSession, staged_paths: PerExport[str], profile_path: str, run_time: datetime) -> DataFrame:
-    """Replace the profile table from the three staged tables, and return it as read back."""
-    return replace_table(build_profile(read_staged(spark, staged_paths), run_time), profile_path)
+def transform(
+    spark: SparkSession, staged_paths: PerExport[str], profile_path: str, run_time: datetime, exact_money: bool = False
+) -> DataFrame:
+    """Replace the profile table from the three staged tables, and return it as read back.
+
+    Totals add up the 32-bit amounts, or with ``exact_money`` the decimal ones.
+    """
+    staged = read_staged(spark, staged_paths)
+    if exact_money:
+        staged = staged._replace(transactions=staged.transactions.withColumn("data_amount", F.col("amount")))
+    return replace_table(build_profile(staged, run_time), profile_path)
 
 
 def build_profile(staged: PerExport[DataFrame], run_time: datetime) -> DataFrame:
@@ -82,7 +90,7 @@ def all_measures(staged: PerExport[DataFrame], run_time: datetime) -> DataFrame:
     tables = [
         features.user_features(staged.users, run_time),
         features.all_transaction_features(staged.transactions),
-        features.device_profile(staged.analytics.dropna(subset="user_id")),
+        features.device_profile(staged.analytics.where(present("user_id"))),
     ]
     return join_features(tables, how="full")
 
@@ -95,7 +103,7 @@ def compact_profile(staged: PerExport[DataFrame], run_time: datetime) -> DataFra
 def lenient_profile(staged: PerExport[DataFrame], run_time: datetime) -> DataFrame:
     """The compact profile of every user with a credit; what is not known about them is null."""
     tables = [
-        features.all_transaction_features(staged.transactions).dropna(subset="no_of_credits"),
+        features.all_transaction_features(staged.transactions).where(present("no_of_credits")),
         features.user_features(staged.users, run_time),
         features.device_profile(staged.analytics),
     ]
@@ -118,6 +126,11 @@ def profile_inputs(raw: PerExport[DataFrame]) -> PerExport[DataFrame]:
     return PerExport(*(export.decode(rows, *names) for export, rows, names in zip(EXPORTS, raw, PROFILE_INPUTS)))
 
 
+def read_profile_inputs(spark: SparkSession, data_dir: str, *more: str) -> PerExport[DataFrame]:
+    """What the profile needs of the exports in ``data_dir``, and ``more`` fields that all three have."""
+    return PerExport(*(export.read(spark, data_dir, *names, *more) for export, names in zip(EXPORTS, PROFILE_INPUTS)))
+
+
 def partial_summaries(staged: PerExport[DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Summaries of ``PROFILE_PARTS``, several per user and ``by`` group, to be merged by the caller.
 
@@ -128,8 +141,8 @@ def partial_summaries(staged: PerExport[DataFrame], by: Sequence[str] = ()) -> D
     return stack(
         [
             fold(features.ledger_rows(staged.transactions), keys, features.LEDGER_PARTS),
-            fold(staged.users.dropna(subset="user_id"), keys, features.ACCOUNT_PARTS),
-            fold(staged.analytics.dropna(subset="user_id"), keys, features.DEVICE_PARTS),
+            fold(staged.users.where(present("user_id")), keys, features.ACCOUNT_PARTS),
+            fold(staged.analytics.where(present("user_id")), keys, features.DEVICE_PARTS),
         ]
     )
 

@@ -12,7 +12,7 @@ from ledgerlake.functions.names import without_dots
 from ledgerlake.plans import etl, features, measures, profile
 from ledgerlake.plans.extract import stage_declared
 from ledgerlake.plans.lake import Lake
-from ledgerlake.plans.profile import PROFILE_INPUTS
+from ledgerlake.plans.profile import PROFILE_INPUTS, read_profile_inputs
 from ledgerlake.sources.database import Database
 from ledgerlake.sources.exports import ANALYTICS, TRANSACTIONS, USERS, load_exports
 from ledgerlake.sources.parquet import replace_table
@@ -61,7 +61,7 @@ def publish_profile(
     """
     database = database or Database.in_process()
     profile_path = scratch_path(spark, "profile")
-    replace_table(profile.build_profile(profile.profile_inputs(load_exports(spark, data_dir)), run_time), profile_path)
+    replace_table(profile.build_profile(read_profile_inputs(spark, data_dir), run_time), profile_path)
     for _ in range(2):
         etl.load(spark, profile_path, database)
     return without_dots(etl.published_profile(spark, database))
@@ -69,17 +69,17 @@ def publish_profile(
 
 def user_profile_compact(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The analysts' 18-column profile, straight from the raw exports with nothing stored."""
-    return without_dots(profile.compact_profile(profile.profile_inputs(load_exports(spark, data_dir)), run_time))
+    return without_dots(profile.compact_profile(read_profile_inputs(spark, data_dir), run_time))
 
 
 def user_profile_left(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The profile of every user with a credit, with gaps left null."""
-    return without_dots(profile.lenient_profile(profile.profile_inputs(load_exports(spark, data_dir)), run_time))
+    return without_dots(profile.lenient_profile(read_profile_inputs(spark, data_dir), run_time))
 
 
 def user_measures(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """All eighteen measures for every user who has any, whether or not they qualify for a profile."""
-    return without_dots(profile.all_measures(profile.profile_inputs(load_exports(spark, data_dir)), run_time))
+    return without_dots(profile.all_measures(read_profile_inputs(spark, data_dir), run_time))
 
 
 def ledger_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

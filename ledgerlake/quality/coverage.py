@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.names import present
 from ledgerlake.functions.statistics import sum_or_zero
 from ledgerlake.operators.joins import join_features, stack
 from ledgerlake.sources.exports import PerExport
@@ -13,7 +14,7 @@ _REQUIREMENTS = ("has_credit", "has_debit", "has_document", "has_analytics")
 def profile_coverage(tables: PerExport[DataFrame]) -> DataFrame:
     """For every user in any export, which of the profile's four requirements they meet."""
     in_profile = F.expr(" and ".join(_REQUIREMENTS)).alias("in_profile")
-    return _evidence(tables).dropna(subset="user_id").select("user_id", *_REQUIREMENTS, in_profile)
+    return _evidence(tables).where(present("user_id")).select("user_id", *_REQUIREMENTS, in_profile)
 
 
 def transaction_fates(tables: PerExport[DataFrame]) -> DataFrame:
@@ -44,7 +45,7 @@ def overcounted_users(transactions: DataFrame, entries: DataFrame) -> DataFrame:
     """
 
     def totals(rows: DataFrame, count: str, amount: str) -> DataFrame:
-        by_user = rows.dropna(subset="user_id").groupBy("user_id")
+        by_user = rows.where(present("user_id")).groupBy("user_id")
         return by_user.agg(F.count("*").alias(count), sum_or_zero("amount").alias(amount))
 
     logged = totals(transactions, "logged_rows", "logged_amount")

@@ -50,14 +50,14 @@ FROM typed"""
 
 JSON_COLUMNS = f"""
 WITH all_cells AS ({_cells('raw_transactions')} UNION ALL {_cells('raw_users')} UNION ALL {_cells('raw_analytics')}),
-judged AS (
+checked AS (
     SELECT *, {opens_with('text', '{')} AS curly, {opens_with('text', '[')} AS square,
            {is_json('text')} AND {has_unique_keys('text')} AS valid
     FROM all_cells)
 SELECT source, column_name, count(text) AS cells, count(*) FILTER (curly AND valid) AS objects,
        count(*) FILTER (square AND valid) AS arrays, count(*) FILTER ((curly OR square) AND NOT valid) AS broken,
        2 * (objects + arrays) > cells AS is_json
-FROM judged GROUP BY source, column_name"""
+FROM checked GROUP BY source, column_name"""
 
 SCALAR_TYPES = f"""
 WITH kinds AS (

@@ -24,8 +24,8 @@ from ledgerlake.sources.scratch import scratch_path, store
 
 CHECKED_FIELDS = {
     TRANSACTIONS.name: {"timestamp": Cell("timestamp", as_time), "data_amount": Member("data", ("amount",), as_number)},
-    USERS.name: {name: USERS.staged[name] for name in ("timestamp", "data_rating_stars")},
-    ANALYTICS.name: {"event_time": ANALYTICS.staged["event_time"]},
+    USERS.name: {name: USERS.declared[name] for name in ("timestamp", "data_rating_stars")},
+    ANALYTICS.name: {"event_time": ANALYTICS.declared["event_time"]},
 }
 DOCUMENT_STEPS = (partial(normalize.decode_json, columns=["data"]), normalize.flatten_json)
 
@@ -33,7 +33,7 @@ _VALUE_COLUMNS = ("kind", "text_value", "number_value", "array_length")
 
 
 def detect_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which text columns of the exports hold JSON, judged by their cells alone."""
+    """Which text columns of the exports hold JSON, going by their cells alone."""
     census = _per_source(spark, EXPORTS, lambda export: column_census(export.load(spark, data_dir)))
     return census.select("source", "column_name", "cells", "objects", "arrays", "broken", "is_json")
 

@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.names import flat_name, json_pointer
+from ledgerlake.functions.names import flat_name, json_pointer, present
 from ledgerlake.operators.inference import document_shapes, shape_leaves, widened_type
 from ledgerlake.operators.leaves import kind_of
 from ledgerlake.sources.scratch import store
@@ -47,9 +47,9 @@ def schema_changes(rows: DataFrame, document: str) -> DataFrame:
     those with the pair, in whichever of the two months has it.
     """
     period = ["source", "month"]
-    shapes = store(document_shapes(rows.dropna(subset="month"), document, by=period), "shapes")
+    shapes = store(document_shapes(rows.where(present("month")), document, by=period), "shapes")
     pair = [flat_name(document, F.col("path")).alias("name"), kind_of(F.col("type")).alias("kind")]
-    present = (
+    pairs = (
         shape_leaves(shapes)
         .where(F.col("type") != "null")
         .select(*period, "shape", "documents", *pair)
@@ -63,9 +63,9 @@ def schema_changes(rows: DataFrame, document: str) -> DataFrame:
     # A pair counts as appearing in its month and as vanishing in the next; where both meet, nothing changed.
     claims = F.expr("stack(2, month, 'appeared', next_month, 'vanished') as (month, change)")
     return (
-        present.join(months, period)
+        pairs.join(months, period)
         .select("source", claims, "name", "kind", "documents")
-        .dropna(subset="month")
+        .where(present("month"))
         .groupBy(*period, "name", "kind")
         .agg(F.count("*").alias("claims"), F.max("change").alias("change"), F.max("documents").alias("documents"))
         .where(F.col("claims") == 1)

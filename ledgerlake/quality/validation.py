@@ -68,20 +68,20 @@ def validate(raw: DataFrame, rule_set: RuleSet, quarantine_path: str) -> DataFra
     """
     export, rules = rule_set.export, rule_set.rules
     require_columns(raw, export.required, export.name)
-    fields = {**export.staged, **export.derived, **(rule_set.extra_fields or {})}
+    fields = {**export.fields, **(rule_set.extra_fields or {})}
     typed = read_fields(raw.withColumn("_raw", F.struct("*")), fields, keep=["_raw"])
 
     # Null where a rule does not apply.
-    verdicts = {rule.name: F.expr(f"if({rule.applies}, ({rule.fails}) is true, null)") for rule in rules}
-    judged = typed.select("_raw", *(verdict.alias(name) for name, verdict in verdicts.items()))
-    fails_any = F.array_contains(F.array(*verdicts), True)
-    judged = store(judged.withColumn("_raw", F.when(fails_any, F.col("_raw"))), "verdicts")
+    outcomes = {rule.name: F.expr(f"if({rule.applies}, ({rule.fails}) is true, null)") for rule in rules}
+    checked = typed.select("_raw", *(outcome.alias(name) for name, outcome in outcomes.items()))
+    fails_any = F.array_contains(F.array(*outcomes), True)
+    checked = store(checked.withColumn("_raw", F.when(fails_any, F.col("_raw"))), "outcomes")
 
-    failed_rules = F.array_compact(F.array(*(F.when(F.col(name), name) for name in verdicts)))
-    replace_table(judged.where(fails_any).select("_raw.*", failed_rules.alias("failed_rules")), quarantine_path)
+    failed_rules = F.array_compact(F.array(*(F.when(F.col(name), name) for name in outcomes)))
+    replace_table(checked.where(fails_any).select("_raw.*", failed_rules.alias("failed_rules")), quarantine_path)
 
     tallies = [
         F.struct(F.lit(name).alias("rule"), F.count(name).alias("checked_rows"), F.count_if(name).alias("failed_rows"))
-        for name in verdicts
+        for name in outcomes
     ]
-    return judged.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return checked.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))

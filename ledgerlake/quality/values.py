@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.cells import as_text
 from ledgerlake.functions.dates import utc_day
-from ledgerlake.functions.names import column
+from ledgerlake.functions.names import column, present
 from ledgerlake.functions.statistics import sum_or_zero
 from ledgerlake.operators.fields import Field, read_fields
 from ledgerlake.operators.inference import text_cells
@@ -43,7 +43,7 @@ def unreadable_values(raw: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
         F.struct(F.lit(name).alias("field"), F.when(field.read(column(name)).isNull(), column(name)).alias("bad_value"))
         for name, field in fields.items()
     ]
-    failures = texts.select(F.inline(F.array(*lost))).dropna(subset="bad_value")
+    failures = texts.select(F.inline(F.array(*lost))).where(present("bad_value"))
     return failures.groupBy("field", "bad_value").agg(F.count("*").alias("row_count"))
 
 
@@ -53,7 +53,7 @@ def float_drift(transactions: DataFrame) -> DataFrame:
     # Whole units and fractions are compared apart, since a double cannot hold the cents of a huge amount.
     error = (F.floor(exact).cast("bigint") - F.floor(staged)) + ((exact - F.floor(exact)) - (staged - F.floor(staged)))
     return (
-        transactions.dropna(subset=["user_id", "amount"])
+        transactions.where(present("user_id", "amount"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("amounts"),

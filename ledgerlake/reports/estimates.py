@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import utc_month
+from ledgerlake.functions.names import present
 
-# A quantile's position is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 20_000
+# An estimate's position is off by at most the number of values divided by its accuracy.
+MEDIAN_ACCURACY = 20_000
+QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A sketch keeps 2^13 hashes, 64 KB: exact up to that many users, and about 1% off beyond.
 SKETCH_LOG_SIZE = 13
+# One task merges all partial sketches of a group, so their number must stop growing with the table.
+MAX_SKETCHING_TASKS = 10_000
 
 
 def user_median_amounts(transactions: DataFrame) -> DataFrame:
     """Each user's lower median amount: exact for thousands of rows, and always one of their amounts."""
-    median = F.percentile_approx(F.col("amount").cast("double"), 0.5, QUANTILE_ACCURACY)
-    amounts = transactions.dropna(subset=["user_id", "amount"])
+    median = F.percentile_approx(F.col("amount").cast("double"), 0.5, MEDIAN_ACCURACY)
+    amounts = transactions.coalesce(MAX_SKETCHING_TASKS).where(present("user_id", "amount"))
     return amounts.groupBy("user_id").agg(F.count("*").alias("amounts"), median.alias("median_amount"))
 
 
@@ -23,7 +27,8 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The median and upper quantiles of credit and debit amounts in each month."""
     quantiles = F.percentile_approx(F.col("amount").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        transactions.dropna(subset=["timestamp", "amount"])
+        transactions.coalesce(MAX_SKETCHING_TASKS)
+        .where(present("timestamp", "amount"))
         .where(F.col("transaction_type").isin("credit", "debit"))
         .groupBy(utc_month(F.col("timestamp")).alias("month"), "transaction_type")
         .agg(F.count("*").alias("amounts"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
@@ -36,7 +41,8 @@ def user_sketches(events: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of users, not on the order or repetition of their events.
     """
     return (
-        events.dropna(subset=["user_id", "city_geoip", "event_time"])
+        events.coalesce(MAX_SKETCHING_TASKS)
+        .where(present("user_id", "city_geoip", "event_time"))
         .groupBy(utc_month(F.col("event_time")).alias("month"), F.col("city_geoip").alias("city"))
         .agg(F.count("*").alias("events"), F.theta_sketch_agg("user_id", SKETCH_LOG_SIZE).alias("users"))
     )
@@ -54,10 +60,10 @@ def heavy_users(events: DataFrame, share: float = 0.005) -> DataFrame:
     A frequent-items sketch of ``2 / share`` counters names every such user, and some others. A second
     scan counts just those, so the rows reported are in fact exact.
     """
-    users = events.select("user_id").dropna()
-    candidates = users.freqItems(["user_id"], share / 2).first()[0]
+    users = events.select("user_id").where(present("user_id"))
+    candidates = users.coalesce(MAX_SKETCHING_TASKS).freqItems(["user_id"], share / 2).first()[0]
     candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id"))
     counts = users.groupBy(candidate.alias("user_id")).agg(F.count("*").alias("approx_rows"))
     tally = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("approx_rows").alias("total_rows"))
-    reported = tally.select(F.inline("counts"), "total_rows").dropna(subset="user_id")
+    reported = tally.select(F.inline("counts"), "total_rows").where(present("user_id"))
     return reported.where(F.col("approx_rows") / F.col("total_rows") >= share)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import days_since, instant, months_apart, shifted, utc_month
+from ledgerlake.functions.names import present
 from ledgerlake.functions.statistics import ratio, sum_or_zero
 from ledgerlake.operators.asof import asof_join
 from ledgerlake.operators.joins import join_features, lookup
@@ -24,7 +25,7 @@ def monthly_gmv(transactions: DataFrame) -> DataFrame:
     month = F.col("month")
     months_away = months_apart(F.lag(month).over(Window.partitionBy("user_id").orderBy(month)), month)
     totals = (
-        transactions.dropna(subset=["user_id", "timestamp"])
+        transactions.where(present("user_id", "timestamp"))
         .groupBy("user_id", utc_month(F.col("timestamp")).alias("month"))
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("gmv"))
         .withColumn("months_away", months_away)
@@ -49,7 +50,7 @@ def gmv_by_business_type(transactions: DataFrame, history: DataFrame) -> DataFra
 
     ``history`` holds the accounts' validity periods. The type is null outside of any.
     """
-    dated = transactions.dropna(subset=["user_id", "timestamp"])
+    dated = transactions.where(present("user_id", "timestamp"))
     placed = asof_join(dated, history, "user_id", "timestamp", "valid_from", tie_break="version")
     still_valid = F.col("valid_to").isNull() | (F.col("timestamp") < F.col("valid_to"))
     business_type = F.when(still_valid, F.col("business_type")).alias("business_type")
@@ -63,7 +64,7 @@ def gmv_by_business_type(transactions: DataFrame, history: DataFrame) -> DataFra
 def rfm_scores(transactions: DataFrame, run_time: datetime, levels: int = 5) -> DataFrame:
     """Each user's recency, frequency and value, scored by the exact share of users who do worse."""
     users = (
-        transactions.dropna(subset="user_id")
+        transactions.where(present("user_id"))
         .where(F.col("timestamp") < instant(run_time))
         .groupBy("user_id")
         .agg(
@@ -144,7 +145,7 @@ def activation_funnel(
             F.min(F.when(kind == "credit", time)).alias("first_credit"),
             F.max(F.when(kind == "debit", time)).alias("last_debit"),
         )
-        .dropna(subset="first_credit"),
+        .where(present("first_credit")),
         "credited",
     )
     reminded = (
@@ -166,4 +167,4 @@ def activation_funnel(
 
 
 def _signups(users: DataFrame) -> DataFrame:
-    return users.dropna(subset=["user_id", "signup_at"]).groupBy("user_id").agg(F.min("signup_at").alias("signup_at"))
+    return users.where(present("user_id", "signup_at")).groupBy("user_id").agg(F.min("signup_at").alias("signup_at"))

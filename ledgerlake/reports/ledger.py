@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import DAY, days_since, instant, months_through, utc_month
+from ledgerlake.functions.names import present
 from ledgerlake.functions.statistics import ratio, sum_or_zero
 from ledgerlake.operators.ordered import OrderedGroups, last_before, sum_before, whole_group
 from ledgerlake.operators.ranking import with_lower_median
@@ -24,7 +25,7 @@ def customer_balances(entries: DataFrame) -> DataFrame:
     credited, debited = sum_or_zero(_amount_of("credit")), sum_or_zero(_amount_of("debit"))
     return (
         _credits_and_debits(entries)
-        .dropna(subset="customer_id")
+        .where(present("customer_id"))
         .groupBy(*CUSTOMER)
         .agg(
             F.count("*").alias("entries"),
@@ -40,7 +41,7 @@ def monthly_statements(entries: DataFrame) -> DataFrame:
     """Each shop's opening and closing balance for every month from its first entry to its last."""
     active_months = (
         _credits_and_debits(entries)
-        .dropna(subset="entered_at")
+        .where(present("entered_at"))
         .groupBy("user_id", utc_month(F.col("entered_at")).alias("active_month"))
         .agg(sum_or_zero(_amount_of("credit")).alias("credited"), sum_or_zero(_amount_of("debit")).alias("debited"))
     )
@@ -142,7 +143,7 @@ def _customer_timelines(entries: DataFrame) -> OrderedGroups:
     moments = (
         _credits_and_debits(entries)
         .where(F.col("amount") > 0)
-        .dropna(subset=["customer_id", "entered_at"])
+        .where(present("customer_id", "entered_at"))
         .groupBy(*CUSTOMER, "entered_at")
         .agg(*(sum_or_zero(_amount_of(side)).alias(side) for side in ("credit", "debit")))
     )
@@ -150,7 +151,7 @@ def _customer_timelines(entries: DataFrame) -> OrderedGroups:
 
 
 def _credits_and_debits(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("transaction_type").isin("credit", "debit")).dropna(subset=["user_id", "amount"])
+    return entries.where(F.col("transaction_type").isin("credit", "debit")).where(present("user_id", "amount"))
 
 
 def _amount_of(transaction_type: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.names import present
 from ledgerlake.operators.graph import connected_components, tree_roots
 from ledgerlake.operators.joins import join_features, lookup
 from ledgerlake.sources.scratch import store
@@ -14,8 +15,8 @@ def linked_accounts(events: DataFrame) -> DataFrame:
     The users of a phone are each linked to one of them, never to each other, so a phone with a
     million users makes a million links.
     """
-    usage = store(events.select("user_id", "device_id").dropna(subset="user_id").distinct(), "phones")
-    on_phones = usage.dropna(subset="device_id")
+    usage = store(events.select("user_id", "device_id").where(present("user_id")).distinct(), "phones")
+    on_phones = usage.where(present("device_id"))
     phones = on_phones.groupBy("device_id").agg(F.min("user_id").alias("anchor"), F.count("*").alias("users"))
     links = lookup(on_phones, phones.where(F.col("users") > 1), "device_id").select("user_id", "anchor")
 
@@ -31,7 +32,7 @@ def linked_accounts(events: DataFrame) -> DataFrame:
 def referral_roots(accounts: DataFrame) -> DataFrame:
     """The account that started each account's chain of referrals, unless the chain ``loops``."""
     traced = tree_roots(accounts.select(F.col("user_id").alias("node"), F.col("referred_by").alias("parent")))
-    trees = traced.dropna(subset="root").groupBy("root").agg(F.count("*").alias("tree_size"))
+    trees = traced.where(present("root")).groupBy("root").agg(F.count("*").alias("tree_size"))
     return lookup(traced, trees, "root", "left").select(
         F.col("node").alias("user_id"),
         F.col("root").alias("root_id"),

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.defaults import RUN_TIME
 from ledgerlake.incremental.change_log import ENTRY_FIELDS, account_history, current_records
 from ledgerlake.plans.features import device_profile
-from ledgerlake.plans.profile import PROFILE_INPUTS, build_profile, profile_inputs
+from ledgerlake.plans.profile import PROFILE_INPUTS, build_profile, read_profile_inputs
 from ledgerlake.reports import estimates, growth, ledger, networks, usage
-from ledgerlake.sources.exports import ANALYTICS, TRANSACTIONS, USERS, load_exports
+from ledgerlake.sources.exports import ANALYTICS, TRANSACTIONS, USERS
 from ledgerlake.sources.parquet import replace_table
 from ledgerlake.sources.scratch import scratch_path
 
@@ -62,7 +62,7 @@ def rfm_scores(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 
 def profile_segments(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Profiles summed by city, language and app version, with all subtotals."""
-    return growth.profile_segments(build_profile(profile_inputs(load_exports(spark, data_dir)), run_time))
+    return growth.profile_segments(build_profile(read_profile_inputs(spark, data_dir), run_time))
 
 
 def top_users_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

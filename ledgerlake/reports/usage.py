@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import micros, micros_between, time_bucket, utc_day, utc_week
+from ledgerlake.functions.names import present
 from ledgerlake.functions.statistics import ratio, sum_or_zero
 from ledgerlake.operators.asof import asof_join
 
@@ -36,7 +37,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     return (
         standing.groupBy(F.date_add("active_day", F.col("age")).alias("day"))
         .agg(*windows)
-        .dropna(subset="daily_users")
+        .where(present("daily_users"))
         .withColumn("stickiness", ratio("daily_users", "monthly_users"))
     )
 
@@ -82,7 +83,7 @@ def version_adoption(events: DataFrame) -> DataFrame:
     share = ratio("users", F.sum("users").over(Window.partitionBy("week_start")))
     return (
         _timed(events)
-        .dropna(subset="app_version")
+        .where(present("app_version"))
         .groupBy("user_id", utc_week(F.col("event_time")).alias("week_start"))
         .agg(latest.alias("app_version"))
         .withColumn("switched", previous != F.col("app_version"))
@@ -108,8 +109,9 @@ def with_device(transactions: DataFrame, events: DataFrame) -> DataFrame:
 def ratings_by_version(users: DataFrame, events: DataFrame, low_stars: float = 2) -> DataFrame:
     """Ratings of one to five stars by the app version in use when they were given; null if none is known."""
     stars = F.col("stars")
-    ratings = users.select("user_id", "rated_at", stars).dropna().where(stars.between(1, 5)).distinct()
-    versions = events.select("user_id", "seq", "event_time", "app_version").dropna(subset="app_version")
+    rated = users.where(present("user_id", "rated_at") & stars.between(1, 5))
+    ratings = rated.select("user_id", "rated_at", stars).distinct()
+    versions = events.select("user_id", "seq", "event_time", "app_version").where(present("app_version"))
     return (
         asof_join(ratings, versions, "user_id", "rated_at", "event_time", tie_break="seq")
         .groupBy("app_version")
@@ -123,4 +125,4 @@ def ratings_by_version(users: DataFrame, events: DataFrame, low_stars: float = 2
 
 
 def _timed(events: DataFrame) -> DataFrame:
-    return events.dropna(subset=["user_id", "event_time"])
+    return events.where(present("user_id", "event_time"))

@@ -87,7 +87,7 @@ def _below_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _join_lines(parts: DataFrame) -> DataFrame:
     """Put multi-line records together; ``line`` is null for those that are malformed.
 
-    One stray quote can swallow the rest of a file. Records are therefore judged line by line first,
+    One stray quote can swallow the rest of a file. Records are therefore checked line by line first,
     and only the text of well-formed ones is gathered.
     """
     starts_open = F.col("continues")

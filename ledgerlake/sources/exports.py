@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Generic, NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import cells
@@ -44,9 +44,9 @@ class Export:
     """What is known about one export.
 
     ``schema`` lists the columns of a full export and ``required`` those no export may lack.
-    ``staged`` holds the declared columns of its staged table and ``derived`` further fields under the
-    names that reports use. Leaves whose flat name matches ``left_out`` are not staged.
-    ``position_column`` orders the rows; a CSV export without it is numbered as it is read.
+    ``declared`` holds the fields under their flat names and ``derived`` further ones under the names that
+    reports use. The staged table has the former, the ``also_staged`` of the latter, and all other leaves
+    but those whose flat name matches ``left_out``. A CSV export without ``position_column`` is numbered.
     """
 
     name: str
@@ -54,11 +54,31 @@ class Export:
     required: tuple[str, ...]
     user_column: str
     time_column: str
-    staged: Mapping[str, Field]
+    declared: Mapping[str, Field]
     derived: Mapping[str, Field] = field(default_factory=dict)
+    also_staged: tuple[str, ...] = ()
     left_out: str | None = None
     position_column: str | None = None
 
+    @property
+    def fields(self) -> dict[str, Field]:
+        """Every field that can be asked for."""
+        return {**self.declared, **self.derived}
+
+    @property
+    def staged_fields(self) -> dict[str, Field]:
+        """The fields that every staged table of the export has."""
+        return {name: self.fields[name] for name in (*self.declared, *self.also_staged)}
+
+    @property
+    def short_name(self) -> str:
+        """The name of the export's folders in a lake."""
+        return self.name.removeprefix("raw_")
+
+    def staged_path(self, lake_dir: str) -> str:
+        """Where a lake keeps the export's staged table."""
+        return f"{lake_dir}/staged/{self.short_name}"
+
     def read_csv(self, spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
         """The raw rows of a CSV file or folder."""
         raw = read_csv(spark, path, multiline)
@@ -72,21 +92,31 @@ class Export:
         parquet, csv = (f"{data_dir}/{self.name}.{suffix}" for suffix in ("parquet", "csv"))
         if not files.exists(spark, parquet) and files.exists(spark, csv):
             return self.read_csv(spark, csv)
-        holds_json = any(isinstance(declared, Member) for declared in self.staged.values())
+        holds_json = any(isinstance(known, Member) for known in self.fields.values())
         rows = spark.read.parquet(parquet)
         return spread_if_small(rows) if holds_json else rows
 
     def decode(self, raw: DataFrame, *names: str, keep: Sequence[str] = ()) -> DataFrame:
-        """The named fields of raw rows (by default the declared staged ones), then the ``keep`` columns."""
+        """The named fields of raw rows (by default the declared ones), then the ``keep`` columns."""
         require_columns(raw, self.required, self.name)
-        known = {**self.staged, **self.derived}
-        fields = {name: known[name] for name in names or self.staged}
+        fields = {name: self.fields[name] for name in names or self.declared}
         parsed = [name for name, wanted in fields.items() if wanted != Cell(wanted.source)]
         return evaluate_once(read_fields(raw, fields, keep), parsed)
 
     def read(self, spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-        """The named fields of the export in ``data_dir``."""
-        return self.decode(self.load(spark, data_dir), *names)
+        """The named fields of the export in ``data_dir``; if that is a lake, from its staged table without parsing."""
+        if not files.exists(spark, self.staged_path(data_dir)):
+            return self.decode(self.load(spark, data_dir), *names)
+        staged = spark.read.parquet(self.staged_path(data_dir))
+        return staged.select(*(self._from_staged(name).alias(name) for name in names or self.declared))
+
+    def _from_staged(self, name: str) -> Column:
+        wanted, holders = self.fields[name], {staged: holder for holder, staged in self.staged_fields.items()}
+        if wanted in holders:
+            return F.col(holders[wanted])
+        if isinstance(wanted, Member) and wanted.read is cells.as_epoch:
+            return F.timestamp_seconds(holders[replace(wanted, read=cells.as_whole)])
+        raise ValueError(f"The field {name} of {self.name} is not staged; run this job on the raw exports.")
 
 
 def _data(path: str, read: Reader = cells.as_text) -> Member:
@@ -111,7 +141,7 @@ TRANSACTIONS = Export(
     required=("timestamp", "data"),
     user_column="data_user_id",
     time_column="timestamp",
-    staged={
+    declared={
         **_CHANGE_CELLS,
         "data_user_id": _data("user_id"),
         "data_customer_id": _data("customer_id"),
@@ -130,6 +160,8 @@ TRANSACTIONS = Export(
         "amount": _data("amount", cells.as_money),
         "entered_at": _data("entered_at._seconds", cells.as_epoch),
     },
+    # The exact amount; as the 32-bit data_amount, 16777217 becomes 16777216.
+    also_staged=("amount",),
 )
 
 USERS = Export(
@@ -138,7 +170,7 @@ USERS = Export(
     required=("timestamp", "data"),
     user_column="user_id",
     time_column="timestamp",
-    staged={
+    declared={
         **_CHANGE_CELLS,
         "user_id": _data("id"),
         "data_business_name": _data("business.name"),
@@ -177,7 +209,7 @@ ANALYTICS = Export(
     user_column="user_id",
     time_column="event_time",
     position_column="seq",
-    staged={
+    declared={
         "seq": Cell("seq", cells.as_integer),
         "user_id": Cell("user_id"),
         "event_time": Cell("event_time", cells.as_time),
@@ -198,11 +230,6 @@ ANALYTICS = Export(
 EXPORTS = PerExport(TRANSACTIONS, USERS, ANALYTICS)
 CHANGE_LOGS = (TRANSACTIONS, USERS)
 
-# The same exports with amounts staged as exact decimals; as a 32-bit float, 16777217 becomes 16777216.
-EXACT_MONEY_EXPORTS = EXPORTS._replace(
-    transactions=replace(TRANSACTIONS, staged={**TRANSACTIONS.staged, "data_amount": TRANSACTIONS.derived["amount"]})
-)
-
 
 def load_exports(spark: SparkSession, data_dir: str) -> PerExport[DataFrame]:
     """The raw rows of all three exports in ``data_dir``."""

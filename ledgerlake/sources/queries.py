@@ -27,7 +27,7 @@ def csv_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_salvaged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed transactions in all legible records of the damaged files, with the place each came from."""
     legible = csv_multiline_scan(spark, data_dir).where("status != 'bad_quotes'")
-    fields = [name for name in TRANSACTIONS.staged if name != "export_date"]
+    fields = [name for name in TRANSACTIONS.declared if name != "export_date"]
     return TRANSACTIONS.decode(legible, *fields, keep=["file_name", "line_no", "status"])
 
 

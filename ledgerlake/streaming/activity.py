@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import DAY, instant, micros, micros_between, shifted, time_bucket
+from ledgerlake.functions.names import present
 from ledgerlake.operators.joins import stack
 from ledgerlake.sources.exports import ANALYTICS, TRANSACTIONS
 from ledgerlake.sources.parquet import replace_table
@@ -68,7 +69,7 @@ class UnmatchedEntriesJob(UpsertJob):
         unmatched = self.table("unmatched", *_ENTRY)
         activity_path = f"{self.output_dir}/activity"
         with cached(batch):
-            slots = _activity_by_slot(batch.dropna(subset="event_time"), "event_time", 2 * self.reach)
+            slots = _activity_by_slot(batch.where(present("event_time")), "event_time", 2 * self.reach)
             fresh_activity = replace_table(slots, f"{activity_path}/delivery={delivery}")
             all_activity = self.spark.read.schema(slots.schema).parquet(activity_path)
 

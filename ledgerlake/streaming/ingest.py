@@ -33,11 +33,11 @@ class IngestJob(StreamJob):
     def result(self) -> DataFrame | None:
         if not files.list_names(self.spark, f"{self._staged_path}/_spark_metadata"):
             return None
-        return self.spark.read.parquet(self._staged_path).select(*self.export.staged)
+        return self.spark.read.parquet(self._staged_path).select(*self.export.declared)
 
     def rejects(self) -> DataFrame:
         """The broken documents staged so far, each with its reason."""
-        cells = [name for name, declared in self.export.staged.items() if isinstance(declared, Cell)]
+        cells = [name for name, declared in self.export.declared.items() if isinstance(declared, Cell)]
         return rejected_cells(self.spark.read.parquet(self._staged_path), cells)
 
     @property

@@ -103,8 +103,8 @@ def test_only_one_valid_object_is_a_document(spark):
         **dict.fromkeys(["[]", "42", '"{}"', " null", '[{"a":1,"a":2}]'], "not_object"),
         **dict.fromkeys(['{"a":1,"a":1}', '{"a":1,"\\u0061":2}', '{"a":[{"b":1,"b":2}]}'], "duplicate_key"),
     }
-    verdict = F.when(F.schema_of_variant("document").isNull(), reject_reason(F.col("text")))
-    assert_rows(documents(spark, reasons).select("text", verdict), reasons.items())
+    outcome = F.when(F.schema_of_variant("document").isNull(), reject_reason(F.col("text")))
+    assert_rows(documents(spark, reasons).select("text", outcome), reasons.items())
 
 
 def test_members_read_as_text(spark):

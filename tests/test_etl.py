@@ -9,13 +9,13 @@ from ledgerlake.functions.names import without_dots
 from ledgerlake.plans import duckdb_sql, queries
 from ledgerlake.plans.etl import published_profile, run_etl
 from ledgerlake.plans.extract import extract, ingest
-from ledgerlake.plans.features import transaction_features
 from ledgerlake.plans.lake import Lake, read_staged
+from ledgerlake.plans.profile import transform
 from ledgerlake.quality.duckdb_sql import REJECTS
 from ledgerlake.sources import database as jdbc
 from ledgerlake.sources.csv_files import write_csv
 from ledgerlake.sources.database import Database
-from ledgerlake.sources.exports import EXACT_MONEY_EXPORTS, EXPORTS, TRANSACTIONS, USERS, PerExport
+from ledgerlake.sources.exports import EXPORTS, TRANSACTIONS, USERS, PerExport
 from ledgerlake.sources.parquet import replace_table
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -43,7 +43,7 @@ def database():
 
 def test_staging_keeps_every_row_and_value(spark, awkward_dir, lake):
     for export, staged in zip(EXPORTS, read_staged(spark, lake.staged_paths)):
-        assert_rows(staged.select(*export.staged), export.read(spark, awkward_dir))
+        assert_rows(staged.select(*export.declared), export.read(spark, awkward_dir))
 
 
 def test_staged_users_have_sparse_leaves_but_no_location_logs(spark, lake):
@@ -94,13 +94,22 @@ def test_exports_need_only_the_required_columns(spark, tmp_path, database):
     assert_rows(spark.read.parquet(lake.staged(TRANSACTIONS)).select("extra_n"), [(1,), (None,)])
 
 
-def test_money_can_be_staged_exactly(spark, tmp_path):
-    entry = '0,"{{""user_id"":""u1"",""amount"":{},""transaction_type"":""{}""}}"\n'
-    path = tmp_path / "transactions.csv"
-    path.write_text("timestamp,data\n" + entry.format(16777217, "credit") + entry.format(0.1, "debit"))
-    for exports, totals in [(EXPORTS, (16777216.0, 0.10000000149011612)), (EXACT_MONEY_EXPORTS, (16777217.0, 0.1))]:
-        staged = ingest(spark, exports.transactions, str(path), Lake(str(tmp_path / "lake")))
-        assert_rows(transaction_features(staged).select("amount_of_credits", "amount_of_debits"), [totals])
+def test_profile_can_add_exact_money(spark, awkward_dir, lake, tmp_path):
+    exact = transform(spark, lake.staged_paths, str(tmp_path), datetime(2022, 5, 1), exact_money=True)
+    credits = queries.amounts_by_type(spark, awkward_dir).where("transaction_type = 'credit'")
+    expected = credits.join(exact, "user_id", "left_semi").select("user_id", "amount_sum")
+    assert_rows(exact.select("user_id", "amount_of_credits"), expected)
+
+
+def test_queries_read_a_lake_without_parsing(spark, awkward_dir, lake, capsys):
+    for export in EXPORTS:
+        names = [name for name in export.fields if name not in ("data", "has_document")]
+        assert_rows(export.read(spark, lake.root, *names), export.read(spark, awkward_dir, *names))
+    queries.transaction_features_calendar(spark, lake.root).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "parseJson" not in plan and "IsNotNull(data_user_id)" in plan
+    with pytest.raises(ValueError, match="not staged"):
+        USERS.read(spark, lake.root, "data")
 
 
 def test_missing_columns_are_named(spark, tmp_path):
