@@ -26,13 +26,14 @@ from ledgerlake.streaming.activity import DormantSpellsJob, UnmatchedEntriesJob
 from ledgerlake.streaming.ingest import IngestJob
 from ledgerlake.streaming.job import Landing
 from ledgerlake.streaming.ledger import CustomerBalancesJob, DailyVolumeJob
-from ledgerlake.streaming.profiles import ProfileJob, TransactionFeaturesJob
+from ledgerlake.streaming.profiles import CurrentUsersJob, ProfileJob, TransactionFeaturesJob
 
 QUERY_PACKAGES = ("plans", "sources", "quality", "incremental", "reports", "models")
 STREAM_JOBS = {
     "ingest": IngestJob,
     "transaction-features": TransactionFeaturesJob,
     "profile": ProfileJob,
+    "current-users": CurrentUsersJob,
     "daily-volume": DailyVolumeJob,
     "customer-balances": CustomerBalancesJob,
     "dormant-spells": DormantSpellsJob,

@@ -35,6 +35,8 @@ class ProfileStore:
         Both tables record the delivery, so after a stop it resumes with the one it had not reached.
         """
         delivery = str(number)
+        if delivery in self.profiles.deliveries():
+            return
         if delivery not in self.summaries.deliveries():
             pieces = partial_summaries(profile_inputs(raw)).withColumn("last_delivery", F.lit(number))
             if self.summaries.deliveries():

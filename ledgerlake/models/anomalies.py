@@ -38,7 +38,8 @@ def unusual_accounts(tables: PerExport[DataFrame]) -> DataFrame:
     accounts being sought. Only excess counts, and the score is the length of the vector of excesses.
     """
     accounts = store(_signals(tables), "signals")
-    usual = accounts.agg(*(F.percentile_approx(F.log1p(name), [0.5, 0.9]) for name in SIGNALS)).first()
+    # A logarithm to two decimals takes a few thousand values at most, so exact percentiles need little memory.
+    usual = accounts.agg(*(F.percentile(F.round(F.log1p(name), 2), [0.5, 0.9]) for name in SIGNALS)).first()
     excess = {}
     for name, quantiles in zip(SIGNALS, usual):
         median, high = quantiles or (0.0, 0.0)

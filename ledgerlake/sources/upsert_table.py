@@ -3,7 +3,8 @@
 Plain Parquet cannot be updated in place, so a delivery writes only its changed rows, to a folder of
 its own, and then an empty marker file. Readers ignore folders without a marker, which makes a
 delivery all-or-nothing; a marker that is already there makes a repeated delivery a no-op. Now and
-then the rows are folded into a snapshot so that reads stay short. One writer at a time.
+then the deliveries are rolled up into one folder so that reads stay short; the whole table is only
+rewritten once they have grown to a fair share of it. One writer at a time.
 """
 
 import operator
@@ -20,7 +21,11 @@ from ledgerlake.functions.names import column
 from ledgerlake.sources import files
 from ledgerlake.sources.parquet import replace_table
 
+# The size of the changes, relative to the rest of the table, from which a new snapshot is worth writing.
+SNAPSHOT_SHARE = 0.25
+
 _SNAPSHOT = "snapshot"
+_ROLLUP = "rollup"
 _DELIVERY_PREFIX = "delivery-"
 
 
@@ -40,11 +45,12 @@ class UpsertTable:
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    max_folders: int = 16
 
     def deliveries(self) -> list[str]:
         """The deliveries applied so far, oldest first."""
-        return [commit.label.removeprefix(_DELIVERY_PREFIX) for commit in self._commits() if commit.label != _SNAPSHOT]
+        labels = (commit.label for commit in self._commits())
+        return [label.removeprefix(_DELIVERY_PREFIX) for label in labels if label.startswith(_DELIVERY_PREFIX)]
 
     def upsert(self, delivery: str, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Store ``rows`` and remove the earlier rows of their keys and of the keys in ``cleared``."""
@@ -57,38 +63,48 @@ class UpsertTable:
             removals = cleared.select(*self.keys, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._commit(_DELIVERY_PREFIX + delivery, changes)
-        if len(_since_snapshot(self._commits())) > self.snapshot_every:
-            self._commit(_SNAPSHOT, self.read().withColumn("_cleared", F.lit(False)))
+        self._compact()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame | None:
         """The current rows; None before the first delivery.
 
         ``matching`` keeps the rows that agree with one of its rows in all of its columns.
         """
-        live = _since_snapshot(self._commits())
-        if not live:
-            return None
-        everything = self.spark.read.parquet(*map(self._folder, live))
-        rows = everything.where(~F.col("_cleared"))
-        if matching is not None:
-            rows = rows.join(_as_other(matching), _equal_to_other(matching.columns), "left_semi")
-        if len(live) > 1:
-            later = self.spark.read.schema(everything.schema).parquet(*map(self._folder, live[1:]))
-            superseded = _equal_to_other(self.keys) & (F.col("_version") < F.col("_other__version"))
-            rows = rows.join(_as_other(later.select(*self.keys, "_version")), superseded, "left_anti")
-        return rows.drop("_version", "_cleared")
+        live = _live(self._commits())
+        return _visible(self._latest(live, matching)) if live else None
 
     def written_by(self, delivery: str) -> DataFrame:
         """The rows that an applied delivery stored."""
         (commit,) = (commit for commit in self._commits() if commit.label == _DELIVERY_PREFIX + delivery)
-        return self.spark.read.parquet(self._folder(commit)).where(~F.col("_cleared")).drop("_version", "_cleared")
+        return _visible(self.spark.read.parquet(self._folder(commit)))
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither reads nor a replay of the last delivery need, for a retention job to remove."""
         commits = self._commits()
-        last_delivery = max((commit.version for commit in commits if commit.label != _SNAPSHOT), default=0)
-        first_needed = min(last_delivery, len(commits) - len(_since_snapshot(commits)))
-        return [self._folder(commit) for commit in commits[:first_needed]]
+        last_delivery = [commit for commit in commits if commit.label.startswith(_DELIVERY_PREFIX)][-1:]
+        needed = {*_live(commits), *last_delivery}
+        return [self._folder(commit) for commit in commits if commit not in needed]
+
+    def _latest(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        """The rows and removals of ``commits`` whose key none of the later ones mentions."""
+        rows = self.spark.read.parquet(*map(self._folder, commits))
+        if matching is not None:
+            rows = rows.join(_as_other(matching), _equal_to_other(matching.columns), "left_semi")
+        if len(commits) == 1:
+            return rows
+        later = self.spark.read.schema(rows.schema).parquet(*map(self._folder, commits[1:]))
+        superseded = _equal_to_other(self.keys) & (F.col("_version") < F.col("_other__version"))
+        return rows.join(_as_other(later.select(*self.keys, "_version")), superseded, "left_anti")
+
+    def _compact(self) -> None:
+        live = _live(self._commits())
+        if len(live) <= self.max_folders:
+            return
+        base_size, *change_sizes = (files.total_bytes(self.spark, self._folder(commit)) for commit in live)
+        if sum(change_sizes) >= SNAPSHOT_SHARE * base_size:
+            self._commit(_SNAPSHOT, self._latest(live).where(~F.col("_cleared")))
+        else:
+            self._commit(_ROLLUP, self._latest(live[1:]))
 
     def _commit(self, label: str, rows: DataFrame) -> None:
         commit = _Commit(len(self._commits()), label)
@@ -103,9 +119,17 @@ class UpsertTable:
         return f"{self.path}/{commit.name}"
 
 
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    start = max((commit.version for commit in commits if commit.label == _SNAPSHOT), default=0)
-    return commits[start:]
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """What a read needs: the base, which is the last snapshot or the first delivery, and the changes since."""
+    live = []
+    for commit in commits:
+        still_needed = {_SNAPSHOT: [], _ROLLUP: live[:1]}.get(commit.label, live)
+        live = [*still_needed, commit]
+    return live
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_cleared")).drop("_version", "_cleared")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

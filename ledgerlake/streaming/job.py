@@ -1,7 +1,7 @@
 """What all streaming jobs share: where files land, checkpoints, and starting or catching up.
 
 Exports hold rows that are up to a year late, and every one of them must count, so no job uses a
-watermark. State is kept small instead: summaries and digests, never the rows themselves.
+watermark. State is kept small instead: a summary, a digest or the latest version per key.
 """
 
 from abc import ABC, abstractmethod

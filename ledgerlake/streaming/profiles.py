@@ -1,15 +1,16 @@
-"""Per-user measures kept current from streams. The state is one fixed-width summary per user."""
+"""Per-user tables kept current from streams. The state of the measures is one fixed-width summary per user."""
 
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from ledgerlake.incremental.change_log import ACCOUNT_FIELDS, CurrentTable
 from ledgerlake.operators.summaries import merge
 from ledgerlake.plans import profile
 from ledgerlake.plans.features import transaction_features
-from ledgerlake.sources.exports import EXPORTS, TRANSACTIONS, PerExport
-from ledgerlake.streaming.job import AggregateJob
+from ledgerlake.sources.exports import EXPORTS, TRANSACTIONS, USERS, PerExport
+from ledgerlake.streaming.job import AggregateJob, UpsertJob
 
 
 class TransactionFeaturesJob(AggregateJob):
@@ -36,3 +37,21 @@ class ProfileJob(AggregateJob):
         raw = PerExport(*(self.landing.read(self.spark, export) for export in EXPORTS))
         pieces = profile.partial_summaries(profile.profile_inputs(raw))
         return profile.profile_from_summaries(merge(pieces, self.keys, profile.PROFILE_PARTS), self.run_time)
+
+
+class CurrentUsersJob(UpsertJob):
+    """Keeps one row per open account, as its deciding change left it."""
+
+    def changes(self) -> DataFrame:
+        return self.landing.read(self.spark, USERS)
+
+    def apply(self, delivery: str, batch: DataFrame) -> None:
+        self._accounts.merge(delivery, batch)
+
+    def result(self) -> DataFrame | None:
+        accounts = self._accounts.read()
+        return None if accounts is None else accounts.withColumnRenamed("document_id", "user_id")
+
+    @property
+    def _accounts(self) -> CurrentTable:
+        return CurrentTable(self.spark, f"{self.output_dir}/accounts", USERS, ACCOUNT_FIELDS)

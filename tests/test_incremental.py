@@ -46,7 +46,7 @@ def test_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
 
 
 def test_snapshots_shorten_reads_and_change_nothing(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    table = UpsertTable(spark, str(tmp_path), ["key"], max_folders=2)
     for number in range(6):
         rows = pairs(spark, ("latest", number), (f"k{number}", 0))
         table.upsert(str(number), rows, cleared=pairs(spark, (f"k{number - 2}", 0)))
@@ -56,6 +56,18 @@ def test_snapshots_shorten_reads_and_change_nothing(spark, tmp_path):
     assert len(superseded) == 6 and not superseded & needed
 
 
+def test_small_changes_are_rolled_up_without_rewriting_the_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], max_folders=3)
+    base = spark.range(50_000).selectExpr("string(id) as key", "hash(id) as value")
+    table.upsert("base", base)
+    for number in range(6):
+        table.upsert(str(number), pairs(spark, ("0", number)), cleared=pairs(spark, (str(number), 0)))
+    assert_rows(table.read(), base.where("int(key) >= 6").union(pairs(spark, ("0", 5))))
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"00000000-delivery-base", "00000007-rollup", "00000008-delivery-5"}
+    assert not folders & {Path(folder).name for folder in table.superseded_folders()}
+
+
 def test_unfinished_delivery_is_invisible(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"])
     table.upsert("one", pairs(spark, ("a", 1)))

@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 
 from ledgerlake import cli
+from ledgerlake.reports.queries import customer_balances
 from ledgerlake.sources.exports import ANALYTICS, EXPORTS, TRANSACTIONS, USERS
 from ledgerlake.streaming.activity import DormantSpellsJob, UnmatchedEntriesJob
 from ledgerlake.streaming.ingest import IngestJob
 from ledgerlake.streaming.job import Landing
 from ledgerlake.streaming.ledger import CustomerBalancesJob, DailyVolumeJob
-from ledgerlake.streaming.profiles import ProfileJob, TransactionFeaturesJob
+from ledgerlake.streaming.profiles import CurrentUsersJob, ProfileJob, TransactionFeaturesJob
 from tests.comparison import assert_rows
 from tests.stops import Stop, stop_before_marker
 
@@ -104,6 +105,15 @@ def test_profile_takes_an_earlier_event_that_arrives_later(landing, new_job):
     assert_rows(job.result().select("rating", "no_of_transactions", "city", "app_version"), [(4.0, 2, None, "1.10")])
 
 
+def test_closed_account_stays_closed_against_a_late_row(landing, new_job):
+    job = new_job(CurrentUsersJob)
+    land(landing, USERS, change("closed", day(2), "DELETE"), change("open", referred_by="first"))
+    job.catch_up()
+    land(landing, USERS, change("closed", day(1)), change("open", day(1), "UPDATE", referred_by="second"))
+    catch_up_through_a_stop(job)
+    assert_rows(job.result().select("user_id", "referred_by"), [("open", "second")])
+
+
 def test_daily_volume_counts_resent_rows_once(landing, new_job):
     job = new_job(DailyVolumeJob)
     land(landing, TRANSACTIONS, change("a"), change("a"), change(None, transaction_type=None))
@@ -157,3 +167,12 @@ def test_late_event_withdraws_an_unmatched_entry(landing, new_job):
     land(landing, ANALYTICS, event(day(1) + reach), event(day(2) + reach + timedelta(microseconds=1)))
     catch_up_through_a_stop(job)
     assert_rows(job.result(), [("missed", "u", day(2))])
+
+
+def test_many_batches_in_one_run_equal_the_batch_report(spark, awkward_dir, tmp_path):
+    landing = Landing(str(tmp_path / "landing"), file_format="parquet", files_per_batch=1)
+    TRANSACTIONS.load(spark, awkward_dir).repartition(6).write.parquet(landing.folder(TRANSACTIONS))
+    job = CustomerBalancesJob(spark, landing, str(tmp_path / "job"))
+    job.catch_up()
+    assert len(job.table("balances").deliveries()) == 6
+    assert_rows(job.result(), customer_balances(spark, awkward_dir))
