@@ -19,7 +19,7 @@ from ledgerlake.operators.normalize import Sample, Step
 from ledgerlake.plans.extract import write_normalized
 from ledgerlake.quality import coverage, schemas, validation, values
 from ledgerlake.sources.exports import ANALYTICS, CHANGE_LOGS, EXPORTS, TRANSACTIONS, USERS, Export, PerExport
-from ledgerlake.sources.parquet import replace_table
+from ledgerlake.sources.parquet import replace_table, spread_if_small
 from ledgerlake.sources.scratch import scratch_path, store
 
 CHECKED_FIELDS = {
@@ -45,7 +45,7 @@ def scalar_typing(
     declared_text: Sequence[str] = ("user_id", "app_version"),
 ) -> DataFrame:
     """Write the analytics export to ``output_dir`` in inferred types, and return the evidence for each type."""
-    raw = ANALYTICS.load(spark, data_dir)
+    raw = spread_if_small(ANALYTICS.load(spark, data_dir))
     evidence = ("column_name", "nulls", "booleans", "integers", "floats", "strings", "inferred_type")
     census = store(column_census(raw, declared_text=declared_text).select(*evidence), "census")
     types = {entry.column_name: entry.inferred_type for entry in census.collect()}
@@ -141,7 +141,7 @@ def cast_failures(
 
 def analytics_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, variety, length and skew of each analytics column."""
-    return values.column_stats(ANALYTICS.load(spark, data_dir))
+    return values.column_stats(spread_if_small(ANALYTICS.load(spark, data_dir)))
 
 
 def amount_float_drift(spark: SparkSession, data_dir: str) -> DataFrame:

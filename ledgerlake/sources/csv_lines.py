@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.fields import evaluate_once
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import OrderedGroups, last_before, sum_before
 from ledgerlake.sources.scratch import store
@@ -117,11 +118,8 @@ def _split_fields(records: DataFrame, columns: Sequence[str], keep: Sequence[str
         F.when(F.col("status") != "bad_quotes", _unquoted(F.get(fields, F.col("layout.positions")[index]))).alias(name)
         for index, name in enumerate(columns)
     ]
-    return (
-        records.withColumn("fields", _raw_fields(F.col("line")))
-        .withColumn("status", status.otherwise("ok"))
-        .select(*keep, "status", *values)
-    )
+    split = evaluate_once(records.withColumn("fields", _raw_fields(F.col("line"))), ["fields"])
+    return split.withColumn("status", status.otherwise("ok")).select(*keep, "status", *values)
 
 
 def _raw_fields(line: Column) -> Column:
