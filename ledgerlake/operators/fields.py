@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, VariantType
+from pyspark.sql.types import DataType, StringType, VariantType
 
 from ledgerlake.functions import cells, json_values
 from ledgerlake.functions.json_values import Path
@@ -50,10 +50,10 @@ class LeafText(Member):
 
 
 @dataclass(frozen=True)
-class Items(Member):
-    """The elements of an array member."""
+class Typed(Member):
+    """A member whose values are known to fit ``data_type``, and are cast to it without a look at their text."""
 
-    item_type: DataType = StringType()
+    data_type: DataType = StringType()
 
 
 Field = Cell | HasDocument | Member
@@ -144,11 +144,11 @@ def _pick_members(
 
 
 def _picked_type(field: Member) -> DataType:
-    return ArrayType(field.item_type) if isinstance(field, Items) else StringType()
+    return field.data_type if isinstance(field, Typed) else StringType()
 
 
 def _refined(field: Member, picked: Column, document: Column) -> Column:
-    if isinstance(field, Items) or field.read in _BY_VALUE:
+    if isinstance(field, Typed) or field.read in _BY_VALUE:
         return picked
     value = json_values.value_at(document, field.path)
     text = json_values.with_zero_fraction(picked, value)

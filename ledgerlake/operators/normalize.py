@@ -15,13 +15,13 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, MapType, StringType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, MapType, StringType, VariantType
 
 from ledgerlake.functions import cells
 from ledgerlake.functions.json_values import Path, reject_reason
 from ledgerlake.functions.names import column, columns_of_type, flat_name, json_pointer
 from ledgerlake.functions.statistics import sum_or_zero
-from ledgerlake.operators.fields import Cell, Items, LeafText, Member, decode_documents, read_fields
+from ledgerlake.operators.fields import Cell, LeafText, Member, Typed, decode_documents, read_fields
 from ledgerlake.operators.inference import column_census, document_shapes, shape_leaves, widened_type
 from ledgerlake.operators.leaves import kind_of, leaf_array
 
@@ -46,7 +46,7 @@ READERS = {
     "date": cells.as_day,
     "timestamp": cells.as_time,
 }
-_ITEM_TYPES = {
+_SPARK_TYPES = {
     "bigint": LongType(),
     "double": DoubleType(),
     "boolean": BooleanType(),
@@ -154,7 +154,7 @@ def flatten_json(
         declared_paths = {field.path for field in fields.values() if field.source == document}
         for leaf in _needing_columns(leaves, declared_paths):
             name, holder = names.claim(leaf.name, leaf.pointer)
-            fields[name] = _leaf_field(document, leaf)
+            fields[name] = _leaf_field(document, leaf, seen_all=sample is None)
             if leaf.type == "string" and leaf.numbers >= TWIN_SHARE * leaf.filled:
                 twin, _ = names.claim(f"{name}__as_double", leaf.pointer)
                 fields[twin] = Member(document, tuple(leaf.path), cells.as_number)
@@ -278,10 +278,14 @@ def _is_wanted(document: str, path: Column, left_out: str | None) -> Column:
     return F.lit(True) if left_out is None else ~flat_name(document, path).rlike(rf"(?s)\A(?:{left_out})\z")
 
 
-def _leaf_field(document: str, leaf: Row) -> Member:
+def _leaf_field(document: str, leaf: Row, seen_all: bool) -> Member:
     path = tuple(leaf.path)
     if leaf.type == "array":
-        return Items(document, path, item_type=_ITEM_TYPES.get(leaf.item_type, StringType()))
+        items = _SPARK_TYPES.get(leaf.item_type, StringType()) if seen_all else StringType()
+        return Typed(document, path, data_type=ArrayType(items))
     if leaf.type in ("string", None):
         return LeafText(document, path)
+    if seen_all:
+        return Typed(document, path, data_type=_SPARK_TYPES[leaf.type])
+    # A value outside the sample may not fit, and must then become null instead of being forced to.
     return Member(document, path, READERS[leaf.type])

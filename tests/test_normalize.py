@@ -107,6 +107,15 @@ def test_sampled_inference_still_flattens_every_row(spark):
     assert_rows(flattened(spark, *({"n": n} for n in range(50)), sample=Sample()), [(n, n) for n in range(50)])
 
 
+def test_values_that_a_sample_missed_are_never_forced_into_its_type(spark):
+    class FirstRowOnly(Sample):
+        def draw(self, rows):
+            return rows.where("id = 0")
+
+    flat = flattened(spark, {"n": 1, "list": [1]}, {"n": 2.5, "list": [2.5]}, sample=FirstRowOnly())
+    assert_rows(flat.select("data_n", "data_list"), [(1, ["1"]), (None, ["2.5"])])
+
+
 def test_stringified_json_opens_only_on_request(spark):
     rows = export(spark, {"x": json.dumps({"y": 1})})
     assert normalize(rows).first().data_x == '{"y": 1}'
