@@ -1,42 +1,39 @@
 """Connected components and tree roots, in a number of passes that grows with the logarithm of the graph.
 
-Every pass is stored in the shared scratch folder. That cuts lineage, and it makes each join one
-between two plain tables, whose hot keys adaptive execution can split.
+Every pass is stored in the shared scratch folder, which cuts lineage. Every join goes through a
+``LookupTable``, so a hub, leader or root with a large share of the edges is salted across tasks.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import lookup, stack
+from ledgerlake.operators.joins import LookupTable, lookup, stack, tasks_for
 from ledgerlake.sources.scratch import store
 
-ONE_TASK_EDGES = 100_000
-
 
-def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
-    """Label each ``node`` linked to another by ``edges`` (text columns ``a``, ``b``) with a ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` linked to another by ``edges`` (columns ``a``, ``b``) with a ``component``.
 
     The label is one of the component's nodes. Each pass merges every node into its neighbour with the
-    least hash, which shrinks chains and stars alike by a constant factor (randomised contraction:
-    Bögeholz, Brand and Todor, 2020). Once at most ``one_task_edges`` are left, one task finishes them.
+    least hash, which shrinks chains and stars alike by a constant factor, until no edge is left
+    (randomised contraction: Bögeholz, Brand and Todor, 2020).
     """
-    edges = _stored_once_each(edges)
+    edges, remaining = _stored_once_each(edges)
+    tasks = tasks_for(edges.sparkSession, remaining)
     merges = []
-    while edges.count() > one_task_edges:
-        leaders = store(_leaders(edges, seed=len(merges)), "leaders")
+    while remaining or not merges:
+        leaders = LookupTable.of(_leaders(edges, seed=len(merges)).coalesce(tasks))
         merges.append(leaders)
         for end in ("a", "b"):
-            edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-        edges = _stored_once_each(edges)
+            edges = leaders.named(end, "leader").join_to(edges, end).drop(end).withColumnRenamed("leader", end)
+        edges, remaining = _stored_once_each(edges, tasks)
 
-    labels = store(_union_find(edges), "components")
+    labels = merges.pop()
     for leaders in reversed(merges):
-        inherited = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = store(inherited.select("node", F.coalesce("component", "leader").alias("component")), "components")
-    return labels
+        inherited = labels.named("leader", "component").join_to(leaders.rows, "leader", "left")
+        labelled = inherited.select("node", F.coalesce("component", "leader").alias("component"))
+        labels = LookupTable.of(labelled.coalesce(tasks))
+    return labels.rows.toDF("node", "component")
 
 
 def tree_roots(nodes: DataFrame) -> DataFrame:
@@ -64,7 +61,7 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
         if all_arrived or not some_arrived:
             break
         ahead = stack([*finished[:-1], progress]).toDF("reached", "next", "further", "arrives")
-        progress = climbing.join(ahead, "reached").select(
+        progress = lookup(climbing, ahead, "reached").select(
             "node",
             F.col("next").alias("reached"),
             (F.col("depth") + F.col("further")).alias("depth"),
@@ -74,32 +71,18 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
     return stack([rooted, climbing.select("node")])
 
 
-def _stored_once_each(edges: DataFrame) -> DataFrame:
+def _stored_once_each(edges: DataFrame, tasks: int | None = None) -> tuple[DataFrame, int]:
     undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return store(undirected.where(F.col("a") != F.col("b")).distinct(), "edges")
+    distinct = undirected.where(F.col("a") != F.col("b")).distinct()
+    stored = store(distinct.coalesce(tasks) if tasks else distinct, "edges")
+    return stored, stored.count()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def find(node: str) -> str:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[find(b)] = find(a)
-        if parents:
-            nodes = list(parents)
-            yield pa.record_batch({"node": nodes, "component": [find(node) for node in nodes]})
-
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.least(rank_a, rank_b).alias("rank"),
+        F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
+    )
+    return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))

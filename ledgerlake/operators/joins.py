@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from ledgerlake.sources.scratch import scratch_path
 # The commonest keys are spread over many tasks; any other has less than a thousandth of the rows.
 HOT_KEYS = 1000
 MAX_SALTS = 4096
+NARROW_ROWS_PER_TASK = 1_000_000
 
 
 def join_features(tables: Sequence[DataFrame], key: str = "user_id", how: str = "inner") -> DataFrame:
@@ -26,26 +28,50 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
 
 
+@dataclass(frozen=True)
+class LookupTable:
+    """A stored and measured table with one row per key, to join to rows in which one key may dominate."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "LookupTable":
+        """Store ``table`` and compare its size with the session's broadcast threshold."""
+        spark = table.sparkSession
+        path = scratch_path(spark, "lookup")
+        return cls(replace_table(table, path), files.total_bytes(spark, path) <= _broadcast_threshold(spark))
+
+    def named(self, *columns: str) -> "LookupTable":
+        """The same table under other column names."""
+        return replace(self, rows=self.rows.toDF(*columns))
+
+    def join_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join on ``key``; ``how`` is inner, left, left_semi or left_anti.
+
+        A small table is broadcast. Otherwise one pass over ``rows`` finds the hot keys, whose rows
+        are salted across tasks while their table rows are repeated for each salt.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), key, how)
+
+        salts = min(shuffle_partitions(rows.sparkSession) * 4, MAX_SALTS)
+        counts = rows.groupBy(F.xxhash64(key).alias("hash")).count().where(F.col("count") > salts)
+        is_hot = F.xxhash64(key).isin([row.hash for row in counts.orderBy(F.desc("count"), "hash").take(HOT_KEYS)])
+        # Salting by input partition also spreads identical rows, and a retried task gets the same salt.
+        salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        return salted.join(self.rows.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, where one key may dominate, to a ``table`` with one row per key.
-
-    ``table`` is stored and measured. Within the session's broadcast threshold it is broadcast.
-    Beyond it, one pass over ``rows`` finds the hot keys, whose rows are salted across tasks while
-    their ``table`` rows are repeated for each salt. ``how`` is inner, left, left_semi or left_anti.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "lookup")
-    table = replace_table(table, path)
-    if files.total_bytes(spark, path) <= _broadcast_threshold(spark):
-        return rows.join(F.broadcast(table), key, how)
-
-    salts = min(shuffle_partitions(spark) * 4, MAX_SALTS)
-    counts = rows.groupBy(F.xxhash64(key).alias("hash")).count().where(F.col("count") > salts)
-    is_hot = F.xxhash64(key).isin([row.hash for row in counts.orderBy(F.desc("count"), "hash").take(HOT_KEYS)])
-    # Salting by input partition also spreads identical rows, and a retried task gets the same salt.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    """Join ``rows``, where one key may dominate, to a ``table`` with one row per key; see ``LookupTable``."""
+    return LookupTable.of(table).join_to(rows, key, how)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to give ``rows`` narrow rows: one per core at least, so that passes write few files."""
+    return max(spark.sparkContext.defaultParallelism, 2, rows // NARROW_ROWS_PER_TASK)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

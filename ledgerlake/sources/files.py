@@ -38,6 +38,22 @@ def write_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if it is already there."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same to every process."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that goes away when the application ends. Fails if it is already there."""
     file_system, location = _resolve(spark, folder)

@@ -111,11 +111,12 @@ def test_quantile_scores_give_ties_one_score(spark, values):
     assert_rows(with_quantile_scores(rows, {"score": F.col("value")}, 5), expected)
 
 
-@pytest.mark.parametrize("one_task_edges", [0, 60, 10_000])
-def test_components_of_chains_stars_and_rings(spark, one_task_edges):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_components_of_chains_stars_and_rings(spark, configure, broadcast_threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(200)] + [("star0", f"star{n}") for n in range(100)]
     edges += [(f"ring{n}", f"ring{(n + 1) % 9}") for n in range(9)] * 2 + [("pair0", "pair1"), ("alone0", "alone0")]
-    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), one_task_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string"))
     shapes = labels.groupBy("component").agg(F.collect_set(F.regexp_replace("node", r"\d", "")), F.count("*"))
     assert_rows(shapes.drop("component"), [(["chain"], 201), (["star"], 100), (["ring"], 9), (["pair"], 2)])
 
