@@ -24,7 +24,8 @@ SEPARATORS = " *-./_~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER
 MASK, MASKED_LETTERS = "*", "aeiou"
 
 # Channel costs, in nats. A sign that is meant as a sign has one too, since the model sees only a boundary there.
-SIGN_COST, LOOKALIKE_COST, SEPARATOR_COST, STRETCH_COST, MASK_COST = 3.5, 2.5, 2.0, 2.0, 2.5
+LOOKALIKE_COST, SEPARATOR_COST, STRETCH_COST, DOUBLING_COST, MASK_COST = 2.5, 2.0, 2.0, 5.0, 2.5
+PUNCTUATION, PUNCTUATION_COST, RARER_SIGN_COST = " !-./", 3.5, 6.0
 # A doubled letter that costs the model more than this may have been stretched.
 UNLIKELY_DOUBLE = 8.0
 
@@ -136,11 +137,13 @@ def _readings(run: str) -> tuple[Reading, ...]:
     is_repeated = run[1:2] == character
     if len(run) > 1 and not is_repeated:
         return ((run, 0.0),)
-    readings = [(run, 0.0 if character.isalpha() or character == " " else SIGN_COST)]
+    sign_cost = PUNCTUATION_COST if character in PUNCTUATION else RARER_SIGN_COST
+    readings = [(run, 0.0 if character.isalpha() else sign_cost)]
+    stretch_cost = DOUBLING_COST if len(run) == 2 else STRETCH_COST
     letters = [(letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(character, "")]
     for letter, cost in [(character, 0.0)] * character.isalpha() + letters:
         copies = (1, 2) if is_repeated else (1,)
-        readings += [(letter * n, cost + STRETCH_COST * (n < len(run))) for n in copies if letter * n != run]
+        readings += [(letter * n, cost + stretch_cost * (n < len(run))) for n in copies if letter * n != run]
     if character in SEPARATORS:
         readings.append(("", SEPARATOR_COST))
     if run == MASK:

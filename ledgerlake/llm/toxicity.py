@@ -1,8 +1,9 @@
 """Toxicity scores that see through disguised spelling.
 
 Texts are first restored (``deobfuscation``) under a character model of the whole corpus. The score is a logistic
-function of the *cues* in the restored text: character n-grams of words that labelled examples show to be abusive.
-Cues can only raise a score, so abuse cannot be diluted with harmless text. Texts are never shuffled.
+function of the *cues* in the restored text: letter n-grams of words that labelled examples show to be abusive.
+A cue counts as far as it is commoner than in harmless text of that length, and can only raise the score.
+The corpus is scanned but never shuffled.
 """
 
 from collections.abc import Iterator
@@ -22,11 +23,16 @@ from ledgerlake.llm.deobfuscation import Deobfuscator
 from ledgerlake.llm.tasks import as_documents, attach, per_block, utf8_bytes, with_fields
 from ledgerlake.sources.scratch import store
 
-GRAM_LENGTHS = range(4, 8)
+GRAM_LENGTHS = range(3, 9)
+# A harmless text may have a cue this many times as often as the average one, as when it is in the cue's language.
+_RATE_ALLOWANCE = 4
+# Imagined harmless occurrences, which keep rare n-grams from looking sure.
+_DOUBT = 5
 _HASH_BITS = 40
 _FILTER_BITS = 20
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 _MAX_SWEEPS = 60
+_TALLY = ["hash", "occurrences", "in_toxic", "toxic_examples"]
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,7 @@ class Training:
     """How the classifier is fitted.
 
     It learns from at most ``max_examples`` labelled documents, chosen by a hash of their id. Of the n-grams in two
-    or more toxic examples, those whose examples are toxic in at least ``min_precision`` of the cases are candidates,
+    or more toxic examples, those with at least ``min_precision`` of their occurrences in toxic ones are candidates,
     and the ``max_cues`` best of them get weights. The two bounds limit what is broadcast and collected.
     """
 
@@ -47,12 +53,13 @@ class Training:
 
 @dataclass(frozen=True)
 class Cues:
-    """The sorted hashes of some character n-grams."""
+    """The sorted hashes of some n-grams, and how often each occurs per character of harmless text."""
 
     hashes: np.ndarray
+    rates: np.ndarray
 
     def strengths(self, text: str, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each cue in each of the joined texts: the text, the cue's number and a damped count."""
+        """For each cue in each of the joined texts: the text, the cue's number and its excess in bits."""
         pairs = [np.empty(0, np.int64)]
         for hashes, is_gram in _grams(text):
             places = np.flatnonzero(self._filter.take(hashes >> _HASH_BITS - _FILTER_BITS) & is_gram)
@@ -60,7 +67,9 @@ class Cues:
             is_cue = self.hashes.take(numbers, mode="clip") == hashes[places]
             pairs.append(((np.searchsorted(offsets, places, "right") - 1) << 32 | numbers)[is_cue])
         pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        return pairs >> 32, pairs & 0xFFFFFFFF, np.log2(1 + counts)
+        texts, numbers = pairs >> 32, pairs & 0xFFFFFFFF
+        harmless = _RATE_ALLOWANCE * self.rates[numbers] * np.diff(offsets)[texts]
+        return texts, numbers, np.maximum(np.log2((1 + counts) / (1 + harmless)), 0)
 
     @cached_property
     def _filter(self) -> np.ndarray:
@@ -99,7 +108,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     found = per_block(partial(_cues_of, cues), "numbers array<smallint>, strengths array<float>", "restored")
     table = with_fields(examples, found).select("toxic", "numbers", "strengths", F.xxhash64("restored")).toArrow()
     weights, bias = _fit(table.sort_by(table.column_names[-1]).combine_chunks(), len(cues.hashes), training)
-    return ToxicityModel(restorer, Cues(cues.hashes[weights > 0]), weights[weights > 0], bias)
+    used = weights > 0
+    return ToxicityModel(restorer, Cues(cues.hashes[used], cues.rates[used]), weights[used], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -142,46 +152,48 @@ def _joined(block: TextBlock) -> tuple[str, np.ndarray]:
 
 
 def _grams(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hash of the n-gram around each position, and whether it lies within one word.
+    """For each length, the hash of the n-gram at each position, and whether that consists of letters.
 
-    The n-gram at a position starts one character before it, and may begin and end with a word boundary.
+    The hash also tells whether the n-gram starts its word and whether it ends it.
     """
-    points = np.pad(code_points(text), (1, GRAM_LENGTHS[-1]))
+    points, size = np.pad(code_points(text), (1, GRAM_LENGTHS[-1])), len(text)
     is_letter = symbol_table().take(points) != BOUNDARY
-    values, size = (points * is_letter + 1).astype(np.uint64), len(text)
-    hashes, is_gram = values[:size] * _ROLL, np.ones(size, bool)
-    for last in range(1, GRAM_LENGTHS[-1]):
-        hashes += values[last : last + size]
-        hashes *= _ROLL
-        if last + 1 in GRAM_LENGTHS:
-            yield (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64), is_gram
-        is_gram = is_gram & is_letter[last : last + size]
+    rolled, is_gram = is_letter[:size] * _ROLL, np.ones(size, bool)
+    for length in range(1, GRAM_LENGTHS[-1] + 1):
+        rolled += points[length : length + size]
+        rolled *= _ROLL
+        is_gram = is_gram & is_letter[length : length + size]
+        if length in GRAM_LENGTHS:
+            hashes = rolled >> np.uint64(64 - _HASH_BITS)
+            hashes ^= is_letter[length + 1 : length + 1 + size]
+            yield hashes.view(np.int64), is_gram
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples of a batch each n-gram occurs, and in how many toxic ones."""
+    """Each n-gram of a batch: its occurrences, those in toxic examples, and the number of such examples."""
     for batch in batches:
-        is_toxic, labelled = np.asarray(batch["toxic"]), []
+        is_toxic, tallies = np.asarray(batch["toxic"]), []
         for block in text_blocks(batch["restored"]):
             text, offsets = _joined(block)
             owners = np.repeat(np.arange(len(block)), np.diff(offsets)) << _HASH_BITS
-            pairs = np.sort(np.concatenate([(owners | hashes)[is_gram] for hashes, is_gram in _grams(text)]))
-            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-            labelled.append((pairs & (1 << _HASH_BITS) - 1) << 1 | is_toxic[pairs >> _HASH_BITS])
-            is_toxic = is_toxic[len(block) :]
-        keys, counts = np.unique(np.concatenate(labelled), return_counts=True)
-        yield pa.record_batch({"hash": keys >> 1, "examples": counts, "toxic": counts * (keys & 1)})
+            pairs = np.concatenate([(owners | hashes)[is_gram] for hashes, is_gram in _grams(text)])
+            pairs, counts = np.unique(pairs, return_counts=True)
+            toxic, is_toxic = is_toxic[pairs >> _HASH_BITS].astype(np.int8), is_toxic[len(block) :]
+            tallies.append(pa.table([pairs & (1 << _HASH_BITS) - 1, counts, counts * toxic, toxic], _TALLY))
+        totals = pa.concat_tables(tallies).group_by("hash", use_threads=False)
+        yield from totals.aggregate([(name, "sum") for name in _TALLY[1:]]).rename_columns(_TALLY).to_batches()
 
 
 def _candidate_cues(examples: DataFrame, training: Training) -> Cues:
     texts = examples.select(utf8_bytes("restored").alias("restored"), "toxic")
-    counts = texts.mapInArrow(_count_grams, "hash bigint, examples bigint, toxic bigint")
-    totals = counts.groupBy("hash").agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
-    toxic, seen = F.col("toxic"), F.col("examples")
-    candidates = totals.where((toxic >= 2) & (toxic >= training.min_precision * seen))
-    # A few imagined harmless examples keep rare n-grams from looking sure.
-    best = candidates.orderBy(F.desc(toxic / (seen + 5)), "hash").take(training.max_cues)
-    return Cues(np.sort(np.array([row.hash for row in best], np.int64)))
+    tallies = texts.mapInArrow(_count_grams, ", ".join(f"{name} bigint" for name in _TALLY))
+    totals = tallies.groupBy("hash").agg(*(F.sum(name).alias(name) for name in _TALLY[1:]))
+    precision = F.col("in_toxic") / (F.col("occurrences") + _DOUBT)
+    candidates = totals.where((F.col("toxic_examples") >= 2) & (precision >= training.min_precision))
+    best = sorted(candidates.orderBy(F.desc(precision), "hash").take(training.max_cues))
+    harmless_chars = examples.where("not toxic").agg(F.sum(F.length("restored"))).first()[0]
+    harmless = np.array([row.occurrences - row.in_toxic for row in best])
+    return Cues(np.array([row.hash for row in best], np.int64), harmless / (harmless_chars or 1))
 
 
 def _cues_of(cues: Cues, block: TextBlock) -> list[pa.Array]:

@@ -36,7 +36,7 @@ def odd_rows() -> list[tuple]:
         (-7, "x"),
         (8, prose(5, 130_000)),
         (9, "z" * 30_000),
-        (10, "ÀB\0c\x85d\xa0e f 🙂 汉字 İı <|endoftext|> it's  \n\n 12.5%"),
+        (10, "ÀB\0c\x85d\xa0e\u2003f 🙂 汉字 İı <|endoftext|> it's  \n\n 12.5%"),
     ]
 
 

@@ -73,7 +73,7 @@ def test_bad_ids_bad_bytes_and_no_rows(spark, bpe, library):
     assert_rows(decode_ids(ids, bpe).select(F.col("decoded").cast("string")), [("",), ('!"',)])
     # Corrupted on purpose: a byte that UTF-8 never has.
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert encode_texts(broken, bpe).select("ids").first().ids == library.encode_ordinary("a�b")
+    assert encode_texts(broken, bpe).select("ids").first().ids == library.encode_ordinary("a\ufffdb")
     assert decode_ids(encode_texts(documents(spark, []), bpe), bpe).collect() == []
 
 

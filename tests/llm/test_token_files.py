@@ -38,7 +38,7 @@ def both_ways(request):
 
 
 @settings(max_examples=400)
-@given(texts=st.lists(st.text(st.sampled_from("'  \n\x1c\x85\xa0 lresé0.!")), min_size=1, max_size=4))
+@given(texts=st.lists(st.text(st.sampled_from("'  \n\x1c\x85\xa0\u2003lresé0.!")), min_size=1, max_size=4))
 def test_encoding_by_pieces_changes_no_id(both_ways, texts):
     tokenizer, whole = both_ways
     ids, bounds = tokenizer.encode(TextBlock.of(texts))
