@@ -1,7 +1,7 @@
 """Strict JSON parsing and access to parsed values, on Spark's variant type.
 
-A *document* is text that is exactly one valid JSON object with no key twice in any object, nested
-at most ``MAX_NESTING`` deep.
+A *document* is text that is exactly one valid JSON object with no key twice in any object. It may
+be of any depth; ``json_text`` folds what Spark could not take.
 
 Spark's parser stops after the first value, so it reads ``12 rows skipped`` as 12. To catch such
 text in a single parse, it is wrapped as ``[<text>,<checksum of text>]``: the checksum turns up as
@@ -16,14 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from ledgerlake.functions.json_text import FOLD_KEY, folded, is_shallow, may_be_outsize, unwrapped, with_value
+
 # The keys that lead to a value.
 Path = tuple[str, ...]
 
-# Spark describes a variant recursively, and some 900 levels overflow the stack and end the executor.
-MAX_NESTING = 400
-# The depth beyond which Spark's JSON parser gives up.
-_PARSER_NESTING = 1000
-
 # Value types by the first two letters of Spark's name for them.
 _VALUE_TYPES = {
     "OB": "object",
@@ -36,9 +33,15 @@ _VALUE_TYPES = {
     "DE": "double",
     "DO": "double",
 }
+# JSON of each of those types, and what separates members.
+_EXAMPLES = dict(zip([*_VALUE_TYPES, ", "], ["{", "[", '""', '""', "true", "null", "0", "0.5", "0.5", ","]))
+_SHAPE_TOKEN = r"(?:`(?:[^`]++|``)*+`|\w++): |[A-Z]++(?:<|\(\d+,\d+\))?|>|, "
 
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# SQL that is null for text that is no valid JSON; the second lets a key come twice.
+_STRICT = "try_parse_json({})"
+_LENIENT = f"get(from_json('[' || {{}} || ',0]', 'array<string>', map{sum(_STANDARD_JSON.items(), ())}), 1)"
 
 _HIGH_SURROGATE = r"\\u[dD][89abAB]\p{XDigit}{2}"
 _LOW_SURROGATE = r"\\u[dD][c-fC-F]\p{XDigit}{2}"
@@ -54,7 +57,11 @@ def opens_with(text: Column, bracket: str) -> Column:
 
 def parse_sealed(text: Column) -> Column:
     """The costly half of strict parsing: worth a column of its own, since the other half uses it twice."""
-    return F.when(_is_shallow(text), F.try_parse_json(_sealed(text)))
+    encodable = _encodable(text)
+    return F.coalesce(
+        F.when(is_shallow(text), F.try_parse_json(_sealed(encodable, text))),
+        F.when(may_be_outsize(text), F.try_parse_json(_sealed(folded(encodable, _STRICT), text))),
+    )
 
 
 def is_intact(parsed: Column, text: Column) -> Column:
@@ -70,15 +77,23 @@ def unseal_document(parsed: Column, text: Column) -> Column:
 def parse_document(text: Column) -> Column:
     """``text`` as a variant if it is a document, else null.
 
-    This parses twice, so it suits rare values; whole columns go through ``decode_documents``.
+    This is interpreted, so it suits rare values; whole columns go through ``decode_documents``.
     """
-    return unseal_document(parse_sealed(text), text)
+    return with_value(text, lambda known: with_value(parse_sealed(known), lambda parsed: unseal_document(parsed, known)))
+
+
+def unfolded(entries: Column) -> Column:
+    """The container that the ``members`` of a folded one stand for; null for those of any other value."""
+    is_folded = (F.size(entries) == 1) & F.map_keys(entries)[0].startswith(FOLD_KEY)
+    text = unwrapped(F.map_values(entries)[0].cast("string"))
+    return F.when(is_folded, F.try_parse_json(folded(text, _STRICT)))
 
 
 def reject_reason(text: Column) -> Column:
     """Why text that is known to be no document was turned down."""
-    tolerating_duplicates = F.from_json(_sealed(text), "array<string>", _STANDARD_JSON)
-    valid = _is_shallow(text) & F.get(tolerating_duplicates, 1).eqNullSafe(F.xxhash64(text).cast("string"))
+    sealed = _sealed(F.when(may_be_outsize(text), folded(text, _LENIENT)).otherwise(text), text)
+    tolerating_duplicates = F.from_json(sealed, "array<string>", _STANDARD_JSON)
+    valid = F.get(tolerating_duplicates, 1).eqNullSafe(F.xxhash64(text).cast("string"))
     return F.when(~valid, "invalid_json").when(opens_with(text, "{"), "duplicate_key").otherwise("not_object")
 
 
@@ -134,29 +149,42 @@ def item_type(array: Column) -> Column:
     return _type_named(F.substring(F.schema_of_variant(array), len("ARRAY<") + 1, 2))
 
 
-def with_zero_fraction(text: Column, value: Column) -> Column:
-    """The ``text`` of a variant ``value``, with the ``.0`` restored that Spark drops from 100.0.
+def example_of(shape: Column, folds: Column) -> Column:
+    """A value of the type that ``schema_of_variant`` describes as ``shape``, with these ``folded_members``."""
 
-    Without it the number would pass for a whole one. ``value`` is only evaluated for numeric text.
-    """
-    could_be_short_number = text.isNotNull() & (text < ":") & (F.octet_length(text) < 19)
-    lost_fraction = could_be_short_number & F.schema_of_variant(value).endswith(",0)")
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+    def fill_in(json: Column, fold: Column) -> Column:
+        return F.replace(json, F.concat(F.substring_index(fold, ":", 1), F.lit(':""')), fold)
+
+    def read(state: Column, token: Column) -> Column:
+        closers, example = state["closers"], _literal_map(_EXAMPLES)[F.substring(token, 1, 2)]
+        name = F.replace(F.regexp_replace(token, r"\A`|`?: \z", ""), F.lit("``"), F.lit("`"))
+        key = F.concat(F.regexp_extract(F.to_json(F.array(name)), r"(?s)\[(.*)\]", 1), F.lit(":"))
+        written = F.when(token.endswith(": "), key).when(token == ">", F.substring(closers, 1, 1)).otherwise(example)
+        closers = (
+            F.when(token == ">", F.substring(closers, 2, F.length(closers)))
+            .when(token.endswith("<"), F.concat(F.translate(example, "{[", "}]"), closers))
+            .otherwise(closers)
+        )
+        return F.struct(F.concat(state["json"], written).alias("json"), closers.alias("closers"))
+
+    start = F.struct(F.lit("").alias("json"), F.lit("").alias("closers"))
+    outline = F.aggregate(F.regexp_extract_all(shape, F.lit(_SHAPE_TOKEN), 0), start, read)["json"]
+    return F.try_parse_json(F.aggregate(folds, outline, fill_in))
 
 
 def _type_named(prefix: Column) -> Column:
-    return F.map_from_arrays(F.lit(list(_VALUE_TYPES)), F.lit(list(_VALUE_TYPES.values())))[prefix]
+    return _literal_map(_VALUE_TYPES)[prefix]
 
 
-def _is_shallow(text: Column) -> Column:
-    """Short text cannot be too deep. Longer text is tried inside enough arrays to use up the parser's limit."""
-    spare = _PARSER_NESTING - MAX_NESTING
-    padded = F.concat(F.repeat(F.lit("["), spare), text, F.repeat(F.lit("]"), spare))
-    return (F.octet_length(text) <= 2 * MAX_NESTING) | F.json_array_length(padded).isNotNull()
+def _literal_map(entries: Mapping[str, str]) -> Column:
+    return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
 
 
-def _sealed(text: Column) -> Column:
-    # An escape for half a surrogate pair has no UTF-8 form, and as a key it corrupts the variant.
+def _encodable(text: Column) -> Column:
+    """An escape for half a surrogate pair has no UTF-8 form, and as a key it corrupts the variant."""
     has_surrogates = text.contains("\\") & (text.contains("\\ud") | text.contains("\\uD"))
-    encodable = F.when(has_surrogates, F.regexp_replace(text, _HALF_CHARACTER, "$1\ufffd")).otherwise(text)
-    return F.concat(F.lit("["), encodable, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.when(has_surrogates, F.regexp_replace(text, _HALF_CHARACTER, "$1�")).otherwise(text)
+
+
+def _sealed(content: Column, text: Column) -> Column:
+    return F.concat(F.lit("["), content, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))

@@ -1,6 +1,7 @@
 """Column names, including the ones Spark would misread: with dots, spaces or backticks."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,3 +42,13 @@ def json_pointer(path: Column) -> Column:
         return F.concat(F.lit("/"), escaped)
 
     return F.array_join(F.transform(path, segment), "")
+
+
+def pointer_to(path: Sequence[str]) -> str:
+    """What ``json_pointer`` gives for these keys."""
+    return "".join("/" + key.replace("~", "~0").replace("/", "~1") for key in path)
+
+
+def path_of(pointer: str) -> tuple[str, ...]:
+    """The keys of a JSON Pointer."""
+    return tuple(key.replace("~1", "/").replace("~0", "~") for key in pointer.split("/")[1:])

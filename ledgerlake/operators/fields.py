@@ -5,16 +5,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantType
 
-from ledgerlake.functions import cells, json_values
+from ledgerlake.functions import cells, json_text, json_values
 from ledgerlake.functions.json_values import Path
-from ledgerlake.functions.names import column
+from ledgerlake.functions.json_walk import leaves_below
+from ledgerlake.functions.names import column, json_pointer, pointer_to
 
 Reader = Callable[[Column], Column]
 
-# Readers to which 100 and 100.0 are the same.
-_BY_VALUE = (cells.as_number, cells.as_float, cells.as_money, cells.as_boolean)
+# Beside a decoded document whose numbers Spark respelled, this column has it once more with those as written.
+WRITTEN_PREFIX = "_written_"
+# Leaves with longer paths are found by a walk, since Spark plans a nested cast recursively.
+_CAST_LEVELS = 16
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class HasDocument:
 class Member:
     """The value under ``path`` in the document in column ``source``.
 
-    ``read`` types its text: a string as it is, and any other value as compact JSON.
+    ``read`` types its text: a string as it is, a number as it is written, and any other value as compact JSON.
     """
 
     source: str
@@ -56,7 +59,15 @@ class Typed(Member):
     data_type: DataType = StringType()
 
 
-Field = Cell | HasDocument | Member
+@dataclass(frozen=True)
+class OtherMembers:
+    """The members of the document in column ``source``, as a map from key to JSON, less all that is ``left_out``."""
+
+    source: str
+    left_out: tuple[Path, ...]
+
+
+Field = Cell | HasDocument | Member | OtherMembers
 
 
 def decode_documents(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
@@ -81,13 +92,23 @@ def read_fields(rows: DataFrame, fields: Mapping[str, Field], keep: Sequence[str
     untyped = {}
     in_documents = {name: field for name, field in fields.items() if not isinstance(field, Cell)}
     for index, source in enumerate(sorted({field.source for field in in_documents.values()})):
-        document = source
-        if not isinstance(types[source.lower()], VariantType):
-            document = f"_document_{index}"
-            rows = decode_documents(rows, {document: column(source)})
         inside = {name: field for name, field in in_documents.items() if field.source == source}
-        rows, texts = _pick_members(rows, column(document), inside, f"_members_{index}")
-        untyped.update(texts)
+        is_decoded = isinstance(types[source.lower()], VariantType)
+        by_value = {name: field for name, field in inside.items() if isinstance(field, Typed)}
+        by_text = {name: field for name, field in inside.items() if name not in by_value}
+        if not is_decoded:
+            written = json_text.with_verbatim_numbers(column(source))
+        elif (WRITTEN_PREFIX + source).lower() in types:
+            written = F.coalesce(column(WRITTEN_PREFIX + source), column(source))
+        else:
+            written = column(source)
+        for label, value, wanted in [("text", written, by_text), ("value", column(source), by_value)]:
+            if wanted:
+                document = f"_{label}_{index}"
+                rows = rows.withColumn(document, value)
+                rows = rows if is_decoded else decode_documents(rows, {document: F.col(document)})
+                rows, values = _pick_members(rows, F.col(document), wanted, document)
+                untyped.update(values)
 
     readers = {name: field.read for name, field in fields.items() if isinstance(field, Member)}
     for name, field in fields.items():
@@ -125,11 +146,18 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
 
 
 def _pick_members(
-    rows: DataFrame, document: Column, fields: Mapping[str, HasDocument | Member], prefix: str
+    rows: DataFrame, document: Column, fields: Mapping[str, Field], prefix: str
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Add the helper columns that the fields of one document need, and give each field's untyped value."""
-    values = {name: document.isNotNull() for name, field in fields.items() if isinstance(field, HasDocument)}
-    waiting = {name: field for name, field in fields.items() if isinstance(field, Member)}
+    values, waiting, deep = {}, {}, {}
+    for name, field in fields.items():
+        if isinstance(field, HasDocument):
+            values[name] = document.isNotNull()
+        elif isinstance(field, OtherMembers):
+            values[name] = _other_members(document, field.left_out)
+        else:
+            (waiting if len(field.path) <= _CAST_LEVELS else deep)[name] = field
+
     while waiting:
         # One cast takes a value in one type, and not together with a value inside it; the rest wait for the next.
         parents = {field.path[:length] for field in waiting.values() for length in range(len(field.path))}
@@ -139,7 +167,16 @@ def _pick_members(
         rows = rows.withColumn(helper, picked)
         for name, field in list(waiting.items()):
             if types.get(field.path) == _picked_type(field):
-                values[name] = _refined(waiting.pop(name), F.expr(helper + accessors[field.path]), document)
+                value = json_values.value_at(document, field.path)
+                values[name] = _refined(waiting.pop(name), F.expr(helper + accessors[field.path]), value)
+
+    if deep:
+        leaves = leaves_below(F.array(), document)
+        by_pointer = F.transform(leaves, lambda leaf: F.struct(json_pointer(leaf["path"]), leaf["value"]))
+        rows = rows.withColumn(f"{prefix}_leaves", F.map_from_entries(by_pointer))
+        for name, field in deep.items():
+            value = F.col(f"{prefix}_leaves")[pointer_to(field.path)]
+            values[name] = _refined(field, value.try_cast(_picked_type(field)), value)
     return rows, values
 
 
@@ -147,11 +184,33 @@ def _picked_type(field: Member) -> DataType:
     return field.data_type if isinstance(field, Typed) else StringType()
 
 
-def _refined(field: Member, picked: Column, document: Column) -> Column:
-    if isinstance(field, Typed) or field.read in _BY_VALUE:
-        return picked
-    value = json_values.value_at(document, field.path)
-    text = json_values.with_zero_fraction(picked, value)
+def _refined(field: Member, picked: Column, value: Column) -> Column:
+    if isinstance(field, Typed):
+        return _with_texts_as_written(picked, field.data_type)
+    text = json_text.as_written(picked)
     if isinstance(field, LeafText):
         return F.when(picked.isNotNull() & (~picked.startswith("{") | json_values.members(value).isNull()), text)
     return text
+
+
+def _with_texts_as_written(value: Column, data_type: DataType) -> Column:
+    if "string" not in data_type.simpleString():
+        return value
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda item: _with_texts_as_written(item, data_type.elementType))
+    if isinstance(data_type, MapType):
+        return F.transform_values(value, lambda _, item: _with_texts_as_written(item, data_type.valueType))
+    return json_text.as_written(value)
+
+
+def _other_members(document: Column, left_out: Sequence[Path]) -> Column:
+    def remaining(value: Column, paths: Sequence[Path]) -> Column:
+        def pruned(key: Column, member: Column) -> Column:
+            inside = {path[0]: [other[1:] for other in paths if other[0] == path[0]] for path in paths if path[1:]}
+            rests = (F.when(key == name, F.to_variant_object(remaining(member, rest))) for name, rest in inside.items())
+            return F.coalesce(*rests, member)
+
+        dropped = [path[0] for path in paths if len(path) == 1]
+        return F.transform_values(F.map_filter(json_values.members(value), lambda key, _: ~key.isin(dropped)), pruned)
+
+    return F.transform_values(remaining(document, left_out), lambda _, value: json_text.as_written(F.to_json(value)))

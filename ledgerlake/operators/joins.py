@@ -40,7 +40,9 @@ class LookupTable:
         """Store ``table`` and compare its size with the session's broadcast threshold."""
         spark = table.sparkSession
         path = scratch_path(spark, "lookup")
-        return cls(replace_table(table, path), files.total_bytes(spark, path) <= _broadcast_threshold(spark))
+        stored = replace_table(table, path)
+        threshold = bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+        return cls(stored, files.total_bytes(spark, path) <= threshold)
 
     def named(self, *columns: str) -> "LookupTable":
         """The same table under other column names."""
@@ -79,7 +81,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A session setting that is a size, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

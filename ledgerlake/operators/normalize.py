@@ -7,7 +7,9 @@ between or after them. No step drops a row or stops at a bad one.
 
 import logging
 import operator
+import os
 import zlib
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,21 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, MapType, StringType, VariantType
 
 from ledgerlake.functions import cells
+from ledgerlake.functions.json_text import has_respelled_numbers, with_verbatim_numbers
 from ledgerlake.functions.json_values import Path, reject_reason
-from ledgerlake.functions.names import column, columns_of_type, flat_name, json_pointer
+from ledgerlake.functions.names import column, columns_of_type, flat_name, json_pointer, path_of, pointer_to
 from ledgerlake.functions.statistics import sum_or_zero
-from ledgerlake.operators.fields import Cell, LeafText, Member, Typed, decode_documents, read_fields
+from ledgerlake.operators.fields import WRITTEN_PREFIX, Cell, LeafText, Member, Typed, decode_documents, read_fields
 from ledgerlake.operators.inference import column_census, document_shapes, shape_leaves, widened_type
-from ledgerlake.operators.leaves import kind_of, leaf_array
+from ledgerlake.operators.leaves import kind_of
+from ledgerlake.sources.scratch import store
 
 log = logging.getLogger(__name__)
 
 Step = Callable[[DataFrame], DataFrame]
 
 REJECTED_PREFIX = "_rejected_"
-OVERFLOW_PREFIX = "_overflow_"
-MAX_LEAF_COLUMNS = 1000
-MAX_COLUMN_DEPTH = 32
+# From this many leaves in one object on, a warning suggests keeping it as a map.
+SUSPICIOUSLY_MANY_LEAVES = 1000
 # Text in which at least this share of the values are times or numbers gets a typed twin column.
 TWIN_SHARE = 0.9
 
@@ -71,13 +74,42 @@ class Sample:
         Rows of Parquet files are drawn by their place in the file, so every cluster draws the same.
         Other rows are drawn alike for as long as they are partitioned alike.
         """
+        # Partition folders hold files of the same name, so a file is known by its path within the table.
+        paths = rows.inputFiles()
+        root = os.path.commonprefix(paths)
+        levels = max((path.count("/", len(root)) for path in paths), default=0) + 1
         try:
-            lot = F.xxhash64(F.lit(self.seed), "_metadata.file_name", "_metadata.row_index")
+            file = F.substring_index("_metadata.file_path", "/", -levels)
+            lot = F.xxhash64(F.lit(self.seed), file, "_metadata.row_index")
             return rows.where(F.shiftrightunsigned(lot, 32) < self.fraction * 2**32)
         except AnalysisException:
             return rows.sample(fraction=self.fraction, seed=self.seed)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Exceptions to one column per leaf, each as a column name and a JSON Pointer, such as ``data/location/logs``.
+
+    Nothing at or below a place that is ``left_out`` is kept. At ``objects_only`` places, a stray value that is no
+    object gets no column. Objects whose keys are ids can be kept whole, as ``maps`` from key to text.
+    """
+
+    left_out: tuple[str, ...] = ()
+    objects_only: tuple[str, ...] = ()
+    maps: tuple[str, ...] = ()
+
+    def wants_column(self, document: str, pointer: Column) -> Column:
+        """Whether the leaf at ``pointer`` gets a column of its own."""
+        place = F.concat(F.lit(document), pointer)
+        inside = (place.startswith(f"{outer}/") for outer in (*self.left_out, *self.maps))
+        return ~reduce(operator.or_, inside, place.isin([*self.left_out, *self.objects_only]))
+
+
+def paths_in(document: str, places: Sequence[str]) -> list[Path]:
+    """The paths of those places of a ``Layout`` that lie in the column ``document``."""
+    return [path_of(place.removeprefix(document)) for place in places if place.startswith(f"{document}/")]
+
+
 def infer_columns(
     rows: DataFrame, columns: Sequence[str] | None = None, declared_text: Collection[str] = ()
 ) -> DataFrame:
@@ -110,13 +142,18 @@ def cast_columns(rows: DataFrame, fields: Mapping[str, Cell]) -> DataFrame:
 def decode_json(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Step: parse JSON columns into variants; without ``columns``, those that mostly hold documents.
 
-    A cell that is no document becomes null, and its text is kept in ``_rejected_<column>``.
+    A cell that is no document becomes null, and its text is kept in ``_rejected_<column>``. For a document
+    with numbers that a variant respells, ``_written_<column>`` lets ``flatten_json`` read them as written.
     """
     if columns is None:
         columns = [entry.column_name for entry in _census(rows) if _holds_documents(entry)]
     originals = {name: REJECTED_PREFIX + name for name in columns}
     rows = rows.withColumns({original: cells.cell_text(column(name)) for name, original in originals.items()})
     rows = decode_documents(rows, {name: column(original) for name, original in originals.items()})
+    for name, original in originals.items():
+        text, written = column(original), WRITTEN_PREFIX + name
+        rows = rows.withColumn(written, F.when(has_respelled_numbers(text), with_verbatim_numbers(text)))
+        rows = decode_documents(rows, {written: column(written)})
     return rows.withColumns(
         {original: F.when(column(name).isNull(), column(original)) for name, original in originals.items()}
     )
@@ -125,32 +162,29 @@ def decode_json(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 def flatten_json(
     rows: DataFrame,
     declared: Mapping[str, Member] | None = None,
-    left_out: str | None = None,
+    layout: Layout = Layout(),
     sample: Sample | None = None,
     fail_on_clash: bool = False,
-    max_columns: int = MAX_LEAF_COLUMNS,
 ) -> DataFrame:
     """Step: replace each variant column by one typed column per leaf, named ``<column>_<key>_<key>``.
 
     Leaves and their types are found in all rows, or in a ``sample``, which can miss rare leaves.
-    ``declared`` fields keep their own name and type, and names matching ``left_out`` get no column.
+    ``declared`` fields keep their own name and type, and ``layout`` names the exceptions.
     Arrays stay whole, and a parent that is sometimes null gives null leaves, not a column of its own.
     A leaf of numbers that a few other values widen to text gets the twin ``<name>__as_double``.
 
     When names clash, ignoring case, the commonest leaf keeps the name and the others get a suffix
-    derived from their path; ``name_clashes`` lists them. Leaves beyond the ``max_columns`` commonest
-    (as when keys are ids) or absurdly deep go into the map ``_overflow_<column>``, from JSON Pointer to JSON.
+    derived from their path; ``name_clashes`` lists them.
+
+    Without a sample the decoded rows are stored, so that finding the leaves and filling their columns share one parse.
     """
-    documents = columns_of_type(rows, VariantType)
+    variants = columns_of_type(rows, VariantType)
+    documents = [name for name in variants if not name.startswith(WRITTEN_PREFIX)]
+    rows = _stored(rows, variants) if variants and not sample else rows
     fields, clashes = dict(declared or {}), {}
-    names = _ColumnNames([*(name for name in rows.columns if name not in documents), *fields])
+    names = _ColumnNames([*(name for name in rows.columns if name not in variants), *fields])
     for document in documents:
-        found = _commonest_leaves(sample.draw(rows) if sample else rows, document, left_out, max_columns + 1)
-        leaves = [leaf for leaf in found[:max_columns] if len(leaf.path) <= MAX_COLUMN_DEPTH]
-        if len(leaves) < len(found):
-            rest = _overflow(document, [leaf.pointer for leaf in leaves], left_out)
-            rows = rows.withColumn(OVERFLOW_PREFIX + document, rest)
-
+        leaves = _leaves(sample.draw(rows) if sample else rows, document, layout)
         declared_paths = {field.path for field in fields.values() if field.source == document}
         for leaf in _needing_columns(leaves, declared_paths):
             name, holder = names.claim(leaf.name, leaf.pointer)
@@ -164,8 +198,12 @@ def flatten_json(
                 raise NameClashError(f"{leaf.pointer} in {document} would overwrite column {holder}")
             log.warning("%s in %s clashes with column %s and is kept as %s.", leaf.pointer, document, holder, name)
             clashes[name] = {"path": leaf.pointer, "clashes_with": holder}
+        for path in paths_in(document, layout.maps):
+            name, _ = names.claim("_".join((document, *path)), pointer_to(path))
+            fields[name] = Typed(document, path, data_type=_SPARK_TYPES["object"])
+            log.warning("%s in %s is kept whole, as the map %s.", pointer_to(path), document, name)
 
-    keep = [name for name in rows.columns if name not in documents]
+    keep = [name for name in rows.columns if name not in variants]
     ordered = (column(name).alias(name, metadata=clashes.get(name)) for name in [*keep, *fields])
     return read_fields(rows, fields, keep).select(*ordered)
 
@@ -236,11 +274,18 @@ def _holds_documents(entry: Row) -> bool:
     return entry.is_json and entry.objects >= entry.arrays
 
 
-def _commonest_leaves(rows: DataFrame, document: str, left_out: str | None, limit: int) -> list[Row]:
+def _stored(rows: DataFrame, variants: Sequence[str]) -> DataFrame:
+    # Spark shreds a bare variant column as it writes it, which turns integers among fractions into decimals.
+    stored = store(rows.withColumns({name: F.array(column(name)) for name in variants}), "decoded")
+    return stored.withColumns({name: column(name)[0] for name in variants})
+
+
+def _leaves(rows: DataFrame, document: str, layout: Layout) -> list[Row]:
+    """One row for each future column, the commonest first."""
     path, leaf_type, documents = F.col("path"), F.col("type"), F.col("documents")
-    return (
+    leaves = (
         shape_leaves(document_shapes(rows, document))
-        .where(_is_wanted(document, path, left_out))
+        .where(layout.wants_column(document, json_pointer(path)))
         .groupBy(path)
         .agg(
             widened_type(leaf_type).alias("type"),
@@ -251,9 +296,12 @@ def _commonest_leaves(rows: DataFrame, document: str, left_out: str | None, limi
         )
         .withColumns({"name": flat_name(document, path), "pointer": json_pointer(path)})
         .orderBy(F.desc("documents"), "pointer")
-        .limit(limit)
         .collect()
     )
+    for key, count in Counter(leaf.path[0] for leaf in leaves).items():
+        if count >= SUSPICIOUSLY_MANY_LEAVES:
+            log.warning("%s/%s makes %d columns. If its keys are ids, name it as a map.", document, key, count)
+    return leaves
 
 
 def _needing_columns(leaves: list[Row], declared_paths: set[Path]) -> list[Row]:
@@ -264,20 +312,6 @@ def _needing_columns(leaves: list[Row], declared_paths: set[Path]) -> list[Row]:
     return [leaf for path, leaf in by_path.items() if path not in declared_paths and path not in null_parents]
 
 
-def _overflow(document: str, pointers_with_columns: list[str], left_out: str | None) -> Column:
-    def lacks_column(leaf: Column) -> Column:
-        return _is_wanted(document, leaf["path"], left_out) & ~json_pointer(leaf["path"]).isin(pointers_with_columns)
-
-    rest = F.filter(leaf_array(column(document)), lacks_column)
-    return F.map_from_entries(
-        F.transform(rest, lambda leaf: F.struct(json_pointer(leaf["path"]), F.to_json(leaf["value"])))
-    )
-
-
-def _is_wanted(document: str, path: Column, left_out: str | None) -> Column:
-    return F.lit(True) if left_out is None else ~flat_name(document, path).rlike(rf"(?s)\A(?:{left_out})\z")
-
-
 def _leaf_field(document: str, leaf: Row, seen_all: bool) -> Member:
     path = tuple(leaf.path)
     if leaf.type == "array":

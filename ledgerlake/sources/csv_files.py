@@ -1,6 +1,25 @@
-"""Headered CSV files in the exporter's dialect: quotes are doubled and nothing is trimmed."""
+"""Headered CSV files in the exporter's dialect: quotes are doubled and nothing is trimmed.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's reader either splits a file between tasks or keeps line breaks in cells, and it guesses at malformed
+records. So one pass over the lines first finds each file's header and whether every line is a whole record
+that fits it. Such plain files go to Spark's reader. The others are put together from their lines by
+``csv_lines.recover_records``, which also spreads one file over many tasks. Both ways give the same cells.
+"""
+
+import re
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from ledgerlake.operators.joins import lookup, stack
+from ledgerlake.sources import csv_lines
 
 _DIALECT = {
     "header": True,
@@ -9,23 +28,129 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_MALFORMED = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "status": pa.string()})
+_LAYOUTS = pa.schema(
+    {"file_name": pa.string(), "width": pa.int32(), "positions": pa.list_(pa.int32()), "lines_before": pa.int64()}
+)
 
 
-def read_options(multiline: bool) -> dict[str, str | bool]:
-    """Reader options for batch and streaming. Files whose headers disagree fail instead of shifting cells."""
-    # Left unset, the character that escapes the escape is NUL, which then vanishes from cells.
-    return {**_DIALECT, "multiLine": multiline, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
+@dataclass(frozen=True)
+class CsvFile:
+    """What the first pass found out about one file. ``uri`` is percent-encoded."""
 
+    uri: str
+    columns: tuple[str, ...]
+    lines: int
+    is_plain: bool
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = False, schema: str | None = None) -> DataFrame:
-    """Read a file or folder with every column as text, unless ``schema`` says otherwise.
+    def lacks(self, required: Sequence[str]) -> list[str]:
+        """Those of the ``required`` columns that the header does not have, whatever their case."""
+        return [name for name in required if name.lower() not in map(str.lower, self.columns)]
 
-    By default a record is one line, so Spark can split a file of any size between tasks. Set
-    ``multiline`` if cells hold line breaks; each file is then read by one task, so export many.
+
+@dataclass(frozen=True)
+class CsvScan:
+    """All ``rows`` of some files, and the ``file_name``, ``line_no`` and ``status`` of the ``malformed`` ones.
+
+    A short record has nulls for the missing cells, a long one loses the surplus, and one with bad quotes is all null.
     """
-    return spark.read.options(**read_options(multiline)).csv(path, schema=schema)
+
+    rows: DataFrame
+    malformed: DataFrame
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a file or folder, with every column as text. Each file's own header names its columns."""
+    return scan_csv(spark, inspect_csv(spark, path)).rows
+
+
+def inspect_csv(spark: SparkSession, path: str | list[str]) -> list[CsvFile]:
+    """The files that have a header, in the order of their paths."""
+    line = F.col("line")
+    lines = csv_lines.split_lines(spark, path).withColumn("line", csv_lines.bare(line))
+    skeleton = F.when(line != "", F.when(line.contains("\r") | (line < "!"), line).otherwise(csv_lines.skeleton(line)))
+    is_odd = F.col("skeleton").rlike("[^,]")
+    found = (
+        lines.withColumn("skeleton", skeleton)
+        .groupBy("file_name")
+        .agg(
+            F.min_by(line, F.when(line != "", F.struct("block", "arrival"))).alias("header"),
+            F.count("*").alias("lines"),
+            (F.min(F.length("skeleton")) == F.max(F.length("skeleton"))).alias("is_even"),
+            # Unlike bool_or, this lets Spark group by hashing although the aggregate keeps a text.
+            F.array_contains(F.collect_set(is_odd), True).alias("has_odd_line"),
+        )
+        .where(F.col("header").isNotNull())
+    )
+    return [
+        CsvFile(file.file_name, _column_names(file.header), file.lines, file.is_even and not file.has_odd_line)
+        for file in sorted(found.collect())
+    ]
+
+
+def scan_csv(spark: SparkSession, files: Sequence[CsvFile], position: str | None = None, start: int = 0) -> CsvScan:
+    """Read inspected files. A column that a file lacks is null there, and names match whatever their case.
+
+    Rows of files without the column ``position`` get one that rises from ``start``, by file and then by line.
+    """
+    spelled = {}
+    for name in [*(name for file in files for name in file.columns), *filter(None, [position])]:
+        spelled.setdefault(name.lower(), name)
+    plain, others = defaultdict(list), {}
+    for file, lines_before in zip(files, accumulate((file.lines for file in files), initial=start)):
+        if file.is_plain and not (position and file.lacks([position])):
+            plain[tuple(spelled[name.lower()] for name in file.columns)].append(as_path(file.uri))
+        else:
+            others[file] = lines_before
+
+    no_rows = spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in spelled.values()))
+    tables = [no_rows.limit(0), *(_read_plain(spark, paths, columns) for columns, paths in plain.items())]
+    if not others:
+        return CsvScan(stack(tables), spark.createDataFrame(_MALFORMED.empty_table()))
+    records = _recovered(spark, others, list(spelled))
+    cells = [_cell(index, name, position) for index, name in enumerate(spelled.values())]
+    return CsvScan(stack([*tables, records.select(*cells)]), records.where("status != 'ok'").select(*_MALFORMED.names))
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> None:
     """Write one file per partition, in the form that ``read_csv`` reads."""
     rows.write.options(**_DIALECT, quoteAll=True).csv(path, mode=mode, compression=compression)
+
+
+def as_path(uri: str) -> str:
+    """A file's URI as Spark's readers take it: decoded, and with nothing that they would read as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def _read_plain(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
+    # Left unset, the character that escapes the escape is NUL, which then vanishes from cells.
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
+    return reader.csv(paths, StructType([StructField(name, StringType()) for name in columns]))
+
+
+def _recovered(spark: SparkSession, lines_before: dict[CsvFile, int], names: Sequence[str]) -> DataFrame:
+    layouts = []
+    for file, earlier in lines_before.items():
+        places = {name.lower(): place for place, name in enumerate(file.columns)}
+        layouts.append((file.uri, len(file.columns), [places.get(name, -1) for name in names], earlier))
+    layouts = spark.createDataFrame(pa.Table.from_struct_array(pa.array(layouts, pa.struct(_LAYOUTS))))
+    records = csv_lines.recover_records(csv_lines.split_lines(spark, [as_path(file.uri) for file in lines_before]))
+    return csv_lines.with_fields(lookup(records, layouts, "file_name"), F.col("width"))
+
+
+def _cell(index: int, name: str, position: str | None) -> Column:
+    place = F.col("positions")[index]
+    if position and name.lower() == position.lower():
+        number = (F.col("lines_before") + F.col("line_no")).cast("string")
+        return F.when(place < 0, number).otherwise(csv_lines.field_at(place)).alias(name)
+    return csv_lines.field_at(place).alias(name)
+
+
+def _column_names(header: str) -> tuple[str, ...]:
+    """As in Spark's reader, a name that is empty or not unique gets its position."""
+    fields = re.findall(r',(?:"((?:[^"]|"")*)"|([^,]*))', f",{header}")
+    names = [quoted.replace('""', '"') or plain for quoted, plain in fields]
+    counts = Counter(map(str.lower, names))
+    return tuple(
+        name if name and counts[name.lower()] == 1 else f"{name or '_c'}{place}" for place, name in enumerate(names)
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.fields import evaluate_once
-from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.joins import LookupTable, lookup, stack
 from ledgerlake.operators.ordered import OrderedGroups, last_before, sum_before
 from ledgerlake.sources.scratch import store
 
@@ -22,16 +22,93 @@ from ledgerlake.sources.scratch import store
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The table of lines of real text files, numbered from 1 within each file."""
-    lines = spark.read.text(path).select(
+def split_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Each ``line`` of text files, ended by a line feed, in the order of ``block`` and ``arrival`` within its file."""
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("arrival"),
         F.col("value").alias("line"),
     )
-    numbered = OrderedGroups.of(lines, ["file_name"], ["block", "arrival"]).scan(earlier=sum_before(F.lit(1)))
-    return numbered.rows.select("file_name", (F.col("earlier") + 1).alias("line_no"), "line")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The table of lines of real text files, numbered from 1 within each file."""
+    in_order = OrderedGroups.of(split_lines(spark, path), ["file_name"], ["block", "arrival"])
+    numbered = in_order.scan(earlier=sum_before(F.lit(1))).rows
+    return numbered.select("file_name", (F.col("earlier") + 1).alias("line_no"), bare(F.col("line")).alias("line"))
+
+
+def recover_records(lines: DataFrame) -> DataFrame:
+    """The records below each header in ``split_lines``: ``file_name``, first ``line_no``, and their text as ``line``.
+
+    A line continues an open cell if it is properly quoted when read that way. If it is not, the open record was cut
+    off, and the line starts afresh. The lines of a cut-off record each count as a record, so it swallows none.
+
+    Each line thus sets, keeps or swaps the state "inside a cell", and the state before a line follows from the last
+    line that set it and the number of swaps since. No task has to read a file from its start.
+    """
+    line = bare(F.col("line"))
+    is_odd = _count_quotes(line) % 2 == 1
+    opens = is_odd & _well_quoted(F.concat(line, F.lit('"')))
+    fits = _well_quoted(F.concat(F.lit('"'), line, F.when(is_odd, "").otherwise('"')))
+    marked = lines.withColumns({"opens": opens, "fits": fits, "is_odd": is_odd})
+
+    opens, fits, is_odd = F.col("opens"), F.col("fits"), F.col("is_odd")
+    still_open, swapped = F.when(fits, ~is_odd).otherwise(opens), F.col("swaps") % 2 == 1
+    continues = fits & (F.coalesce("last_set", F.lit(False)) != swapped)
+    placed = (
+        OrderedGroups.of(marked, ["file_name"], ["block", "arrival"])
+        .scan(
+            earlier=sum_before(F.lit(1)),
+            filled=sum_before((line != "").cast("int")),
+            swaps=sum_before((opens & ~still_open).cast("int")),
+        )
+        .scan(last_set=last_before(F.when(opens == still_open, opens != swapped)))
+        .scan(last_start=last_before(F.when(~continues, F.col("earlier"))))
+    )
+    record = F.struct("file_name", F.when(continues, F.col("last_start")).otherwise(F.col("earlier")).alias("start"))
+    placed = placed.rows.where("filled > 0").select(
+        "file_name",
+        (F.col("earlier") + 1).alias("line_no"),
+        "line",
+        F.when(continues | opens, record).alias("record"),
+        (continues & is_odd).alias("closes"),
+    )
+    placed = store(placed, "placed-lines")
+
+    closed = LookupTable.of(placed.where("closes").select("record"))
+    parts, columns = placed.where(F.col("record").isNotNull()), ("file_name", "line_no", "line")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    joined = closed.join_to(parts, "record", "left_semi").groupBy("file_name", "record")
+    joined = joined.agg(F.min("line_no").alias("line_no"), F.array_join(in_order["line"], "\n").alias("line"))
+    kinds = [placed.where(F.col("record").isNull()), joined, closed.join_to(parts, "record", "left_anti")]
+    return stack(rows.select(*columns) for rows in kinds).withColumn("line", line).where(F.col("line") != "")
+
+
+def with_fields(records: DataFrame, width: Column) -> DataFrame:
+    """Add the raw ``fields`` of each ``line``, and its ``status`` below a header of ``width`` names."""
+    fields = F.col("fields")
+    # The fields found add up to the whole line only if it is properly quoted.
+    intact = width.isNotNull() & F.array_join(fields, ",").eqNullSafe(F.col("line")) & F.col("line").isNotNull()
+    status = F.when(~intact, "bad_quotes").when(F.size(fields) < width, "short").when(F.size(fields) > width, "long")
+    split = evaluate_once(records.withColumn("fields", _raw_fields(F.col("line"))), ["fields"])
+    return split.withColumn("status", status.otherwise("ok"))
+
+
+def field_at(place: Column) -> Column:
+    """The value of one of the fields of ``with_fields``; null if it is empty or absent, or the quotes are bad."""
+    return F.when(F.col("status") != "bad_quotes", _unquoted(F.get("fields", place)))
+
+
+def bare(line: Column) -> Column:
+    """A line without the carriage return that may end it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def skeleton(line: Column) -> Column:
+    """A line without its well-formed fields: nothing but commas if it is one whole record."""
+    return F.regexp_replace(F.concat(F.lit(","), line), rf"\G,(?:{_FIELD})", ",")
 
 
 def scan_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -110,16 +187,8 @@ def _join_lines(parts: DataFrame) -> DataFrame:
 
 
 def _split_fields(records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    fields, width = F.col("fields"), F.col("layout.width")
-    # The fields found add up to the whole line only if it is properly quoted.
-    intact = width.isNotNull() & F.array_join(fields, ",").eqNullSafe(F.col("line")) & F.col("line").isNotNull()
-    status = F.when(~intact, "bad_quotes").when(F.size(fields) < width, "short").when(F.size(fields) > width, "long")
-    values = [
-        F.when(F.col("status") != "bad_quotes", _unquoted(F.get(fields, F.col("layout.positions")[index]))).alias(name)
-        for index, name in enumerate(columns)
-    ]
-    split = evaluate_once(records.withColumn("fields", _raw_fields(F.col("line"))), ["fields"])
-    return split.withColumn("status", status.otherwise("ok")).select(*keep, "status", *values)
+    values = [field_at(F.col("layout.positions")[index]).alias(name) for index, name in enumerate(columns)]
+    return with_fields(records, F.col("layout.width")).select(*keep, "status", *values)
 
 
 def _raw_fields(line: Column) -> Column:

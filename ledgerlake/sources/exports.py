@@ -24,12 +24,16 @@ from ledgerlake.operators.fields import (
     read_fields,
     require_columns,
 )
+from ledgerlake.operators.normalize import Layout
 from ledgerlake.sources import files
-from ledgerlake.sources.csv_files import read_csv
+from ledgerlake.sources.csv_files import CsvFile, CsvScan, inspect_csv, scan_csv
 from ledgerlake.sources.parquet import spread_if_small
 
 T = TypeVar("T")
 
+# The positions of one delivery's rows: room for a trillion lines, and for eight million deliveries.
+POSITIONS_PER_DELIVERY = 1 << 40
+
 
 class PerExport(NamedTuple, Generic[T]):
     """One path, table or other thing for each export."""
@@ -46,7 +50,7 @@ class Export:
     ``schema`` lists the columns of a full export and ``required`` those no export may lack.
     ``declared`` holds the fields under their flat names and ``derived`` further ones under the names that
     reports use. The staged table has the former, the ``also_staged`` of the latter, and all other leaves
-    but those whose flat name matches ``left_out``. A CSV export without ``position_column`` is numbered.
+    as ``layout`` has them. CSV files without ``position_column`` are numbered by delivery, path and line.
     """
 
     name: str
@@ -57,7 +61,7 @@ class Export:
     declared: Mapping[str, Field]
     derived: Mapping[str, Field] = field(default_factory=dict)
     also_staged: tuple[str, ...] = ()
-    left_out: str | None = None
+    layout: Layout = Layout()
     position_column: str | None = None
 
     @property
@@ -79,19 +83,18 @@ class Export:
         """Where a lake keeps the export's staged table."""
         return f"{lake_dir}/staged/{self.short_name}"
 
-    def read_csv(self, spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-        """The raw rows of a CSV file or folder."""
-        raw = read_csv(spark, path, multiline)
-        require_columns(raw, self.required, self.name)
-        if self.position_column and self.position_column not in map(str.lower, raw.columns):
-            return raw.withColumn(self.position_column, F.monotonically_increasing_id())
-        return raw
+    def scan_csv(self, spark: SparkSession, csv_files: Sequence[CsvFile], delivery: int = 0) -> CsvScan:
+        """The raw rows of inspected CSV files. Raises ``ValueError`` if one lacks a required column."""
+        for file in csv_files:
+            if missing := file.lacks(self.required):
+                raise ValueError(f"{self.name} lacks required columns: {', '.join(missing)} in {file.uri}")
+        return scan_csv(spark, csv_files, self.position_column, delivery * POSITIONS_PER_DELIVERY)
 
-    def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def load(self, spark: SparkSession, data_dir: str, delivery: int = 0) -> DataFrame:
         """The raw rows in ``data_dir``, from ``<name>.parquet`` or else ``<name>.csv``."""
         parquet, csv = (f"{data_dir}/{self.name}.{suffix}" for suffix in ("parquet", "csv"))
         if not files.exists(spark, parquet) and files.exists(spark, csv):
-            return self.read_csv(spark, csv)
+            return self.scan_csv(spark, inspect_csv(spark, csv), delivery).rows
         holds_json = any(isinstance(known, Member) for known in self.fields.values())
         rows = spark.read.parquet(parquet)
         return spread_if_small(rows) if holds_json else rows
@@ -191,10 +194,10 @@ USERS = Export(
         "signup_at": _data("user_signup_date._seconds", cells.as_epoch),
         "last_activity_at": _data("user_last_activity._seconds", cells.as_epoch),
     },
-    # Location logs are bulky and personal; the others are stray values where an object belongs.
-    left_out=(
-        "data_location_our_logs(_.*)?|data_location_past_logs(_.*)?"
-        "|data_user_signup_date|data_rating_rated_timestamp|data_user_last_activity"
+    layout=Layout(
+        # Location logs are bulky and personal.
+        left_out=("data/location/our_logs", "data/location/past_logs"),
+        objects_only=("data/user_signup_date", "data/rating/rated_timestamp", "data/user_last_activity"),
     ),
 )
 
@@ -231,6 +234,6 @@ EXPORTS = PerExport(TRANSACTIONS, USERS, ANALYTICS)
 CHANGE_LOGS = (TRANSACTIONS, USERS)
 
 
-def load_exports(spark: SparkSession, data_dir: str) -> PerExport[DataFrame]:
+def load_exports(spark: SparkSession, data_dir: str, delivery: int = 0) -> PerExport[DataFrame]:
     """The raw rows of all three exports in ``data_dir``."""
-    return PerExport(*(export.load(spark, data_dir) for export in EXPORTS))
+    return PerExport(*(export.load(spark, data_dir, delivery) for export in EXPORTS))

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, through Hadoop so that any cluster file system works."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -39,13 +41,30 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. Fails if it is already there."""
+    """Write a small file."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
+def publish(spark: SparkSession, finished: str, target: str) -> None:
+    """Move a folder that was just written to its new ``target``, so that its files appear together."""
+    file_system, location = _resolve(spark, finished)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {finished} to {target}.")
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
@@ -64,5 +83,5 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

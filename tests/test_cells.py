@@ -109,6 +109,8 @@ def test_only_one_valid_object_is_a_document(spark):
 
 def test_members_read_as_text(spark):
     written = {'"x"': "x", '""': "", '"null"': "null", "null": None, "7": "7", "7.0": "7.0", "true": "true"}
+    written.update({number: number for number in ("1.10", "1e999", "-0", "1E+2", "0.00000001", "9" * 1200)})
+    written.update({'{"k": 2.50}': '{"k":2.50}', '"at: 1.10"': "at: 1.10"})
     written.update({"[1, 2]": "[1,2]", '"\\ud83e\\uddfe"': "🧾"})
     written.update({'"cut \\ud83e"': "cut \ufffd", '"\\\\ud83e"': "\\ud83e"})
     rows = table(spark, written).withColumn("data", F.format_string('{"a":{"b":%s}}', "text"))
@@ -116,6 +118,26 @@ def test_members_read_as_text(spark):
     assert_rows(found.select("text", "value"), written.items())
 
 
+def test_money_with_an_exponent_keeps_its_cents(spark):
+    rows = table(spark, ['{"amount":1.23456789012345678e15}'])
+    found = read_fields(rows, {"amount": Member("text", ("amount",), cells.as_money)})
+    assert_rows(found, [(Decimal("1234567890123456.78"),)])
+
+
+@pytest.mark.parametrize("depth", [399, 400, 401, 2000])
+def test_deep_documents_are_judged_like_any_other(spark, depth):
+    def wrapped(inner):
+        return '{"user":"u","x":' + "[" * depth + inner + "]" * depth + "}"
+
+    valid = '{"a":"]\\"\ufdd2","b":{}}'
+    reasons = {valid: None, '{"a":1,"a":2}': "duplicate_key", "{[]:1}": "invalid_json", "[}": "invalid_json"}
+    rows = table(spark, map(wrapped, reasons))
+    found = read_fields(rows, {name: Member("text", (name,)) for name in ("user", "x")}, keep=["text"])
+    outcome = F.coalesce("user", reject_reason(F.col("text")))
+    assert_rows(found.select("text", outcome), [(wrapped(inner), why or "u") for inner, why in reasons.items()])
+    assert_rows(found.select("x").dropna(), [("[" * depth + valid.replace("\ufdd2", "\\ufdd2") + "]" * depth,)])
+
+
 def test_fields_may_overlap_and_columns_may_be_absent(spark):
     fields = {
         "parent": Member("text", ("a",)),
@@ -145,11 +167,9 @@ def test_leaves_of_any_document_come_back(spark, originals):
 
 
 def test_leaves_at_every_depth(spark):
-    nested = {}
-    for _ in range(60):
-        nested = {"leaf": 1, "empty": {}, "": nested}
-    leaves = explode_leaves(documents(spark, [json.dumps(nested)]), "document")
-    assert_rows(leaves.select(F.size("path")), [(depth,) for depth in range(1, 61)])
+    nested = '{"leaf":[1,2],"empty":{},"":' * 1100 + "{}" + "}" * 1100
+    leaves = explode_leaves(documents(spark, [nested]), "document")
+    assert_rows(leaves.select(F.size("path"), F.to_json("value")), [(depth, "[1,2]") for depth in range(1, 1101)])
 
 
 def test_stringified_documents_open_to_any_depth(spark):

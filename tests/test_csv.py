@@ -1,12 +1,16 @@
 """The CSV readers. All malformed lines here are made up for the tests."""
 
+import csv
+import random
+from dataclasses import replace
+
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.csv_files import read_csv, write_csv
-from ledgerlake.sources.csv_lines import read_lines, scan_multiline_records, scan_records
+from ledgerlake.sources.csv_files import inspect_csv, read_csv, scan_csv, write_csv
+from ledgerlake.sources.csv_lines import read_lines, scan_multiline_records, scan_records, split_lines
 from tests.comparison import assert_rows
 
 cell = st.none() | st.text(st.sampled_from('a ,"\\\n\r\t#\'é😀\x00\ufeff'), min_size=1, max_size=6)
@@ -22,17 +26,49 @@ def lines_of(spark, *lines):
 def test_files_round_trip(spark, tmp_path_factory, records):
     path = str(tmp_path_factory.mktemp("csv") / "export")
     write_csv(spark.createDataFrame(records, "a string, b string, c string"), path)
-    assert_rows(read_csv(spark, path, multiline=True), records)
+    assert_rows(read_csv(spark, path), records)
 
 
 def test_files_with_other_headers_are_not_misread(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path)).collect()
+    assert_rows(read_csv(spark, str(tmp_path)), [("1", "2")] * 2)
     assert_rows(scan_records(read_lines(spark, str(tmp_path)), ["a", "b"]).select("a", "b"), [("1", "2")] * 2)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_in_cells_is_read_by_many_tasks(spark, configure, tmp_path, line_end):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    chance, path = random.Random(0), str(tmp_path / "a [big] file.csv")
+    pieces = ["\n", "\n", "\r\n", '"', ",", "x", '{\n  "amount": 5\n}', "y\n" * 50]
+    records = [(str(n), *("".join(chance.choices(pieces, k=3)) for _ in range(2))) for n in range(500)]
+    with open(path, "w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("n", "a", "b"), *records])
+    assert split_lines(spark, str(tmp_path)).rdd.getNumPartitions() > 20
+    scan = scan_csv(spark, inspect_csv(spark, str(tmp_path)))
+    assert_rows(scan.rows, records)
+    assert_rows(scan.malformed, [])
+
+
+def test_malformed_records_are_listed_and_swallow_nothing(spark, tmp_path):
+    lines = ["a,b", '1,"{""cut', '2,"{""k"":1}"', "3", "4,x,y", '5,"cut', "6,plain", "", '7,"two', 'lines"', '8,"end']
+    (tmp_path / "damaged.csv").write_text("\n".join(lines))
+    scan = scan_csv(spark, inspect_csv(spark, str(tmp_path)))
+    whole = [("2", '{"k":1}'), ("3", None), ("4", "x"), ("6", "plain"), ("7", "two\nlines")]
+    assert_rows(scan.rows, whole + [(None, None)] * 3)
+    listed = scan.malformed.where(F.col("file_name").endswith("/damaged.csv")).drop("file_name")
+    assert_rows(listed, [(2, "bad_quotes"), (4, "short"), (5, "long"), (6, "bad_quotes"), (11, "bad_quotes")])
+
+
+def test_plain_files_read_alike_either_way(spark, tmp_path):
+    (tmp_path / "plain.csv").write_bytes('\ufeff"a.b",,x,X\r\n" 1 ",\\,"""",""\r\n\r\n#,\0, é,"a,b"\r\n,,,'.encode())
+    (tmp_path / "empty.csv").touch()
+    [file] = inspect_csv(spark, str(tmp_path))
+    assert file.is_plain and file.columns == ("a.b", "_c1", "x2", "X3")
+    for way in (file, replace(file, is_plain=False)):
+        assert_rows(scan_csv(spark, [way]).rows, [(" 1 ", "\\", '"', None), ("#", "\0", " é", "a,b"), (None,) * 4])
+
+
 def test_lines_of_a_split_file_are_numbered_in_order(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "1000")
     (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 2001)))

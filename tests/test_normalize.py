@@ -8,8 +8,8 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.json_values import MAX_NESTING
 from ledgerlake.operators.normalize import (
+    Layout,
     NameClashError,
     Sample,
     apply_types,
@@ -89,18 +89,42 @@ def test_clashing_names_can_be_an_error(spark):
         flattened(spark, {"a": {"b": 1}, "a_b": 2}, fail_on_clash=True)
 
 
-def test_leaves_beyond_the_column_limit_overflow_into_a_map(spark):
-    documents = [{"common": n, "by_id": {f"k/{n}": [n]}, "private": 1} for n in range(3)]
-    flat = flattened(spark, *documents, max_columns=1, left_out="data_private")
-    assert flat.columns == ["id", "_overflow_data", "data_common"]
-    assert sorted(flat.collect()) == [(n, {f"/by_id/k~1{n}": f"[{n}]"}, n) for n in range(3)]
+def test_every_leaf_gets_a_typed_column_however_many_and_deep(spark):
+    deep = '{"k":' * 40 + "1.5" + "}" * 40
+    flat = flattened(spark, {f"key{n}": n for n in range(1100)}, deep)
+    assert dict(flat.dtypes[1:]) == {"data" + "_k" * 40: "double"} | {f"data_key{n}": "bigint" for n in range(1100)}
+    assert_rows(flat.select("data_key1099", "data" + "_k" * 40), [(1099, None), (None, 1.5)])
 
 
-def test_absurdly_deep_documents_stop_nothing(spark):
-    deepest, too_deep = ('{"k":' * depth + "1" + "}" * depth for depth in (MAX_NESTING, MAX_NESTING + 1))
-    flat = flatten_json(decode_json(export(spark, deepest, too_deep), ["data"]))
-    assert flat.where("id = 0").first()["_overflow_data"] == {"/k" * MAX_NESTING: "1"}
-    assert_rows(rejected_cells(flat, ["id"]).select("row.id", "reason"), [(1, "invalid_json")])
+def test_objects_can_stay_maps_or_be_left_out_by_path(spark):
+    documents = [{"by/id": {f"k{n}": [n]}, "logs": {"lat": 1}, "logs_enabled": True} for n in range(3)]
+    flat = flattened(spark, *documents, layout=Layout(left_out=("data/logs",), maps=("data/by~1id",)))
+    assert flat.columns == ["id", "data_logs_enabled", "data_by/id"]
+    assert sorted(flat.collect()) == [(n, True, {f"k{n}": f"[{n}]"}) for n in range(3)]
+
+
+def test_outsize_documents_are_flattened_and_no_rejects(spark):
+    chain, arrays = '{"k":' * 2000 + "7" + "}" * 2000, "[" * 401 + "]" * 401
+    rows = export(spark, f'{{"n":0,"k":{chain}}}', f'{{"n":1,"x":[{arrays}]}}', f'{{"n":2,"y":0.{"3" * 1200}}}')
+    flat = flatten_json(decode_json(rows, ["data"]))
+    expected = [(0, 7, None, None), (1, None, [arrays], None), (2, None, None, 1 / 3)]
+    assert_rows(flat.select("data_n", "data" + "_k" * 2001, "data_x", "data_y"), expected)
+    assert_rows(rejected_cells(flat, ["id"]), [])
+
+
+def test_numbers_among_texts_stay_as_written(spark):
+    assert_rows(flattened(spark, '{"v":1.10}', '{"v":1.1}', {"v": "x"}), [(0, "1.10"), (1, "1.1"), (2, "x")])
+
+
+def test_finding_and_filling_columns_share_one_parse(spark, capsys):
+    flattened(spark, {"a": 1}).explain("formatted")
+    assert "parseJson" not in capsys.readouterr().out
+
+
+def test_samples_of_a_partitioned_table_are_independent(spark, tmp_path):
+    spark.range(2000, numPartitions=1).withColumn("key", F.col("id") % 200).write.parquet(str(tmp_path), "append", "key")
+    rows = spark.read.parquet(str(tmp_path))
+    assert all(abs(Sample(seed=seed).draw(rows).count() - 800) <= 113 for seed in range(10))
 
 
 def test_sampled_inference_still_flattens_every_row(spark):
