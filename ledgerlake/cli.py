@@ -24,7 +24,7 @@ from ledgerlake.sources.exports import TRANSACTIONS, USERS, PerExport, load_expo
 from ledgerlake.sources.parquet import replace_table
 from ledgerlake.streaming.activity import DormantSpellsJob, UnmatchedEntriesJob
 from ledgerlake.streaming.ingest import IngestJob
-from ledgerlake.streaming.job import Landing
+from ledgerlake.streaming.landing import Landing
 from ledgerlake.streaming.ledger import CustomerBalancesJob, DailyVolumeJob
 from ledgerlake.streaming.profiles import CurrentUsersJob, ProfileJob, TransactionFeaturesJob
 
@@ -61,14 +61,14 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _etl(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run the nightly job: extract, transform and load."""
-    options = {"table": given.table, "multiline": given.multiline, "exact_money": given.exact_money}
+    options = {"table": given.table, "exact_money": given.exact_money, "maps": given.map}
     published = run_etl(spark, _csv_paths(given), given.lake, given.run_time, _database(given), **options)
     print(f"Published {published} profiles to {given.table}.")
 
 
 def _extract(spark: SparkSession, given: argparse.Namespace) -> None:
     """Stage the three CSV exports as Parquet."""
-    print(*extract(spark, _csv_paths(given), given.lake, given.multiline), sep="\n")
+    print(*extract(spark, _csv_paths(given), given.lake, given.map), sep="\n")
 
 
 def _transform(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -84,12 +84,12 @@ def _load(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _normalize(spark: SparkSession, given: argparse.Namespace) -> None:
     """Turn a CSV export of unknown layout into a flat, typed table."""
-    normalize_export(spark, given.csv, given.output, given.multiline, given.text, given.depth).printSchema()
+    normalize_export(spark, given.csv, given.output, given.text, given.depth, given.map).printSchema()
 
 
 def _deliver(spark: SparkSession, given: argparse.Namespace) -> None:
     """Apply one delivery of all three exports to the incrementally kept tables."""
-    raw, delivery = load_exports(spark, given.data), str(given.number)
+    raw, delivery = load_exports(spark, given.data, given.number), str(given.number)
     add_delivery(raw.transactions, f"{given.output}/transactions", delivery)
     CurrentTable(spark, f"{given.output}/entries", TRANSACTIONS, ENTRY_FIELDS).merge(delivery, raw.transactions)
     CurrentTable(spark, f"{given.output}/accounts", USERS, ACCOUNT_FIELDS).merge(delivery, raw.users)
@@ -97,22 +97,27 @@ def _deliver(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _erase(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Erase closed accounts from the staged tables."""
-    receipts = erase_closed_accounts(spark, given.lake.staged_paths, given.output)
+    """Erase closed accounts from the staged tables and their rejects."""
+    receipts = erase_closed_accounts(spark, given.lake.staged_paths, given.output, given.lake.rejects_paths)
     print(f"Erased {receipts.count()} accounts.")
 
 
 def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
     """Keep a table current from export files as they land."""
-    landing = Landing(given.landing, multiline=given.multiline, files_per_batch=given.files_per_batch)
+    landing = Landing(given.landing, files_per_batch=given.files_per_batch)
     job_type = STREAM_JOBS[given.job]
-    job_type(spark, landing, given.output, **_run_time_if_taken(job_type, given)).start(given.every).awaitTermination()
+    job = job_type(spark, landing, given.output, **_those_taken(job_type, run_time=given.run_time))
+    if given.every:
+        job.start(given.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up()
 
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a report, check or model on a folder of raw exports."""
     query = available_queries()[given.name]
-    result = query(spark, given.data, **_run_time_if_taken(query, given))
+    result = query(spark, given.data, **_those_taken(query, run_time=given.run_time, output_dir=given.tables))
     if given.save:
         replace_table(result, given.save)
     else:
@@ -128,34 +133,37 @@ def _parser() -> argparse.ArgumentParser:
         "--transactions": {"required": True, "help": "CSV file or folder"},
         "--users": {"required": True, "help": "CSV file or folder"},
         "--analytics": {"required": True, "help": "CSV file or folder"},
-        "--multiline": {"action": "store_true", "help": "cells may hold line breaks"},
+        "--map": {"action": "append", "default": [], "help": "an object keyed by ids, such as data/stock; repeatable"},
         "--exact-money": {"action": "store_true", "help": "add up decimals, not 32-bit floats"},
         "--lake": {"required": True, "type": Lake, "help": "folder of the staged tables and the profile"},
         "--data": {"required": True, "help": "folder of raw exports; most queries also take a lake"},
         "--landing": {"required": True, "help": "folder with a subfolder of arriving files per export"},
         "--output": {"required": True, "help": "folder for the job's tables"},
         "--save": {"help": "replace this Parquet table with the result instead of showing its first rows"},
+        "--tables": {"help": "folder for what a query writes besides its result (default: discard that)"},
         "--run-time": {"type": _utc_time, "default": datetime.now(timezone.utc), "help": "ISO time (default: now)"},
         "--jdbc-url": {"required": True, "help": "logs in with $LEDGERLAKE_DB_USER and $LEDGERLAKE_DB_PASSWORD"},
         "--jdbc-class": {"help": "such as org.postgresql.Driver"},
         "--table": {"default": SERVING_TABLE, "help": "default: %(default)s"},
+        "--connections": {"type": int, "default": Database.connections, "help": "at once; default: %(default)s"},
+        "--batch-size": {"type": int, "default": Database.batch_size, "help": "rows per insert; default: %(default)s"},
         "--text": {"action": "append", "default": [], "help": "a column to keep as text; may be repeated"},
         "--depth": {"type": int, "default": 1, "help": "levels of stringified JSON to decode"},
         "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up and stop)"},
         "--files-per-batch": {"type": int},
     }
-    exports = "--transactions --users --analytics --multiline"
-    database = "--jdbc-url --jdbc-class --table"
+    exports = "--transactions --users --analytics --map"
+    database = "--jdbc-url --jdbc-class --table --connections --batch-size"
     commands = {
         "etl": (_etl, f"{exports} --lake --run-time --exact-money {database}"),
         "extract": (_extract, f"{exports} --lake"),
         "transform": (_transform, "--lake --run-time --exact-money"),
         "load": (_load, f"--lake {database}"),
-        "normalize": (_normalize, "csv --output --multiline --text --depth"),
+        "normalize": (_normalize, "csv --output --text --depth --map"),
         "deliver": (_deliver, "number --data --output --run-time"),
         "erase": (_erase, "--lake --output"),
-        "stream": (_stream, "job --landing --output --every --files-per-batch --multiline --run-time"),
-        "query": (_query, "name --data --save --run-time"),
+        "stream": (_stream, "job --landing --output --every --files-per-batch --run-time"),
+        "query": (_query, "name --data --save --tables --run-time"),
     }
     parser = argparse.ArgumentParser(prog="ledgerlake", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True)
@@ -173,11 +181,11 @@ def _csv_paths(given: argparse.Namespace) -> PerExport[str]:
 
 def _database(given: argparse.Namespace) -> Database:
     user, password = os.environ.get("LEDGERLAKE_DB_USER"), os.environ.get("LEDGERLAKE_DB_PASSWORD")
-    return Database(given.jdbc_url, user, password, given.jdbc_class)
+    return Database(given.jdbc_url, user, password, given.jdbc_class, given.connections, given.batch_size)
 
 
-def _run_time_if_taken(job: Callable, given: argparse.Namespace) -> dict[str, datetime]:
-    return {"run_time": given.run_time} if "run_time" in inspect.signature(job).parameters else {}
+def _those_taken(job: Callable, **options: object) -> dict[str, object]:
+    return {name: value for name, value in options.items() if name in inspect.signature(job).parameters}
 
 
 def _utc_time(text: str) -> datetime:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import present
 from ledgerlake.operators.fields import Cell, evaluate_once, read_fields
+from ledgerlake.operators.joins import lookup, stack
 from ledgerlake.operators.ordered import OrderedGroups, last_before, next_value, sum_before
 from ledgerlake.sources.exports import USERS, Export
+from ledgerlake.sources.scratch import store
 from ledgerlake.sources.upsert_table import UpsertTable
 
 ENTRY_FIELDS = ("user_id", "customer_id", "transaction_type", "amount", "entered_at")
@@ -39,9 +41,26 @@ def drop_resent(export: Export, raw: DataFrame) -> DataFrame:
 
 
 def current_records(export: Export, raw: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``document_id``, ``updated_at`` and ``fields`` of each record that is not deleted, from the whole log."""
-    deciding = _deciding(_changes(export, raw))
-    return _with_fields(export, deciding.where("not deleted"), fields).drop("deleted", "data")
+    """``document_id``, ``updated_at`` and ``fields`` of each record that is not deleted, from the whole log.
+
+    Only the typed fields are shuffled. Documents are compared just for the few records whose latest changes tie
+    and disagree in those fields.
+    """
+    changes = _changes(export, raw)
+    one = F.struct("updated_at", "deleted", "digest", *fields)
+    other = F.struct("updated_at", "deleted", F.bitwise_not("digest").alias("rival"))
+    typed = _with_fields(export, changes, fields)
+    latest = (
+        typed.withColumn("digest", F.xxhash64(*fields, *(F.isnull(name) for name in fields)))
+        .groupBy("document_id")
+        .agg(F.max(one).alias("one"), F.max(other).alias("other"))
+        .where("not one.deleted")
+    )
+    is_tied = F.col("one.digest") != F.bitwise_not("other.rival")
+    latest = store(latest.select("document_id", "one.*", is_tied.alias("is_tied")), "latest")
+    tied = lookup(changes, latest.where("is_tied").select("document_id"), "document_id", "left_semi")
+    decided = [latest.where("not is_tied"), _with_fields(export, _deciding(tied), fields)]
+    return stack(rows.select("document_id", "updated_at", *fields) for rows in decided)
 
 
 class CurrentTable:
@@ -57,7 +76,7 @@ class CurrentTable:
 
     def merge(self, delivery: str, raw: DataFrame) -> None:
         """Insert, update and delete as the raw changes say. A delivery that was applied before is skipped."""
-        if delivery in self.table.deliveries():
+        if self.table.has(delivery):
             return
         winners = _with_fields(self.export, _deciding(_changes(self.export, raw)), self.fields)
         stored = self.table.read(matching=self.export.decode(raw, "document_id").distinct())

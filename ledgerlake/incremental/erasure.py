@@ -1,20 +1,25 @@
 """Erasing closed accounts from the staged tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.concurrency import side_by_side
 from ledgerlake.functions.names import column, present
 from ledgerlake.incremental.change_log import is_deletion
-from ledgerlake.operators.joins import join_features, lookup, stack
+from ledgerlake.operators.joins import LookupTable, join_features, stack
 from ledgerlake.plans.lake import read_staged
 from ledgerlake.sources import files
-from ledgerlake.sources.exports import EXPORTS, PerExport
+from ledgerlake.sources.exports import PerExport
 from ledgerlake.sources.parquet import replace_table
 
 # The column of each staged table that says whose row it is.
 OWNER_COLUMNS = PerExport("data_user_id", "document_id", "user_id")
 RECEIPT_COLUMNS = PerExport("transaction_rows", "user_rows", "analytics_rows")
+# Whose entry a broken document seems to be.
+_NAMED_USER = r'"user_id"\s*:\s*"([^"]*)"'
 
 
 def closed_accounts(staged_users: DataFrame) -> DataFrame:
@@ -24,27 +29,34 @@ def closed_accounts(staged_users: DataFrame) -> DataFrame:
     return accounts.agg(latest["deleted"].alias("closed")).where("closed").drop("closed")
 
 
-def erase_closed_accounts(spark: SparkSession, staged_paths: PerExport[str], work_dir: str) -> DataFrame:
+def erase_closed_accounts(
+    spark: SparkSession, staged_paths: PerExport[str], work_dir: str, rejects_paths: Sequence[str] = ()
+) -> DataFrame:
     """Replace the staged tables without the rows of closed accounts, and return a receipt per account.
 
+    Their broken documents also go from the tables at ``rejects_paths``: those of transactions and then of users.
+
     Receipts and the remaining rows are first saved in ``work_dir``, and only then are the tables
     replaced. After a stop, a run with the same ``work_dir`` carries on from there; a new erasure
     needs a new one. The copy in ``<work_dir>/kept`` is the caller's to remove afterwards.
     """
     receipts_path = f"{work_dir}/receipts"
-    kept_paths = PerExport(*(f"{work_dir}/kept/{export.name}" for export in EXPORTS))
     prepared, finished = f"{work_dir}/_prepared", f"{work_dir}/_finished"
+    paths = [*staged_paths, *rejects_paths]
+    kept_paths = [f"{work_dir}/kept/{number}" for number in range(len(paths))]
 
     if not files.exists(spark, prepared):
-        staged = read_staged(spark, staged_paths)
-        closed = replace_table(_receipts(staged), receipts_path).select("user_id")
-        side_by_side(spark, lambda *table: _save_remaining(*table, closed), staged, OWNER_COLUMNS, kept_paths)
+        closed = replace_table(_receipts(read_staged(spark, staged_paths)), receipts_path).select("user_id")
+        named_user = F.get(F.regexp_extract_all("text", F.lit(_NAMED_USER)), 0)
+        owners = [*map(F.col, OWNER_COLUMNS), named_user, F.col("row.document_id")]
+        save = partial(_save_remaining, closed=LookupTable.of(closed).named("_owner"))
+        side_by_side(spark, save, map(spark.read.parquet, paths), owners, kept_paths)
         files.write_marker(spark, prepared)
 
     receipts = spark.read.parquet(receipts_path)
     if not files.exists(spark, finished):
-        replaced = side_by_side(spark, replace_table, read_staged(spark, kept_paths), staged_paths)
-        if not _rows_per_owner(PerExport(*replaced)).join(receipts, "user_id", "left_semi").isEmpty():
+        side_by_side(spark, replace_table, map(spark.read.parquet, kept_paths), paths)
+        if not _rows_per_owner(read_staged(spark, staged_paths)).join(receipts, "user_id", "left_semi").isEmpty():
             raise RuntimeError("Rows of closed accounts are still in the staged tables.")
         files.write_marker(spark, finished)
     return receipts
@@ -62,6 +74,6 @@ def _rows_per_owner(staged: PerExport[DataFrame]) -> DataFrame:
     return owners.groupBy("user_id").agg(*(F.count(name).alias(name) for name in RECEIPT_COLUMNS))
 
 
-def _save_remaining(rows: DataFrame, owner: str, path: str, closed: DataFrame) -> None:
-    remaining = lookup(rows, closed.toDF(owner), owner, "left_anti")
+def _save_remaining(rows: DataFrame, owner: Column, path: str, closed: LookupTable) -> None:
+    remaining = closed.join_to(rows.withColumn("_owner", owner), "_owner", "left_anti")
     replace_table(remaining.select(*map(column, rows.columns)), path)

@@ -35,17 +35,18 @@ class ProfileStore:
         Both tables record the delivery, so after a stop it resumes with the one it had not reached.
         """
         delivery = str(number)
-        if delivery in self.profiles.deliveries():
+        if self.profiles.has(delivery):
             return
-        if delivery not in self.summaries.deliveries():
+        is_resumed = self.summaries.has(delivery)
+        if not is_resumed:
             pieces = partial_summaries(profile_inputs(raw)).withColumn("last_delivery", F.lit(number))
-            if self.summaries.deliveries():
+            if self.summaries.read() is not None:
                 pieces = store(pieces, "delivery")
                 pieces = stack([pieces, self.summaries.read(matching=pieces.select("user_id"))])
             self.summaries.upsert(delivery, merge(pieces, ["user_id"], _STORED_PARTS))
 
         touched = self.summaries.written_by(delivery)
-        if self.summaries.deliveries()[-1] != delivery:
+        if is_resumed:
             touched = self.summaries.read(matching=touched.select("user_id"))
         self.profiles.upsert(delivery, profile_from_summaries(touched, run_time, keep=["last_delivery"]))
 

@@ -5,10 +5,16 @@ its own, and then an empty marker file. Readers ignore folders without a marker,
 delivery all-or-nothing; a marker that is already there makes a repeated delivery a no-op. Now and
 then the deliveries are rolled up into one folder so that reads stay short; the whole table is only
 rewritten once they have grown to a fair share of it. One writer at a time.
+
+A delivery costs what it touches. Rows are stored by a *bucket*, a hash of their key, and each bucket lies in
+one place of a folder, so Parquet skips the row groups that a lookup does not need. Each commit names the
+folders that a read needs, and the last one is found by bisection, so the history is never listed.
 """
 
+import json
 import operator
 import re
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,13 +22,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.functions.names import column
+from ledgerlake.operators.joins import bytes_setting
 from ledgerlake.sources import files
 from ledgerlake.sources.parquet import replace_table
 
 # The size of the changes, relative to the rest of the table, from which a new snapshot is worth writing.
 SNAPSHOT_SHARE = 0.25
+BUCKETS = 1 << 24
+# A lookup of more buckets than this reads the whole table.
+MAX_PRUNING_BUCKETS = 100_000
 
 _SNAPSHOT = "snapshot"
 _ROLLUP = "rollup"
@@ -37,26 +48,39 @@ class _Commit(NamedTuple):
     def name(self) -> str:
         return f"{self.version:08d}-{self.label}"
 
+    @classmethod
+    def named(cls, name: str) -> "_Commit":
+        version, label = name.split("-", 1)
+        return cls(int(version), label)
+
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """The table at ``path``. A delivery replaces all rows of each key that it mentions; keys may be null."""
+    """The table at ``path``. A delivery replaces all rows of each key that it mentions; keys may be null.
+
+    ``located_by`` are the keys that make the bucket, by default all. Lookups that give them skip most files.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     max_folders: int = 16
+    located_by: Sequence[str] = ()
+
+    def has(self, delivery: str) -> bool:
+        """Whether a delivery has been applied."""
+        return self._commit_of(delivery) is not None
 
     def deliveries(self) -> list[str]:
-        """The deliveries applied so far, oldest first."""
-        labels = (commit.label for commit in self._commits())
+        """The deliveries applied so far, oldest first. Unlike ``has``, this goes through the whole history."""
+        labels = (commit.label for commit in self._history())
         return [label.removeprefix(_DELIVERY_PREFIX) for label in labels if label.startswith(_DELIVERY_PREFIX)]
 
     def upsert(self, delivery: str, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Store ``rows`` and remove the earlier rows of their keys and of the keys in ``cleared``."""
         if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
             raise ValueError(f"A delivery name takes letters, digits, '_', '.' and '-', not {delivery!r}.")
-        if delivery in self.deliveries():
+        if self.has(delivery):
             return
         changes = rows.withColumn("_cleared", F.lit(False))
         if cleared is not None:
@@ -70,34 +94,53 @@ class UpsertTable:
 
         ``matching`` keeps the rows that agree with one of its rows in all of its columns.
         """
-        live = _live(self._commits())
+        live = self._live()
         return _visible(self._latest(live, matching)) if live else None
 
     def written_by(self, delivery: str) -> DataFrame:
         """The rows that an applied delivery stored."""
-        (commit,) = (commit for commit in self._commits() if commit.label == _DELIVERY_PREFIX + delivery)
-        return _visible(self.spark.read.parquet(self._folder(commit)))
+        return _visible(self._rows([self._commit_of(delivery)]))
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither reads nor a replay of the last delivery need, for a retention job to remove."""
-        commits = self._commits()
+        commits = self._history()
         last_delivery = [commit for commit in commits if commit.label.startswith(_DELIVERY_PREFIX)][-1:]
-        needed = {*_live(commits), *last_delivery}
+        needed = {*self._live(), *last_delivery}
         return [self._folder(commit) for commit in commits if commit not in needed]
 
     def _latest(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
         """The rows and removals of ``commits`` whose key none of the later ones mentions."""
-        rows = self.spark.read.parquet(*map(self._folder, commits))
+        is_needed = F.lit(True) if matching is None else self._in_buckets_of(matching, commits)
+        rows = self._rows(commits).where(is_needed)
         if matching is not None:
             rows = rows.join(_as_other(matching), _equal_to_other(matching.columns), "left_semi")
         if len(commits) == 1:
             return rows
-        later = self.spark.read.schema(rows.schema).parquet(*map(self._folder, commits[1:]))
+        later = self._rows(commits[1:]).where(is_needed)
         superseded = _equal_to_other(self.keys) & (F.col("_version") < F.col("_other__version"))
         return rows.join(_as_other(later.select(*self.keys, "_version")), superseded, "left_anti")
 
+    def _in_buckets_of(self, matching: DataFrame, commits: list[_Commit]) -> Column:
+        """A filter for Parquet that keeps all rows that may match; none where one task reads the table anyway."""
+        size = sum(files.total_bytes(self.spark, self._folder(commit)) for commit in commits)
+        is_large = size > bytes_setting(self.spark, "spark.sql.files.maxPartitionBytes")
+        if not is_large or not set(self.located_by or self.keys) <= set(matching.columns):
+            return F.lit(True)
+        buckets = matching.select(self._bucket).distinct().take(MAX_PRUNING_BUCKETS + 1)
+        if not 0 < len(buckets) <= MAX_PRUNING_BUCKETS:
+            return F.lit(bool(buckets))
+        return F.expr(f"_bucket in ({', '.join(str(bucket) for (bucket,) in buckets)})")
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*map(column, self.located_by or self.keys)), F.lit(BUCKETS)).cast("int")
+
+    def _rows(self, commits: list[_Commit]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest(commits[-1])["schema"])
+        return self.spark.read.schema(schema).parquet(*map(self._folder, commits))
+
     def _compact(self) -> None:
-        live = _live(self._commits())
+        live = self._live()
         if len(live) <= self.max_folders:
             return
         base_size, *change_sizes = (files.total_bytes(self.spark, self._folder(commit)) for commit in live)
@@ -107,29 +150,55 @@ class UpsertTable:
             self._commit(_ROLLUP, self._latest(live[1:]))
 
     def _commit(self, label: str, rows: DataFrame) -> None:
-        commit = _Commit(len(self._commits()), label)
-        replace_table(rows.withColumn("_version", F.lit(commit.version)), self._folder(commit))
-        files.write_marker(self.spark, f"{self.path}/_commits/{commit.name}")
-
-    def _commits(self) -> list[_Commit]:
-        names = (name.split("-", 1) for name in files.list_names(self.spark, f"{self.path}/_commits"))
-        return [_Commit(int(version), label) for version, label in names]
+        live = self._live()
+        commit = _Commit(live[-1].version + 1 if live else 0, label)
+        rows = rows.withColumns({"_version": F.lit(commit.version), "_bucket": self._bucket})
+        replace_table(rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket"), self._folder(commit))
+
+        still_needed = {_SNAPSHOT: [], _ROLLUP: live[:1]}.get(label, live)
+        manifest = {"live": [needed.name for needed in (*still_needed, commit)], "schema": rows.schema.jsonValue()}
+        files.write_bytes(self.spark, f"{self._folder(commit)}/_manifest", json.dumps(manifest).encode())
+        # The last commit is known by its own marker. It enters the index by label before another takes its place.
+        for last in live[-1:]:
+            if not files.exists(self.spark, entry := f"{self.path}/_labels/{last.label}/{last.name}"):
+                files.write_marker(self.spark, entry)
+        files.write_marker(self.spark, f"{self.path}/_commits/{commit.version:08d}/{commit.name}")
+
+    def _live(self) -> list[_Commit]:
+        """What a read needs: the base, which is the last snapshot or the first delivery, and the changes since."""
+        last = self._last()
+        return [_Commit.named(name) for name in self._manifest(last)["live"]] if last else []
+
+    def _last(self) -> _Commit | None:
+        beyond = 1
+        while self._at(beyond - 1):
+            beyond *= 2
+        count = bisect_left(range(beyond), True, beyond // 2, beyond - 1, key=lambda version: not self._at(version))
+        return self._at(count - 1) if count else None
+
+    def _history(self) -> list[_Commit]:
+        last = self._last()
+        return [self._at(version) for version in range(last.version + 1)] if last else []
+
+    def _commit_of(self, delivery: str) -> _Commit | None:
+        label, last = _DELIVERY_PREFIX + delivery, self._last()
+        return last if last and last.label == label else self._marked(f"_labels/{label}")
+
+    def _at(self, version: int) -> _Commit | None:
+        return self._marked(f"_commits/{version:08d}")
+
+    def _marked(self, folder: str) -> _Commit | None:
+        return next(map(_Commit.named, files.list_names(self.spark, f"{self.path}/{folder}")), None)
+
+    def _manifest(self, commit: _Commit) -> dict:
+        return json.loads(files.read_bytes(self.spark, f"{self._folder(commit)}/_manifest"))
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{commit.name}"
 
 
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """What a read needs: the base, which is the last snapshot or the first delivery, and the changes since."""
-    live = []
-    for commit in commits:
-        still_needed = {_SNAPSHOT: [], _ROLLUP: live[:1]}.get(commit.label, live)
-        live = [*still_needed, commit]
-    return live
-
-
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_cleared")).drop("_version", "_cleared")
+    return rows.where(~F.col("_cleared")).drop("_version", "_cleared", "_bucket")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from ledgerlake.functions.dates import DAY, instant, micros, micros_between, shi
 from ledgerlake.functions.names import present
 from ledgerlake.operators.joins import stack
 from ledgerlake.sources.exports import ANALYTICS, TRANSACTIONS
-from ledgerlake.sources.parquet import replace_table
 from ledgerlake.streaming.job import UpsertJob, cached
 
 _ENTRY = ("document_id", "user_id", "timestamp")
+_SLOT = ("user_id", "slot")
 
 
 @dataclass
@@ -29,7 +29,7 @@ class DormantSpellsJob(UpsertJob):
     silence: timedelta = timedelta(days=30)
 
     def changes(self) -> DataFrame:
-        rows = TRANSACTIONS.decode(self.landing.read(self.spark, TRANSACTIONS), "user_id", "timestamp").dropna()
+        rows = TRANSACTIONS.decode(self.inbox.rows(TRANSACTIONS), "user_id", "timestamp").dropna()
         return rows.where(F.col("timestamp") < instant(self.closing_time)) if self.closing_time else rows
 
     def apply(self, delivery: str, batch: DataFrame) -> None:
@@ -59,37 +59,43 @@ class UnmatchedEntriesJob(UpsertJob):
     """
 
     reach: timedelta = timedelta(minutes=10)
+    exports = (TRANSACTIONS, ANALYTICS)
 
     def changes(self) -> DataFrame:
-        created = self.landing.read(self.spark, TRANSACTIONS).where(F.col("operation") == "CREATE")
-        events = ANALYTICS.decode(self.landing.read(self.spark, ANALYTICS), "user_id", "event_time")
+        created = self.inbox.rows(TRANSACTIONS).where(F.col("operation") == "CREATE")
+        events = ANALYTICS.decode(self.inbox.rows(ANALYTICS), "user_id", "event_time")
         return stack([TRANSACTIONS.decode(created, *_ENTRY).dropna(), events.dropna()])
 
     def apply(self, delivery: str, batch: DataFrame) -> None:
-        unmatched = self.table("unmatched", *_ENTRY)
-        activity_path = f"{self.output_dir}/activity"
+        activity = self.table("activity", *_SLOT)
+        unmatched = self.table("unmatched", *_ENTRY, located_by=["user_id"])
         with cached(batch):
             slots = _activity_by_slot(batch.where(present("event_time")), "event_time", 2 * self.reach)
-            fresh_activity = replace_table(slots, f"{activity_path}/delivery={delivery}")
-            all_activity = self.spark.read.schema(slots.schema).parquet(activity_path)
+            known = activity.read(matching=slots.select(*_SLOT))
+            widest = F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
+            activity.upsert(delivery, slots if known is None else stack([slots, known]).groupBy(*_SLOT).agg(*widest))
 
-            entries = batch.select(*_ENTRY).dropna().distinct()
-            reported = unmatched.read()
+            entries, fresh_activity = batch.select(*_ENTRY).dropna().distinct(), activity.written_by(delivery)
+            nearby = activity.read(matching=self._in_slots(entries).select(*_SLOT))
+            reported = unmatched.read(matching=fresh_activity.select("user_id").distinct())
             unmatched.upsert(
                 delivery,
-                entries.join(self._matched(entries, all_activity), list(_ENTRY), "left_anti"),
+                entries.join(self._matched(entries, nearby), list(_ENTRY), "left_anti"),
                 cleared=None if reported is None else self._matched(reported, fresh_activity).distinct(),
             )
 
     def result(self) -> DataFrame | None:
         return self.table("unmatched", *_ENTRY).read()
 
+    def _in_slots(self, entries: DataFrame) -> DataFrame:
+        ends = (shifted(F.col("timestamp"), side * self.reach) for side in (-1, 1))
+        return entries.withColumn("slot", F.explode(F.array(*(time_bucket(end, 2 * self.reach) for end in ends))))
+
     def _matched(self, entries: DataFrame, activity: DataFrame) -> DataFrame:
         opens, closes = (shifted(F.col("timestamp"), side * self.reach) for side in (-1, 1))
-        slots = F.array(*(time_bucket(end, 2 * self.reach) for end in (opens, closes)))
         return (
-            entries.withColumn("slot", F.explode(slots))
-            .join(activity, ["user_id", "slot"])
+            self._in_slots(entries)
+            .join(activity, list(_SLOT))
             .where((F.col("last_seen_at") >= opens) & (F.col("first_seen_at") <= closes))
             .select(*_ENTRY)
         )

@@ -24,8 +24,12 @@ class IngestJob(StreamJob):
 
     export: Export = TRANSACTIONS
 
+    @property
+    def exports(self) -> list[Export]:
+        return [self.export]
+
     def writer(self) -> DataStreamWriter:
-        rows = declared_rows(self.export, self.landing.read(self.spark, self.export))
+        rows = declared_rows(self.export, self.inbox.rows(self.export))
         broken = [F.count(name).alias(name.strip("_")) for name in rows.columns if name.startswith(REJECTED_PREFIX)]
         counted = rows.observe("staged", F.count("*").alias("rows"), *broken)
         return counted.writeStream.format("parquet").option("path", self._staged_path)

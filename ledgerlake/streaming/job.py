@@ -5,16 +5,16 @@ watermark. State is kept small instead: a summary, a digest or the latest versio
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerlake.sources.csv_files import read_options
-from ledgerlake.sources.exports import Export
+from ledgerlake.sources.exports import TRANSACTIONS, Export
 from ledgerlake.sources.upsert_table import UpsertTable
+from ledgerlake.streaming.landing import Inbox, Landing
 
 # Unless the session says otherwise: state lives on the executors' disks, and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -25,29 +25,6 @@ STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class Landing:
-    """The folders ``<root>/<export name>``, in or below which complete export files appear."""
-
-    root: str
-    file_format: str = "csv"
-    multiline: bool = False
-    files_per_batch: int | None = None
-
-    def folder(self, export: Export) -> str:
-        """Where the files of one export land."""
-        return f"{self.root}/{export.name}"
-
-    def read(self, spark: SparkSession, export: Export) -> DataFrame:
-        """The raw rows of an export as a stream, with its declared schema."""
-        reader = spark.readStream.format(self.file_format).schema(export.schema).option("recursiveFileLookup", True)
-        if self.file_format == "csv":
-            reader = reader.options(**read_options(self.multiline))
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.load(self.folder(export))
-
-
 @dataclass
 class StreamJob(ABC):
     """A job that follows ``landing`` and keeps its tables, and its checkpoint, under ``output_dir``.
@@ -69,20 +46,36 @@ class StreamJob(ABC):
     def result(self) -> DataFrame | None:
         """The job's table as it stands; None before the first batch."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for new files at an interval such as ``"1 minute"``; without one, stop when none are left."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer().option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger)
+    @property
+    def exports(self) -> Sequence[Export]:
+        """The exports that the job reads."""
+        return [TRANSACTIONS]
+
+    @property
+    def inbox(self) -> Inbox:
+        """The landed rows as streams, and what was wrong with their files."""
+        return Inbox(self.spark, self.landing, f"{self.output_dir}/inbox")
+
+    def start(self, every: str) -> list[StreamingQuery]:
+        """Keep looking for new files at an interval such as ``"1 minute"``; returns the queries that do so."""
+        return [self._started(writer.trigger(processingTime=every)) for writer in self._writers()]
+
+    def catch_up(self) -> None:
+        """Process all files that have landed, then stop."""
+        for writer in self._writers():
+            self._started(writer.trigger(availableNow=True)).awaitTermination()
+
+    def _writers(self) -> list[DataStreamWriter]:
+        writers = {self.inbox.folder: self.inbox.receiver(self.exports), self.output_dir: self.writer()}
+        return [writer.option("checkpointLocation", f"{home}/checkpoint") for home, writer in writers.items() if writer]
+
+    def _started(self, writer: DataStreamWriter) -> StreamingQuery:
         settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with _configured(self.spark, settings):
             return writer.start()
 
-    def catch_up(self) -> None:
-        """Process all files that have landed, then stop."""
-        self.start().awaitTermination()
-
 
 class UpsertJob(StreamJob):
     """A job that applies each batch to upsert tables, which recognise a batch that is replayed."""
@@ -99,9 +92,9 @@ class UpsertJob(StreamJob):
         writer = self.changes().writeStream.outputMode("update")
         return writer.foreachBatch(lambda batch, number: self.apply(f"batch-{number}", batch))
 
-    def table(self, name: str, *keys: str) -> UpsertTable:
+    def table(self, name: str, *keys: str, located_by: Sequence[str] = ()) -> UpsertTable:
         """One of the job's tables."""
-        return UpsertTable(self.spark, f"{self.output_dir}/{name}", keys)
+        return UpsertTable(self.spark, f"{self.output_dir}/{name}", keys, located_by=located_by)
 
 
 class AggregateJob(UpsertJob):
@@ -111,7 +104,7 @@ class AggregateJob(UpsertJob):
 
     def apply(self, delivery: str, batch: DataFrame) -> None:
         table = self.table("table", *self.keys)
-        if delivery in table.deliveries():
+        if table.has(delivery):
             # The aggregate's state only moves on if the replayed batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

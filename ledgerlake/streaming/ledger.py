@@ -1,70 +1,80 @@
 """Ledger totals kept current from the stream of transactions."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.cells import cell_text
 from ledgerlake.functions.dates import utc_day
+from ledgerlake.functions.names import present
 from ledgerlake.functions.statistics import sum_or_zero
 from ledgerlake.incremental.change_log import ENTRY_FIELDS, CurrentTable
+from ledgerlake.operators.joins import stack
 from ledgerlake.reports.ledger import CUSTOMER, customer_balances
 from ledgerlake.sources.exports import TRANSACTIONS
-from ledgerlake.streaming.job import AggregateJob, UpsertJob
+from ledgerlake.streaming.job import UpsertJob, cached
+
+_DAY_AND_TYPE = ("day", "transaction_type")
 
 
-class DailyVolumeJob(AggregateJob):
-    """Keeps the number and value of new entries per day and type, counting re-sent rows once."""
+class DailyVolumeJob(UpsertJob):
+    """Keeps the number and value of new entries per day and type, counting re-sent rows once.
 
-    keys = ("day", "transaction_type")
+    Each entry's digest is stored. A batch is reduced to its distinct digests before it is shuffled, and those
+    that were not stored yet are added to the totals.
+    """
 
     def changes(self) -> DataFrame:
         identity = F.array(*(cell_text(F.col(name)) for name in ("document_id", "timestamp", "data")))
-        created = self.landing.read(self.spark, TRANSACTIONS).where(F.col("operation") == "CREATE")
+        created = self.inbox.rows(TRANSACTIONS).where(F.col("operation") == "CREATE")
         created = created.withColumn("digest", F.unhex(F.sha2(F.to_json(identity), 256)))
-        entries = (
+        return (
             TRANSACTIONS.decode(created, "timestamp", "has_document", "transaction_type", "amount", keep=["digest"])
             .where(F.col("has_document") & F.col("timestamp").isNotNull())
             .select("digest", utc_day(F.col("timestamp")).alias("day"), "transaction_type", "amount")
         )
-        return (
-            _thin_out_copies(entries)
-            .dropDuplicates(["digest"])
-            .groupBy(*self.keys)
-            .agg(F.count("*").alias("entries"), sum_or_zero("amount").cast("double").alias("amount"))
-        )
+
+    def apply(self, delivery: str, batch: DataFrame) -> None:
+        seen, totals = self.table("entries", "digest"), self.table("totals", *_DAY_AND_TYPE)
+        with cached(batch.distinct()) as entries:
+            known = seen.read(matching=entries.select("digest"))
+            seen.upsert(delivery, entries if known is None else entries.join(known, "digest", "left_anti"))
+        added = _totals(seen.written_by(delivery).withColumn("entries", F.lit(1)))
+        so_far = totals.read(matching=added.select(*_DAY_AND_TYPE))
+        totals.upsert(delivery, added if so_far is None else _totals(stack([added, so_far])))
+
+    def result(self) -> DataFrame | None:
+        totals = self.table("totals", *_DAY_AND_TYPE).read()
+        return None if totals is None else totals.withColumn("amount", F.col("amount").cast("double"))
 
 
 class CustomerBalancesJob(UpsertJob):
     """Keeps what each customer owes each shop, through edits and deletions.
 
-    A batch is merged into the table of current entries. Every pair of shop and customer that an entry
-    left or joined is then added up afresh, which also lets its last entry time move back.
+    A batch is merged into the table of current entries, and its changes into a copy that is laid out by
+    customer. Every pair of shop and customer that an entry left or joined is then added up afresh from
+    that copy, which also lets its last entry time move back.
     """
 
     def changes(self) -> DataFrame:
-        return self.landing.read(self.spark, TRANSACTIONS)
+        return self.inbox.rows(TRANSACTIONS)
 
     def apply(self, delivery: str, batch: DataFrame) -> None:
         entries = CurrentTable(self.spark, f"{self.output_dir}/entries", TRANSACTIONS, ENTRY_FIELDS)
         entries.merge(delivery, batch)
         changed = entries.changed_by(delivery)
-        pairs = changed.select(*CUSTOMER).union(changed.select("replaced.*").select(*CUSTOMER)).dropna().distinct()
-        balances = customer_balances(entries.read(matching=pairs))
+        joined = changed.where("not deleted").select("document_id", *ENTRY_FIELDS).where(present(*CUSTOMER))
+        left = changed.select("document_id", "replaced.*").where(present(*CUSTOMER))
+        by_customer = self.table("by-customer", *CUSTOMER, "document_id", located_by=CUSTOMER)
+        by_customer.upsert(delivery, joined, cleared=left)
+
+        pairs = stack([joined, left]).select(*CUSTOMER).distinct()
+        balances = customer_balances(by_customer.read(matching=pairs))
         self.table("balances", *CUSTOMER).upsert(delivery, balances, cleared=pairs)
 
     def result(self) -> DataFrame | None:
         return self.table("balances", *CUSTOMER).read()
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each task: a stream's ``dropDuplicates`` would send them all to one."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.table(batch)
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+def _totals(rows: DataFrame) -> DataFrame:
+    amount = sum_or_zero("amount").cast("decimal(38,2)")
+    return rows.groupBy(*_DAY_AND_TYPE).agg(F.sum("entries").alias("entries"), amount.alias("amount"))

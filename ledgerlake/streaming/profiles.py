@@ -19,7 +19,7 @@ class TransactionFeaturesJob(AggregateJob):
     keys = ("user_id",)
 
     def changes(self) -> DataFrame:
-        raw = self.landing.read(self.spark, TRANSACTIONS)
+        raw = self.inbox.rows(TRANSACTIONS)
         return transaction_features(TRANSACTIONS.decode(raw, *profile.PROFILE_INPUTS.transactions))
 
 
@@ -31,10 +31,11 @@ class ProfileJob(AggregateJob):
     """
 
     run_time: datetime
+    exports = EXPORTS
     keys = ("user_id",)
 
     def changes(self) -> DataFrame:
-        raw = PerExport(*(self.landing.read(self.spark, export) for export in EXPORTS))
+        raw = PerExport(*(self.inbox.rows(export) for export in EXPORTS))
         pieces = profile.partial_summaries(profile.profile_inputs(raw))
         return profile.profile_from_summaries(merge(pieces, self.keys, profile.PROFILE_PARTS), self.run_time)
 
@@ -42,8 +43,10 @@ class ProfileJob(AggregateJob):
 class CurrentUsersJob(UpsertJob):
     """Keeps one row per open account, as its deciding change left it."""
 
+    exports = (USERS,)
+
     def changes(self) -> DataFrame:
-        return self.landing.read(self.spark, USERS)
+        return self.inbox.rows(USERS)
 
     def apply(self, delivery: str, batch: DataFrame) -> None:
         self._accounts.merge(delivery, batch)

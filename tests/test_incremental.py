@@ -1,5 +1,6 @@
 """Stored tables under repeated, reordered and interrupted deliveries."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -17,6 +18,8 @@ from ledgerlake.plans.duckdb_sql import profile_where
 from ledgerlake.plans.extract import stage_declared
 from ledgerlake.plans.lake import Lake, read_staged
 from ledgerlake.plans.profile import build_profile, profile_inputs
+from ledgerlake.reports.queries import customer_balances
+from ledgerlake.sources import files
 from ledgerlake.sources.exports import TRANSACTIONS, PerExport, load_exports
 from ledgerlake.sources.scratch import scratch_path
 from ledgerlake.sources.upsert_table import UpsertTable
@@ -68,6 +71,34 @@ def test_small_changes_are_rolled_up_without_rewriting_the_table(spark, tmp_path
     assert not folders & {Path(folder).name for folder in table.superseded_folders()}
 
 
+def test_a_small_delivery_skips_most_of_a_large_table(spark, configure, tmp_path):
+    def bytes_read():
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    configure("spark.sql.shuffle.partitions", "32")
+    table = CurrentTable(spark, str(tmp_path), TRANSACTIONS, ["amount"])
+    document = "to_json(struct(id as amount, sha2(string(id), 512) as note)) as data"
+    table.merge("history", spark.range(300_000).selectExpr("string(id) as document_id", "'1' as timestamp", document))
+    before = bytes_read()
+    table.merge("small", changes(spark, ("7", "2", "UPDATE", 70), ("new", "2", "CREATE", 1)))
+    assert bytes_read() - before < files.total_bytes(spark, str(tmp_path)) / 4
+    assert_rows(table.changed_by("small").selectExpr("document_id", "int(replaced.amount)"), [("7", 7), ("new", None)])
+
+
+def test_finding_the_last_commit_does_not_list_the_history(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    table.upsert("first", pairs(spark, ("a", 1)))
+    # Stands in for a long history: 5,000 commits, of which only the last one's manifest is ever opened.
+    for version in range(1, 5000):
+        (tmp_path / f"_commits/{version:08d}/{version:08d}-rollup").mkdir(parents=True)
+    shutil.copytree(tmp_path / "00000000-delivery-first", tmp_path / "00004999-rollup")
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *folder: listed.append(list_names(*folder)) or listed[-1])
+    assert_rows(table.read(), [("a", 1)])
+    assert len(listed) < 30 and max(map(len, listed)) == 1
+
+
 def test_unfinished_delivery_is_invisible(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"])
     table.upsert("one", pairs(spark, ("a", 1)))
@@ -137,6 +168,13 @@ def test_backfill_leaves_existing_files_alone(spark, tmp_path):
     )
 
 
+def test_month_table_keeps_undeclared_members(spark, tmp_path):
+    document = '{"user_id":"u","tags":["a"],"sync_meta":"{}","rate":2.50}'
+    add_delivery(spark.createDataFrame([("t", "0", "CREATE", document, None)], TRANSACTIONS.schema), str(tmp_path), "1")
+    stored = read_months(spark, str(tmp_path)).first()
+    assert (stored.data_user_id, stored["_other_data"]) == ("u", {"tags": '["a"]', "sync_meta": '"{}"', "rate": "2.50"})
+
+
 def test_erasure_resumes_after_a_stop_that_emptied_the_tables(spark, awkward_dir, tmp_path, monkeypatch):
     paths = stage_declared(load_exports(spark, awkward_dir), Lake(str(tmp_path / "lake")))
     before = [(rows.columns, rows_of(rows)) for rows in read_staged(spark, paths)]
@@ -165,6 +203,7 @@ def test_deliver_command_fills_all_tables(spark, small_dir, tmp_path):
     assert read_months(spark, f"{tmp_path}/transactions").count() == TRANSACTIONS.load(spark, small_dir).count()
     for table in ("entries", "accounts", "profile/profiles"):
         assert UpsertTable(spark, f"{tmp_path}/{table}", []).deliveries() == ["7"]
+    assert_rows(customer_balances(spark, str(tmp_path)), customer_balances(spark, small_dir))
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):

@@ -12,7 +12,7 @@ from ledgerlake.reports.queries import customer_balances
 from ledgerlake.sources.exports import ANALYTICS, EXPORTS, TRANSACTIONS, USERS
 from ledgerlake.streaming.activity import DormantSpellsJob, UnmatchedEntriesJob
 from ledgerlake.streaming.ingest import IngestJob
-from ledgerlake.streaming.job import Landing
+from ledgerlake.streaming.landing import Landing
 from ledgerlake.streaming.ledger import CustomerBalancesJob, DailyVolumeJob
 from ledgerlake.streaming.profiles import CurrentUsersJob, ProfileJob, TransactionFeaturesJob
 from tests.comparison import assert_rows
@@ -80,6 +80,34 @@ def test_ingest_stages_each_row_once(spark, landing, new_job):
     assert_rows(job.rejects().select("row.document_id", "reason"), [("b", "invalid_json")])
 
 
+def test_each_file_is_read_by_its_own_header(landing, new_job):
+    contents = {
+        "least.csv": 'timestamp,data\n0,"{""user_id"":""a""}"\n',
+        "reordered.csv": 'DATA,extra,timestamp,document_id\n"{\n""user_id"":""b""}",x,0,t\nshort\n',
+        "unusable.csv": "timestamp,payload\n0,{}\n",
+    }
+    for name, content in contents.items():
+        Path(landing.folder(TRANSACTIONS), name).write_text(content)
+    job = new_job(IngestJob)
+    job.catch_up()
+    assert_rows(job.result().select("document_id", "data_user_id"), [(None, "a"), ("t", "b"), (None, None)])
+    problems = job.inbox.problems().selectExpr("substring_index(file_name, '/', -1)", "line_no", "status")
+    assert_rows(problems, [("reordered.csv", 4, "short"), ("unusable.csv", None, "missing_columns")])
+
+
+def test_a_running_job_picks_up_new_files(landing, new_job):
+    job = new_job(IngestJob)
+    running = job.start(every="1 second")
+    try:
+        land(landing, TRANSACTIONS, change("a"))
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert_rows(job.result().select("document_id"), [("a",)])
+
+
 def test_features_wait_for_both_sides(spark, landing, new_job):
     job, settings = new_job(TransactionFeaturesJob), spark.conf.getAll
     land(landing, TRANSACTIONS, change(amount=5), change(amount=5))
