@@ -17,44 +17,57 @@ from ledgerlake.functions.statistics import sum_or_zero
 RECENT_DAYS = (14, 30, 90)
 
 
-def seen_from(rows: DataFrame, time: str, dates: Sequence[date]) -> DataFrame:
-    """Each dated row of a user once per date (``as_of``), with its ``day`` and its ``age`` in days.
+def daily(rows: DataFrame, time: str, *totals: Column) -> DataFrame:
+    """One row per user and ``day``, with the number of their dated ``rows`` and further ``totals``."""
+    days = rows.where(present("user_id", time)).groupBy("user_id", utc_day(F.col(time)).alias("day"))
+    return days.agg(F.count("*").alias("rows"), *totals)
 
-    ``age`` is null for a row that lies in that date's future.
+
+def daily_ledger(transactions: DataFrame) -> DataFrame:
+    """``daily`` transactions with their gross ``value``, the sum of the positive amounts."""
+    value = F.when(F.col("amount") > 0, F.col("amount"))
+    # Whole thousandths add up to the same total in any order, which keeps the models repeatable.
+    log_value = F.sum(F.floor(F.log1p(value) * 1000)).alias("log_value")
+    return daily(transactions, "timestamp", F.sum(value).alias("value"), F.count(value).alias("values"), log_value)
+
+
+def seen_from(days: DataFrame, dates: Sequence[date], months_ahead: int = 0) -> DataFrame:
+    """Each ``daily`` row once per date (``as_of``) that lies after it, with its ``age`` in days.
+
+    Days in the first ``months_ahead`` from a date are there too, with a null ``age``.
     """
-    dated = rows.where(present("user_id", time)).withColumn("day", utc_day(F.col(time)))
     age = F.datediff("as_of", "day")
-    return dated.withColumn("as_of", F.explode(F.lit(list(dates)))).withColumn("age", F.when(age > 0, age))
+    paired = days.withColumn("as_of", F.explode(F.lit(list(dates))))
+    return paired.where(F.col("day") < F.add_months("as_of", months_ahead)).withColumn("age", F.when(age > 0, age))
 
 
-def ledger_activity(transactions: DataFrame, dates: Sequence[date], outcome_months: int) -> DataFrame:
-    """Per date and user who had transacted by then: their past, and ``next_rows`` and ``next_gmv`` after it.
+def rows_where(period: Column) -> Column:
+    """An aggregate over ``daily`` rows: the number of rows on the days of ``period``."""
+    return sum_or_zero(F.when(period, F.col("rows")))
 
-    Gross value is the sum of the positive amounts.
-    """
+
+def ledger_activity(ledger_days: DataFrame, dates: Sequence[date], outcome_months: int) -> DataFrame:
+    """Per date and user who had transacted by then: their past, and ``next_rows`` and ``next_gmv`` after it."""
     day, age = F.col("day"), F.col("age")
     is_past = age.isNotNull()
-    is_next = age.isNull() & (day < F.add_months("as_of", outcome_months))
-    value = F.when(F.col("amount") > 0, F.col("amount"))
 
     def gmv(period: Column) -> Column:
-        return sum_or_zero(F.when(period, value)).cast("double")
+        return sum_or_zero(F.when(period, F.col("value"))).cast("double")
 
-    # Whole thousandths add up to the same total in any order, which keeps the models repeatable.
-    log_value = F.floor(F.log1p(value) * 1000)
+    log_value, values = (F.sum(F.when(is_past, F.col(name))) for name in ("log_value", "values"))
     return (
-        seen_from(transactions.withColumn("log_value", log_value), "timestamp", dates)
+        seen_from(ledger_days, dates, outcome_months)
         .groupBy("user_id", "as_of")
         .agg(
             F.min(age).alias("recency_days"),
             F.max(age).alias("tenure_days"),
-            F.count(age).alias("rows"),
-            *(F.count_if(age <= days).alias(f"rows_{days}") for days in RECENT_DAYS),
-            F.coalesce(F.avg(F.when(is_past, F.col("log_value"))) / 1000, F.lit(0.0)).alias("mean_log_value"),
+            rows_where(is_past).alias("rows"),
+            *(rows_where(age <= days).alias(f"rows_{days}") for days in RECENT_DAYS),
+            F.coalesce(F.try_divide(log_value, values) / 1000, F.lit(0.0)).alias("mean_log_value"),
             gmv(is_past).alias("gmv"),
             gmv(is_past & (day >= F.add_months("as_of", -1))).alias("last_month_gmv"),
-            F.count_if(is_next).alias("next_rows"),
-            gmv(is_next).alias("next_gmv"),
+            rows_where(~is_past).alias("next_rows"),
+            gmv(~is_past).alias("next_gmv"),
         )
         .where(F.col("rows") > 0)
     )

@@ -6,36 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
-from ledgerlake.models.activity import ledger_activity, rhythm_features, seen_from
+from ledgerlake.models.activity import daily, daily_ledger, ledger_activity, rhythm_features, rows_where, seen_from
 from ledgerlake.models.regression import fit_mean, fit_probability
 from ledgerlake.sources.exports import PerExport
 from ledgerlake.sources.scratch import store
 
-# The number of earlier month starts that a model learns from.
-TRAINING_MONTHS = 4
 # Above the logarithm of any sum of money; keeps a wild extrapolation finite.
 MAX_LOG_VALUE = 60.0
 
 
-def churn_scores(tables: PerExport[DataFrame], cutoff: date, silent_months: int = 2) -> DataFrame:
+def churn_scores(
+    tables: PerExport[DataFrame], cutoff: date, silent_months: int = 2, training_months: int = 4
+) -> DataFrame:
     """Each user's chance, as of the month start ``cutoff``, of not transacting for ``silent_months``.
 
+    The classifier learns from every user as of the last ``training_months`` month starts whose outcome was known
+    by ``cutoff``; that bounds its examples, while each example's features cover the user's whole history.
     ``churned`` says whether the given rows bear that out; it plays no part in the model.
     """
-    dates = [cutoff, *(month_start(cutoff, -silent_months - back) for back in range(TRAINING_MONTHS))]
+    dates = [cutoff, *(month_start(cutoff, -silent_months - back) for back in range(training_months))]
     age = F.col("age")
     app_use = (
-        seen_from(tables.analytics, "event_time", dates)
+        seen_from(daily(tables.analytics, "event_time"), dates)
         .groupBy("user_id", "as_of")
-        .agg(F.min(age).alias("app_recency_days"), F.count_if(age <= 30).alias("recent_events"))
+        .agg(F.min(age).alias("app_recency_days"), rows_where(age <= 30).alias("recent_events"))
     )
     account_edits = (
-        seen_from(tables.users, "timestamp", dates)
+        seen_from(daily(tables.users, "timestamp"), dates)
         .groupBy("user_id", "as_of")
         .agg(F.min(age).alias("edit_recency_days"))
     )
     history = store(
-        ledger_activity(tables.transactions, dates, silent_months)
+        ledger_activity(daily_ledger(tables.transactions), dates, silent_months)
         .join(app_use, ["user_id", "as_of"], "left")
         .join(account_edits, ["user_id", "as_of"], "left"),
         "churn-history",
@@ -56,10 +58,12 @@ def gmv_forecast(transactions: DataFrame, month: date) -> DataFrame:
     """Each user's forecast gross value for the month that starts on ``month``, beside the last and the actual one.
 
     Many users have no value in a given month, so two models are combined on the log scale: the chance
-    of having any, times its size if there is some.
+    of having any, times its size if there is some. They learn from every earlier month with transactions.
     """
-    dates = [month_start(month, -back) for back in range(TRAINING_MONTHS + 1)]
-    history = store(ledger_activity(transactions, dates, outcome_months=1), "value-history")
+    days = store(daily_ledger(transactions), "ledger-days")
+    earlier = days.where(F.col("day") < month).select(F.trunc("day", "month")).distinct().collect()
+    dates = [month, *(start for (start,) in earlier)]
+    history = store(ledger_activity(days, dates, outcome_months=1), "value-history")
     examples = history.where(F.col("as_of") < month)
     has_value = F.col("next_gmv") > 0
     size_features = [

@@ -1,6 +1,8 @@
 """Estimates from sketches, whose memory does not grow with the rows or the users."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import utc_month
@@ -8,31 +10,43 @@ from ledgerlake.functions.names import present
 
 # An estimate's position is off by at most the number of values divided by its accuracy.
 MEDIAN_ACCURACY = 20_000
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 2_500
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A sketch keeps 2^13 hashes, 64 KB: exact up to that many users, and about 1% off beyond.
 SKETCH_LOG_SIZE = 13
-# One task merges all partial sketches of a group, so their number must stop growing with the table.
-MAX_SKETCHING_TASKS = 10_000
+# Sketches merge in two levels, so that no task takes one from every scan task: first within this many bundles.
+BUNDLES = 256
 
 
 def user_median_amounts(transactions: DataFrame) -> DataFrame:
     """Each user's lower median amount: exact for thousands of rows, and always one of their amounts."""
     median = F.percentile_approx(F.col("amount").cast("double"), 0.5, MEDIAN_ACCURACY)
-    amounts = transactions.coalesce(MAX_SKETCHING_TASKS).where(present("user_id", "amount"))
+    # A user's amounts meet before they are sketched, except that Spark cuts a huge user into task-sized pieces.
+    amounts = transactions.where(present("user_id", "amount")).select("user_id", "amount").hint("rebalance", "user_id")
     return amounts.groupBy("user_id").agg(F.count("*").alias("amounts"), median.alias("median_amount"))
 
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
-    """The median and upper quantiles of credit and debit amounts in each month."""
-    quantiles = F.percentile_approx(F.col("amount").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        transactions.coalesce(MAX_SKETCHING_TASKS)
-        .where(present("timestamp", "amount"))
+    """The median and upper quantiles of credit and debit amounts in each month.
+
+    Each bundle gives evenly spaced amounts, weighted by its rows, and the quantiles are read off all of those.
+    """
+    group, steps = ("month", "transaction_type"), QUANTILE_ACCURACY
+    grid = F.expr(f"array({', '.join(f'{step / steps}d' for step in range(1, steps + 1))})")
+    points = (
+        transactions.where(present("timestamp", "amount"))
         .where(F.col("transaction_type").isin("credit", "debit"))
-        .groupBy(utc_month(F.col("timestamp")).alias("month"), "transaction_type")
-        .agg(F.count("*").alias("amounts"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
+        .groupBy(utc_month(F.col("timestamp")).alias("month"), "transaction_type", _bundle())
+        .agg(F.count("*").alias("rows"), F.percentile_approx(F.col("amount").cast("double"), grid, steps).alias("grid"))
+        .select(*group, "rows", F.explode("grid").alias("amount"))
+        .groupBy(*group, "amount")
+        .agg(F.sum("rows").alias("weight"))
     )
+    in_group = Window.partitionBy(*group)
+    share = F.sum("weight").over(in_group.orderBy("amount")) / F.sum("weight").over(in_group)
+    quantiles = (F.min(F.when(F.col("share") >= q, F.col("amount"))).alias(name) for name, q in QUANTILES.items())
+    amounts = F.expr(f"sum(weight) div {steps}").alias("amounts")
+    return points.withColumn("share", share).groupBy(*group).agg(amounts, *quantiles)
 
 
 def user_sketches(events: DataFrame) -> DataFrame:
@@ -41,10 +55,11 @@ def user_sketches(events: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of users, not on the order or repetition of their events.
     """
     return (
-        events.coalesce(MAX_SKETCHING_TASKS)
-        .where(present("user_id", "city_geoip", "event_time"))
-        .groupBy(utc_month(F.col("event_time")).alias("month"), F.col("city_geoip").alias("city"))
+        events.where(present("user_id", "city_geoip", "event_time"))
+        .groupBy(utc_month(F.col("event_time")).alias("month"), F.col("city_geoip").alias("city"), _bundle())
         .agg(F.count("*").alias("events"), F.theta_sketch_agg("user_id", SKETCH_LOG_SIZE).alias("users"))
+        .groupBy("month", "city")
+        .agg(F.sum("events").alias("events"), F.theta_union_agg("users", SKETCH_LOG_SIZE).alias("users"))
     )
 
 
@@ -57,13 +72,21 @@ def active_users(sketches: DataFrame) -> DataFrame:
 def heavy_users(events: DataFrame, share: float = 0.005) -> DataFrame:
     """The users with at least ``share`` of the signed-in events.
 
-    A frequent-items sketch of ``2 / share`` counters names every such user, and some others. A second
-    scan counts just those, so the rows reported are in fact exact.
+    Each bundle's frequent-items sketch names its ``5 / share`` commonest users. That misses at most a fifth of a
+    heavy user's events, so they are among the ``2 / share`` with the largest sums. A second scan counts just those,
+    so the rows reported are in fact exact.
     """
     users = events.select("user_id").where(present("user_id"))
-    candidates = users.coalesce(MAX_SKETCHING_TASKS).freqItems(["user_id"], share / 2).first()[0]
+    named = math.ceil(5 / share)
+    bundles = users.groupBy(_bundle()).agg(F.expr(f"approx_top_k(user_id, {named}, {10 * named})").alias("commonest"))
+    sums = bundles.select(F.inline("commonest")).groupBy("item").agg(F.sum("count").alias("count"))
+    candidates = [row.item for row in sums.orderBy(F.desc("count"), "item").take(math.ceil(2 / share))]
     candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id"))
     counts = users.groupBy(candidate.alias("user_id")).agg(F.count("*").alias("approx_rows"))
     tally = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("approx_rows").alias("total_rows"))
     reported = tally.select(F.inline("counts"), "total_rows").where(present("user_id"))
     return reported.where(F.col("approx_rows") / F.col("total_rows") >= share)
+
+
+def _bundle() -> Column:
+    return (F.spark_partition_id() % BUNDLES).alias("bundle")

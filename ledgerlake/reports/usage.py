@@ -13,6 +13,8 @@ from ledgerlake.functions.dates import micros, micros_between, time_bucket, utc_
 from ledgerlake.functions.names import present
 from ledgerlake.functions.statistics import ratio, sum_or_zero
 from ledgerlake.operators.asof import asof_join
+from ledgerlake.operators.joins import lookup
+from ledgerlake.sources.scratch import store
 
 # The length in days of each window, which ends on the reported day.
 ACTIVE_WINDOWS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
@@ -110,8 +112,9 @@ def ratings_by_version(users: DataFrame, events: DataFrame, low_stars: float = 2
     """Ratings of one to five stars by the app version in use when they were given; null if none is known."""
     stars = F.col("stars")
     rated = users.where(present("user_id", "rated_at") & stars.between(1, 5))
-    ratings = rated.select("user_id", "rated_at", stars).distinct()
+    ratings = store(rated.select("user_id", "rated_at", stars).distinct(), "ratings")
     versions = events.select("user_id", "seq", "event_time", "app_version").where(present("app_version"))
+    versions = lookup(versions, ratings.select("user_id").distinct(), "user_id", "left_semi")
     return (
         asof_join(ratings, versions, "user_id", "rated_at", "event_time", tie_break="seq")
         .groupBy("app_version")
