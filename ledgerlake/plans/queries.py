@@ -13,6 +13,7 @@ from ledgerlake.plans import etl, features, measures, profile
 from ledgerlake.plans.extract import stage_declared
 from ledgerlake.plans.lake import Lake
 from ledgerlake.plans.profile import PROFILE_INPUTS, read_profile_inputs
+from ledgerlake.sources import files, postgres
 from ledgerlake.sources.database import Database
 from ledgerlake.sources.exports import ANALYTICS, TRANSACTIONS, USERS, load_exports
 from ledgerlake.sources.parquet import replace_table
@@ -67,6 +68,23 @@ def publish_profile(
     return without_dots(etl.published_profile(spark, database))
 
 
+def postgres_load_check(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    table: str = f"public.{etl.SERVING_TABLE}",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The profile values that PostgreSQL would refuse. ``<output_dir>/create_table.sql`` defines ``table``."""
+    output_dir, profile_path = output_dir or scratch_path(spark, "load-check"), Lake(data_dir).profile
+    if not files.exists(spark, profile_path):
+        profile_path = scratch_path(spark, "profile")
+        replace_table(profile.build_profile(read_profile_inputs(spark, data_dir), run_time), profile_path)
+    stored = spark.read.parquet(profile_path)
+    files.write_bytes(spark, f"{output_dir}/create_table.sql", postgres.create_statement(stored, table).encode())
+    return postgres.load_check(stored)
+
+
 def user_profile_compact(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The analysts' 18-column profile, straight from the raw exports with nothing stored."""
     return without_dots(profile.compact_profile(read_profile_inputs(spark, data_dir), run_time))

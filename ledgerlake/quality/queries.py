@@ -16,8 +16,9 @@ from ledgerlake.operators.fields import Cell, Field, Member, decode_documents, e
 from ledgerlake.operators.inference import column_census
 from ledgerlake.operators.joins import stack
 from ledgerlake.operators.normalize import Sample, Step
-from ledgerlake.plans.extract import write_normalized
-from ledgerlake.quality import coverage, schemas, validation, values
+from ledgerlake.plans.extract import staged_tables, write_normalized
+from ledgerlake.plans.lake import Lake, read_staged
+from ledgerlake.quality import coverage, schemas, user_ids, validation, values
 from ledgerlake.sources.exports import ANALYTICS, CHANGE_LOGS, EXPORTS, TRANSACTIONS, USERS, Export, PerExport
 from ledgerlake.sources.parquet import replace_table, spread_if_small
 from ledgerlake.sources.scratch import scratch_path, store
@@ -174,6 +175,12 @@ def profile_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.overcounted_users(TRANSACTIONS.decode(raw, *fields), current_records(TRANSACTIONS, raw, fields))
 
 
+def repair_user_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The user ids that match no account; the staged tables are written to the lake ``output_dir`` with them mended."""
+    repaired = Lake(output_dir or scratch_path(spark, "repaired"))
+    return user_ids.repair_user_ids(read_staged(spark, staged_tables(spark, data_dir)), repaired.staged_paths)
+
+
 def _per_source(spark: SparkSession, exports: Iterable[Export], job: Callable[[Export], DataFrame]) -> DataFrame:
     def labelled(export: Export) -> DataFrame:
         return job(export).select(F.lit(export.name).alias("source"), "*")

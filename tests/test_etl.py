@@ -8,15 +8,17 @@ from ledgerlake import cli
 from ledgerlake.functions.names import without_dots
 from ledgerlake.plans import duckdb_sql, queries
 from ledgerlake.plans.etl import published_profile, run_etl
-from ledgerlake.plans.extract import extract, ingest
+from ledgerlake.plans.extract import declared_rows, extract, ingest, stage
+from ledgerlake.plans.features import device_profile
 from ledgerlake.plans.lake import Lake, read_staged
 from ledgerlake.plans.profile import transform
 from ledgerlake.quality.duckdb_sql import REJECTS
 from ledgerlake.sources import database as jdbc
 from ledgerlake.sources.csv_files import write_csv
 from ledgerlake.sources.database import Database
-from ledgerlake.sources.exports import EXPORTS, TRANSACTIONS, USERS, PerExport
+from ledgerlake.sources.exports import ANALYTICS, EXPORTS, TRANSACTIONS, USERS, PerExport
 from ledgerlake.sources.parquet import replace_table
+from tests.awkward import write_tables
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -32,7 +34,7 @@ def csv_paths(spark, awkward_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def lake(spark, csv_paths, tmp_path_factory):
     staged = Lake(str(tmp_path_factory.mktemp("lake")))
-    extract(spark, csv_paths, staged, multiline=True)
+    extract(spark, csv_paths, staged)
     return staged
 
 
@@ -53,6 +55,67 @@ def test_staged_users_have_sparse_leaves_but_no_location_logs(spark, lake):
     assert not columns & {"data_location_our_logs", "data_location_past_logs"}
 
 
+def test_location_logs_are_only_in_rejects_and_erased_there(spark, tmp_path):
+    whole = '{"id":"open","location":{"our_logs":[{"lat":31.5204}],"past_logs":{"a":31.5204},"our_logs_enabled":true}}'
+    # The cut-off documents are made up for the test.
+    users = [("open", "1", "CREATE", whole), ("open", "2", "UPDATE", whole[:-2]), ("closed", "1", "CREATE", whole[:-2])]
+    entries = [(user, "1", "CREATE", f'{{"user_id": "{user}","amou') for user in ("open", "closed")]
+    data_dir = write_tables(tmp_path, {"raw_users": [*users, ("closed", "2", "DELETE")], "raw_transactions": entries})
+    lake = Lake(str(tmp_path / "lake"))
+    staged = PerExport(*(stage(export, export.load(spark, data_dir), lake) for export in EXPORTS))
+    for table in (staged.users, declared_rows(USERS, USERS.load(spark, data_dir))):
+        content = str(table.collect())
+        assert "31.5204" not in content and "our_logs_enabled" in content
+
+    cli.main(["erase", f"--lake={lake.root}", f"--output={tmp_path}/work"], spark)
+    for path in lake.rejects_paths:
+        assert_rows(spark.read.parquet(path).select("row.document_id"), [("open",)])
+
+
+def test_exports_without_positions_are_ordered_by_delivery_file_and_line(spark, tmp_path):
+    def deliver(number, **cities):
+        folder = tmp_path / str(number) / f"{ANALYTICS.name}.csv"
+        folder.mkdir(parents=True)
+        for name, rows in cities.items():
+            (folder / name).write_text("\n".join([",".join(ANALYTICS.required), *(f"u,,{city},," for city in rows)]))
+        return ANALYTICS.decode(ANALYTICS.load(spark, str(folder.parent), number))
+
+    first, second = deliver(1, a=["Quetta", "Multan"], b=["Attock"] * 5000), deliver(2, a=["Abbottabad"])
+    assert_rows(device_profile(second.union(first)).select("city"), [("Quetta",)])
+
+
+def test_postgres_load_is_rehearsed_without_a_server(spark, tmp_path):
+    entries = [("t", "0", "CREATE", f'{{"user_id":"u","transaction_type":"{side}"}}') for side in ("credit", "debit")]
+    event = (1, "u", None, None, None, "ur", "La\0hore", "1.0")
+    tables = {"raw_transactions": entries, "raw_users": [("u", "0", "CREATE", '{"id":"u"}')], "raw_analytics": [event]}
+    check = queries.postgres_load_check(spark, write_tables(tmp_path, tables), output_dir=str(tmp_path))
+    columns = [
+        ("user_id", "text", 0),
+        ("rating", "double precision", 1),
+        ("user_last_activity", "timestamp", 1),
+        ("days_since_last_activity", "integer", 1),
+        ("days_since_signup", "integer", 1),
+        ("created_at", "timestamp", 0),
+        ("amount_of_credits", "double precision", 1),
+        ("amount_of_debits", "double precision", 1),
+        ("no_of_credits", "bigint", 0),
+        ("no_of_debits", "bigint", 0),
+        ("amount_of_total_transactions", "double precision", 1),
+        ("no_of_transactions", "bigint", 0),
+        ("calculated_fields.median_gmv_per_month", "double precision", 1),
+        ("calculated_fields.median_trans_per_month", "bigint", 0),
+        ("calculated_fields.months_transacting", "bigint", 0),
+        ("language", "text", 0),
+        ("city", "text", 0),
+        ("app_version", "text", 0),
+        ("phone_model", "text", 1),
+    ]
+    numbered = enumerate(columns, start=1)
+    assert_rows(check, [(n, f'"{name}"', kind, 1, nulls, int(name == "city")) for n, (name, kind, nulls) in numbered])
+    statement = (tmp_path / "create_table.sql").read_text()
+    assert statement.startswith('CREATE TABLE public.etl_data (\n    "user_id" TEXT,\n    "rating" FLOAT8,')
+
+
 def test_staging_reports_rejects_and_clashes(spark, awkward_dir, lake):
     rejects = spark.read.parquet(f"{lake.reports(TRANSACTIONS)}/rejects").select("row.document_id", "text", "reason")
     expected = f"SELECT document_id, data AS text, reason FROM ({REJECTS}) WHERE source = '{TRANSACTIONS.name}'"
@@ -65,11 +128,11 @@ def test_whole_job_over_an_earlier_run_and_stage_by_stage(spark, awkward_dir, cs
     exports = [f"--{name}={path}" for name, path in csv_paths._asdict().items()]
     in_lake, to_database = f"--lake={lake.root}", f"--jdbc-url={database.url}"
     at_time = "--run-time=2022-05-01T05:00+05:00"
-    cli.main(["etl", *exports, "--multiline", in_lake, at_time, to_database], spark)
+    cli.main(["etl", *exports, in_lake, at_time, to_database], spark)
     assert_matches_sql(without_dots(published_profile(spark, database)), duckdb_sql.USER_PROFILE, awkward_dir)
 
     cli.main(["transform", in_lake, at_time], spark)
-    cli.main(["load", in_lake, to_database], spark)
+    cli.main(["load", in_lake, to_database, "--connections=2", "--batch-size=3"], spark)
     published = published_profile(spark, database)
     assert "calculated_fields.months_transacting" in published.columns
     assert_matches_sql(without_dots(published), duckdb_sql.USER_PROFILE, awkward_dir)
