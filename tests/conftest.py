@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 
 import pytest
 from hypothesis import settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.session import build_session
 from tests.awkward import awkward_tables, write_tables
@@ -53,19 +53,25 @@ def unhelpful_session(configure) -> None:
         configure(name, value)
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -76,3 +82,14 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def run(spark, tmp_path) -> Callable[..., DataFrame]:
+    """Runs a query on the given raw rows."""
+
+    def on_rows(query, transactions=(), users=(), analytics=(), csv_lines=(), **options) -> DataFrame:
+        tables = {"transactions": transactions, "users": users, "analytics": analytics, "csv_lines": csv_lines}
+        return query(spark, write_tables(tmp_path, {f"raw_{name}": rows for name, rows in tables.items()}), **options)
+
+    return on_rows
