@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.json_values import parse_sealed
 from ledgerlake.plans import features, profile, queries
 from ledgerlake.plans.extract import stage_declared
 from ledgerlake.plans.lake import Lake, read_staged
@@ -116,7 +117,8 @@ def test_profile_scans_and_shuffles_each_table_once(spark, small_dir, tmp_path,
 
 def test_documents_are_parsed_once_and_never_in_python(spark, small_dir, capsys):
     plan = plan_of(queries.user_profile_compact(spark, small_dir), capsys)
-    assert plan.count("parseJson") == 2
+    one_parse = plan_of(spark.range(1).select(parse_sealed(F.col("id").cast("string"))), capsys)
+    assert plan.count("parseJson") == 2 * one_parse.count("parseJson") > 0
     assert "Python" not in plan and "ExistingRDD" not in plan
 
 
