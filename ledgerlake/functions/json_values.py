@@ -79,7 +79,7 @@ def parse_document(text: Column) -> Column:
 
     This is interpreted, so it suits rare values; whole columns go through ``decode_documents``.
     """
-    return with_value(text, lambda known: with_value(parse_sealed(known), lambda parsed: unseal_document(parsed, known)))
+    return with_value(text, lambda json: with_value(parse_sealed(json), lambda parsed: unseal_document(parsed, json)))
 
 
 def unfolded(entries: Column) -> Column:

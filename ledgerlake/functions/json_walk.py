@@ -60,8 +60,8 @@ def _children(parent: Column, open_strings: bool) -> Column:
         )
 
     def of_object(entries: Column) -> Column:
-        in_place = with_value(unfolded(entries), lambda real: F.when(real.isNotNull(), F.array(node(path, real, depth))))
-        return F.coalesce(in_place, nodes(entries, depth))
+        itself = with_value(unfolded(entries), lambda real: F.when(real.isNotNull(), F.array(node(path, real, depth))))
+        return F.coalesce(itself, nodes(entries, depth))
 
     children = with_value(members(value), of_object)
     if not open_strings:

@@ -42,8 +42,9 @@ def test_snapshots_see_only_earlier_rows(run):
 
 def test_user_measures_need_only_one_export(run):
     known = account("known", rating={"stars": 4}, user_signup_date=seconds("2022-04-30T23:59:59"))
+    events = [event("seen", city_geoip="Swat"), event(None)]
     assert_rows(
-        run(queries.user_measures, [entry("payer", "debit", 3)], [known], [event("seen", city_geoip="Swat"), event(None)]),
+        run(queries.user_measures, [entry("payer", "debit", 3)], [known], events),
         [
             ("known", 4.0, None, None, 1, at("2022-05-01"), *[None] * 13),
             ("payer", *[None] * 5, None, 3.0, None, 1, 3.0, 1, 3.0, 1, 1, *[None] * 4),

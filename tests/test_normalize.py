@@ -122,7 +122,7 @@ def test_finding_and_filling_columns_share_one_parse(spark, capsys):
 
 
 def test_samples_of_a_partitioned_table_are_independent(spark, tmp_path):
-    spark.range(2000, numPartitions=1).withColumn("key", F.col("id") % 200).write.parquet(str(tmp_path), "append", "key")
+    spark.range(2000, numPartitions=1).selectExpr("id", "id % 200 as key").write.parquet(str(tmp_path), "append", "key")
     rows = spark.read.parquet(str(tmp_path))
     assert all(abs(Sample(seed=seed).draw(rows).count() - 800) <= 113 for seed in range(10))
 

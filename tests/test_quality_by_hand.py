@@ -93,7 +93,8 @@ def test_schema_drift_skips_months_without_documents(run):
 
 
 def test_column_stats_break_ties_by_bytes(run):
-    stats = run(queries.analytics_column_stats, analytics=[event(city_geoip=city) for city in [*"aaZZ", "😀😀", "null", ""]])
+    events = [event(city_geoip=city) for city in [*"aaZZ", "😀😀", "null", ""]]
+    stats = run(queries.analytics_column_stats, analytics=events)
     expected = [("city_geoip", 2, 3, 2, "Z", 2), ("device_id", 7, 0, None, None, None)]
     assert_rows(stats.where("column_name in ('city_geoip', 'device_id')"), expected)
 

@@ -42,8 +42,8 @@ def test_changes_that_tie_go_to_the_greatest_text(run):
 def test_aging_bands_end_on_days_30_60_and_90(run):
     credits = {"2022-01-01": 50, "2022-01-30": 32, "2022-01-31": 16, "2022-03-01": 8, "2022-03-02": 4}
     credits |= {"2022-03-31 23:59:59": 2, "2022-04-01": 1, "2022-05-01": 1000}
-    rows = [entry(amount=amount, time=time) for time, amount in credits.items()] + [entry("u", "debit", 52, "2021-01-01")]
-    rows += [entry("settled", side, 5) for side in ("credit", "debit")]
+    rows = [entry(amount=amount, time=time) for time, amount in credits.items()]
+    rows += [entry("u", "debit", 52, "2021-01-01"), entry("settled", "credit", 5), entry("settled", "debit", 5)]
     assert_rows(run(queries.receivables_aging, rows), [("u", "c", 61.0, 1.0, 6.0, 24.0, 30.0, at("2022-01-30"))])
 
 
@@ -56,7 +56,8 @@ def test_repayment_times_weigh_days_by_money(run):
 def test_double_entries_lie_at_most_a_minute_apart(run):
     saved = [("b", 100, "00:00"), ("a", "100", "00:00"), ("c", 100.0, "01:00"), ("d", 100, "02:01"), ("e", 99, "02:01")]
     rows = [entry(amount=amount, time=f"2022-01-01 00:{time}", document_id=name) for name, amount, time in saved]
-    assert_rows(run(queries.double_entries, rows * 2), [("b", "a", "u", "c", 100.0, 0), ("c", "b", "u", "c", 100.0, 60)])
+    expected = [("b", "a", "u", "c", 100.0, 0), ("c", "b", "u", "c", 100.0, 60)]
+    assert_rows(run(queries.double_entries, rows * 2), expected)
 
 
 def test_gmv_goes_to_the_business_type_of_its_time(run):
@@ -129,9 +130,10 @@ def test_a_pause_of_exactly_30_minutes_continues_a_session(run):
 def test_version_adoption_by_weeks_from_monday(run):
     seen = [("a", "03", "1"), ("a", "09", "3"), ("a", "09", "2.1"), ("a", "24", "2.10"), ("b", "30", "2.10")]
     events = [event(user, f"2022-01-{day}", app_version=version) for user, day, version in [*seen, ("c", "03", "1")]]
+    first, later = date(2022, 1, 3), date(2022, 1, 24)
     assert_rows(
         run(queries.app_version_adoption, analytics=[*events, event("a", "2022-01-25")]),
-        [(date(2022, 1, 3), "2.1", 1, 0.5, 0), (date(2022, 1, 3), "1", 1, 0.5, 0), (date(2022, 1, 24), "2.10", 2, 1.0, 1)],
+        [(first, "2.1", 1, 0.5, 0), (first, "1", 1, 0.5, 0), (later, "2.10", 2, 1.0, 1)],
     )
 
 
