@@ -178,15 +178,20 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owners = np.repeat(np.arange(len(block)), np.diff(offsets)) << _HASH_BITS
             pairs = np.concatenate([(owners | hashes)[is_gram] for hashes, is_gram in _grams(text)])
             pairs, counts = np.unique(pairs, return_counts=True)
-            toxic, is_toxic = is_toxic[pairs >> _HASH_BITS].astype(np.int8), is_toxic[len(block) :]
-            tallies.append(pa.table([pairs & (1 << _HASH_BITS) - 1, counts, counts * toxic, toxic], _TALLY))
-        totals = pa.concat_tables(tallies).group_by("hash", use_threads=False)
-        yield from totals.aggregate([(name, "sum") for name in _TALLY[1:]]).rename_columns(_TALLY).to_batches()
+            toxic, is_toxic = is_toxic[pairs >> _HASH_BITS], is_toxic[len(block) :]
+            tallies.append(_summed(pairs & (1 << _HASH_BITS) - 1, counts, counts * toxic, toxic))
+        yield pa.record_batch(_summed(*map(np.concatenate, zip(*tallies))), _TALLY)
+
+
+def _summed(hashes: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(hashes)
+    firsts = np.flatnonzero(np.diff(hashes[order], prepend=-1))
+    return [hashes[order[firsts]], *(np.add.reduceat(values[order], firsts, dtype=np.int32) for values in counts)]
 
 
 def _candidate_cues(examples: DataFrame, training: Training) -> Cues:
     texts = examples.select(utf8_bytes("restored").alias("restored"), "toxic")
-    tallies = texts.mapInArrow(_count_grams, ", ".join(f"{name} bigint" for name in _TALLY))
+    tallies = texts.mapInArrow(_count_grams, "hash bigint, occurrences int, in_toxic int, toxic_examples int")
     totals = tallies.groupBy("hash").agg(*(F.sum(name).alias(name) for name in _TALLY[1:]))
     precision = F.col("in_toxic") / (F.col("occurrences") + _DOUBT)
     candidates = totals.where((F.col("toxic_examples") >= 2) & (precision >= training.min_precision))
