@@ -62,7 +62,7 @@ def judge_urls(
     """
     located = pages.select(
         "page_id",
-        _lower(F.regexp_extract(F.ifnull("url", F.lit("")), _HOST_AND_PATH, 1)).alias("host"),
+        _host().alias("host"),
         F.regexp_extract(F.ifnull("url", F.lit("")), _HOST_AND_PATH, 2).alias("path"),
         "html",
     ).withColumn("fit", _longest_fit(rules))
@@ -81,6 +81,13 @@ def judge_urls(
     return judged.select("page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "trust", "distrust")
 
 
+def seeds_by_name(pages: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
+    """Blocked ``seeds`` for ``judge_urls``: the pages' hosts with one of these words between their dots and hyphens."""
+    hosts = pages.select(_host().alias("host")).distinct()
+    named = hosts.where(F.arrays_overlap(F.split("host", "[.-]"), F.lit(list(blocked_words))))
+    return named.select("host", F.lit(0.0).alias("trusted"), F.lit(1.0).alias("blocked"))
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """The distinct edges (``source``, ``target``) from each page's ``host`` to the other hosts in its ``html``."""
     targets = F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST))))
@@ -134,6 +141,10 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def _host() -> Column:
+    return _lower(F.regexp_extract(F.ifnull("url", F.lit("")), _HOST_AND_PATH, 1))
+
+
 def _node(walk: str, host: str) -> Column:
     return F.struct(F.lit(walk).alias("walk"), F.col(host).alias("host"))
 

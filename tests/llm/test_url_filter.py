@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerlake.llm.queries import URL_RULES, url_verdicts
-from ledgerlake.llm.url_filter import Propagation, Rule, host_standing, judge_urls
+from ledgerlake.llm.url_filter import Propagation, Rule, host_standing, judge_urls, seeds_by_name
 from tests.comparison import assert_rows
 from tests.llm.corpora import read_rows, with_clashes
 
@@ -74,6 +74,13 @@ def test_standing_equals_power_iteration_with_a_hub(spark, unhelpful_session):
         assert found[:, walk] == pytest.approx(rank)
 
 
+def test_hosts_can_be_seeds_by_their_name(spark):
+    html = {"big-Casino.test": "", "casinos.test": "", "fan.test": links("big-casino.test")}
+    pages = spark.createDataFrame([(1, f"http://{host}/", text) for host, text in html.items()], PAGES)
+    judged = judge_urls(pages, [], seeds_by_name(pages, ["casino"])).select("host", "verdict")
+    assert_rows(judged, [("big-casino.test", "block"), ("casinos.test", "allow"), ("fan.test", "block")])
+
+
 def test_no_rows(spark):
     assert judge_urls(spark.createDataFrame([], PAGES), []).collect() == []
 
