@@ -101,3 +101,9 @@ def code_points(text: str) -> np.ndarray:
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def as_little_endian(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """``ids`` cut into consecutive byte strings of unsigned 32-bit numbers."""
+    data = ids.astype("<u4", copy=False).view(np.uint8)
+    return TextBlock(data, 4 * offsets.astype(np.int64)).to_arrow().cast(pa.binary())

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.blocks import TextBlock, as_lists, running_total
+from ledgerlake.llm.blocks import TextBlock, as_lists, as_little_endian, running_total
 from ledgerlake.llm.piece_cache import PieceCache
 from ledgerlake.llm.pretokenizer import piece_starts
 from ledgerlake.llm.tasks import per_block, prepare_workers, with_fields
@@ -102,6 +102,15 @@ def decode_ids(rows: DataFrame, bpe: ByteBpe) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
 
 
+def round_trip(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """Encode and decode in one pass, to show that nothing is lost. Odd input is treated as in ``encode_texts``.
+
+    Adds ``packed_ids``, the ids as little-endian 32-bit numbers, and ``decoded``.
+    """
+    both_ways = partial(_round_trip, _shared(docs.sparkSession, bpe))
+    return with_fields(docs, per_block(both_ways, "packed_ids binary, decoded binary", F.make_valid_utf8("text")))
+
+
 def _shared(spark: SparkSession, bpe: ByteBpe) -> Broadcast:
     prepare_workers(spark)
     return spark.sparkContext.broadcast(ByteBpe(bpe.ranks))
@@ -109,3 +118,8 @@ def _shared(spark: SparkSession, bpe: ByteBpe) -> Broadcast:
 
 def _encode(shared: Broadcast, block: TextBlock) -> tuple[pa.ListArray, pa.ListArray]:
     return shared.value.encode(block)
+
+
+def _round_trip(shared: Broadcast, block: TextBlock) -> tuple[pa.Array, pa.Array]:
+    ids, _ = shared.value.encode(block)
+    return as_little_endian(ids.flatten().to_numpy(), ids.offsets.to_numpy()), shared.value.decode(ids)

@@ -1,12 +1,9 @@
 """Each operator on a whole table of a data folder, with production settings and digests in place of bulky results."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.blocks import TextBlock, running_total
-from ledgerlake.llm.bpe import ByteBpe, decode_ids, encode_texts
+from ledgerlake.llm.bpe import ByteBpe, round_trip
 from ledgerlake.llm.chat import format_chats
 from ledgerlake.llm.decontamination import find_contamination
 from ledgerlake.llm.html_text import extract_main_text
@@ -113,12 +110,10 @@ def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, a digest of their ids, and a digest of what those decode to."""
     bpe = ByteBpe.load(vocabulary_path(RANKS_FILE, tokenizer_dir))
-    encoded = encode_texts(_table(spark, data_dir, "documents"), bpe)
-    packed = encoded.select("doc_id", "ids", F.arrow_udf(_little_endian, "binary")("ids").alias("packed"))
-    return decode_ids(packed, bpe).select(
+    return round_trip(_table(spark, data_dir, "documents"), bpe).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2("packed", 256).alias("ids_sha256"),
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -134,8 +129,3 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-
-
-def _little_endian(ids: pa.Array) -> pa.Array:
-    numbers, bounds = ids.flatten().to_numpy().astype("<u4"), running_total(ids.value_lengths().to_numpy())
-    return TextBlock(numbers.view(np.uint8), 4 * bounds).to_arrow().cast(pa.binary())

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerlake.llm.blocks import TextBlock, as_lists, text_blocks
+from ledgerlake.llm.blocks import as_lists, as_little_endian, text_blocks
 from ledgerlake.llm.library_tokenizer import LibraryTokenizer
 from ledgerlake.llm.tasks import prepare_workers, row_key, utf8_bytes
 from ledgerlake.llm.vocabulary import read_vocabulary
@@ -115,7 +115,8 @@ def _write_shard(
     entry = {"shard": shard, "file": f"tokens-{shard:06d}-{uuid.uuid4().hex}.arrows", "n_sequences": 0, "n_tokens": 0}
     file_system, path = FileSystem.from_uri(folder)
     file_system.create_dir(path)
-    with file_system.open_output_stream(f"{path}/{entry['file']}") as sink, pa.ipc.new_stream(sink, first.schema) as out:
+    sink = file_system.open_output_stream(f"{path}/{entry['file']}")
+    with sink, pa.ipc.new_stream(sink, first.schema) as out:
         for batch in chain([first], sequences):
             out.write_batch(batch)
             entry["n_sequences"] += len(batch)
@@ -173,7 +174,7 @@ def _documents(batches: Iterable[pa.RecordBatch], position: int) -> Iterator[pa.
     ids, starts, doc_ids = np.empty(0, "<u4"), np.empty(0, np.int64), pa.array([], pa.int64())
 
     def finished(bounds: np.ndarray) -> pa.RecordBatch:
-        packed = TextBlock(ids.view(np.uint8), 4 * bounds).to_arrow().cast(pa.binary())
+        packed = as_little_endian(ids, bounds)
         return pa.record_batch([doc_ids[: len(packed)], position + bounds[:-1], np.diff(bounds), packed], _DOCUMENTS)
 
     for batch in batches:
