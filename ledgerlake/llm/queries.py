@@ -13,7 +13,7 @@ from ledgerlake.llm.simhash import near_duplicate_groups
 from ledgerlake.llm.tasks import utf8_bytes
 from ledgerlake.llm.token_files import read_token_files, write_token_files
 from ledgerlake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from ledgerlake.llm.url_filter import Rule, judge_urls
+from ledgerlake.llm.url_filter import Rule, judge_urls, seeds_by_name
 from ledgerlake.llm.vocabulary import vocabulary_path
 from ledgerlake.sources.parquet import spread_if_small
 from ledgerlake.sources.scratch import scratch_path
@@ -28,6 +28,8 @@ URL_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
+# Words in host names that mark adverts, gambling, pornography and spam.
+BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -61,7 +63,8 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the rule that fits it or else by its host's standing."""
-    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES)
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return judge_urls(pages, URL_RULES, seeds_by_name(pages, BLOCKED_HOST_WORDS))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
