@@ -4,7 +4,9 @@ An article's paragraphs share a few tag paths that carry long, punctuated text;
 little text over many nodes. Each page is judged alone, so nothing is shuffled.
 """
 
+import math
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +21,9 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 # Tags that lay out one piece of content and do not part it from its surroundings.
 _FLOW_TAGS = frozenset("blockquote dd dl figure hgroup li ol p tbody tfoot thead ul".split())
 _WEIGHT_BESIDE_ARTICLE = 0.02
+_WEIGHT_UNTITLED = 0.1
+# More prose than stands beside the name of a site.
+_TITLED_CHARS = 150
 
 
 @dataclass(frozen=True)
@@ -29,7 +34,7 @@ class PathRatios:
     further out. A path with more than ``max_link_share`` of its text in links is a menu.
     """
 
-    threshold: float = 0.4
+    threshold: float = 0.5
     decay: float = 0.25
     max_link_share: float = 0.7
 
@@ -57,10 +62,11 @@ def main_text(html: str, ratios: PathRatios = PathRatios()) -> str:
     nodes, chars, link_chars, marks = totals.T
 
     is_heading = np.array([path.tag in HEADINGS for path in paths])
-    weights = _weights(paths, parents, chars) * (is_heading | (link_chars <= ratios.max_link_share * chars))
     prose, marks, nodes = chars - link_chars, marks + (nodes > 0), np.maximum(nodes, 1)
+    usable = _outside_furniture(paths, parents, chars) & (is_heading | (link_chars <= ratios.max_link_share * chars))
+    weights = usable * _standing(paths, parents, prose * usable)
     features = np.column_stack([prose, prose / nodes, marks, marks / nodes]) * weights[:, None]
-    scores = np.prod(_smoothed(features, paths, parents, ratios.decay), axis=1) ** 0.25 * (weights > 0)
+    scores = usable * [_fused(smooth) for smooth in _smoothed(features.tolist(), paths, parents, ratios.decay)]
     is_content = (scores > 0) & (scores >= ratios.threshold * scores[on_path].max())
     return "\n".join(block.text for block, index in zip(blocks, on_path) if is_content[index])
 
@@ -74,34 +80,63 @@ def _counts(block: Block) -> tuple[int, int, int, int]:
     return 1, len(block.text), block.link_chars, len(_PUNCTUATION.findall(block.text))
 
 
-def _weights(paths: list[TagPath], parents: list[int], chars: np.ndarray) -> np.ndarray:
-    """What the names along each path say: 0 inside furniture, and little outside an article that has text."""
-    within, holds_title = chars.tolist(), [path.tag in ("h1", "main") for path in paths]
-    for index in range(len(paths) - 1, 0, -1):
-        within[parents[index]] += within[index]
-        holds_title[parents[index]] |= holds_title[index]
+def _sums_within(values: Sequence[float], parents: list[int]) -> list[float]:
+    """Each path's value plus those of all paths below it."""
+    sums = list(map(float, values))
+    for index in range(len(sums) - 1, 0, -1):
+        sums[parents[index]] += sums[index]
+    return sums
+
+
+def _sums_along(values: Sequence[float], parents: list[int]) -> np.ndarray:
+    """Each path's value plus those of all paths above it."""
+    sums = list(map(float, values))
+    for index in range(1, len(sums)):
+        sums[index] += sums[parents[index]]
+    return np.array(sums)
+
 
-    furniture = [0] * len(paths)
-    for index, (path, parent) in enumerate(zip(paths, parents)):
+def _outside_furniture(paths: list[TagPath], parents: list[int], chars: np.ndarray) -> np.ndarray:
+    """Whether no name along a path says that it surrounds the article."""
+    sizes, titles = _sums_within(chars, parents), _sums_within([path.tag in ("h1", "main") for path in paths], parents)
+    furniture = []
+    for path, size, holds_title in zip(paths, sizes, titles):
         # A form or a "has-sidebar" layout around the title and most of the page is no furniture.
-        wraps_page = holds_title[index] and 2 * within[index] > within[0] and path.tag != "header"
-        is_layout = wraps_page or path.tag in ("html", "body", "main")
-        furniture[index] = furniture[parent] + (path.is_furniture and not is_layout)
-    in_article = np.array([path.in_article for path in paths])
-    is_title = np.array([path.tag == "h1" or path.tag in HEADINGS and path.parent.tag == "header" for path in paths])
+        wraps_page = holds_title and 2 * size > sizes[0] and path.tag != "header"
+        furniture.append(path.is_furniture and not wraps_page and path.tag not in ("html", "body", "main"))
     # An article's title may stand in the article's own header.
-    usable = np.array(furniture) <= (is_title & in_article)
-    return usable * np.where(in_article | ~chars[usable & in_article].any(), 1.0, _WEIGHT_BESIDE_ARTICLE)
+    is_title = [path.tag == "h1" or path.tag in HEADINGS and path.parent.tag == "header" for path in paths]
+    return _sums_along(furniture, parents) <= np.logical_and(is_title, [path.in_article for path in paths])
+
+
+def _standing(paths: list[TagPath], parents: list[int], prose: np.ndarray) -> np.ndarray:
+    """Lower weights beside a marked article, and beside the smallest container of a title and some prose."""
+    in_article, is_title = np.array([(path.in_article, path.tag == "h1") for path in paths]).T
+    sizes, is_titled = _sums_within(prose * ~is_title, parents), np.zeros(len(paths), bool)
+    for index in np.flatnonzero(is_title * prose):
+        while sizes[index] < min(_TITLED_CHARS, sizes[0] / 3):
+            index = parents[index]
+        is_titled[index] = True
+    weights, under_title = np.ones(len(paths)), _sums_along(is_titled, parents) > 0
+    for inside, weight in [(in_article, _WEIGHT_BESIDE_ARTICLE), (under_title, _WEIGHT_UNTITLED)]:
+        weights[~inside] *= weight if prose[inside].any() else 1
+    return weights
+
+
+def _fused(features: Sequence[float]) -> float:
+    return math.prod(features) ** (1 / len(features))
 
 
-def _smoothed(features: np.ndarray, paths: list[TagPath], parents: list[int], decay: float) -> np.ndarray:
-    """Lift each path to the features of its neighbours, so that headings, lists and quotes follow their prose."""
-    lifted = features.copy()
+def _smoothed(features: list[list[float]], paths: list[TagPath], parents: list[int], decay: float) -> list[list[float]]:
+    """Lift each path to the features of its best neighbour, so that headings, lists and quotes follow their prose."""
+    lifted, best_within = list(features), list(features)
     for index in range(len(paths) - 1, 0, -1):
-        parent = parents[index]
-        is_open = paths[index].tag in _FLOW_TAGS or paths[parent].in_article
-        handed_up = np.maximum(features[index], lifted[index] * (1 if is_open else decay))
-        lifted[parent] = np.maximum(lifted[parent], handed_up)
+        tag, parent = paths[index].tag, parents[index]
+        share = 1 if tag in _FLOW_TAGS or paths[parent].in_article and tag != "article" else decay
+        lifted[parent] = max(lifted[parent], features[index], [share * value for value in lifted[index]], key=_fused)
+        best_within[parent] = max(best_within[parent], best_within[index], key=_fused)
     for index in range(1, len(paths)):
-        lifted[index] = np.maximum(lifted[index], lifted[parents[index]])
+        # A title belongs to all that its container holds.
+        titled = best_within[parents[index]] if paths[index].tag == "h1" else lifted[index]
+        lifted[index] = max(titled, lifted[parents[index]], key=_fused)
     return lifted

@@ -32,6 +32,9 @@ REMARKS = f"<p>{TWO} I disagree, strongly!</p>" * 9
         f'<h1>Title</h1><p><b>{ONE}<br><div class="ad">Buy. Now.</div><p>{TWO}<span class="share">Share</span>',
         f'<title>T</title><script>"</p>"</script><style>p{{}}</style>{BODY}<!-- <p>x --><p hidden>{ONE}<a href="cut',
         f'<div class="cookie-notice">{ONE}</div>{BODY}<form><p>{ONE}</p><button>Go</button></form><![odd]>',
+        f'<div class="a">{BODY}</div><div class="b">{REMARKS}</div>',
+        f"<main><article>{BODY}</article><section>{REMARKS}</section></main>",
+        f'<div class="a"><h1>Title</h1><div><div><p>{ONE}<p>{TWO}</div></div></div><div class="b"><p>{ONE}</div>',
     ],
 )
 def test_layouts(page):
@@ -43,8 +46,15 @@ def test_short_blocks_follow_their_prose():
     assert main_text(f"<div>{inner}</div><div id=z>{MENU}</div>") == f"{ONE}\nMore\nfish\nsalt\nGood\nSee this"
 
 
+def test_ratios_alone_choose_between_unnamed_containers():
+    teasers, paragraphs = "<div>Short teaser</div>" * 90, f"<p>{ONE}" * 10
+    page = f'<div id="a">{teasers}</div><div id="b">{paragraphs}</div><div id="c"><p>{TWO}</div>'
+    assert main_text(page) == "\n".join([ONE] * 10)
+
+
 def test_references_and_white_space():
-    assert main_text("<p> a&amp;b\n\t&lt;i&gt; &#233;&#x4E2D;&nbsp; wo<i>r</i>d &amp;lt; </p>") == "a&b <i> é中 word &lt;"
+    page = "<p> a&amp;b\n\t&lt;i&gt; &#233;&#x4E2D;&nbsp; wo<i>r</i>d &amp;lt; </p>"
+    assert main_text(page) == "a&b <i> é中 word &lt;"
 
 
 @settings(max_examples=300)
@@ -63,7 +73,8 @@ def test_odd_rows(spark):
         (f"<p><b>{ONE}<br>" * 10_000, "\n".join([ONE] * 10_000)),
         ("<div>" * 20_000 + ONE, ONE),
     ]
-    pages = with_clashes(spark.createDataFrame([(page, 0, 0) for page, _ in cases], "html string, text int, n_chars int"))
+    rows = [(page, 0, 0) for page, _ in cases]
+    pages = with_clashes(spark.createDataFrame(rows, "html string, text int, n_chars int"))
     assert_rows(extract_main_text(pages).select("text", "n_chars"), [(text, len(text)) for _, text in cases])
     assert extract_main_text(pages.limit(0)).collect() == []
 
