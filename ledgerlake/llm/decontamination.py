@@ -34,8 +34,8 @@ class OverlapLimits:
     """What counts as contamination.
 
     A match is cut once it is ``window`` words long or covers a whole item. A document goes altogether if matches
-    cover more than ``max_coverage`` of its words. One automaton takes about ``automaton_bytes`` of benchmark text,
-    which bounds the memory of each worker and changes no result.
+    cover more than ``max_coverage`` of its words. One automaton takes at most ``automaton_bytes`` of the benchmark
+    and one more item, which bounds what is broadcast and changes no result.
     """
 
     window: int = 10
@@ -80,11 +80,10 @@ def _n_hit(found: Column) -> Column:
 
 def _with_findings(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits) -> tuple[DataFrame, Column]:
     items = benchmark.select(F.col("item_id").cast("string"), utf8_bytes("text").alias("text")).distinct()
-    size = items.agg(F.sum(F.length("text") + F.ifnull(F.octet_length("item_id"), F.lit(0)))).first()[0]
-    parts = max(1, math.ceil((size or 0) / limits.automaton_bytes))
+    parts = _parts_that_fit(items, limits.automaton_bytes)
 
     def findings(part: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        own = items.where(_part_among(parts) == part).collect()
         index = _BenchmarkIndex([item.item_id for item in own], [item.text for item in own], limits.window)
         return per_block(partial(_scan, docs.sparkSession.sparkContext.broadcast(index)), _FINDINGS, "text")
 
@@ -103,6 +102,21 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits)
     return attach(extended, _combined(F.array_prepend(F.ifnull(earlier, F.array()), found)))
 
 
+def _parts_that_fit(items: DataFrame, part_bytes: int) -> int:
+    """A number of parts with which each is measured to hold at most ``part_bytes`` besides its longest item."""
+    size, parts = F.length("text") + F.ifnull(F.octet_length("item_id"), F.lit(0)), 1
+    while True:
+        loads = items.groupBy(_part_among(parts)).agg((F.sum(size) - F.max(size)).alias("load"))
+        largest = loads.agg(F.max("load")).first()[0] or 0
+        if largest <= part_bytes:
+            return parts
+        parts = math.ceil(parts * largest / part_bytes)
+
+
+def _part_among(parts: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+
+
 def _combined(findings: Column) -> Column:
     def absorb(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
