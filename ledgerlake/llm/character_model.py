@@ -1,12 +1,14 @@
-"""A character 4-gram model of how the words of a corpus are spelled.
+"""A character 6-gram model of how the words of a corpus are spelled, with Witten-Bell interpolation.
 
-Text is read as 32 symbols: a word boundary, the letters a to z, and five buckets for all other letters. The
-model therefore has the same bounded size, 2^20 numbers, however large the corpus is.
+Text is read as 32 symbols: a word boundary, the letters a to z, and five buckets for all other letters. A *gram*
+is a number whose digits are a symbol and those before it in its word. The model has a cost for every 4-gram and
+for the commonest 6-grams, so its size is bounded however large the corpus is.
 """
 
 import sys
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -16,50 +18,60 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.blocks import TextBlock, code_points, text_blocks
 from ledgerlake.llm.tasks import prepare_workers, utf8_bytes
+from ledgerlake.sources.scratch import store
 
-ORDER = 4
+ORDER, SHORT_ORDER = 6, 4
 SYMBOL_BITS = 5
 SYMBOLS = 1 << SYMBOL_BITS
+SHORT_GRAMS = SYMBOLS**SHORT_ORDER
 BOUNDARY = 0
 # Higher planes hold ideographs, which have neither case nor styles, and then no letters at all.
 _STYLED_POINTS, _LETTER_POINTS = 0x20000, 0x40000
 
 
-def train_character_model(docs: DataFrame) -> np.ndarray:
-    """The cost, in nats, of each symbol after each history, from every ``text``. See ``smoothed_costs``."""
+@dataclass(frozen=True)
+class CharacterModel:
+    """Costs in nats: of all short grams, of some long ones, and of leaving the history of those for a short one."""
+
+    short_costs: np.ndarray
+    long_costs: dict[int, float]
+    escape_costs: dict[int, float]
+
+    @classmethod
+    def of(cls, short_counts: np.ndarray, long_grams: np.ndarray, long_counts: np.ndarray) -> "CharacterModel":
+        """The model for a count of every short gram, and the counts of some long ones."""
+        chances = np.full(SYMBOLS, 1 / SYMBOLS)
+        for forgotten in reversed(range(SHORT_ORDER)):
+            seen = short_counts.reshape((SYMBOLS,) * SHORT_ORDER).sum(axis=tuple(range(forgotten)))
+            kinds = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
+            chances = (seen + kinds * chances) / (seen.sum(axis=-1, keepdims=True) + kinds)
+        chances = chances.ravel()
+
+        histories, own, kinds = np.unique(long_grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
+        totals = np.bincount(own, long_counts) + kinds
+        long_chances = (long_counts + kinds[own] * chances[long_grams % SHORT_GRAMS]) / totals[own]
+        return cls(
+            -np.log(chances).astype(np.float32),
+            dict(zip(long_grams.tolist(), (-np.log(long_chances)).tolist())),
+            dict(zip(histories.tolist(), np.log(totals / kinds).tolist())),
+        )
+
+    def cost(self, gram: int) -> float:
+        """The cost of a gram's last symbol after the others."""
+        if gram in self.long_costs:
+            return self.long_costs[gram]
+        return self.escape_costs.get(gram >> SYMBOL_BITS, 0.0) + self.short_costs.item(gram % SHORT_GRAMS)
+
+
+def train_character_model(docs: DataFrame, max_long_grams: int = 200_000) -> CharacterModel:
+    """Count the grams of every ``text``. Beyond the ``max_long_grams`` commonest, they count as short ones only."""
     prepare_workers(docs.sparkSession)
     texts = docs.select(utf8_bytes(F.make_valid_utf8("text")).alias("text"))
-    totals = texts.mapInArrow(_count, "gram int, count bigint").groupBy("gram").agg(F.sum("count")).toArrow()
-    counts = np.zeros(SYMBOLS**ORDER)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return smoothed_costs(counts)
-
-
-def count_grams(block: TextBlock) -> np.ndarray:
-    """How often each run of ``ORDER`` symbols occurs; a run's number has the symbols as digits."""
-    symbols = np.pad(symbol_table().take(folded(block)[0]), (ORDER - 1, 0)).astype(np.uint32)
-    grams = symbols[: 1 - ORDER]
-    for shift in range(1, ORDER):
-        grams = grams << SYMBOL_BITS | symbols[shift : shift + len(grams)]
-    return np.bincount(grams, minlength=SYMBOLS**ORDER)
-
-
-def smoothed_costs(counts: np.ndarray) -> np.ndarray:
-    """Witten-Bell interpolation of ``count_grams``. A history starts anew, as all boundaries, with each word."""
-    counts = counts.astype(float).reshape((SYMBOLS,) * ORDER)
-    for place in range(1, ORDER - 1):
-        after_boundary = counts[(slice(None),) * place + (BOUNDARY,)]
-        total = after_boundary.sum(axis=tuple(range(place)))
-        after_boundary[...] = 0
-        after_boundary[(BOUNDARY,) * place] = total
-    counts[(BOUNDARY,) * ORDER] = 0
-
-    chances = np.full(SYMBOLS, 1 / SYMBOLS)
-    for forgotten in reversed(range(ORDER)):
-        seen = counts.sum(axis=tuple(range(forgotten)))
-        kinds = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
-        chances = (seen + kinds * chances) / (seen.sum(axis=-1, keepdims=True) + kinds)
-    return -np.log(chances).astype(np.float32).ravel()
+    totals = texts.mapInArrow(_count, "gram int, count bigint").groupBy("gram").agg(F.sum("count").alias("count"))
+    totals = store(totals, "character-grams")
+    short = totals.groupBy(F.col("gram") % SHORT_GRAMS).agg(F.sum("count")).toArrow()
+    long = totals.orderBy(F.desc("count"), "gram").limit(max_long_grams).toArrow()
+    return CharacterModel.of(np.bincount(*map(np.asarray, short.columns), SHORT_GRAMS), *map(np.asarray, long.columns))
 
 
 def folded(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -90,10 +102,15 @@ def _fold_table() -> np.ndarray:
     return table
 
 
+def _grams(block: TextBlock) -> np.ndarray:
+    symbols = symbol_table().take(folded(block)[0])
+    grams, in_word = symbols.astype(np.int32), symbols[:-1] != BOUNDARY
+    for _ in range(ORDER - 1):
+        grams[1:] = (grams[:-1] * in_word) << SYMBOL_BITS | symbols[1:]
+    return grams[grams != BOUNDARY]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
     for batch in batches:
-        for block in text_blocks(batch["text"]):
-            counts += count_grams(block)
-    grams = np.flatnonzero(counts)
-    yield pa.record_batch({"gram": grams.astype(np.int32), "count": counts[grams]})
+        grams, counts = np.unique(np.concatenate([*map(_grams, text_blocks(batch["text"]))]), return_counts=True)
+        yield pa.record_batch({"gram": grams, "count": counts})

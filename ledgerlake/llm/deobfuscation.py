@@ -6,12 +6,13 @@ character model's cost of the spelling are least. Plain words have a single path
 """
 
 import re
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 
 import numpy as np
 
 from ledgerlake.llm.blocks import TextBlock, code_points, running_total
-from ledgerlake.llm.character_model import BOUNDARY, ORDER, SYMBOL_BITS, SYMBOLS, folded, symbol_table
+from ledgerlake.llm.character_model import BOUNDARY, ORDER, SYMBOL_BITS, SYMBOLS, CharacterModel, folded, symbol_table
 
 # Signs, digits and Cyrillic or Greek letters, with the Latin letters that they can stand for.
 LOOKALIKES = {
@@ -44,13 +45,13 @@ def lattice(chunk: str) -> list[tuple[Reading, ...]]:
 
 
 class Deobfuscator:
-    """Restores texts under the ``costs`` of ``train_character_model``."""
+    """Restores texts under a character model."""
 
-    def __init__(self, costs: np.ndarray) -> None:
-        self.costs = costs
+    def __init__(self, model: CharacterModel) -> None:
+        self.model = model
 
     def __reduce__(self) -> tuple:
-        return Deobfuscator, (self.costs,)
+        return Deobfuscator, (self.model,)
 
     def restore(self, block: TextBlock) -> tuple[str, np.ndarray]:
         """The restored texts in lower case, each followed by a line feed, and their offsets in that string."""
@@ -68,7 +69,7 @@ class Deobfuscator:
 
     def decode(self, chunk: str) -> str:
         """The cheapest path through the chunk's lattice. Paths that end in the same history compete."""
-        costs, symbols = self.costs.data, symbol_table().data
+        cost_of, symbols = self.model.cost, symbol_table().data
         paths = {BOUNDARY: (0.0, None)}
         for readings in (*lattice(chunk), ((" ", 0.0),)):
             extended = {}
@@ -78,7 +79,7 @@ class Deobfuscator:
                     cost += channel_cost
                     for symbol in spelled:
                         if gram := history << SYMBOL_BITS | symbol:
-                            cost += costs[gram]
+                            cost += cost_of(gram)
                             history = symbol and gram % _HISTORIES
                     if history not in extended or cost < extended[history][0]:
                         extended[history] = cost, (trail, reading)
@@ -90,7 +91,7 @@ class Deobfuscator:
         return "".join(reversed(chosen))
 
     @cached_property
-    def _decode_short(self):
+    def _decode_short(self) -> Callable[[str], str]:
         return lru_cache(_REMEMBERED)(self.decode)
 
     @cached_property
@@ -123,7 +124,9 @@ class Deobfuscator:
         for shift in range(1 - ORDER, 1):
             symbols = symbol_table()[at(points, shift)[doubles]]
             grams = (grams << SYMBOL_BITS | symbols) * (symbols != BOUNDARY)
-        doubtful[doubles] |= (self.costs[grams] > UNLIKELY_DOUBLE) | (at(points, 0)[doubles] == at(points, -2)[doubles])
+        grams, own = np.unique(grams, return_inverse=True)
+        is_unlikely = np.fromiter(map(self.model.cost, grams.tolist()), float) > UNLIKELY_DOUBLE
+        doubtful[doubles] |= is_unlikely[own] | (at(points, 0)[doubles] == at(points, -2)[doubles])
 
         edges = np.flatnonzero(np.diff(at(wordy, 0) | joins, prepend=False, append=False))
         chunks = np.unique(np.searchsorted(edges[::2], np.flatnonzero(doubtful), "right") - 1)

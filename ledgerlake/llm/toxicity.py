@@ -78,7 +78,7 @@ class Cues:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A restorer and the weights of its cues: 4 MB and ``max_cues`` numbers, whatever the corpus."""
+    """A restorer and the weights of its cues: under 10 MB to broadcast, whatever the corpus."""
 
     restorer: Deobfuscator
     cues: Cues
@@ -106,8 +106,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
     cues = _candidate_cues(examples, training)
     found = per_block(partial(_cues_of, cues), "numbers array<smallint>, strengths array<float>", "restored")
-    table = with_fields(examples, found).select("toxic", "numbers", "strengths", F.xxhash64("restored")).toArrow()
-    weights, bias = _fit(table.sort_by(table.column_names[-1]).combine_chunks(), len(cues.hashes), training)
+    rows = with_fields(examples, found).select("toxic", "numbers", "strengths", F.xxhash64("restored").alias("digest"))
+    # The bound holds even where many texts share one labelled id.
+    table = rows.orderBy("digest", "toxic").limit(training.max_examples).toArrow()
+    weights, bias = _fit(table, len(cues.hashes), training)
     used = weights > 0
     return ToxicityModel(restorer, Cues(cues.hashes[used], cues.rates[used]), weights[used], bias)
 

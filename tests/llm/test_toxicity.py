@@ -1,6 +1,8 @@
 """Restoring disguised words, and held-out accuracy. The insults and their disguises are made up for the tests."""
 
+import math
 from collections import Counter
+from functools import reduce
 from itertools import product
 
 import pytest
@@ -54,16 +56,22 @@ def test_honest_text_is_left_alone(model):
 @pytest.mark.parametrize("chunk", ["1d10t", "th3$$", "a-n-d", "1111e|", "st*p1ddd", "7", "é.4"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, chunk):
     def cost(path):
-        total, history = sum(channel for _, channel in path), [0, 0, 0]
+        total, history = sum(channel for _, channel in path), []
         for symbol in (int(symbol_table()[ord(character)]) for character in "".join(text for text, _ in path) + " "):
-            if symbol or history[-1]:
-                total += float(model.restorer.costs.reshape(32, 32, 32, 32)[(*history, symbol)])
-            history = [*history[1:], symbol] if symbol else [0, 0, 0]
+            if symbol or history:
+                total += model.restorer.model.cost(reduce(lambda gram, digit: 32 * gram + digit, [*history, symbol]))
+            history = [*history[-4:], symbol] if symbol else []
         return total
 
     assert model.restorer.decode(chunk) == "".join(text for text, _ in min(product(*lattice(chunk)), key=cost))
 
 
+@pytest.mark.parametrize("history", [0, 20, 20 * 32 + 8, 32**5 - 1])
+def test_chances_after_a_history_add_up_to_one(model, history):
+    chances = [math.exp(-model.restorer.model.cost(32 * history + symbol)) for symbol in range(32)]
+    assert sum(chances) == pytest.approx(1, abs=1e-5)
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_rows(), (20, "the and " * 100_000 + " ".join(DISGUISES))]
     docs = with_clashes(documents(spark, rows))
