@@ -124,7 +124,7 @@ def _repeated_runs(texts: DataFrame, index: PassageIndex) -> DataFrame:
 
 
 def _segments_with_shared_anchor(texts: DataFrame, window: int) -> DataFrame:
-    segments = texts.select("row_key", "text").mapInArrow(partial(_segment, window=window), from_arrow_schema(_SEGMENTS))
+    segments = texts.drop("rank").mapInArrow(partial(_segment, window=window), from_arrow_schema(_SEGMENTS))
     # A batch sends only the first segment of an anchor to meet the others; the rest are settled, and salted.
     salt = F.when(F.col("turn") == _LATER, F.xxhash64("row_key", "start")).otherwise(0)
     met = F.count("*").over(Window.partitionBy(F.col("anchor").bitwiseXOR(salt)))

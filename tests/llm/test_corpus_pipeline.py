@@ -9,7 +9,7 @@ import corpus_pipeline
 from ledgerlake.llm.bpe import ByteBpe, decode_ids
 from ledgerlake.llm.queries import RANKS_FILE
 from ledgerlake.llm.vocabulary import vocabulary_path
-from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashes
+from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 
 
 def full_documents(spark, rows):

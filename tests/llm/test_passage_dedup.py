@@ -85,8 +85,9 @@ def test_no_rows(spark):
 
 
 def test_query(spark, medium_dir):
+    results = brute_force(read_rows(medium_dir, "documents", "doc_id", "text"), 100)
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), runs, hashlib.sha256(kept).hexdigest())
-        for (doc_id, text), (kept, runs) in brute_force(read_rows(medium_dir, "documents", "doc_id", "text"), 100).items()
+        for (doc_id, text), (kept, runs) in results.items()
     ]
     assert_rows(repeated_passages(spark, medium_dir), expected)
