@@ -11,6 +11,7 @@ the second element only if the text was exactly one value.
 import re
 from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,9 +34,22 @@ _VALUE_TYPES = {
     "DE": "double",
     "DO": "double",
 }
-# JSON of each of those types, and what separates members.
-_EXAMPLES = dict(zip([*_VALUE_TYPES, ", "], ["{", "[", '""', '""', "true", "null", "0", "0.5", "0.5", ","]))
-_SHAPE_TOKEN = r"(?:`(?:[^`]++|``)*+`|\w++): |[A-Z]++(?:<|\(\d+,\d+\))?|>|, "
+# In an ``example_of``, an array is an object with these two keys: one has its type, and one its element.
+ARRAY_KEY, ELEMENT_KEY = "\ufdd4array", "\ufdd4element"
+# From a shape, outside its quoted keys, to JSON. Keys get their quotes first, so that none is taken for a type.
+_SHAPE_TO_JSON = (
+    (r"(\w++): ", r'"$1": '),
+    (r"ARRAY<(?=(OBJECT|ARRAY)<|([A-Z]++))", f'{{"{ARRAY_KEY}":[$1$2],"{ELEMENT_KEY}":'),
+    (r"\[OBJECT\]", "[{}]"),
+    (r"\[ARRAY\]", "[[]]"),
+    ("OBJECT<", "{"),
+    (">", "}"),
+    (r'\b(?:STRING|VARIANT)\b(?!")', '""'),
+    (r'\b(?:DOUBLE|DECIMAL)\b(?!")(?:\(\d++,\d++\))?', "0.5"),
+    (r'\bBIGINT\b(?!")', "0"),
+    (r'\bBOOLEAN\b(?!")', "true"),
+    (r'\bVOID\b(?!")', "null"),
+)
 
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -150,25 +164,21 @@ def item_type(array: Column) -> Column:
 
 
 def example_of(shape: Column, folds: Column) -> Column:
-    """A value of the type that ``schema_of_variant`` describes as ``shape``, with these ``folded_members``."""
+    """A value of the type that ``schema_of_variant`` describes as ``shape``, with these ``folded_members``.
+
+    A shape closes arrays and objects alike, so an array becomes an object with ``ARRAY_KEY`` and ``ELEMENT_KEY``.
+    """
 
     def fill_in(json: Column, fold: Column) -> Column:
-        return F.replace(json, F.concat(F.substring_index(fold, ":", 1), F.lit(':""')), fold)
-
-    def read(state: Column, token: Column) -> Column:
-        closers, example = state["closers"], _literal_map(_EXAMPLES)[F.substring(token, 1, 2)]
-        name = F.replace(F.regexp_replace(token, r"\A`|`?: \z", ""), F.lit("``"), F.lit("`"))
-        key = F.concat(F.regexp_extract(F.to_json(F.array(name)), r"(?s)\[(.*)\]", 1), F.lit(":"))
-        written = F.when(token.endswith(": "), key).when(token == ">", F.substring(closers, 1, 1)).otherwise(example)
-        closers = (
-            F.when(token == ">", F.substring(closers, 2, F.length(closers)))
-            .when(token.endswith("<"), F.concat(F.translate(example, "{[", "}]"), closers))
-            .otherwise(closers)
-        )
-        return F.struct(F.concat(state["json"], written).alias("json"), closers.alias("closers"))
-
-    start = F.struct(F.lit("").alias("json"), F.lit("").alias("closers"))
-    outline = F.aggregate(F.regexp_extract_all(shape, F.lit(_SHAPE_TOKEN), 0), start, read)["json"]
+        return F.replace(json, F.concat(F.substring_index(fold, ":", 1), F.lit(': ""')), fold)
+
+    def as_json(part: Column) -> Column:
+        key = F.replace(F.substring(part, 2, F.length(part) - 2), F.lit("``"), F.lit("`"))
+        rewritten = reduce(lambda text, rule: F.regexp_replace(text, *rule), _SHAPE_TO_JSON, part)
+        return F.when(part.startswith("`"), F.btrim(F.to_json(F.array(key)), F.lit("[]"))).otherwise(rewritten)
+
+    parts = F.regexp_extract_all(shape, F.lit("`(?:[^`]++|``)*+`|[^`]++"), 0)
+    outline = F.array_join(F.transform(parts, as_json), "")
     return F.try_parse_json(F.aggregate(folds, outline, fill_in))
 
 
@@ -183,7 +193,7 @@ def _literal_map(entries: Mapping[str, str]) -> Column:
 def _encodable(text: Column) -> Column:
     """An escape for half a surrogate pair has no UTF-8 form, and as a key it corrupts the variant."""
     has_surrogates = text.contains("\\") & (text.contains("\\ud") | text.contains("\\uD"))
-    return F.when(has_surrogates, F.regexp_replace(text, _HALF_CHARACTER, "$1�")).otherwise(text)
+    return F.when(has_surrogates, F.regexp_replace(text, _HALF_CHARACTER, "$1\ufffd")).otherwise(text)
 
 
 def _sealed(content: Column, text: Column) -> Column:

@@ -1,8 +1,8 @@
 """Column names, including the ones Spark would misread: with dots, spaces or backticks."""
 
 import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,12 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+@lru_cache(maxsize=4096)
+def applied(function: Callable[..., Column], *names: str) -> Column:
+    """``function`` of the named columns. A large expression takes hundreds of calls to build, so it is remembered."""
+    return function(*map(column, names))
+
+
 def present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter is pushed into a Parquet scan."""
     return reduce(operator.and_, (column(name).isNotNull() for name in names))

@@ -46,10 +46,9 @@ def current_records(export: Export, raw: DataFrame, fields: Sequence[str]) -> Da
     Only the typed fields are shuffled. Documents are compared just for the few records whose latest changes tie
     and disagree in those fields.
     """
-    changes = _changes(export, raw)
     one = F.struct("updated_at", "deleted", "digest", *fields)
     other = F.struct("updated_at", "deleted", F.bitwise_not("digest").alias("rival"))
-    typed = _with_fields(export, changes, fields)
+    typed = _with_fields(export, _changes(export, raw), fields)
     latest = (
         typed.withColumn("digest", F.xxhash64(*fields, *(F.isnull(name) for name in fields)))
         .groupBy("document_id")
@@ -58,8 +57,8 @@ def current_records(export: Export, raw: DataFrame, fields: Sequence[str]) -> Da
     )
     is_tied = F.col("one.digest") != F.bitwise_not("other.rival")
     latest = store(latest.select("document_id", "one.*", is_tied.alias("is_tied")), "latest")
-    tied = lookup(changes, latest.where("is_tied").select("document_id"), "document_id", "left_semi")
-    decided = [latest.where("not is_tied"), _with_fields(export, _deciding(tied), fields)]
+    tied = lookup(typed, latest.where("is_tied").select("document_id"), "document_id", "left_semi")
+    decided = [latest.where("not is_tied"), _deciding(tied, fields)]
     return stack(rows.select("document_id", "updated_at", *fields) for rows in decided)
 
 
@@ -132,8 +131,8 @@ def _changes(export: Export, raw: DataFrame) -> DataFrame:
     return rows.select("document_id", F.col("timestamp").alias("updated_at"), is_deletion().alias("deleted"), "data")
 
 
-def _deciding(changes: DataFrame) -> DataFrame:
-    latest = changes.groupBy("document_id").agg(F.max(F.struct(*_PRECEDENCE)).alias("change"))
+def _deciding(changes: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    latest = changes.groupBy("document_id").agg(F.max(F.struct(*_PRECEDENCE, *fields)).alias("change"))
     return latest.select("document_id", "change.*")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantT
 from ledgerlake.functions import cells, json_text, json_values
 from ledgerlake.functions.json_values import Path
 from ledgerlake.functions.json_walk import leaves_below
-from ledgerlake.functions.names import column, json_pointer, pointer_to
+from ledgerlake.functions.names import applied, column, json_pointer, pointer_to
 
 Reader = Callable[[Column], Column]
 
@@ -73,8 +73,8 @@ Field = Cell | HasDocument | Member | OtherMembers
 def decode_documents(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
     """Add or replace a variant column for each of ``texts``: the document, or null if it is none."""
     for name, text in texts.items():
-        rows = rows.withColumn("_parsed", json_values.parse_sealed(text))
-        rows = rows.withColumn(name, json_values.unseal_document(F.col("_parsed"), text)).drop("_parsed")
+        rows = rows.withColumn("_json", text).withColumn("_parsed", applied(json_values.parse_sealed, "_json"))
+        rows = rows.withColumn(name, applied(json_values.unseal_document, "_parsed", "_json")).drop("_parsed", "_json")
     return rows
 
 
@@ -97,7 +97,7 @@ def read_fields(rows: DataFrame, fields: Mapping[str, Field], keep: Sequence[str
         by_value = {name: field for name, field in inside.items() if isinstance(field, Typed)}
         by_text = {name: field for name, field in inside.items() if name not in by_value}
         if not is_decoded:
-            written = json_text.with_verbatim_numbers(column(source))
+            written = applied(json_text.with_verbatim_numbers, source)
         elif (WRITTEN_PREFIX + source).lower() in types:
             written = F.coalesce(column(WRITTEN_PREFIX + source), column(source))
         else:
@@ -113,13 +113,13 @@ def read_fields(rows: DataFrame, fields: Mapping[str, Field], keep: Sequence[str
     readers = {name: field.read for name, field in fields.items() if isinstance(field, Member)}
     for name, field in fields.items():
         if isinstance(field, Cell) and isinstance(types[field.source.lower()], StringType):
-            untyped[name], readers[name] = cells.cell_text(column(field.source)), field.read
+            untyped[name], readers[name] = applied(cells.cell_text, field.source), field.read
         elif isinstance(field, Cell):
             untyped[name] = column(field.source)
 
     # A reader uses its text several times, so the texts get a projection of their own.
     kept = [column(name) for name in keep]
-    typed = [readers[name](column(name)).alias(name) if name in readers else column(name) for name in fields]
+    typed = [applied(readers[name], name).alias(name) if name in readers else column(name) for name in fields]
     return rows.select(*(value.alias(name) for name, value in untyped.items()), *kept).select(*typed, *kept)
 
 
@@ -167,7 +167,7 @@ def _pick_members(
         rows = rows.withColumn(helper, picked)
         for name, field in list(waiting.items()):
             if types.get(field.path) == _picked_type(field):
-                value = json_values.value_at(document, field.path)
+                value = json_values.value_at(document, field.path) if isinstance(field, LeafText) else None
                 values[name] = _refined(waiting.pop(name), F.expr(helper + accessors[field.path]), value)
 
     if deep:
@@ -184,7 +184,7 @@ def _picked_type(field: Member) -> DataType:
     return field.data_type if isinstance(field, Typed) else StringType()
 
 
-def _refined(field: Member, picked: Column, value: Column) -> Column:
+def _refined(field: Member, picked: Column, value: Column | None) -> Column:
     if isinstance(field, Typed):
         return _with_texts_as_written(picked, field.data_type)
     text = json_text.as_written(picked)

@@ -4,12 +4,16 @@ Every pass is stored in the shared scratch folder, which cuts lineage. Every joi
 ``LookupTable``, so a hub, leader or root with a large share of the edges is salted across tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import LookupTable, lookup, stack, tasks_for
 from ledgerlake.sources.scratch import store
 
+BROADCAST_HOPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` linked to another by ``edges`` (columns ``a``, ``b``) with a ``component``.
@@ -23,17 +27,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while remaining or not merges:
         leaders = LookupTable.of(_leaders(edges, seed=len(merges)).coalesce(tasks))
-        merges.append(leaders)
-        for end in ("a", "b"):
-            edges = leaders.named(end, "leader").join_to(edges, end).drop(end).withColumnRenamed("leader", end)
-        edges, remaining = _stored_once_each(edges, tasks)
+        # Going on to the leader's leader saves whole passes, and costs next to nothing with a broadcast table.
+        hops = [leaders] * (BROADCAST_HOPS if leaders.is_small else 1)
+        merges += hops
+        edges, remaining = _stored_once_each(_followed(_followed(edges, "a", hops), "b", hops), tasks)
 
-    labels = merges.pop()
-    for leaders in reversed(merges):
-        inherited = labels.named("leader", "component").join_to(leaders.rows, "leader", "left")
-        labelled = inherited.select("node", F.coalesce("component", "leader").alias("component"))
-        labels = LookupTable.of(labelled.coalesce(tasks))
-    return labels.rows.toDF("node", "component")
+    # Later passes are smaller, so they are folded into the earlier ones and not the other way round.
+    later = []
+    for leaders in reversed(merges[1:]):
+        later = [leaders, *later] if leaders.is_small else [LookupTable.of(_followed(leaders.rows, "leader", later))]
+    return store(_followed(merges[0].rows, "leader", later).toDF("node", "component"), "components")
 
 
 def tree_roots(nodes: DataFrame) -> DataFrame:
@@ -71,6 +74,14 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
     return stack([rooted, climbing.select("node")])
 
 
+def _followed(rows: DataFrame, node: str, merges: Sequence[LookupTable]) -> DataFrame:
+    """Replace the column ``node`` by its leader in each of ``merges`` in turn, where it has one."""
+    moved = [f"coalesce(next, {name}) as {name}" if name == node else name for name in rows.columns]
+    for leaders in merges:
+        rows = leaders.named(node, "next").join_to(rows, node, "left").selectExpr(*moved)
+    return rows
+
+
 def _stored_once_each(edges: DataFrame, tasks: int | None = None) -> tuple[DataFrame, int]:
     undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     distinct = undirected.where(F.col("a") != F.col("b")).distinct()

@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, MapT
 from ledgerlake.functions import cells
 from ledgerlake.functions.json_text import has_respelled_numbers, with_verbatim_numbers
 from ledgerlake.functions.json_values import Path, reject_reason
-from ledgerlake.functions.names import column, columns_of_type, flat_name, json_pointer, path_of, pointer_to
+from ledgerlake.functions.names import applied, column, columns_of_type, flat_name, json_pointer, path_of, pointer_to
 from ledgerlake.functions.statistics import sum_or_zero
 from ledgerlake.operators.fields import WRITTEN_PREFIX, Cell, LeafText, Member, Typed, decode_documents, read_fields
 from ledgerlake.operators.inference import column_census, document_shapes, shape_leaves, widened_type
@@ -229,7 +229,8 @@ def rejected_cells(normalized: DataFrame, identified_by: Sequence[str]) -> DataF
         normalized.where(any_rejected)
         .select(row.alias("row"), as_rows.alias("cell"))
         .where(F.col("cell.text").isNotNull())
-        .select("row", "cell.*", reject_reason(F.col("cell.text")).alias("reason"))
+        .select("row", "cell.*")
+        .withColumn("reason", applied(reject_reason, "text"))
     )
 
 

@@ -66,6 +66,13 @@ def test_arrays_stay_whole_in_the_type_of_their_elements(spark):
     assert flat.orderBy("id").collect() == [(0, [1], [], [1.0]), (1, [], [{"lat": "1.5"}], [2.5])]
 
 
+def test_keys_may_look_like_types_and_punctuation(spark):
+    keys = ["STRING", "ARRAY", "ARRAY<", "a: VOID>", "`", '[\\"]', "BIGINT_2"]
+    flat = flattened(spark, {"o": dict.fromkeys(keys, 1), "nested": [[{}]], "rates": [1.5]})
+    types = {f"data_o_{key}": "bigint" for key in keys}
+    assert dict(flat.dtypes[1:]) == types | {"data_nested": "array<string>", "data_rates": "array<double>"}
+
+
 def test_a_column_of_times_gets_a_typed_twin(spark):
     rows = spark.createDataFrame([("2021-01-02T03:00:00Z", "1650000000")] * 9 + [("nope", "1")], ["at", "count"])
     expected = [("2021-01-02T03:00:00Z", 1650000000, datetime(2021, 1, 2, 3)), ("nope", 1, None)]
