@@ -19,6 +19,7 @@ from ledgerlake.plans.extract import extract, normalize_export
 from ledgerlake.plans.lake import Lake
 from ledgerlake.plans.profile import transform
 from ledgerlake.session import build_session
+from ledgerlake.sources import files
 from ledgerlake.sources.database import Database
 from ledgerlake.sources.exports import TRANSACTIONS, USERS, PerExport, load_exports
 from ledgerlake.sources.parquet import replace_table
@@ -98,7 +99,8 @@ def _deliver(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _erase(spark: SparkSession, given: argparse.Namespace) -> None:
     """Erase closed accounts from the staged tables and their rejects."""
-    receipts = erase_closed_accounts(spark, given.lake.staged_paths, given.output, given.lake.rejects_paths)
+    rejects = given.lake.rejects_paths if files.exists(spark, given.lake.reports(USERS)) else ()
+    receipts = erase_closed_accounts(spark, given.lake.staged_paths, given.output, rejects)
     print(f"Erased {receipts.count()} accounts.")
 
 
