@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,8 @@ T = TypeVar("T")
 def side_by_side(spark: SparkSession, job: Callable[..., T], *arguments: Iterable) -> list[T]:
     """Like ``map``, with the calls running at once, so one job's last tasks do not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(job), *values) for values in zip(*arguments)]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *values)
+            for values in zip(*arguments)
+        ]
         return [call.result() for call in calls]

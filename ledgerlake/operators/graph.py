@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import LookupTable, lookup, stack, tasks_for
-from ledgerlake.sources.scratch import store
+from ledgerlake.sources.scratch import store, store_outcome
 
 BROADCAST_HOPS = 3
 
@@ -22,6 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     least hash, which shrinks chains and stars alike by a constant factor, until no edge is left
     (randomised contraction: Bögeholz, Brand and Todor, 2020).
     """
+    return store_outcome(edges.sparkSession, lambda: _contracted(edges), "components")
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
     edges, remaining = _stored_once_each(edges)
     tasks = tasks_for(edges.sparkSession, remaining)
     merges = []
@@ -36,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     later = []
     for leaders in reversed(merges[1:]):
         later = [leaders, *later] if leaders.is_small else [LookupTable.of(_followed(leaders.rows, "leader", later))]
-    return store(_followed(merges[0].rows, "leader", later).toDF("node", "component"), "components")
+    return _followed(merges[0].rows, "leader", later).toDF("node", "component")
 
 
 def tree_roots(nodes: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, through Hadoop so that any cluster file system works."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -82,6 +84,18 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove just that one at the end of the block."""
+    folder = f"{parent}/passing-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,13 +1,17 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 They outlive any executor, so a lost machine costs a task and not the job. Each application gets a
-folder of its own under ``spark.checkpoint.dir``, which goes away when the application ends.
+folder of its own under ``spark.checkpoint.dir``, which goes away when the application ends. Work that
+goes on for long, such as a stream or a pipeline, gives its tables back sooner with ``passing_scratch``.
 """
 
 import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,17 +20,23 @@ from ledgerlake.sources.parquet import replace_table
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet, in this application's scratch folder."""
+def run_folder(spark: SparkSession) -> str:
+    """This application's scratch folder."""
     with _run_folders_lock:
         root = _shared_root(spark)
         if root not in _run_folders:
             folder = f"{root.rstrip('/')}/ledgerlake-{uuid.uuid4().hex}"
             files.make_temporary_folder(spark, folder)
             _run_folders[root] = folder
-    return f"{_run_folders[root]}/{label}-{uuid.uuid4().hex[:12]}"
+    return _run_folders[root]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing has used yet. It lasts to the end of the application or of ``passing_scratch``."""
+    return f"{_passing_folder.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -34,6 +44,24 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return replace_table(rows, scratch_path(rows.sparkSession, label))
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that the block makes when it ends. Results must be written elsewhere before that."""
+    with files.passing_folder(spark, run_folder(spark)) as folder:
+        token = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(token)
+
+
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``compute`` returns, and free the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with passing_scratch(spark):
+        return replace_table(compute(), path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

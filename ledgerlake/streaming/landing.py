@@ -21,6 +21,7 @@ from ledgerlake.sources import files
 from ledgerlake.sources.csv_files import as_path, inspect_csv
 from ledgerlake.sources.exports import Export
 from ledgerlake.sources.parquet import replace_table
+from ledgerlake.sources.scratch import passing_scratch
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +74,8 @@ class Inbox:
         def receive(batch: DataFrame, number: int) -> None:
             arrived = batch.collect()
             paths = [[as_path(uri) for name, uri in arrived if name == export.name] for export in exports]
-            side_by_side(self.spark, lambda export, own: self._receive(export, own, number), exports, paths)
+            with passing_scratch(self.spark):
+                side_by_side(self.spark, lambda export, own: self._receive(export, own, number), exports, paths)
 
         return stack(map(names, exports)).writeStream.foreachBatch(receive)
 
