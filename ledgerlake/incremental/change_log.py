@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import present
-from ledgerlake.operators.fields import Cell, evaluate_once, read_fields
+from ledgerlake.operators.fields import Cell, Member, evaluate_once, read_fields
 from ledgerlake.operators.joins import lookup, stack
 from ledgerlake.operators.ordered import OrderedGroups, last_before, next_value, sum_before
+from ledgerlake.sources import files
 from ledgerlake.sources.exports import USERS, Export
 from ledgerlake.sources.scratch import store
 from ledgerlake.sources.upsert_table import UpsertTable
@@ -21,6 +22,7 @@ from ledgerlake.sources.upsert_table import UpsertTable
 ENTRY_FIELDS = ("user_id", "customer_id", "transaction_type", "amount", "entered_at")
 ACCOUNT_FIELDS = ("business_name", "business_type", "referred_by", "stars", "signup_at", "last_activity_at")
 
+_CHANGE_CELLS = ("document_id", "timestamp", "operation")
 _PRECEDENCE = ("updated_at", "deleted", "data")
 
 
@@ -48,20 +50,35 @@ def current_records(export: Export, raw: DataFrame, fields: Sequence[str]) -> Da
     """
     one = F.struct("updated_at", "deleted", "digest", *fields)
     other = F.struct("updated_at", "deleted", F.bitwise_not("digest").alias("rival"))
-    typed = _with_fields(export, _changes(export, raw), fields)
+    changes = _changes(export, raw)
     latest = (
-        typed.withColumn("digest", F.xxhash64(*fields, *(F.isnull(name) for name in fields)))
+        _with_fields(export, changes, fields)
+        .withColumn("digest", F.xxhash64(*fields, *(F.isnull(name) for name in fields)))
         .groupBy("document_id")
         .agg(F.max(one).alias("one"), F.max(other).alias("other"))
         .where("not one.deleted")
     )
     is_tied = F.col("one.digest") != F.bitwise_not("other.rival")
     latest = store(latest.select("document_id", "one.*", is_tied.alias("is_tied")), "latest")
-    tied = lookup(typed, latest.where("is_tied").select("document_id"), "document_id", "left_semi")
-    decided = [latest.where("not is_tied"), _deciding(tied, fields)]
+    tied = lookup(changes, latest.where("is_tied").select("document_id"), "document_id", "left_semi")
+    decided = [latest.where("not is_tied"), _with_fields(export, _deciding(tied), fields)]
     return stack(rows.select("document_id", "updated_at", *fields) for rows in decided)
 
 
+def read_current_records(spark: SparkSession, export: Export, data_dir: str, fields: Sequence[str]) -> DataFrame:
+    """``current_records`` of the raw export in ``data_dir``, or of its staged table if that is a lake.
+
+    A lake has no document text. There, of two edits made at the very same time, the one with the greater declared
+    fields decides, in the order in which the export declares them.
+    """
+    if not files.exists(spark, export.staged_path(data_dir)):
+        return current_records(export, export.load(spark, data_dir), fields)
+    content = [name for name, field in export.derived.items() if isinstance(field, Member)]
+    changes = _as_changes(export.read(spark, data_dir, *_CHANGE_CELLS, *content), content)
+    latest = _deciding(changes, ["updated_at", "deleted", *content])
+    return latest.where("not deleted").select("document_id", "updated_at", *fields)
+
+
 class CurrentTable:
     """``current_records`` as a stored table that takes one delivery of changes at a time.
 
@@ -127,12 +144,16 @@ def account_history(raw_users: DataFrame, tracked: Sequence[str] = ("business_ty
 
 
 def _changes(export: Export, raw: DataFrame) -> DataFrame:
-    rows = export.decode(raw, "document_id", "timestamp", "operation", "data").where(present("document_id"))
-    return rows.select("document_id", F.col("timestamp").alias("updated_at"), is_deletion().alias("deleted"), "data")
+    return _as_changes(export.decode(raw, *_CHANGE_CELLS, "data"), ["data"])
+
+
+def _as_changes(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    when, deleted = F.col("timestamp").alias("updated_at"), is_deletion().alias("deleted")
+    return rows.where(present("document_id")).select("document_id", when, deleted, *content)
 
 
-def _deciding(changes: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    latest = changes.groupBy("document_id").agg(F.max(F.struct(*_PRECEDENCE, *fields)).alias("change"))
+def _deciding(changes: DataFrame, precedence: Sequence[str] = _PRECEDENCE) -> DataFrame:
+    latest = changes.groupBy("document_id").agg(F.max(F.struct(*precedence)).alias("change"))
     return latest.select("document_id", "change.*")
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.defaults import RUN_TIME
-from ledgerlake.incremental.change_log import ENTRY_FIELDS, CurrentTable, account_history, current_records
+from ledgerlake.incremental.change_log import ENTRY_FIELDS, CurrentTable, account_history, read_current_records
 from ledgerlake.plans.features import device_profile
 from ledgerlake.plans.profile import PROFILE_INPUTS, build_profile, read_profile_inputs
 from ledgerlake.reports import estimates, growth, ledger, networks, usage
@@ -141,16 +141,16 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current account traced along its referrals to the account that started the chain."""
-    accounts = current_records(USERS, USERS.load(spark, data_dir), ["referred_by"])
+    accounts = read_current_records(spark, USERS, data_dir, ["referred_by"])
     return networks.referral_roots(accounts.withColumnRenamed("document_id", "user_id"))
 
 
 def _entries(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The entries that ``deliver`` keeps in ``data_dir`` if there are any, else those of its raw change log."""
+    """The entries that ``deliver`` keeps in ``data_dir`` if there are any, else those of its change log."""
     stored = CurrentTable(spark, f"{data_dir}/entries", TRANSACTIONS, ENTRY_FIELDS).read()
     if stored is not None:
         return stored
-    return current_records(TRANSACTIONS, TRANSACTIONS.load(spark, data_dir), fields or ENTRY_FIELDS)
+    return read_current_records(spark, TRANSACTIONS, data_dir, fields or ENTRY_FIELDS)
 
 
 def _events(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

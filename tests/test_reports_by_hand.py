@@ -2,7 +2,10 @@
 
 from datetime import date
 
+from ledgerlake.plans.extract import stage_declared
+from ledgerlake.plans.lake import Lake
 from ledgerlake.reports import queries
+from ledgerlake.sources.exports import load_exports
 from tests.comparison import assert_rows
 from tests.raw_rows import account, at, both_sides, change, entry, event, seconds
 
@@ -20,6 +23,18 @@ def test_monthly_gmv(run):
     )
 
 
+def test_balances_on_a_lake_follow_edits_deletions_and_ties(run, tmp_path_factory):
+    def on_lake(spark, data_dir):
+        lake = Lake(str(tmp_path_factory.mktemp("lake")))
+        stage_declared(load_exports(spark, data_dir), lake)
+        return queries.customer_balances(spark, lake.root).select("customer_id", "balance")
+
+    rows = [entry(amount=9 - day, time=f"2022-01-0{day}", customer="edited", document_id="e") for day in (2, 1)]
+    rows += [entry(amount=amount, customer="tied", document_id="t") for amount in (3, 4, 3)]
+    rows += [entry(amount=5, customer="deleted", document_id="x"), change(None, "2022-01-01", "x", "DELETE")]
+    assert_rows(run(on_lake, rows), [("edited", 7.0), ("tied", 4.0)])
+
+
 def test_statements_carry_balances_through_quiet_months(run):
     rows = [entry(amount=0.1, time="2021-12-31 23:59:59")] * 2 + [entry(amount=0.2, time="2021-12-01")]
     rows += [entry("u", "debit", 1, "2022-02-01"), entry("u", "refund", 9, "2022-03-01")]
