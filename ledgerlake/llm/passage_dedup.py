@@ -83,20 +83,28 @@ def find_repeated_passages(docs: DataFrame, index: PassageIndex = PassageIndex()
     return with_fields(extended, result).drop(*set(extended.columns) - set(docs.columns))
 
 
-def remove_repeated_passages(docs: DataFrame, index: PassageIndex = PassageIndex()) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, index: PassageIndex = PassageIndex(), earlier: DataFrame | None = None
+) -> DataFrame:
     """``docs`` with the ``kept_text`` of ``find_repeated_passages``, without those that the cuts leave blank.
 
-    Rows that lose nothing, such as null and empty texts, stay exactly as they are.
+    Each ``text`` of ``earlier`` counts as having come before all documents. Rows that lose nothing, such as null
+    and empty texts, stay exactly as they are.
     """
-    extended, cut = _with_cuts(docs, index)
+    extended, cut = _with_cuts(docs, index, earlier)
     left = cut["kept_text"]
     return as_documents(extended.where(left.isNull() | left.rlike(r"\S")), docs, left)
 
 
-def _with_cuts(docs: DataFrame, index: PassageIndex) -> tuple[DataFrame, Column]:
+def _with_cuts(docs: DataFrame, index: PassageIndex, earlier: DataFrame | None = None) -> tuple[DataFrame, Column]:
     prepare_workers(docs.sparkSession)
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(np.iinfo(np.int64).max)).alias("rank")
-    texts = docs.select(rank, row_key(), utf8_bytes("text").alias("text")).where(F.length("text") >= index.min_bytes)
+    texts = docs.select(rank, row_key(), utf8_bytes("text").alias("text"))
+    if earlier is not None:
+        # The hash of the text alone is already the key of an equal document without an id.
+        own_key = F.xxhash64(F.lit("earlier"), "text")
+        texts = texts.union(earlier.select(F.lit(np.iinfo(np.int64).min), own_key, utf8_bytes("text")))
+    texts = texts.where(F.length("text") >= index.min_bytes)
     key, starts, ends = unused_name(), unused_name(), unused_name()
     runs = _repeated_runs(texts, index).groupBy(F.struct("rank", "row_key").alias(key))
     runs = runs.agg(F.collect_list("start").alias(starts), F.collect_list("end").alias(ends))
