@@ -6,6 +6,7 @@ text is cut. Texts of any length are processed whole, and no rows give no rows.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from ledgerlake.llm.decontamination import decontaminate
 from ledgerlake.llm.passage_dedup import remove_repeated_passages
 from ledgerlake.llm.queries import RANKS_FILE, TOXIC_FROM, toxicity_model
 from ledgerlake.llm.simhash import SimHash, drop_near_duplicates
-from ledgerlake.llm.tasks import store_and_free
+from ledgerlake.llm.tasks import freeing_shuffles
 from ledgerlake.llm.toxicity import drop_toxic
 from ledgerlake.llm.vocabulary import vocabulary_path
 from ledgerlake.session import build_session
 from ledgerlake.sources.parquet import spread_if_small
+from ledgerlake.sources.scratch import store_outcome
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +60,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's documents. Each result is stored in the shared scratch folder and reread."""
+    """Apply ``STAGES`` to the folder's documents.
+
+    Each result is stored in the shared scratch folder and reread; a stage's other tables and shuffles go when it ends.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = store_and_free(stage(spark, spread_if_small(docs), sf_dir), name)
+    with freeing_shuffles(spark):
+        for name, stage in STAGES:
+            docs = store_outcome(spark, partial(stage, spark, spread_if_small(docs), sf_dir), name)
     return docs
 
 

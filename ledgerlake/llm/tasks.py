@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from ledgerlake.functions.names import column
 from ledgerlake.llm.blocks import TextBlock, text_blocks
 from ledgerlake.sources import files
-from ledgerlake.sources.scratch import scratch_path, store
+from ledgerlake.sources.scratch import run_folder, store
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
@@ -36,7 +37,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = files.full_uri(spark, scratch_path(spark, "library") + ".zip")
+    path = files.full_uri(spark, f"{run_folder(spark)}/library-{uuid.uuid4().hex}.zip")
     files.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _applications_with_package.add(context.applicationId)
@@ -109,10 +110,16 @@ def unused_name() -> str:
 
 def store_and_free(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` in the shared scratch folder and give back the disk of their shuffles at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return store(rows, label)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Each query in the block gives back the disk of its shuffles when it ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
