@@ -6,7 +6,7 @@ A cue counts as far as it is commoner than in harmless text of that length, and
 The corpus is scanned but never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -29,10 +29,13 @@ _RATE_ALLOWANCE = 4
 # Imagined harmless occurrences, which keep rare n-grams from looking sure.
 _DOUBT = 5
 _HASH_BITS = 40
-_FILTER_BITS = 20
+_SIEVE_BITS = 20
+_HEAD_SHIFT = _HASH_BITS - _SIEVE_BITS
+# Texts are hashed in slices that fit the processor's cache.
+_SLICE_CHARS = 1 << 15
+_SLICES_AT_ONCE = 32
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 _MAX_SWEEPS = 60
-_TALLY = ["hash", "occurrences", "in_toxic", "toxic_examples"]
 
 
 @dataclass(frozen=True)
@@ -60,20 +63,15 @@ class Cues:
 
     def strengths(self, text: str, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each cue in each of the joined texts: the text, the cue's number and its excess in bits."""
-        pairs = [np.empty(0, np.int64)]
-        for hashes, is_gram in _grams(text):
-            places = np.flatnonzero(self._filter.take(hashes >> _HASH_BITS - _FILTER_BITS) & is_gram)
-            numbers = np.searchsorted(self.hashes, hashes[places])
-            is_cue = self.hashes.take(numbers, mode="clip") == hashes[places]
-            pairs.append(((np.searchsorted(offsets, places, "right") - 1) << 32 | numbers)[is_cue])
-        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        texts, numbers = pairs >> 32, pairs & 0xFFFFFFFF
+        texts, hashes, counts = _grams(text, offsets, self._sieve)
+        is_cue = np.isin(hashes, self.hashes)
+        texts, numbers = texts[is_cue], np.searchsorted(self.hashes, hashes[is_cue])
         harmless = _RATE_ALLOWANCE * self.rates[numbers] * np.diff(offsets)[texts]
-        return texts, numbers, np.maximum(np.log2((1 + counts) / (1 + harmless)), 0)
+        return texts, numbers, np.maximum(np.log2((1 + counts[is_cue]) / (1 + harmless)), 0)
 
     @cached_property
-    def _filter(self) -> np.ndarray:
-        return np.bincount(self.hashes >> _HASH_BITS - _FILTER_BITS, minlength=1 << _FILTER_BITS) > 0
+    def _sieve(self) -> np.ndarray:
+        return _sieve_for(self.hashes >> _HEAD_SHIFT)
 
 
 @dataclass(frozen=True)
@@ -153,54 +151,84 @@ def _joined(block: TextBlock) -> tuple[str, np.ndarray]:
     return b"\n".join([*block.to_list(), b""]).decode(), block.character_offsets() + np.arange(len(block) + 1)
 
 
-def _grams(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hash of the n-gram at each position, and whether that consists of letters.
+def _sieve_for(heads: np.ndarray) -> np.ndarray:
+    """A table of fixed size that lets through the hashes that start with one of these ``_SIEVE_BITS`` bits."""
+    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[heads] = True
+    return sieve
+
+
+def _grams(text: str, offsets: np.ndarray, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each letter n-gram that passes the sieve in each of the joined texts: the text, the hash and the count."""
+    padded, tallies = f"\n{text}" + "\n" * GRAM_LENGTHS[-1], []
+    for first in range(0, len(text), _SLICE_CHARS):
+        points = code_points(padded[first : first + 1 + _SLICE_CHARS + GRAM_LENGTHS[-1]])
+        places, hashes = map(np.concatenate, zip(*_hashed_grams(points, sieve)))
+        texts = np.searchsorted(offsets, first + places, "right") - 1
+        tallies.append(np.unique(texts << _HASH_BITS | hashes, return_counts=True))
+        if len(tallies) > _SLICES_AT_ONCE:
+            tallies = [_summed(tallies)]
+    pairs, counts = _summed(tallies) if tallies else np.empty((2, 0), np.int64)
+    return pairs >> _HASH_BITS, pairs & (1 << _HASH_BITS) - 1, counts
+
+
+def _hashed_grams(points: np.ndarray, sieve: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the places and hashes of the n-grams of a slice, given with the code points around it.
 
     The hash also tells whether the n-gram starts its word and whether it ends it.
     """
-    points, size = np.pad(code_points(text), (1, GRAM_LENGTHS[-1])), len(text)
-    is_letter = symbol_table().take(points) != BOUNDARY
+    size, is_letter = len(points) - 1 - GRAM_LENGTHS[-1], symbol_table().take(points) != BOUNDARY
     rolled, is_gram = is_letter[:size] * _ROLL, np.ones(size, bool)
     for length in range(1, GRAM_LENGTHS[-1] + 1):
         rolled += points[length : length + size]
         rolled *= _ROLL
-        is_gram = is_gram & is_letter[length : length + size]
+        is_gram &= is_letter[length : length + size]
         if length in GRAM_LENGTHS:
-            hashes = rolled >> np.uint64(64 - _HASH_BITS)
-            hashes ^= is_letter[length + 1 : length + 1 + size]
-            yield hashes.view(np.int64), is_gram
+            hashes = (rolled >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+            places = np.flatnonzero(sieve.take(hashes >> _HEAD_SHIFT) & is_gram)
+            yield places, hashes[places] ^ is_letter[places + length + 1]
+
+
+def _summed(tallies: list[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Add up tallies that each have keys and some counts."""
+    keys, *counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return [keys[order[firsts]], *(np.add.reduceat(values[order], firsts, dtype=np.int32) for values in counts)]
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each n-gram of a batch: its occurrences, those in toxic examples, and the number of such examples."""
+def _count_grams(batches: Iterator[pa.RecordBatch], sieve: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        is_toxic, tallies = np.asarray(batch["toxic"]), []
+        total = []
         for block in text_blocks(batch["restored"]):
-            text, offsets = _joined(block)
-            owners = np.repeat(np.arange(len(block)), np.diff(offsets)) << _HASH_BITS
-            pairs = np.concatenate([(owners | hashes)[is_gram] for hashes, is_gram in _grams(text)])
-            pairs, counts = np.unique(pairs, return_counts=True)
-            toxic, is_toxic = is_toxic[pairs >> _HASH_BITS], is_toxic[len(block) :]
-            tallies.append(_summed(pairs & (1 << _HASH_BITS) - 1, counts, counts * toxic, toxic))
-        yield pa.record_batch(_summed(*map(np.concatenate, zip(*tallies))), _TALLY)
+            _, hashes, counts = _grams(*_joined(block), sieve)
+            total = [_summed([*total, (hashes, counts, counts > 0)])]
+        yield pa.record_batch(*total, ["hash", "occurrences", "examples"])
 
 
-def _summed(hashes: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(hashes)
-    firsts = np.flatnonzero(np.diff(hashes[order], prepend=-1))
-    return [hashes[order[firsts]], *(np.add.reduceat(values[order], firsts, dtype=np.int32) for values in counts)]
+def _gram_totals(examples: DataFrame, sieve: np.ndarray) -> DataFrame:
+    """Each ``hash`` that passes the sieve, with its ``occurrences`` and the number of ``examples`` that have it."""
+    texts = examples.select(utf8_bytes("restored").alias("restored"))
+    tallies = texts.mapInArrow(partial(_count_grams, sieve=sieve), "hash bigint, occurrences int, examples int")
+    return tallies.groupBy("hash").agg(*(F.sum(name).alias(name) for name in ("occurrences", "examples")))
 
 
 def _candidate_cues(examples: DataFrame, training: Training) -> Cues:
-    texts = examples.select(utf8_bytes("restored").alias("restored"), "toxic")
-    tallies = texts.mapInArrow(_count_grams, "hash bigint, occurrences int, in_toxic int, toxic_examples int")
-    totals = tallies.groupBy("hash").agg(*(F.sum(name).alias(name) for name in _TALLY[1:]))
-    precision = F.col("in_toxic") / (F.col("occurrences") + _DOUBT)
-    candidates = totals.where((F.col("toxic_examples") >= 2) & (precision >= training.min_precision))
-    best = sorted(candidates.orderBy(F.desc(precision), "hash").take(training.max_cues))
+    """Few n-grams are common enough in the toxic examples, so only those are looked for in the many harmless ones."""
+
+    def precision(harmless: Column | int) -> Column:
+        return F.col("occurrences") / (F.col("occurrences") + harmless + _DOUBT)
+
+    toxic = _gram_totals(examples.where("toxic"), np.ones(1 << _SIEVE_BITS, bool))
+    common = store(toxic.where((F.col("examples") >= 2) & (precision(0) >= training.min_precision)), "toxic-grams")
+    heads = common.select(F.shiftright("hash", _HEAD_SHIFT)).distinct().toArrow()[0].to_numpy()
+    harmless = _gram_totals(examples.where("not toxic"), _sieve_for(heads)).selectExpr("hash", "occurrences harmless")
+    counted, achieved = common.join(harmless, "hash", "left").fillna(0, "harmless"), precision(F.col("harmless"))
+    candidates = counted.where(achieved >= training.min_precision)
+    best = sorted(candidates.orderBy(F.desc(achieved), "hash").take(training.max_cues))
     harmless_chars = examples.where("not toxic").agg(F.sum(F.length("restored"))).first()[0]
-    harmless = np.array([row.occurrences - row.in_toxic for row in best])
-    return Cues(np.array([row.hash for row in best], np.int64), harmless / (harmless_chars or 1))
+    rates = np.array([row.harmless for row in best]) / (harmless_chars or 1)
+    return Cues(np.array([row.hash for row in best], np.int64), rates)
 
 
 def _cues_of(cues: Cues, block: TextBlock) -> list[pa.Array]:
