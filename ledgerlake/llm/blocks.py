@@ -1,6 +1,7 @@
 """Many texts in one buffer, so that numpy can work on all of them at once."""
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -9,6 +10,8 @@ import pyarrow as pa
 
 BLOCK_BYTES = 512 << 10
 ASCII_SPACE = b" \t\n\v\f\r"
+# No word, token or spaced-out spelling runs across a line feed after a visible character, or a space between words.
+_GAP = re.compile(rb"(?<=[!-~\xb0-\xbf])\n|(?<=[A-Za-z]{2}) (?=[A-Za-z]{2})")
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,17 @@ class TextBlock:
         data = self.data.tobytes()
         return [data[start:end] for start, end in pairwise(self.offsets.tolist())]
 
+    def in_parts(self) -> tuple[list["TextBlock"], np.ndarray]:
+        """Blocks in which long texts are cut at gaps between words, and the offsets of each text's parts among all."""
+        cuts, firsts = [], []
+        for start, end in pairwise(self.offsets.tolist()):
+            firsts.append(len(cuts))
+            cuts.append(start)
+            while end - cuts[-1] > BLOCK_BYTES and (gap := _GAP.search(self.data.data, cuts[-1] + BLOCK_BYTES, end)):
+                cuts.append(gap.start())
+        parts = TextBlock(self.data, np.array([*cuts, len(self.data)]))
+        return list(text_blocks(parts.to_arrow())) or [self], np.array([*firsts, len(cuts)])
+
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The text that each of the ascending ``positions`` lies in."""
         return np.repeat(np.arange(len(self)), np.diff(np.searchsorted(positions, self.offsets)))
@@ -76,6 +90,13 @@ def text_blocks(texts: pa.Array) -> Iterator[TextBlock]:
         yield TextBlock.of(texts[first:stop])
 
 
+def encode_by_parts(block: TextBlock, encode: Callable[[TextBlock], tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets that ``encode`` gives for the block, with working memory for one part of a text only."""
+    parts, firsts = block.in_parts()
+    ids, bounds = zip(*map(encode, parts))
+    return np.concatenate(ids), running_total(np.concatenate([*map(np.diff, bounds)]))[firsts]
+
+
 def even_slices(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive items that weigh about ``size``, given the running total of their weights."""
     firsts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))

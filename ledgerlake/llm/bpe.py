@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.blocks import TextBlock, as_lists, as_little_endian, running_total
+from ledgerlake.llm.blocks import TextBlock, as_lists, as_little_endian, encode_by_parts, running_total
 from ledgerlake.llm.piece_cache import PieceCache
 from ledgerlake.llm.pretokenizer import piece_starts
 from ledgerlake.llm.tasks import per_block, prepare_workers, with_fields
@@ -33,7 +33,7 @@ class ByteBpe:
 
     def encode(self, block: TextBlock) -> tuple[pa.ListArray, pa.ListArray]:
         """The ids of each text, and the byte of the text at which each of them starts."""
-        ids, bounds = self._cache.encode(block, piece_starts(block))
+        ids, bounds = encode_by_parts(block, lambda part: self._cache.encode(part, piece_starts(part)))
         starts = running_total(self._sizes[ids])[:-1] - np.repeat(block.offsets[:-1], np.diff(bounds))
         return as_lists(ids.view(np.int32), bounds), as_lists(starts.astype(np.int32), bounds)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.blocks import TextBlock, code_points, text_blocks
+from ledgerlake.llm.blocks import TextBlock, code_points
 from ledgerlake.llm.tasks import prepare_workers, utf8_bytes
 from ledgerlake.sources.scratch import store
 
@@ -27,6 +27,7 @@ SHORT_GRAMS = SYMBOLS**SHORT_ORDER
 BOUNDARY = 0
 # Higher planes hold ideographs, which have neither case nor styles, and then no letters at all.
 _STYLED_POINTS, _LETTER_POINTS = 0x20000, 0x40000
+_BLOCKS_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
@@ -112,5 +113,7 @@ def _grams(block: TextBlock) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        grams, counts = np.unique(np.concatenate([*map(_grams, text_blocks(batch["text"]))]), return_counts=True)
-        yield pa.record_batch({"gram": grams, "count": counts})
+        parts, _ = TextBlock.of(batch["text"]).in_parts()
+        for first in range(0, len(parts), _BLOCKS_AT_ONCE):
+            grams = np.concatenate([*map(_grams, parts[first : first + _BLOCKS_AT_ONCE])])
+            yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "count"])

@@ -8,6 +8,7 @@ character model's cost of the spelling are least. Plain words have a single path
 import re
 from collections.abc import Callable
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -55,17 +56,10 @@ class Deobfuscator:
 
     def restore(self, block: TextBlock) -> tuple[str, np.ndarray]:
         """The restored texts in lower case, each followed by a line feed, and their offsets in that string."""
-        points, offsets = folded(block)
-        text = points.tobytes().decode("utf-32-le")
-        starts, ends = self._doubtful_chunks(points)
-        edges = [0, *np.column_stack([starts, ends]).ravel().tolist(), len(text)]
-        parts = [text[start:end] for start, end in zip(edges, edges[1:])]
-        parts[1::2] = [
-            self._decode_short(chunk) if len(chunk) <= _LONGEST_REMEMBERED else self.decode(chunk)
-            for chunk in parts[1::2]
-        ]
-        growth = running_total(np.fromiter(map(len, parts[1::2]), np.int64) - (ends - starts))
-        return "".join(parts), offsets + growth[np.searchsorted(starts, offsets)]
+        blocks, firsts = block.in_parts()
+        parts = [part for some in blocks for part in self._restored(some)]
+        texts = ["".join(parts[first:stop]) for first, stop in pairwise(firsts)]
+        return "\n".join([*texts, ""]), running_total([len(text) + 1 for text in texts])
 
     def decode(self, chunk: str) -> str:
         """The cheapest path through the chunk's lattice. Paths that end in the same history compete."""
@@ -90,6 +84,20 @@ class Deobfuscator:
             chosen.append(reading)
         return "".join(reversed(chosen))
 
+    def _restored(self, block: TextBlock) -> list[str]:
+        points, offsets = folded(block)
+        text = points.tobytes().decode("utf-32-le")
+        starts, ends = self._doubtful_chunks(points)
+        edges = [0, *np.column_stack([starts, ends]).ravel().tolist(), len(text)]
+        stretches = [text[start:end] for start, end in pairwise(edges)]
+        stretches[1::2] = [
+            self._decode_short(chunk) if len(chunk) <= _LONGEST_REMEMBERED else self.decode(chunk)
+            for chunk in stretches[1::2]
+        ]
+        growth = running_total(np.fromiter(map(len, stretches[1::2]), np.int64) - (ends - starts))
+        text, offsets = "".join(stretches), offsets + growth[np.searchsorted(starts, offsets)]
+        return [text[start : end - 1] for start, end in pairwise(offsets.tolist())]
+
     @cached_property
     def _decode_short(self) -> Callable[[str], str]:
         return lru_cache(_REMEMBERED)(self.decode)

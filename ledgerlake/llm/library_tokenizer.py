@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.blocks import TextBlock
+from ledgerlake.llm.blocks import TextBlock, encode_by_parts
 from ledgerlake.llm.piece_cache import PieceCache
 
 _PIECES_AT_ONCE = 4096
@@ -36,6 +36,9 @@ class LibraryTokenizer:
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block, and the offsets of each text's ids among them."""
+        return encode_by_parts(block, self._encode_block) if self._splits_at_words else self._encode_block(block)
+
+    def _encode_block(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         is_cut = np.zeros(len(block.data) + 1, bool)
         is_cut[block.offsets] = True
         if self._splits_at_words:

@@ -7,9 +7,10 @@ Points within that range meet in a grid cell halfway between them, where their b
 Only distinct fingerprints enter the join, so a group of exact copies costs one point however large it is.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, pairwise, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -118,11 +119,22 @@ def _group_leaders(prints: DataFrame, simhash: SimHash) -> DataFrame:
     return led.select("fingerprint", "first", F.coalesce("leader", "first").alias("leader"))
 
 
+def _shingles_by_part(parts: list[bytes], size: int) -> Iterator[Iterable]:
+    words, is_short = [], True
+    for part in parts:
+        words = words[max(len(words) - size + 1, 0) :] + part.lower().split()
+        is_short = is_short and len(words) < size
+        yield zip(*(words[skip:] for skip in range(size)))
+    if is_short and words:
+        yield [words]
+
+
 def _fingerprints(block: TextBlock, shingle_words: int) -> list[np.ndarray]:
     majorities = np.zeros((len(block), 64), bool)
-    for row, text in enumerate(block.to_list()):
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    blocks, firsts = block.in_parts()
+    parts = [part for some in blocks for part in some.to_list()]
+    for row, (first, stop) in enumerate(pairwise(firsts.tolist())):
+        shingles = map(b" ".join, chain.from_iterable(_shingles_by_part(parts[first:stop], shingle_words)))
         hashes, lead = map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.zeros(64, np.int64)
         while len(some := np.fromiter(islice(hashes, _HASHES_AT_ONCE), "<u8")):
             bits = np.unpackbits(some.view(np.uint8), bitorder="little").reshape(-1, 64)
