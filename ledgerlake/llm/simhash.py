@@ -79,6 +79,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, segment_bits: in
         for axis in range(len(places))
     )
     home = sum(count.cast("bigint") * place for count, place in zip(counts, places))
+    # At an even distance both sides make the same moves, so Spark can write their shuffle once.
     near, far = (_moves(places, steps) for steps in (max_distance // 2, max_distance - max_distance // 2))
     tasks = tasks_for(fingerprints.sparkSession, fingerprints.count() * len(far))
     points = fingerprints.select("fingerprint", home.alias("home")).repartition(tasks, "fingerprint")
