@@ -1,32 +1,34 @@
 """Benchmark decontamination: finding and cutting the passages that training texts share with test items.
 
 The test items become a suffix automaton, which is broadcast; the texts stream through it and are never
-shuffled. A benchmark too large for one automaton is split, and the texts take one pass for each part.
+shuffled. A benchmark too large for one automaton is split. More parts mean no more passes over the corpus:
+a Bloom filter sets aside the stretches that can match at all, and just those stream through the further parts.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise, repeat
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import column
-from ledgerlake.llm.blocks import TextBlock
+from ledgerlake.llm.blocks import TextBlock, as_lists, ranges, running_total
 from ledgerlake.llm.spans import merge_spans
 from ledgerlake.llm.suffix_automaton import SuffixAutomaton
 from ledgerlake.llm.tasks import as_documents, attach, per_block, unused_name, utf8_bytes, with_fields
+from ledgerlake.llm.word_windows import WindowSieve, Words
 from ledgerlake.operators.joins import lookup, stack
-from ledgerlake.sources.scratch import store
+from ledgerlake.sources.scratch import store, store_outcome
 
-# After lower-casing, words consist of digits, a to z and all characters beyond ASCII.
-_WORD_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100))
 _HIT_SPANS = "array<struct<start: int, end: int, first_word: int, stop_word: int>>"
 _FINDINGS = f"n_words bigint, longest_match bigint, item_ids array<string>, spans {_HIT_SPANS}"
+_SUSPECTS = "suspects array<struct<byte: int, word: int, text: binary>>"
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,14 @@ class OverlapLimits:
 
     A match is cut once it is ``window`` words long or covers a whole item. A document goes altogether if matches
     cover more than ``max_coverage`` of its words. One automaton takes at most ``automaton_bytes`` of the benchmark
-    and one more item, which bounds what is broadcast and changes no result.
+    and one more item, and the Bloom filter has at most ``sieve_bytes``. Both bound what is collected and broadcast,
+    and change no result.
     """
 
     window: int = 10
     max_coverage: float = 0.5
     automaton_bytes: int = 2 << 20
+    sieve_bytes: int = 64 << 20
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits = OverlapLimits()) -> DataFrame:
@@ -90,16 +94,39 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits)
     if parts == 1:
         return attach(docs, findings(0))
 
-    # Only the few texts with a match leave a row, keyed by their digest, for the last pass to pick up.
-    key, earlier, digest = unused_name(), unused_name(), F.sha2(utf8_bytes("text"), 256)
-    passes = []
-    for part in range(1, parts):
-        found = with_fields(docs.select("text"), findings(part)).where("longest_match > 0")
-        passes.append(store(found.withColumn(key, digest).drop("text").distinct(), "matches"))
-    collected = F.collect_list(F.struct("n_words", "longest_match", "item_ids", "spans")).alias(earlier)
-    keyed = docs.select(*map(column, docs.columns), digest.alias(key))
-    extended, found = attach(lookup(keyed, stack(passes).groupBy(key).agg(collected), key, "left"), findings(0))
-    return attach(extended, _combined(F.array_prepend(F.ifnull(earlier, F.array()), found)))
+    def further_findings() -> DataFrame:
+        sieve = WindowSieve.of(items, limits.window, limits.sieve_bytes)
+        return _findings_by_digest(store(_suspects(docs, sieve), "suspects"), map(findings, range(1, parts)))
+
+    # Only the few texts with a match leave a row, keyed by their digest, for the scan with part 0 to pick up.
+    key, further = unused_name(), unused_name()
+    matched = store_outcome(docs.sparkSession, further_findings, "matches").toDF(key, further)
+    keyed = docs.select(*map(column, docs.columns), _digest().alias(key))
+    extended, found = attach(lookup(keyed, matched, key, "left"), findings(0))
+    return attach(extended, _combined(F.array_prepend(F.ifnull(further, F.array()), found)))
+
+
+def _digest() -> Column:
+    return F.sha2(utf8_bytes("text"), 256)
+
+
+def _suspects(docs: DataFrame, sieve: WindowSieve) -> DataFrame:
+    """Each stretch of ``text`` that passes the sieve, its first ``byte`` and ``word``, and its document's digest."""
+    sift = partial(_sift, docs.sparkSession.sparkContext.broadcast(sieve))
+    texts = docs.select(_digest().alias("digest"), "text")
+    return texts.select("digest", F.inline(per_block(sift, _SUSPECTS, "text")["suspects"])).distinct()
+
+
+def _findings_by_digest(suspects: DataFrame, scans: Iterable[Column]) -> DataFrame:
+    """What the scans find in the suspect stretches, placed in their documents."""
+
+    def placed(span: Column) -> Column:
+        shifts = {"start": "byte", "end": "byte", "first_word": "word", "stop_word": "word"}
+        return F.struct(*((span[name] + F.col(shift)).alias(name) for name, shift in shifts.items()))
+
+    matches = [store(with_fields(suspects, scan).where("longest_match > 0").drop("text"), "hits") for scan in scans]
+    finding = F.struct("n_words", "longest_match", "item_ids", F.transform("spans", placed).alias("spans"))
+    return stack(matches).groupBy("digest").agg(F.collect_list(finding))
 
 
 def _parts_that_fit(items: DataFrame, part_bytes: int) -> int:
@@ -135,52 +162,45 @@ def _combined(findings: Column) -> Column:
 
 class _BenchmarkIndex:
     def __init__(self, item_ids: Sequence[str | None], texts: Sequence[bytes], window: int) -> None:
-        block = TextBlock.of(texts)
-        starts, words = _normalised_words(block)
-        numbers, vocabulary = words.distinct()
-        bounds = np.searchsorted(starts, block.offsets)
+        words = Words.of(TextBlock.of(texts))
+        items = [words.numbers[first:stop].tolist() for first, stop in pairwise(words.bounds)]
         self.item_ids = item_ids
-        self.word_numbers = {word: number for number, word in enumerate(vocabulary.to_list())}
-        self.automaton = SuffixAutomaton([numbers[first:stop].tolist() for first, stop in pairwise(bounds)], window)
+        self.word_numbers = {word: number for number, word in enumerate(words.vocabulary)}
+        self.automaton = SuffixAutomaton(items, window)
 
 
-def _normalised_words(block: TextBlock) -> tuple[np.ndarray, TextBlock]:
-    lowered = TextBlock(np.frombuffer(block.data.tobytes().lower(), np.uint8), block.offsets)
-    return lowered.runs(lowered.matches(_WORD_BYTES))
+def _sift(shared: Broadcast, block: TextBlock) -> list[pa.Array]:
+    words = Words.of(block)
+    texts, firsts, stops = words.stretches(shared.value.suspects(words))
+    starts, sizes = words.starts[firsts], words.ends[stops - 1] - words.starts[firsts]
+    places = [pa.array(place, pa.int32()) for place in (starts - block.offsets[texts], firsts - words.bounds[texts])]
+    content = TextBlock(block.data[ranges(starts, sizes)], running_total(sizes)).to_arrow().cast(pa.binary())
+    suspects = pa.StructArray.from_arrays([*places, content], ["byte", "word", "text"])
+    return [as_lists(suspects, np.searchsorted(texts, np.arange(len(block) + 1)))]
 
 
 def _scan(shared: Broadcast, block: TextBlock) -> list:
     index: _BenchmarkIndex = shared.value
-    starts, words = _normalised_words(block)
-    local, vocabulary = words.distinct()
-    numbers = np.fromiter(map(index.word_numbers.get, vocabulary.to_list(), repeat(-1)), np.int64)[local]
-    bounds = np.searchsorted(starts, block.offsets)
+    words = Words.of(block)
+    numbers = np.fromiter(map(index.word_numbers.get, words.vocabulary, repeat(-1)), np.int64)[words.numbers]
+    # A word that the benchmark lacks resets the automaton, so only long enough runs of its own words are walked.
+    texts, firsts, stops = words.stretches(numbers >= 0)
+    known = np.column_stack([texts, firsts, stops])[stops - firsts >= index.automaton.shortest]
 
     longest, windows, covered = [0] * len(block), {}, {}
-    for text, first, stop in _known_stretches(numbers, bounds, index.automaton.shortest):
+    for text, first, stop in known.tolist():
         for start, end, matched, window in index.automaton.hits(numbers[first:stop].tolist()):
             longest[text] = max(longest[text], matched if matched >= index.automaton.window else end - start)
             windows.setdefault(text, set()).add(window)
             covered.setdefault(text, []).append((first + start, first + end))
 
-    item_ids, spans, ends = [[]] * len(block), [[]] * len(block), starts + np.diff(words.offsets)
+    item_ids, spans = [[]] * len(block), [[]] * len(block)
     for text, found in windows.items():
         items = {index.item_ids[item] for window in found for item in index.automaton.items_with(window)}
         item_ids[text] = sorted(items - {None})
-        byte, word = block.offsets[text], bounds[text]
+        byte, word = block.offsets[text], words.bounds[text]
         spans[text] = [
-            (starts[first] - byte, ends[stop - 1] - byte, first - word, stop - word)
+            (words.starts[first] - byte, words.ends[stop - 1] - byte, first - word, stop - word)
             for first, stop in merge_spans(covered[text])
         ]
-    return [np.diff(bounds), longest, item_ids, spans]
-
-
-def _known_stretches(numbers: np.ndarray, bounds: np.ndarray, shortest: int) -> list[list[int]]:
-    """Text, first word and stop of each long enough run of benchmark words; any other word resets the automaton."""
-    is_known = np.concatenate([[False], numbers >= 0, [False]])
-    breaks = ~(is_known[:-1] & is_known[1:])
-    breaks[bounds] = True
-    firsts, stops = np.flatnonzero(breaks & is_known[1:]), np.flatnonzero(breaks & is_known[:-1])
-    is_long = stops - firsts >= shortest
-    firsts, stops = firsts[is_long], stops[is_long]
-    return np.column_stack([np.searchsorted(bounds, firsts, "right") - 1, firsts, stops]).tolist()
+    return [np.diff(words.bounds), longest, item_ids, spans]

@@ -5,9 +5,12 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlake.llm.blocks import TextBlock
 from ledgerlake.llm.decontamination import OverlapLimits, decontaminate, find_contamination
 from ledgerlake.llm.queries import benchmark_overlap
+from ledgerlake.llm.word_windows import WindowSieve, Words
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashes
 
@@ -60,10 +63,39 @@ def test_matches_are_cut_and_documents_that_mostly_match_go(spark):
     assert_rows(find_contamination(docs, benchmark).where("n_hit > 0").select("longest_match"), [(25,), (25,)])
 
 
+def test_the_sieve_misses_no_window_and_passes_few_others(spark):
+    items = [prose(n, 40) for n in range(500)] + ["Two words"]
+    sieve = WindowSieve.of(spark.createDataFrame([(item.encode(),) for item in items], "text binary"), 10, 1 << 20)
+    assert sieve.sizes == {2, 10}
+    assert sieve.suspects(Words.of(TextBlock.of([*items, prose(7, 10), "TWO, words!"]))).all()
+    assert sieve.suspects(Words.of(TextBlock.of([prose(1000, 50_000), "", "two"]))).mean() < 0.02
+
+
+@pytest.mark.parametrize("sieve_bytes", [1 << 20, 8])
+def test_a_split_benchmark_changes_no_result_and_takes_two_passes(spark, sieve_bytes):
+    items = [(n, prose(n, 25)) for n in range(40)]
+    rows = [(n, f"{prose(100 + n, 20)}; {items[n][1]} ({items[-n][1]}) {prose(200 + n, n)}") for n in range(30)]
+    docs, benchmark = documents(spark, [*rows, (30, None), (31, prose(99, 50))]), spark.createDataFrame(items, ITEMS)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    limits = OverlapLimits(automaton_bytes=1500, sieve_bytes=sieve_bytes)
+    assert benchmark.agg(F.sum(F.octet_length("text"))).first()[0] > 3 * limits.automaton_bytes
+    split = find_contamination(docs.mapInArrow(counting, docs.schema), benchmark, limits).collect()
+    assert sorted(split) == sorted(find_contamination(docs, benchmark).collect())
+    assert rows_read.value == 2 * docs.count()
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], ITEMS)
     assert_rows(find_contamination(documents(spark, [(1, "a b")]), nothing).select("n_words", "n_hit"), [(2, 0)])
     assert decontaminate(documents(spark, []), nothing).collect() == []
+    large = spark.createDataFrame([(n, prose(n, 25)) for n in range(4)], ITEMS)
+    assert decontaminate(documents(spark, []), large, OverlapLimits(automaton_bytes=300)).collect() == []
 
 
 def test_query(spark, medium_dir):
