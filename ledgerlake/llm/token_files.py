@@ -19,13 +19,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerlake.llm.blocks import as_lists, as_little_endian, text_blocks
+from ledgerlake.llm.blocks import as_lists, as_little_endian, running_total, text_blocks
 from ledgerlake.llm.library_tokenizer import LibraryTokenizer
 from ledgerlake.llm.tasks import prepare_workers, row_key, utf8_bytes
 from ledgerlake.llm.vocabulary import read_vocabulary
@@ -104,6 +105,33 @@ class TokenFile:
         return self.table["input_ids"][number].values.to_numpy(), self.table["attention_mask"][number].values
 
 
+class TokenCorpus:
+    """Random access to all sequences of a local folder of token files, in corpus order and without Spark.
+
+    A file is mapped when it is first needed. A copy sent to another process, such as a data loader's, maps its own.
+    """
+
+    def __init__(self, folder: str) -> None:
+        manifest = pq.read_table(f"{folder}/manifest").sort_by("shard")
+        self.folder = folder
+        self._names, self._firsts = manifest["file"].to_pylist(), running_total(manifest["n_sequences"].to_numpy())
+        self._mapped: dict[int, TokenFile] = {}
+
+    def __reduce__(self) -> tuple:
+        return TokenCorpus, (self.folder,)
+
+    def __len__(self) -> int:
+        return int(self._firsts[-1])
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and the mask of a sequence, both as views of its file."""
+        number = range(len(self))[number]
+        place = int(np.searchsorted(self._firsts, number, "right")) - 1
+        if place not in self._mapped:
+            self._mapped[place] = TokenFile(f"{self.folder}/{self._names[place]}")
+        return self._mapped[place][number - int(self._firsts[place])]
+
+
 def _write_shard(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, folder: str, packing: Packing
 ) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """Token files against encoding each whole text with the tokenizers library."""
 
+import pickle
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from ledgerlake.llm.blocks import TextBlock
 from ledgerlake.llm.library_tokenizer import LibraryTokenizer
 from ledgerlake.llm.queries import TOKENIZER_FILE, token_file_contents
-from ledgerlake.llm.token_files import Packing, TokenFile, read_token_files, write_token_files
+from ledgerlake.llm.token_files import Packing, TokenCorpus, TokenFile, read_token_files, write_token_files
 from ledgerlake.llm.vocabulary import vocabulary_path
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashes
@@ -69,9 +70,20 @@ def test_sequences_and_masks_are_views_of_the_file(spark, tmp_path, encode):
     assert len(last) == 64 and last[np.asarray(mask)].tolist() == stream[64 * (len(sequences) - 1) :]
 
 
+def test_a_corpus_numbers_the_sequences_of_all_files(spark, tmp_path, encode):
+    texts = [prose(n, 20) for n in range(12)]
+    docs = documents(spark, enumerate(texts))
+    assert write_token_files(docs, vocabulary_path(TOKENIZER_FILE), str(tmp_path), Packing(32), shards=3).count() == 3
+    corpus = TokenCorpus(str(tmp_path))
+    unmasked = [n for ids, mask in corpus for n in ids[np.asarray(mask)]]
+    assert unmasked == [n for text in texts for n in (*encode(text), 0)]
+    assert {len(ids) for ids, _ in corpus} == {32} and not corpus[5][0].flags.owndata
+    assert pickle.loads(pickle.dumps(corpus))[-1][0].tolist() == corpus[len(corpus) - 1][0].tolist()
+
+
 def test_no_rows_and_no_second_write(spark, tmp_path):
     assert write_token_files(documents(spark, []), vocabulary_path(TOKENIZER_FILE), str(tmp_path)).collect() == []
-    assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert read_token_files(spark, str(tmp_path)).collect() == list(TokenCorpus(str(tmp_path))) == []
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, []), vocabulary_path(TOKENIZER_FILE), str(tmp_path))
 
