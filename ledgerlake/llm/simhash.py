@@ -3,6 +3,7 @@
 Counting the set bits in each segment of a fingerprint makes it a point on an integer grid. Flipping a bit moves
 the point one step, so the Manhattan distance of two points is at most the bit distance of their fingerprints.
 Points within that range meet in a grid cell halfway between them, where their bits are compared exactly.
+A point makes only the moves that its bits allow: a full segment cannot go up, nor an empty one down.
 
 Only distinct fingerprints enter the join, so a group of exact copies costs one point however large it is.
 """
@@ -11,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, islice, pairwise, repeat
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,7 @@ from ledgerlake.sources.scratch import store
 
 HASH_SEED = 42
 _HASHES_AT_ONCE = 65_535
+_ALL_BITS = (1 << 64) - 1
 
 
 @dataclass(frozen=True)
@@ -72,35 +75,55 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = 2, segment_bits: int = 2) -> DataFrame:
     """Every pair ``a`` < ``b`` of the distinct ``fingerprint`` values that differ in at most ``max_distance`` bits."""
-    # A cell's number has the popcounts as digits. A step beyond a digit's range only visits a cell in vain.
-    places = [(segment_bits + 1) ** axis for axis in range(-(-64 // segment_bits))]
-    counts = (
-        F.bit_count(F.shiftrightunsigned("fingerprint", axis * segment_bits).bitwiseAND((1 << segment_bits) - 1))
-        for axis in range(len(places))
-    )
-    home = sum(count.cast("bigint") * place for count, place in zip(counts, places))
+    segments = [(1 << segment_bits) - 1 << shift & _ALL_BITS for shift in range(0, 64, segment_bits)]
+    # A cell's number has the popcounts as digits.
+    axes = {segment: (segment_bits + 1) ** axis for axis, segment in enumerate(segments)}
+    counts = (F.bit_count(F.col("fingerprint").bitwiseAND(_signed(segment))).cast("bigint") for segment in axes)
+    home = sum(count * place for count, place in zip(counts, axes.values()))
     # At an even distance both sides make the same moves, so Spark can write their shuffle once.
-    near, far = (_moves(places, steps) for steps in (max_distance // 2, max_distance - max_distance // 2))
+    near, far = (_moves(axes, steps) for steps in (max_distance // 2, max_distance - max_distance // 2))
     tasks = tasks_for(fingerprints.sparkSession, fingerprints.count() * len(far))
     points = fingerprints.select("fingerprint", home.alias("home")).repartition(tasks, "fingerprint")
 
-    def visits(side: str, moves: list[int]) -> DataFrame:
-        moved = points.withColumn("move", F.explode(F.lit(np.array(moves))))
-        cell = (F.col("home") + F.col("move")).alias("cell")
-        return moved.select(cell, F.col("fingerprint").alias(side))
+    def visits(side: str, moves: list[_Move]) -> DataFrame:
+        fields = (F.lit(np.array([*map(_signed, values)])).alias(name) for name, *values in zip(_Move._fields, *moves))
+        moved = points.select("*", F.inline(F.arrays_zip(*fields)))
+        possible = moved.where("bit_count(~fingerprint & raised) >= ups and bit_count(fingerprint & lowered) >= downs")
+        return possible.select((F.col("home") + F.col("shift")).alias("cell"), F.col("fingerprint").alias(side))
 
     is_close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     return visits("a", near).join(visits("b", far).hint("merge"), "cell").where(is_close).drop("cell").distinct()
 
 
-def _moves(places: list[int], steps: int) -> list[int]:
-    """What up to ``steps`` steps along the axes can add to a cell's number."""
-    moves = {0}
+class _Move(NamedTuple):
+    """Adds ``shift`` to a cell's number, by setting ``ups`` of the ``raised`` bits and clearing ``downs`` others."""
+
+    shift: int = 0
+    raised: int = 0
+    ups: int = 0
+    lowered: int = 0
+    downs: int = 0
+
+    def onward(self, segment: int, place: int) -> Iterator["_Move"]:
+        """One step further along an axis, but never back."""
+        if not self.lowered & segment:
+            yield self._replace(shift=self.shift + place, raised=self.raised | segment, ups=self.ups + 1)
+        if not self.raised & segment:
+            yield self._replace(shift=self.shift - place, lowered=self.lowered | segment, downs=self.downs + 1)
+
+
+def _moves(axes: dict[int, int], steps: int) -> list[_Move]:
+    """All moves of up to ``steps`` steps, given each segment's bits and its place in a cell's number."""
+    moves = {_Move()}
     for _ in range(steps):
-        moves |= {move + sign * place for move in moves for place in places for sign in (1, -1)}
+        moves |= {further for move in moves for axis in axes.items() for further in move.onward(*axis)}
     return sorted(moves)
 
 
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >= 1 << 63 else bits
+
+
 def _fingerprinted(docs: DataFrame, simhash: SimHash) -> DataFrame:
     bits = fingerprint("text", simhash.shingle_words).alias("fingerprint")
     return store(docs.select("doc_id", row_key(), bits), "fingerprints")
