@@ -11,6 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.tasks import store_and_free
 from ledgerlake.operators.joins import LookupTable, lookup, stack, tasks_for
 from ledgerlake.sources.scratch import store
 
@@ -37,7 +38,8 @@ class Propagation:
 
     Each seed brings a mass of 1, so scores do not shrink as the graph grows. The walks end after ``max_hops``
     or once no host receives ``tolerance`` any more. A host is blocked if its distrust reaches ``min_distrust``
-    and exceeds ``trust_weight`` times its trust.
+    and exceeds ``trust_weight`` times its trust. A hub's edges are cut into slices of about ``slice_edges``,
+    which go to different tasks; that changes no result.
     """
 
     damping: float = 0.85
@@ -45,6 +47,7 @@ class Propagation:
     tolerance: float = 1e-5
     min_distrust: float = 1e-3
     trust_weight: float = 1.0
+    slice_edges: int = 20_000
 
 
 def judge_urls(
@@ -98,33 +101,20 @@ def host_links(pages: DataFrame) -> DataFrame:
 def host_standing(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """``trust`` and ``distrust`` of each ``host`` that a seed reaches, by personalised PageRank.
 
-    Both walks run together, as two parts of one graph. Each hop is stored, and joined to the edges with
-    hub hosts salted. Mass that reaches a host without onward edges ends there.
+    Both walks run together, as two parts of one graph. Its edges are partitioned once and stay where they are,
+    so a hop shuffles only masses. Mass that reaches a host without onward edges ends there.
     """
     both_ways = F.array(
         F.struct(_node("trust", "source").alias("node"), _node("trust", "target").alias("next")),
         F.struct(_node("distrust", "target").alias("node"), _node("distrust", "source").alias("next")),
     )
-    edges = store(links.select(F.inline(both_ways)), "host-edges")
-    degrees = store(edges.groupBy("node").agg(F.count("*").alias("degree")), "host-degrees")
-    tasks = tasks_for(links.sparkSession, edges.count())
     restarts = F.array(
         F.struct(_node("trust", "host").alias("node"), F.col("trusted").alias("mass")),
         F.struct(_node("distrust", "host").alias("node"), F.col("blocked").alias("mass")),
     )
     arriving = seeds.select(F.inline(restarts)).where("mass > 0")
     arriving = arriving.withColumn("mass", F.col("mass") * (1 - propagation.damping))
-
-    hops = []
-    while True:
-        received = arriving.groupBy("node").agg(F.sum("mass").alias("mass"))
-        hop = LookupTable.of(received.join(degrees, "node", "left").coalesce(tasks))
-        hops.append(hop.rows)
-        moving = hop.rows.where((F.col("mass") >= propagation.tolerance) & F.col("degree").isNotNull())
-        if len(hops) > propagation.max_hops or moving.isEmpty():
-            break
-        share = propagation.damping * F.col("mass") / F.col("degree")
-        arriving = hop.join_to(edges, "node").select(F.col("next").alias("node"), share.alias("mass"))
+    hops = _hops(store(links.select(F.inline(both_ways)), "host-edges"), arriving, propagation)
     totals = (
         F.sum(F.when(F.col("node.walk") == walk, F.col("mass")).otherwise(0.0)).alias(walk)
         for walk in ("trust", "distrust")
@@ -132,6 +122,30 @@ def host_standing(links: DataFrame, seeds: DataFrame, propagation: Propagation =
     return stack(hops).groupBy(F.col("node.host").alias("host")).agg(*totals)
 
 
+def _hops(edges: DataFrame, arriving: DataFrame, propagation: Propagation) -> list[DataFrame]:
+    """The ``mass`` that each ``node`` receives at the start and after each hop, as stored tables."""
+    degrees = LookupTable.of(edges.groupBy("node").agg(F.count("*").alias("degree")))
+    tasks = tasks_for(edges.sparkSession, edges.count())
+    slices = F.ceil(F.col("degree") / propagation.slice_edges)
+    sliced = degrees.join_to(edges, "node").select("node", F.pmod(F.xxhash64("next"), slices).alias("slice"), "next")
+    # What a lost executor held is made again from the stored edges.
+    settled = sliced.repartition(tasks, "node", "slice").sortWithinPartitions("node", "slice").persist()
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    share = (propagation.damping * F.col("mass") / F.col("degree")).alias("mass")
+    hops = []
+    try:
+        while True:
+            received = arriving.groupBy("node").agg(F.sum("mass").alias("mass"))
+            hops.append(store_and_free(received.join(degrees.rows, "node", "left").coalesce(tasks), "hop"))
+            moving = hops[-1].where(F.col("degree").isNotNull())
+            if len(hops) > propagation.max_hops or moving.where(F.col("mass") >= propagation.tolerance).isEmpty():
+                return hops
+            carried = settled.join(moving.select("node", every_slice, share).hint("merge"), ["node", "slice"])
+            arriving = carried.select(F.col("next").alias("node"), "mass")
+    finally:
+        settled.unpersist()
+
+
 def _longest_fit(rules: Sequence[Rule]) -> Column:
     fits = []
     for verdict, host, path in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block")):

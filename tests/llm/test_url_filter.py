@@ -55,13 +55,14 @@ def test_linking_to_blocked_hosts_blocks_unless_trust_outweighs_it(spark):
     }
 
 
-def test_standing_equals_power_iteration_with_a_hub(spark, unhelpful_session):
+@pytest.mark.parametrize("slice_edges", [1000, 4])
+def test_standing_equals_power_iteration_with_a_hub(spark, unhelpful_session, slice_edges):
     rng, size = random.Random(0), 60
     edges = {(rng.randrange(size), rng.randrange(size)) for _ in range(100)} | {(n, 0) for n in range(1, size)}
     standing = host_standing(
         spark.createDataFrame([(str(a), str(b)) for a, b in edges], "source string, target string"),
         spark.createDataFrame([("5", 1.0, 0.0), ("0", 0.5, 0.5)], "host string, trusted double, blocked double"),
-        Propagation(max_hops=3),
+        Propagation(max_hops=3, slice_edges=slice_edges),
     )
     adjacent, found = np.zeros((size, size)), np.zeros((size, 2))
     adjacent[tuple(zip(*edges))] = 1
