@@ -2,11 +2,12 @@
 
 Text is read as 32 symbols: a word boundary, the letters a to z, and five buckets for all other letters. A *gram*
 is a number whose digits are a symbol and those before it in its word. The model has a cost for every 4-gram and
-for the commonest 6-grams, so its size is bounded however large the corpus is.
+for every 6-gram of the corpus. Where those are too many to broadcast, their counts stay in a table.
 """
 
 import sys
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -25,6 +26,8 @@ SYMBOL_BITS = 5
 SYMBOLS = 1 << SYMBOL_BITS
 SHORT_GRAMS = SYMBOLS**SHORT_ORDER
 BOUNDARY = 0
+# A model of more long grams than this is joined instead of broadcast. A gram and a history take 12 bytes each.
+BROADCAST_GRAMS = 4_000_000
 # Higher planes hold ideographs, which have neither case nor styles, and then no letters at all.
 _STYLED_POINTS, _LETTER_POINTS = 0x20000, 0x40000
 _BLOCKS_AT_ONCE = 10
@@ -32,15 +35,17 @@ _BLOCKS_AT_ONCE = 10
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Costs in nats: of all short grams, of some long ones, and of leaving the history of those for a short one."""
+    """Costs in nats: of all short grams, of the sorted long ones, and of leaving their histories for short ones."""
 
     short_costs: np.ndarray
-    long_costs: dict[int, float]
-    escape_costs: dict[int, float]
+    long_grams: np.ndarray
+    long_costs: np.ndarray
+    histories: np.ndarray
+    escape_costs: np.ndarray
 
     @classmethod
     def of(cls, short_counts: np.ndarray, long_grams: np.ndarray, long_counts: np.ndarray) -> "CharacterModel":
-        """The model for a count of every short gram, and the counts of some long ones."""
+        """The model for a count of every short gram, and of the sorted long ones: all that follow each history."""
         chances = np.full(SYMBOLS, 1 / SYMBOLS)
         for forgotten in reversed(range(SHORT_ORDER)):
             seen = short_counts.reshape((SYMBOLS,) * SHORT_ORDER).sum(axis=tuple(range(forgotten)))
@@ -51,28 +56,39 @@ class CharacterModel:
         histories, own, kinds = np.unique(long_grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
         totals = np.bincount(own, long_counts) + kinds
         long_chances = (long_counts + kinds[own] * chances[long_grams % SHORT_GRAMS]) / totals[own]
-        return cls(
-            -np.log(chances).astype(np.float32),
-            dict(zip(long_grams.tolist(), (-np.log(long_chances)).tolist())),
-            dict(zip(histories.tolist(), np.log(totals / kinds).tolist())),
-        )
+        short_costs = -np.log(chances).astype(np.float32)
+        return cls(short_costs, long_grams, -np.log(long_chances), histories, np.log(totals / kinds))
 
     def cost(self, gram: int) -> float:
         """The cost of a gram's last symbol after the others."""
-        if gram in self.long_costs:
-            return self.long_costs[gram]
-        return self.escape_costs.get(gram >> SYMBOL_BITS, 0.0) + self.short_costs.item(gram % SHORT_GRAMS)
+        if (place := _place(self.long_grams.data, gram)) is not None:
+            return self.long_costs.item(place)
+        place = _place(self.histories.data, gram >> SYMBOL_BITS)
+        return (0.0 if place is None else self.escape_costs.item(place)) + self.short_costs.item(gram % SHORT_GRAMS)
 
 
-def train_character_model(docs: DataFrame, max_long_grams: int = 200_000) -> CharacterModel:
-    """Count the grams of every ``text``. Beyond the ``max_long_grams`` commonest, they count as short ones only."""
+@dataclass(frozen=True)
+class StoredCharacterModel:
+    """The count of every short gram, and a scratch table of each ``history`` with its ``grams`` and ``counts``."""
+
+    short_counts: np.ndarray
+    histories: DataFrame
+
+
+def train_character_model(docs: DataFrame) -> CharacterModel | StoredCharacterModel:
+    """Count all grams of every ``text``. The model is a stored one if they are too many to broadcast."""
     prepare_workers(docs.sparkSession)
     texts = docs.select(utf8_bytes(F.make_valid_utf8("text")).alias("text"))
     totals = texts.mapInArrow(_count, "gram int, count bigint").groupBy("gram").agg(F.sum("count").alias("count"))
     totals = store(totals, "character-grams")
     short = totals.groupBy(F.col("gram") % SHORT_GRAMS).agg(F.sum("count")).toArrow()
-    long = totals.orderBy(F.desc("count"), "gram").limit(max_long_grams).toArrow()
-    return CharacterModel.of(np.bincount(*map(np.asarray, short.columns), SHORT_GRAMS), *map(np.asarray, long.columns))
+    short_counts = np.bincount(*map(np.asarray, short.columns), SHORT_GRAMS)
+    if totals.count() <= BROADCAST_GRAMS:
+        return CharacterModel.of(short_counts, *map(np.asarray, totals.toArrow().sort_by("gram").columns))
+    by_history = totals.groupBy(F.shiftright("gram", SYMBOL_BITS).alias("history"))
+    seen = by_history.agg(F.collect_list(F.struct("gram", "count")).alias("seen"))
+    histories = seen.selectExpr("history", "seen.gram as grams", "seen.count as counts")
+    return StoredCharacterModel(short_counts, store(histories, "character-histories"))
 
 
 def folded(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -103,6 +119,11 @@ def _fold_table() -> np.ndarray:
     return table
 
 
+def _place(keys: memoryview, key: int) -> int | None:
+    place = bisect_left(keys, key)
+    return place if place < len(keys) and keys[place] == key else None
+
+
 def _grams(block: TextBlock) -> np.ndarray:
     symbols = symbol_table().take(folded(block)[0])
     grams, in_word = symbols.astype(np.int32), symbols[:-1] != BOUNDARY

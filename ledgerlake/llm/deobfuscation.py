@@ -87,7 +87,7 @@ class Deobfuscator:
     def _restored(self, block: TextBlock) -> list[str]:
         points, offsets = folded(block)
         text = points.tobytes().decode("utf-32-le")
-        starts, ends = self._doubtful_chunks(points)
+        starts, ends = self.doubtful_chunks(points)
         edges = [0, *np.column_stack([starts, ends]).ravel().tolist(), len(text)]
         stretches = [text[start:end] for start, end in pairwise(edges)]
         stretches[1::2] = [
@@ -110,7 +110,7 @@ class Deobfuscator:
         kinds[ord("a") : ord("z") + 1] |= _LATIN
         return kinds
 
-    def _doubtful_chunks(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def doubtful_chunks(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stretches with a Latin letter and with a lookalike, an inner separator or an unlikely repetition."""
         margin, size = ORDER, len(points)
         points = np.pad(points, margin)
@@ -122,7 +122,9 @@ class Deobfuscator:
         wordy, separates = (kinds & (_LETTER | _LOOKALIKE)) > 0, (kinds & _SEPARATOR) > 0
         alone = np.pad(at(wordy, 0) & ~at(wordy, -1) & ~at(wordy, 1), margin)
         alone |= np.pad(at(wordy, 0) & ~at(wordy, -1) & (at(points, 1) == ord("!")), margin)
-        spaced = (at(points, 0) == ord(" ")) & at(alone, -1) & at(alone, 1) & (at(alone, -3) | at(alone, 3))
+        # A letter beyond a line feed does not count, since it may belong to another text.
+        earlier, later = (at(alone, 3 * side) & (at(points, 2 * side) != ord("\n")) for side in (-1, 1))
+        spaced = (at(points, 0) == ord(" ")) & at(alone, -1) & at(alone, 1) & (earlier | later)
         after_word, before_word = (at(wordy, side) | at(separates, side) & at(wordy, 2 * side) for side in (-1, 1))
         joins = spaced | at(separates, 0) & after_word & before_word
         doubtful = joins | (at(kinds, 0) & _LOOKALIKE > 0)

@@ -3,7 +3,7 @@
 Texts are first restored (``deobfuscation``) under a character model of the whole corpus. The score is a logistic
 function of the *cues* in the restored text: letter n-grams of words that labelled examples show to be abusive.
 A cue counts as far as it is commoner than in harmless text of that length, and can only raise the score.
-The corpus is scanned but never shuffled.
+The corpus is only scanned, unless the character model is too large to broadcast (``joined_deobfuscation``).
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.blocks import TextBlock, as_lists, code_points, text_blocks
-from ledgerlake.llm.character_model import BOUNDARY, symbol_table, train_character_model
+from ledgerlake.llm.character_model import BOUNDARY, StoredCharacterModel, symbol_table, train_character_model
 from ledgerlake.llm.deobfuscation import Deobfuscator
+from ledgerlake.llm.joined_deobfuscation import attach_restored
 from ledgerlake.llm.tasks import as_documents, attach, per_block, utf8_bytes, with_fields
 from ledgerlake.sources.scratch import store
 
@@ -76,17 +77,16 @@ class Cues:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A restorer and the weights of its cues: under 10 MB to broadcast, whatever the corpus."""
+    """A restorer and the weights of its cues. A stored restorer lasts as long as the scratch tables of its training."""
 
-    restorer: Deobfuscator
+    restorer: Deobfuscator | StoredCharacterModel
     cues: Cues
     weights: np.ndarray
     bias: float
 
     def scores(self, block: TextBlock) -> np.ndarray:
-        """The chance that each text is toxic."""
-        texts, numbers, strengths = self.cues.strengths(*self.restorer.restore(block))
-        return _logistic(self.bias + np.bincount(texts, self.weights[numbers] * strengths, len(block)))
+        """The chance that each text is toxic. With a stored restorer, use ``score_toxicity`` instead."""
+        return _chances(self.cues, self.weights, self.bias, *self.restorer.restore(block))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -95,7 +95,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     Labels with a null are ignored, an id with several is toxic if any says so, and copies of a text count once.
     Without toxic examples there are no cues, and every text gets the same low score.
     """
-    restorer = Deobfuscator(train_character_model(docs))
+    spelling = train_character_model(docs)
+    restorer = spelling if isinstance(spelling, StoredCharacterModel) else Deobfuscator(spelling)
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
@@ -118,30 +119,51 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the model's lowest score. Texts of any length are read whole. Every row stays, and
     repeated texts score alike. Other columns pass through unless the result takes their name.
     """
-    return with_fields(docs, _scored(docs, model))
+    return _with_result(docs, *_scored(docs, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``score_toxicity`` puts below ``threshold``."""
-    extended, result = attach(docs, _scored(docs, model))
+    extended, result = attach(*_scored(docs, model))
     return as_documents(extended.where(result["score"] < threshold), docs)
 
 
-def restore_texts(docs: DataFrame, restorer: Deobfuscator) -> DataFrame:
+def restore_texts(docs: DataFrame, restorer: Deobfuscator | StoredCharacterModel) -> DataFrame:
     """Add ``restored``: the ``text`` in lower case with its disguises undone, and empty for null."""
+    if isinstance(restorer, StoredCharacterModel):
+        extended, restored = attach_restored(docs, restorer)
+        return _with_result(docs, extended, F.struct(restored.alias("restored")))
     restore = partial(_restore, docs.sparkSession.sparkContext.broadcast(restorer))
     return with_fields(docs, per_block(restore, "restored string", F.make_valid_utf8("text")))
 
 
-def _scored(docs: DataFrame, model: ToxicityModel) -> Column:
-    score = partial(_score, docs.sparkSession.sparkContext.broadcast(model))
-    return per_block(score, "score double", F.make_valid_utf8("text"))
+def _with_result(docs: DataFrame, extended: DataFrame, result: Column) -> DataFrame:
+    return with_fields(extended, result).drop(*set(extended.columns) - set(docs.columns))
+
+
+def _scored(docs: DataFrame, model: ToxicityModel) -> tuple[DataFrame, Column]:
+    """``docs`` with any further columns that scoring needs, and the struct of their ``score``."""
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    if isinstance(model.restorer, StoredCharacterModel):
+        extended, restored = attach_restored(docs, model.restorer)
+        score = partial(_score_restored, broadcast((model.cues, model.weights, model.bias)))
+        return extended, per_block(score, "score double", restored)
+    return docs, per_block(partial(_score, broadcast(model)), "score double", F.make_valid_utf8("text"))
 
 
 def _score(model: Broadcast, block: TextBlock) -> list[np.ndarray]:
     return [model.value.scores(block)]
 
 
+def _score_restored(classifier: Broadcast, block: TextBlock) -> list[np.ndarray]:
+    return [_chances(*classifier.value, *_joined(block))]
+
+
+def _chances(cues: Cues, weights: np.ndarray, bias: float, text: str, offsets: np.ndarray) -> np.ndarray:
+    texts, numbers, strengths = cues.strengths(text, offsets)
+    return _logistic(bias + np.bincount(texts, weights[numbers] * strengths, len(offsets) - 1))
+
+
 def _restore(restorer: Broadcast, block: TextBlock) -> list[list[str]]:
     text, offsets = restorer.value.restore(block)
     return [[text[start : end - 1] for start, end in pairwise(offsets)]]

@@ -53,6 +53,11 @@ def test_honest_text_is_left_alone(model):
     assert restored(model, text) == text
 
 
+def test_a_text_is_restored_alike_whatever_its_neighbours(model):
+    texts = ["a", "o f", "a", "t o", "a"]
+    assert model.restorer.restore(TextBlock.of(texts))[0].splitlines() == [restored(model, text) for text in texts]
+
+
 @pytest.mark.parametrize("chunk", ["1d10t", "th3$$", "a-n-d", "1111e|", "st*p1ddd", "7", "é.4"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, chunk):
     def cost(path):
