@@ -45,11 +45,10 @@ class Training:
 
     It learns from at most ``max_examples`` labelled documents, chosen by a hash of their id. Of the n-grams in two
     or more toxic examples, those with at least ``min_precision`` of their occurrences in toxic ones are candidates,
-    and the ``max_cues`` best of them get weights. The two bounds limit what is broadcast and collected.
+    and the lasso chooses among all of them.
     """
 
     max_examples: int = 20_000
-    max_cues: int = 2_000
     min_precision: float = 0.6
     lasso: float = 0.3
     ridge: float = 0.3
@@ -104,7 +103,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     examples = store(restore_texts(examples, restorer).select("restored", "toxic").distinct(), "toxicity-examples")
 
     cues = _candidate_cues(examples, training)
-    found = per_block(partial(_cues_of, cues), "numbers array<smallint>, strengths array<float>", "restored")
+    found = per_block(partial(_cues_of, cues), "numbers array<int>, strengths array<float>", "restored")
     rows = with_fields(examples, found).select("toxic", "numbers", "strengths", F.xxhash64("restored").alias("digest"))
     # The bound holds even where many texts share one labelled id.
     table = rows.orderBy("digest", "toxic").limit(training.max_examples).toArrow()
@@ -246,11 +245,9 @@ def _candidate_cues(examples: DataFrame, training: Training) -> Cues:
     heads = common.select(F.shiftright("hash", _HEAD_SHIFT)).distinct().toArrow()[0].to_numpy()
     harmless = _gram_totals(examples.where("not toxic"), _sieve_for(heads)).selectExpr("hash", "occurrences harmless")
     counted, achieved = common.join(harmless, "hash", "left").fillna(0, "harmless"), precision(F.col("harmless"))
-    candidates = counted.where(achieved >= training.min_precision)
-    best = sorted(candidates.orderBy(F.desc(achieved), "hash").take(training.max_cues))
+    candidates = counted.where(achieved >= training.min_precision).select("hash", "harmless").toArrow().sort_by("hash")
     harmless_chars = examples.where("not toxic").agg(F.sum(F.length("restored"))).first()[0]
-    rates = np.array([row.harmless for row in best]) / (harmless_chars or 1)
-    return Cues(np.array([row.hash for row in best], np.int64), rates)
+    return Cues(candidates["hash"].to_numpy(), candidates["harmless"].to_numpy() / (harmless_chars or 1))
 
 
 def _cues_of(cues: Cues, block: TextBlock) -> list[pa.Array]:

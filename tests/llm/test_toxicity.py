@@ -1,9 +1,11 @@
 """Restoring disguised words, and held-out accuracy. The insults and their disguises are made up for the tests."""
 
 import math
+import random
 from collections import Counter
 from functools import reduce
 from itertools import product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +98,20 @@ def test_training_on_odd_labels(spark):
     assert polite < TOXIC_FROM < rude
 
 
+def test_rarer_insults_are_learned_beside_hundreds_of_commoner_ones(spark):
+    # Made-up words stand for insults. They have more n-grams than 16-bit cue numbers could tell apart.
+    rng = random.Random(0)
+    common = ["".join(rng.sample(ascii_lowercase, 20)) for _ in range(400)]
+    # In another alphabet, so that no cue of a common word gives a rare one away.
+    rare = ["".join(rng.sample("бвгджзлмнптфцчшщ", 10)) for _ in range(10)]
+    toxic = [" ".join(common[first : first + 10]) for first in range(0, len(common), 10)] * 12 + rare * 9
+    texts = [f"{prose(n, 10)} {insults}" for n, insults in enumerate(toxic + [""] * 1000)]
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    model = train_toxicity(documents(spark, enumerate(texts)), labels)
+    polite, *rude = model.scores(TextBlock.of([prose(5000, 10), *rare]))
+    assert polite < TOXIC_FROM < min(rude)
+
+
 def test_empty_tables(spark):
     model = train_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
     assert score_toxicity(documents(spark, []), model).collect() == []
