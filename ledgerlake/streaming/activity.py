@@ -1,5 +1,6 @@
 """Watching the streams for missing activity: silent users, and entries made without the app in use."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -13,6 +14,7 @@ from ledgerlake.sources.exports import ANALYTICS, TRANSACTIONS
 from ledgerlake.streaming.job import UpsertJob, cached
 
 _ENTRY = ("document_id", "user_id", "timestamp")
+_EVENT = ("user_id", "event_time")
 _SLOT = ("user_id", "slot")
 
 
@@ -60,28 +62,30 @@ class UnmatchedEntriesJob(UpsertJob):
 
     reach: timedelta = timedelta(minutes=10)
     exports = (TRANSACTIONS, ANALYTICS)
+    columns_read = {ANALYTICS.name: _EVENT}
 
     def changes(self) -> DataFrame:
         created = self.inbox.rows(TRANSACTIONS).where(F.col("operation") == "CREATE")
-        events = ANALYTICS.decode(self.inbox.rows(ANALYTICS), "user_id", "event_time")
+        events = ANALYTICS.decode(self.inbox.rows(ANALYTICS), *_EVENT)
         return stack([TRANSACTIONS.decode(created, *_ENTRY).dropna(), events.dropna()])
 
     def apply(self, delivery: str, batch: DataFrame) -> None:
         activity = self.table("activity", *_SLOT)
         unmatched = self.table("unmatched", *_ENTRY, located_by=["user_id"])
-        with cached(batch):
-            slots = _activity_by_slot(batch.where(present("event_time")), "event_time", 2 * self.reach)
+        # One pass folds the events into slots and leaves each entry once, without a slot.
+        with cached(_activity_by_slot(batch, "event_time", 2 * self.reach, keys=_ENTRY)) as folded:
+            slots = folded.where(present("slot")).drop("document_id", "timestamp")
             known = activity.read(matching=slots.select(*_SLOT))
             widest = F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
             activity.upsert(delivery, slots if known is None else stack([slots, known]).groupBy(*_SLOT).agg(*widest))
 
-            entries, fresh_activity = batch.select(*_ENTRY).dropna().distinct(), activity.written_by(delivery)
+            entries, fresh_activity = folded.select(*_ENTRY).dropna(), activity.written_by(delivery)
             nearby = activity.read(matching=self._in_slots(entries).select(*_SLOT))
             reported = unmatched.read(matching=fresh_activity.select("user_id").distinct())
             unmatched.upsert(
                 delivery,
-                entries.join(self._matched(entries, nearby), list(_ENTRY), "left_anti"),
-                cleared=None if reported is None else self._matched(reported, fresh_activity).distinct(),
+                self._join_in_reach(entries, nearby, "left_anti"),
+                cleared=None if reported is None else self._join_in_reach(reported, fresh_activity, "left_semi"),
             )
 
     def result(self) -> DataFrame | None:
@@ -91,18 +95,19 @@ class UnmatchedEntriesJob(UpsertJob):
         ends = (shifted(F.col("timestamp"), side * self.reach) for side in (-1, 1))
         return entries.withColumn("slot", F.explode(F.array(*(time_bucket(end, 2 * self.reach) for end in ends))))
 
-    def _matched(self, entries: DataFrame, activity: DataFrame) -> DataFrame:
+    def _join_in_reach(self, entries: DataFrame, activity: DataFrame, how: str) -> DataFrame:
+        """A slot meets the windows that open in it or in the slot before, so an entry meets two rows at most."""
         opens, closes = (shifted(F.col("timestamp"), side * self.reach) for side in (-1, 1))
-        return (
-            self._in_slots(entries)
-            .join(activity, list(_SLOT))
-            .where((F.col("last_seen_at") >= opens) & (F.col("first_seen_at") <= closes))
-            .select(*_ENTRY)
-        )
+        opening_slot = F.explode(F.array(F.col("slot") - 1, "slot")).alias("opening_slot")
+        seen = activity.select(F.col("user_id").alias("active_user"), opening_slot, "first_seen_at", "last_seen_at")
+        same_user = F.col("user_id") == F.col("active_user")
+        same_slot = time_bucket(opens, 2 * self.reach) == F.col("opening_slot")
+        overlaps = (F.col("last_seen_at") >= opens) & (F.col("first_seen_at") <= closes)
+        return entries.join(seen, same_user & same_slot & overlaps, how)
 
 
-def _activity_by_slot(rows: DataFrame, time: str, width: timedelta) -> DataFrame:
-    slots = rows.groupBy("user_id", time_bucket(F.col(time), width).alias("slot"))
+def _activity_by_slot(rows: DataFrame, time: str, width: timedelta, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    slots = rows.groupBy(*keys, time_bucket(F.col(time), width).alias("slot"))
     return slots.agg(F.min(time).alias("first_seen_at"), F.max(time).alias("last_seen_at"))
 
 

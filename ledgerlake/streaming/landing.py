@@ -5,7 +5,7 @@ stream of just the file names hands new files to the batch reader, and jobs foll
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -48,11 +48,15 @@ class Landing:
 
 @dataclass(frozen=True)
 class Inbox:
-    """A job's own view of a ``landing``, kept in ``folder``."""
+    """A job's own view of a ``landing``, kept in ``folder``.
+
+    Of an export that is named in ``columns_read``, only those columns are taken from CSV files; the others are null.
+    """
 
     spark: SparkSession
     landing: Landing
     folder: str
+    columns_read: Mapping[str, Sequence[str]] | None = None
 
     def rows(self, export: Export) -> DataFrame:
         """The raw rows of an export as a stream, with its declared schema."""
@@ -103,5 +107,6 @@ class Inbox:
         for field in StructType.fromDDL(export.schema):
             text = F.col(field.name) if field.name in given else F.lit(None).cast("string")
             cells.append((text if field.dataType == StringType() else as_integer(text)).alias(field.name))
-        replace_table(scan.rows.select(*cells), f"{self.folder}/incoming/{batch}")
+        wanted = (self.columns_read or {}).get(export.name, ["*"])
+        replace_table(scan.rows.select(*cells).select(*wanted), f"{self.folder}/incoming/{batch}")
         files.publish(self.spark, f"{self.folder}/incoming/{batch}", f"{self.folder}/rows/{batch}")

@@ -107,3 +107,10 @@ def test_a_very_long_line(spark):
     value = 'say "hi", ' * 20_000
     lines = lines_of(spark, "a", '"' + value.replace('"', '""') + '"' + ",x" * 20_000)
     assert_rows(scan_records(lines, ["a"]).select("status", "a"), [("long", value)])
+
+
+def test_compressed_files_can_be_kept_short(spark, tmp_path):
+    rows, path = spark.range(25, numPartitions=1).select(F.col("id").cast("string")), str(tmp_path / "export")
+    write_csv(rows, path, compression="lz4", rows_per_file=10)
+    assert [file.lines for file in inspect_csv(spark, path)] == [11, 11, 6]
+    assert_rows(read_csv(spark, path), rows)

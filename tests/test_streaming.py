@@ -197,6 +197,16 @@ def test_late_event_withdraws_an_unmatched_entry(landing, new_job):
     assert_rows(job.result(), [("missed", "u", day(2))])
 
 
+def test_unmatched_entries_take_only_user_and_time_from_events(spark, landing, new_job):
+    job, minutes = new_job(UnmatchedEntriesJob), range(-25, 26)
+    land(landing, TRANSACTIONS, *(change(str(minute), START + timedelta(minutes=minute)) for minute in minutes))
+    land(landing, ANALYTICS, {"seq": 1, "user_id": "u", "event_time": START, "city_geoip": "Lahore"})
+    job.catch_up()
+    kept = spark.read.parquet(f"{job.inbox.folder}/rows/{ANALYTICS.name}", recursiveFileLookup=True)
+    assert kept.columns == ["user_id", "event_time"]
+    assert_rows(job.result().select("document_id"), [(str(minute),) for minute in minutes if abs(minute) > 10])
+
+
 def test_many_batches_in_one_run_equal_the_batch_report(spark, awkward_dir, tmp_path):
     landing = Landing(str(tmp_path / "landing"), file_format="parquet", files_per_batch=1)
     TRANSACTIONS.load(spark, awkward_dir).repartition(6).write.parquet(landing.folder(TRANSACTIONS))
