@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import column, present
 from ledgerlake.operators.joins import join_features, stack
-from ledgerlake.operators.summaries import contributions, summarize
+from ledgerlake.operators.summaries import Part, contributions, summarize
 from ledgerlake.plans import features
 from ledgerlake.plans.lake import read_staged
 from ledgerlake.sources.exports import EXPORTS, PerExport
@@ -134,7 +134,7 @@ def read_profile_inputs(spark: SparkSession, data_dir: str, *more: str) -> PerEx
 def partial_summaries(staged: PerExport[DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Summaries of ``PROFILE_PARTS``, several per user and ``by`` group, to be merged by the caller.
 
-    Batch tables are reduced first. Streams pass row by row, since a stream allows one aggregation.
+    Batch tables are reduced first. Streams pass row by row, for ``condensed`` to reduce each batch in one pass.
     """
     fold = contributions if staged.transactions.isStreaming else summarize
     keys = ["user_id", *by]
@@ -147,6 +147,21 @@ def partial_summaries(staged: PerExport[DataFrame], by: Sequence[str] = ()) -> D
     )
 
 
+def condensed(summaries: DataFrame) -> DataFrame:
+    """Fewer summaries that merge to the same: one per user and combination of device values.
+
+    To find a least event, which holds text, Spark sorts all rows. Here the text is part of the key and only
+    numbers are folded, so Spark groups by hashing and a task holds its groups instead of its rows.
+    """
+    event = F.col("first_event")
+    # An event without a seq sorts first but min skips nulls, so such events get a group of their own.
+    keyed = summaries.withColumns({"device": event.dropFields("seq"), "has_seq": event["seq"].isNotNull()})
+    numbers = [part._replace(value=part.name) for part in (*features.LEDGER_PARTS, *features.ACCOUNT_PARTS)]
+    folded = summarize(keyed, ["user_id", "device", "has_seq"], [*numbers, Part("seq", "min", "first_event.seq")])
+    first_event = F.when(present("device"), F.struct("seq", "device.*")).alias("first_event")
+    return folded.select("user_id", *(part.name for part in numbers), first_event)
+
+
 def profile_from_summaries(summaries: DataFrame, run_time: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of ``build_profile``, from one merged summary per user."""
     complete = features.is_two_sided() & F.col("documents").isNotNull() & F.col("first_event").isNotNull()

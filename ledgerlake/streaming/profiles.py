@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ledgerlake.incremental.change_log import ACCOUNT_FIELDS, CurrentTable
+from ledgerlake.operators.joins import stack
 from ledgerlake.operators.summaries import merge
 from ledgerlake.plans import profile
 from ledgerlake.plans.features import transaction_features
-from ledgerlake.sources.exports import EXPORTS, TRANSACTIONS, USERS, PerExport
-from ledgerlake.streaming.job import AggregateJob, UpsertJob
+from ledgerlake.sources.exports import ANALYTICS, EXPORTS, TRANSACTIONS, USERS, PerExport
+from ledgerlake.streaming.job import AggregateJob, UpsertJob, cached
 
 
 class TransactionFeaturesJob(AggregateJob):
@@ -24,20 +25,33 @@ class TransactionFeaturesJob(AggregateJob):
 
 
 @dataclass
-class ProfileJob(AggregateJob):
+class ProfileJob(UpsertJob):
     """Keeps the full profile, as of ``run_time``, from all three exports.
 
-    The streams feed one aggregation and are never joined, so none has to wait for another.
+    The streams feed one aggregation and are never joined, so none has to wait for another. Each batch is
+    condensed and merged into the stored summaries of its users, whose profiles are then upserted.
     """
 
     run_time: datetime
     exports = EXPORTS
+    columns_read = {ANALYTICS.name: profile.PROFILE_INPUTS.analytics}
     keys = ("user_id",)
 
     def changes(self) -> DataFrame:
         raw = PerExport(*(self.inbox.rows(export) for export in EXPORTS))
-        pieces = profile.partial_summaries(profile.profile_inputs(raw))
-        return profile.profile_from_summaries(merge(pieces, self.keys, profile.PROFILE_PARTS), self.run_time)
+        return profile.partial_summaries(profile.profile_inputs(raw))
+
+    def apply(self, delivery: str, batch: DataFrame) -> None:
+        summaries = self.table("summaries", *self.keys)
+        with cached(profile.condensed(batch)) as fresh:
+            known = summaries.read(matching=fresh.select(*self.keys))
+            pieces = fresh if known is None else stack([fresh, known])
+            summaries.upsert(delivery, merge(pieces, self.keys, profile.PROFILE_PARTS))
+        changed = profile.profile_from_summaries(summaries.written_by(delivery), self.run_time)
+        self.table("table", *self.keys).upsert(delivery, changed)
+
+    def result(self) -> DataFrame | None:
+        return self.table("table", *self.keys).read()
 
 
 class CurrentUsersJob(UpsertJob):

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from ledgerlake import cli
+from ledgerlake.plans import profile
 from ledgerlake.reports.queries import customer_balances
 from ledgerlake.sources.exports import ANALYTICS, EXPORTS, TRANSACTIONS, USERS
 from ledgerlake.streaming.activity import DormantSpellsJob, UnmatchedEntriesJob
@@ -133,6 +134,42 @@ def test_profile_takes_an_earlier_event_that_arrives_later(landing, new_job):
     assert_rows(job.result().select("rating", "no_of_transactions", "city", "app_version"), [(4.0, 2, None, "1.10")])
 
 
+def test_profile_condenses_a_batch_without_sorting_it(landing, new_job, monkeypatch):
+    condensed, seen = profile.condensed, []
+
+    def watched(batch):
+        rows = condensed(batch)
+        seen.append((rows.count(), "Sort" in rows._jdf.queryExecution().executedPlan().toString()))
+        return rows
+
+    monkeypatch.setattr(profile, "condensed", watched)
+    job = new_job(ProfileJob, run_time=day(10))
+    land(landing, ANALYTICS, *({"seq": seq, "user_id": "u", "city_geoip": "ZA"[seq % 2]} for seq in range(1000)))
+    land(landing, TRANSACTIONS, *[change(), change(transaction_type="debit")] * 50)
+    land(landing, USERS, {"data": json.dumps({"id": "u"})})
+    job.catch_up()
+    assert seen == [(3, False)]
+    assert_rows(job.result().select("no_of_transactions", "city"), [(100, "Z")])
+
+
+def test_profile_resumes_between_its_summaries_and_its_table(landing, new_job):
+    job = new_job(ProfileJob, run_time=day(10))
+    events = [(1, "Lahore"), (None, "Quetta"), (5, "Quetta")]
+    land(landing, ANALYTICS, *({"seq": seq, "user_id": "u", "city_geoip": city} for seq, city in events))
+    land(landing, ANALYTICS, {"seq": 7, "user_id": "blank"})
+    land(landing, USERS, *({"data": json.dumps({"id": user})} for user in ("u", "blank", "unseen")))
+    land(landing, TRANSACTIONS, *(change(user_id=user) for user in ("u", "blank", "unseen")))
+    with stop_before_marker("/summaries/"):
+        job.catch_up()
+    job.catch_up()
+    land(landing, TRANSACTIONS, *(change(user_id=user, transaction_type="debit") for user in ("u", "blank", "unseen")))
+    with stop_before_marker("/table/"):
+        job.catch_up()
+    land(landing, TRANSACTIONS, change())
+    job.catch_up()
+    assert_rows(job.result().select("user_id", "no_of_transactions", "city"), [("u", 3, "Quetta"), ("blank", 2, None)])
+
+
 def test_closed_account_stays_closed_against_a_late_row(landing, new_job):
     job = new_job(CurrentUsersJob)
     land(landing, USERS, change("closed", day(2), "DELETE"), change("open", referred_by="first"))
